@@ -1,0 +1,116 @@
+"""What an order run does with its input, and how it accounts for it."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reconflow.operators.reshape import fill_blanks, stamp, union_all
+from reconflow.plans import kits, matching, reconcile, submissions
+from reconflow.plans.reconcile import OrderIndex
+from reconflow.session import materialize
+from reconflow.settings import DEFAULTS, Settings
+
+# The columns of the two reports, in the order in which staff read them.
+FORM_REPORT = (
+    "order_name",
+    "account_name",
+    "first_name",
+    "last_name",
+    "email",
+    "dob",
+    "lmp",
+    "kit_code",
+    "sample_number",
+    "return_tracking_number",
+    "expiration_date",
+    "order_submitted_at",
+)
+MARKET_REPORT = ("order_name", "first_name", "last_name", "email", "order_created_at")
+
+
+def due_submissions(
+    clean: DataFrame,
+    orders: OrderIndex,
+    variants: DataFrame,
+    run_at: datetime,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The pending submissions with the variant each would be ordered on, if it has one.
+
+    ``clean`` is read twice.
+    """
+    pending = materialize(reconcile.pending(clean, orders, run_at, settings))
+    return matching.match_variants(pending, variants, settings)
+
+
+def dispositions(
+    screened: DataFrame,
+    orders: OrderIndex,
+    variants: DataFrame,
+    run_at: datetime,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Every submission with its ``disposition``: 'requested', or the first reason why not.
+
+    ``screened`` is read twice.
+    """
+    settled = stamp(reconcile.settled_emails(submissions.usable(screened), orders), synced="synced")
+    too_old = F.when(~reconcile.is_recent(run_at, settings), "too_old")
+    sorted_out = materialize(
+        screened.join(settled, "email", "left").select(
+            "submission_id",
+            "form_id",
+            "account_name",
+            "product_short_name",
+            F.coalesce("exclusion", "synced", too_old).alias("disposition"),
+        )
+    )
+    due = matching.match_variants(sorted_out.where(F.isnull("disposition")), variants, settings)
+    verdict = F.when(F.isnull("variant_id"), "no_variant").otherwise("requested")
+    everything = union_all(sorted_out.dropna(subset="disposition"), stamp(due, disposition=verdict))
+    return everything.select("submission_id", "form_id", "disposition")
+
+
+def attach_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add each request's order by ``request_key``; a request without one keeps its row."""
+    orders = outcomes.select("request_key", "order_id", "order_name", "order_created_at")
+    return requests.join(orders, "request_key", "left")
+
+
+def with_kit_details(ordered: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Complete requested submissions to the ``FORM_REPORT`` columns, once per inventory row."""
+    detailed = kits.with_inventory(ordered, inventory)
+    return detailed.withColumnRenamed("created_at", "order_submitted_at")
+
+
+def form_report(detailed: DataFrame) -> DataFrame:
+    """The ``FORM_REPORT`` rows of requested submissions, with their ``submission_id``."""
+    return fill_blanks(detailed, FORM_REPORT).select("submission_id", *FORM_REPORT)
+
+
+def market_report(ordered: DataFrame) -> DataFrame:
+    """The ``MARKET_REPORT`` rows of requested buyers, with their number and variant."""
+    return fill_blanks(ordered, MARKET_REPORT).select("user_number", "variant_id", *MARKET_REPORT)
+
+
+def summary(channel: str, source: DataFrame, due: DataFrame) -> DataFrame:
+    """One row of counts and a ``notice``. ``due`` has a nullable variant_id and order_id."""
+    rows = union_all(
+        source.select(F.lit(False).alias("is_due")),
+        due.select(F.lit(True).alias("is_due"), "variant_id", "order_id"),
+    )
+    attempted = F.isnotnull("variant_id")
+    counts = rows.agg(
+        F.lit(channel).alias("channel"),
+        F.count_if(~F.col("is_due")).alias("rows_read"),
+        F.count_if("is_due").alias("due"),
+        F.count_if(F.col("is_due") & ~attempted).alias("unmatched"),
+        F.count_if(attempted).alias("attempted"),
+        F.count_if(attempted & F.isnotnull("order_id")).alias("created"),
+        F.count_if(attempted & F.isnull("order_id")).alias("failed"),
+    )
+    notice = "The %s job attempted %d orders: %d were created and %d failed."
+    return stamp(counts, notice=F.format_string(notice, "channel", "attempted", "created", "failed"))
