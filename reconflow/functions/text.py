@@ -39,6 +39,12 @@ def normalize_email(text: ColumnOrName) -> Column:
     return F.lower(strip_to_null(text))
 
 
+def mailbox(email: ColumnOrName) -> Column:
+    """The letters and digits before the @, which people tend to keep across providers."""
+    letters = F.regexp_replace(F.substring_index(email, "@", 1), r"[^\p{L}\p{N}]+", "")
+    return F.nullif(letters, F.lit(""))
+
+
 def sentence_case(text: ColumnOrName) -> Column:
     """Upper-case the first character and lower-case the rest: MARY ANN becomes Mary ann."""
     return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
@@ -63,6 +69,12 @@ def grams(text: ColumnOrName, width: int) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{width}}})).")))
 
 
+def word_trigrams(folded: ColumnOrName) -> Column:
+    """The distinct trigrams of each word between its spaces, whatever the order of the words."""
+    padded = F.concat(F.lit(" "), folded, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.[^ ].)).")))
+
+
 def composite_key(first: ColumnOrName, second: ColumnOrName) -> Column:
     """Join two parts with a pipe. The key is null if either part is."""
     return F.concat(first, F.lit(KEY_SEPARATOR), second)

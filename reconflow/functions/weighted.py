@@ -5,7 +5,6 @@ scorer that runs in Python, on Arrow batches.
 """
 
 from collections.abc import Callable
-from fractions import Fraction
 from itertools import combinations
 
 import pandas as pd
@@ -17,14 +16,17 @@ from reconflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Discounts for ignoring word order, and for matching only part of a longer or far longer text.
-WORD_WEIGHT = Fraction(95, 100)
-PART_WEIGHT = Fraction(90, 100)
-SMALL_PART_WEIGHT = Fraction(60, 100)
+# Percentages that count when ignoring word order, and when matching part of a (far) longer text.
+WORD_WEIGHT = 95
+PART_WEIGHT = 90
+SMALL_PART_WEIGHT = 60
 # The length ratios at which a text counts as longer and as far longer.
-LONGER = Fraction(3, 2)
+LONGER = 1.5
 FAR_LONGER = 8
 
+# A share as its numerator and denominator, so that halves are recognised exactly.
+Ratio = tuple[int, int]
+
 
 def weighted_score(first: ColumnOrName, second: ColumnOrName) -> Column:
     """Score two folded texts from 0 to 100. An empty or null text scores 0.
@@ -45,31 +47,35 @@ def _score(first: str | None, second: str | None) -> int:
         return 0
     shorter, longer = sorted((len(first), len(second)))
     if longer < LONGER * shorter:
-        best = _best_comparison(first, second, _whole_ratio)
-    else:
-        weight = SMALL_PART_WEIGHT if longer > FAR_LONGER * shorter else PART_WEIGHT
-        by_parts = weight * _best_comparison(first, second, _part_ratio)
-        best = max(_whole_ratio(first, second), by_parts)
-    return int(100 * best + Fraction(1, 2))
+        return _best_comparison(first, second, _whole_ratio, 100)
+    weight = SMALL_PART_WEIGHT if longer > FAR_LONGER * shorter else PART_WEIGHT
+    by_parts = _best_comparison(first, second, _part_ratio, weight)
+    return max(_points(_whole_ratio(first, second), 100), by_parts)
 
 
-def _best_comparison(first: str, second: str, ratio: Callable[[str, str], Fraction]) -> Fraction:
+def _best_comparison(first: str, second: str, ratio: Callable[[str, str], Ratio], weight: int) -> int:
     sides = (first.split(), second.split())
     shared = set(sides[0]) & set(sides[1])
-    shared_first = [sorted(shared) + sorted(set(side) - shared) for side in ((), *sides)]
-    word_lists = [map(sorted, sides), *combinations(shared_first, 2)]
-    by_words = max(ratio(" ".join(a), " ".join(b)) for a, b in word_lists if a and b)
-    return max(ratio(first, second), WORD_WEIGHT * by_words)
+    in_order = tuple(" ".join(sorted(side)) for side in sides)
+    shared_first = [" ".join(sorted(shared) + sorted(set(side) - shared)) for side in ((), *sides)]
+    rewordings = {in_order, *combinations(shared_first, 2)}
+    by_words = [_points(ratio(a, b), weight, WORD_WEIGHT) for a, b in rewordings if a and b]
+    return max([_points(ratio(first, second), weight), *by_words])
+
 
+def _points(ratio: Ratio, weight: int, second_weight: int = 100) -> int:
+    numerator, denominator = ratio[0] * weight * second_weight, ratio[1] * 100
+    return (2 * numerator + denominator) // (2 * denominator)
 
-def _whole_ratio(first: str, second: str) -> Fraction:
-    return Fraction(2 * _common_length(first, second, len(second)), len(first) + len(second))
+
+def _whole_ratio(first: str, second: str) -> Ratio:
+    short, long = sorted((first, second), key=len)
+    return 2 * _common_length(short, long, len(long)), len(short) + len(long)
 
 
-def _part_ratio(first: str, second: str) -> Fraction:
+def _part_ratio(first: str, second: str) -> Ratio:
     short, long = sorted((first, second), key=len)
-    common = len(short) if short in long else _common_length(short, long, len(short))
-    return Fraction(common, len(short))
+    return _common_length(short, long, len(short)), len(short)
 
 
 def _common_length(pattern: str, text: str, width: int) -> int:
@@ -77,6 +83,8 @@ def _common_length(pattern: str, text: str, width: int) -> int:
 
     Uses the bit-vector recurrence of Crochemore et al. (Information Processing Letters, 2001).
     """
+    if pattern in text:
+        return len(pattern)
     places: dict[str, int] = {}
     for place, character in enumerate(pattern):
         places[character] = places.get(character, 0) | 1 << place
