@@ -78,13 +78,18 @@ def staleness(
     )
 
 
+def listed_products(responses: DataFrame) -> DataFrame:
+    """One row per product ``it`` on each page of the stores' product lists."""
+    pages = responses.where((F.col("kind") == "list_products") & (F.col("status_code") == 200))
+    products = json_text.members("body", "products string").products
+    return _elements(pages, json_text.object_array(products, _LISTING_FIELDS), "product_id")
+
+
 def listings(
     responses: DataFrame, product_ids: list[int] | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row per store and listed product, from its newest list page; optionally only some ids."""
-    pages = responses.where((F.col("kind") == "list_products") & (F.col("status_code") == 200))
-    products = json_text.members("body", "products string").products
-    listed = _elements(pages, json_text.object_array(products, _LISTING_FIELDS), "product_id")
+    listed = listed_products(responses)
     if product_ids:
         listed = listed.where(F.col("product_id").isin(product_ids))
     newest = top_per_group(listed, ["env", "product_id"], [*map(F.desc, REPLY_ORDER), "place"])

@@ -50,9 +50,14 @@ def take_batch(rows: DataFrame, size: int | None) -> DataFrame:
     return page(rows, order=SHEET_ORDER, limit=size).drop("position")
 
 
+def registered(rows: DataFrame) -> DataFrame:
+    """The rows to order. A status in another case or with padding is left for staff to fix."""
+    return rows.where(F.col("status") == REGISTERED)
+
+
 def buyers(rows: DataFrame) -> DataFrame:
     """Each number's first registered row, with the key under which its order is requested."""
-    first = top_per_group(rows.where(F.col("status") == REGISTERED), ["user_number"], ["sheet_row"])
+    first = top_per_group(registered(rows), ["user_number"], ["sheet_row"])
     key = F.concat(F.lit(f"{MARKET_CHANNEL}:"), F.col("user_number").cast("string"))
     return first.withColumn("request_key", key)
 
