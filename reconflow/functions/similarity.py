@@ -1,16 +1,11 @@
-"""Similarity of texts and token sets, and cheap bounds on it."""
+"""Similarity of two texts by their edit distance."""
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reconflow.functions.columns import ColumnOrName, column, quotient, with_value
-
-_FINGERPRINT_WORDS = 3
+from reconflow.functions.columns import ColumnOrName, quotient
 
 
 def edit_score(first: ColumnOrName, second: ColumnOrName, distance: Column | None = None) -> Column:
@@ -22,36 +17,3 @@ def edit_score(first: ColumnOrName, second: ColumnOrName, distance: Column | Non
     longer = F.greatest(F.length(first), F.length(second)).cast("bigint")
     score = quotient(201 * longer - 200 * distance.cast("bigint"), 2 * F.greatest(longer, F.lit(1)))
     return F.coalesce(score.cast("int"), F.lit(0))
-
-
-def jaccard(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """Shared over combined elements of two arrays without repeats; null if both are empty."""
-    return with_value(
-        F.size(F.array_intersect(first, second)),
-        lambda shared: F.try_divide(shared, F.size(first) + F.size(second) - shared),
-    )
-
-
-def fingerprint(tokens: ColumnOrName) -> Column:
-    """A small bitmap in which each token sets one bit."""
-    places = F.transform(tokens, lambda token: F.pmod(F.hash(token), 64 * _FINGERPRINT_WORDS))
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-
-    def word(bits: Column, index: Column) -> Column:
-        own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == index)
-        return F.aggregate(
-            own, zero, lambda held, bit: held.bitwiseOR(F.call_function("shiftleft", one, bit))
-        )
-
-    indexes = F.lit(list(range(_FINGERPRINT_WORDS)))
-    return with_value(places, lambda bits: F.transform(indexes, lambda index: word(bits, index)))
-
-
-def fewest_differences(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """From two fingerprints, a lower bound on the tokens that only one of the two sets has.
-
-    This is the bitmap filter of Sandes, Teodoro and Melo (Information Systems, 2020).
-    """
-    first, second = column(first), column(second)
-    differing = (F.bit_count(first[i].bitwiseXOR(second[i])) for i in range(_FINGERPRINT_WORDS))
-    return reduce(operator.add, differing)

@@ -14,13 +14,8 @@ from pyspark.sql import functions as F
 
 from reconflow.functions.columns import quotient
 from reconflow.functions.json_text import record
-from reconflow.functions.similarity import fewest_differences, fingerprint
 from reconflow.functions.text import grams
-from reconflow.operators.reshape import compute_once
-from reconflow.operators.signatures import count_postings, rank_by_rarity, sharded_join
-
-# One edit takes at most two bigrams out of a text and puts at most two in.
-_BIGRAMS_PER_EDIT = 4
+from reconflow.operators.signatures import count_postings, fewest_missing, rank_by_rarity, sharded_join, spread, with_fingerprint
 
 
 @dataclass(frozen=True)
@@ -43,7 +38,7 @@ class Tolerance:
         return cls(fixed=0, per_200=201 - 2 * threshold, widest_chunk=3)
 
     def edits(self, longer_length: Column) -> Column:
-        return quotient(longer_length * self.per_200, 200) + self.fixed
+        return quotient(longer_length * self.per_200, 200).cast("int") + self.fixed
 
     def reach(self, length: Column) -> Column:
         """The most edits allowed between a text of this length and any partner."""
@@ -83,19 +78,22 @@ def edit_join(
     for name in exact_on:
         candidates = candidates.where(F.col(name) == F.col(f"_target_{name}"))
 
-    edits = tolerance.edits(F.greatest("probe_length", "target_length"))
+    edits = F.greatest("probe_edits", "target_edits")
     shift = F.col("target_start") - F.col("probe_start")
     growth = F.col("target_length") - F.col("probe_length")
-    plausible = candidates.where(
-        (F.col("rarity") <= edits)
-        & (F.abs(shift) + F.abs(growth - shift) <= edits)
-        & (fewest_differences("probe_bits", "target_bits") <= _BIGRAMS_PER_EDIT * edits)
+    # The bounded form stops early and answers -1 beyond the bound.
+    distance = F.call_function("levenshtein", F.col("probe"), F.col("target"), edits)
+    # Cheapest tests first. An edit breaks at most two bigrams of a text, and an insertion only one.
+    pairs = candidates.where(
+        (F.abs(shift) + F.abs(growth - shift) <= edits)
+        & (F.col("rarity") <= edits)
+        & (fewest_missing("probe", "target") <= 2 * edits - F.greatest(growth, F.lit(0)))
+        & (fewest_missing("target", "probe") <= 2 * edits + F.least(growth, F.lit(0)))
         & (F.lit(True) if where is None else where)
+        & (distance >= 0)
     )
-    # The bounded form stops early and answers -1 beyond the bound.
-    distance = F.call_function("levenshtein", F.col("probe"), F.col("target"), edits.cast("int"))
-    kept = dict.fromkeys([*probes.columns, *targets.columns, "distance"])
-    return compute_once(plausible, distance=distance).where("distance >= 0").select(*kept).distinct()
+    kept = dict.fromkeys([*probes.columns, *targets.columns])
+    return pairs.select(*kept, distance.alias("distance")).distinct()
 
 
 def edit_self_join(texts: DataFrame, text: str, tolerance: Tolerance) -> DataFrame:
@@ -144,9 +142,10 @@ def slip_join(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return pairs.select(*probes.columns, *targets.columns, "slip").distinct()
 
 
-def _measured(rows: DataFrame, text: str) -> DataFrame:
-    measures = {f"{text}_length": F.length(text), f"{text}_bits": fingerprint(grams(text, 2))}
-    return compute_once(rows.dropna(subset=text), **measures)
+def _measured(rows: DataFrame, side: str, tolerance: Tolerance) -> DataFrame:
+    length = F.length(side)
+    texts = with_fingerprint(spread(rows.where(F.isnotnull(side)), side), grams(side, 2), side)
+    return texts.withColumns({f"{side}_length": length, f"{side}_edits": tolerance.edits(length)})
 
 
 def _chunks(probes: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -154,7 +153,7 @@ def _chunks(probes: DataFrame, tolerance: Tolerance) -> DataFrame:
     length, width = F.col("probe_length"), F.col("width")
     starts = F.when(width > 0, F.sequence(F.lit(1), length - width + 1, width)).otherwise(F.lit([1]))
     return (
-        _measured(probes, "probe")
+        _measured(probes, "probe", tolerance)
         .withColumn("width", tolerance.chunk_width(length))
         .withColumn("probe_start", F.explode(starts))
         .withColumn("piece", F.substring("probe", F.col("probe_start"), width))
@@ -171,7 +170,7 @@ def _substrings(targets: DataFrame, tolerance: Tolerance) -> DataFrame:
     widths = F.array_distinct(F.transform(probe_lengths, tolerance.chunk_width))
     starts = F.when(width > 0, F.sequence(F.lit(1), length - width + 1)).otherwise(F.lit([1]))
     return (
-        _measured(targets, "target")
+        _measured(targets, "target", tolerance)
         .withColumn("width", F.explode(widths))
         .where(width <= length)
         .withColumn("target_start", F.explode(starts))

@@ -5,22 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions.similarity import edit_score
-from reconflow.functions.text import fold, fold_sorted, word_trigrams, words
+from reconflow.functions.text import fold, fold_sorted
 from reconflow.functions.weighted import weighted_score
 from reconflow.operators.edit_join import Tolerance, edit_join
 from reconflow.operators.reshape import compute_once, union_all
-from reconflow.operators.set_join import jaccard_join, subset_join
-from reconflow.session import materialize, shuffle_partitions
+from reconflow.operators.set_join import lookalike_join
+from reconflow.session import materialize
 
 # Below this length, only an identical text has an edit score of 100.
 _SHORTEST_INEXACT_100 = 199
-# The trigram overlap that a weighted match needs, and how far it may lie below a key's best one.
-_LEAST_OVERLAP_PERCENT = 50
-_OVERLAP_MARGIN = 0.15
 
 
 @dataclass(frozen=True)
@@ -102,24 +99,7 @@ def _search_by_edits(
 def _search_by_words(
     probes: DataFrame, targets: DataFrame, threshold: int, exact_on: Sequence[str]
 ) -> DataFrame:
-    """Score the targets that hold all of a probe's words or are among the closest in trigrams."""
-    theirs = targets.withColumnsRenamed({name: f"_target_{name}" for name in exact_on})
-    same = F.lit(True)
-    for name in exact_on:
-        same &= F.col(name) == F.col(f"_target_{name}")
-    best_overlap = F.max("similarity").over(Window.partitionBy(probes.columns))
-    alike = (
-        jaccard_join(probes, theirs, word_trigrams, _LEAST_OVERLAP_PERCENT)
-        .where(same)
-        .withColumn("shortfall", best_overlap - F.col("similarity"))
-        .where(F.col("shortfall") <= _OVERLAP_MARGIN)
-    )
-    candidates = (
-        union_all(alike, subset_join(probes, theirs, words).where(same))
-        .select(*probes.columns, "target", "_choice")
-        .repartition(shuffle_partitions(probes.sparkSession), "probe", "target")
-        .distinct()
-    )
+    candidates = lookalike_join(probes, targets, exact_on)
     scored = compute_once(candidates, score=weighted_score("probe", "target"))
     return scored.where(F.col("score") >= threshold)
 

@@ -1,59 +1,64 @@
-"""Exact joins on the overlap of token sets.
+"""Joins on the pieces that two texts have in common, wherever in the texts they lie.
 
 ``probes`` has a text column ``probe`` and ``targets`` a text column ``target``. Other columns are
-carried along. ``tokenize`` turns a text into an array without repeats.
+carried along. Reduce both sides to distinct texts first: the work grows with their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconflow.functions.similarity import fewest_differences, fingerprint
+from reconflow.functions.text import grams, word_trigrams
 from reconflow.operators.reshape import compute_once
-from reconflow.operators.signatures import count_postings, rank_by_rarity, sharded_join
+from reconflow.operators.signatures import count_postings, fewest_missing, rank_by_rarity, sharded_join, spread, with_fingerprint
 
-Tokenizer = Callable[[Column], Column]
+_FRAGMENT_WIDTH = 6
+# A probe looks up all its fragments that only a few targets have, and at least its rarest few.
+_RARE_POSTINGS = 12
+_FEWEST_FRAGMENTS = 3
+# A lookalike may differ from the probe in this many more trigrams than the closest one does.
+_TRIGRAM_MARGIN = 12
 
 
 def jaccard_join(
-    probes: DataFrame, targets: DataFrame, tokenize: Tokenizer, min_percent: int
+    probes: DataFrame, targets: DataFrame, tokenize: Callable[[Column], Column], min_percent: int
 ) -> DataFrame:
     """Every pair whose Jaccard ``similarity`` is at least ``min_percent`` in a hundred, once.
 
-    With both sets sorted rarest token first, a pair's first shared token must come early enough
-    in each to leave room for the overlap it needs (Xiao et al., WWW 2008). Only those early
-    tokens are joined.
+    ``tokenize`` turns a text into an array without repeats. With both sets sorted rarest token
+    first, a pair's first shared token must come early enough in each to leave room for the overlap
+    it needs (Xiao et al., WWW 2008). Only those early tokens are joined.
     """
     if not 1 <= min_percent <= 100:
         raise ValueError(f"min_percent must be from 1 to 100, not {min_percent}")
-    postings = _tokens(targets, "target", tokenize)
-    counts = count_postings(postings)
 
-    def early(tokens: DataFrame, owner: list[str], side: str) -> DataFrame:
-        ranked = rank_by_rarity(tokens, counts, owner, "rarity")
+    def tokens_of(rows: DataFrame, side: str) -> DataFrame:
+        tokenized = compute_once(spread(rows, side), tokens=tokenize(F.col(side)))
+        marked = with_fingerprint(tokenized, F.col("tokens"), side)
+        sized = marked.withColumn(f"{side}_size", F.size("tokens"))
+        return sized.withColumn("signature", F.explode("tokens")).drop("tokens")
+
+    def early_tokens(rows: DataFrame, side: str) -> DataFrame:
+        ranked = rank_by_rarity(tokens_of(rows, side), counts, rows.columns, "rarity")
         room = F.col(f"{side}_size") - F.col("rarity")
         enough = 100 * room >= min_percent * F.col(f"{side}_size")
         return ranked.where(enough).withColumn(f"{side}_room", room).drop("rarity")
 
-    candidates = sharded_join(
-        early(_tokens(probes, "probe", tokenize), probes.columns, "probe"),
-        early(postings, targets.columns, "target"),
-        counts,
-        shard_by="target",
-    )
-    sizes, shared = F.col("probe_size") + F.col("target_size"), F.col("shared")
-
     def suffices(overlap: Column) -> Column:
         return (100 + min_percent) * overlap >= min_percent * sizes
 
-    kept = [*probes.columns, *targets.columns]
+    counts = count_postings(tokens_of(targets, "target"))
+    sizes, shared = F.col("probe_size") + F.col("target_size"), F.col("shared")
+    candidates = sharded_join(early_tokens(probes, "probe"), early_tokens(targets, "target"), counts, "target")
     plausible = candidates.where(
         suffices(F.least("probe_room", "target_room"))
-        & suffices(F.shiftright(sizes - fewest_differences("probe_bits", "target_bits"), 1))
+        & suffices(F.col("probe_size") - fewest_missing("probe", "target"))
+        & suffices(F.col("target_size") - fewest_missing("target", "probe"))
     )
+    kept = [*probes.columns, *targets.columns]
     pairs = plausible.select(*kept, "probe_size", "target_size").distinct()
     overlap = F.size(F.array_intersect(tokenize(F.col("probe")), tokenize(F.col("target"))))
     return (
@@ -63,25 +68,32 @@ def jaccard_join(
     )
 
 
-def subset_join(probes: DataFrame, targets: DataFrame, tokenize: Tokenizer) -> DataFrame:
-    """Every pair in which the probe has tokens and the target has them all, once.
+def lookalike_join(probes: DataFrame, targets: DataFrame, exact_on: Sequence[str] = ()) -> DataFrame:
+    """For each folded probe, the targets worth scoring. Unlike the other joins, it can miss one.
 
-    Such a target has the probe's rarest token in particular, so only that one is looked up.
+    They share one of the probe's most distinctive fragments, contain it or overlap it by about half
+    in any word order, and are nearly as close to it as the closest such target. ``exact_on`` names
+    columns that must be equal on both sides.
     """
-    postings = _tokens(targets, "target", tokenize)
+
+    def fragments_of(rows: DataFrame, side: str) -> DataFrame:
+        marked = with_fingerprint(spread(rows.dropna(subset=[side, *exact_on]), side), word_trigrams(side), side)
+        fragments = grams(F.concat(F.lit("  "), side, F.lit("   ")), _FRAGMENT_WIDTH)
+        each = marked.withColumn("fragment", F.explode(fragments))
+        return each.withColumn("signature", F.xxhash64(*exact_on, "fragment")).drop("fragment")
+
+    postings = fragments_of(targets, "target").drop(*exact_on)
     counts = count_postings(postings)
-    ranked = rank_by_rarity(_tokens(probes, "probe", tokenize), counts, probes.columns, "rarity")
-    candidates = sharded_join(ranked.where("rarity = 0"), postings, counts, shard_by="target")
-    surplus = F.col("target_size") - F.col("probe_size")
-    missing = F.array_except(tokenize(F.col("probe")), tokenize(F.col("target")))
-    return candidates.where(
-        (fewest_differences("probe_bits", "target_bits") <= surplus) & (F.size(missing) == 0)
-    ).select(*probes.columns, *targets.columns)
-
-
-def _tokens(rows: DataFrame, side: str, tokenize: Tokenizer) -> DataFrame:
-    """One row per text and token, with the size and fingerprint of the text's whole set."""
-    tokenized = compute_once(rows, tokens=tokenize(F.col(side)))
-    measures = {f"{side}_size": F.size("tokens"), f"{side}_bits": fingerprint("tokens")}
-    measured = compute_once(tokenized, **measures)
-    return measured.withColumn("signature", F.explode("tokens")).drop("tokens")
+    known = fragments_of(probes, "probe").join(counts.hint("shuffle_hash"), "signature")
+    rarity = F.row_number().over(Window.partitionBy(probes.columns).orderBy("postings", "signature"))
+    distinctive = known.withColumn("rarity", rarity).where(
+        (F.col("postings") <= _RARE_POSTINGS) | (F.col("rarity") <= _FEWEST_FRAGMENTS)
+    )
+    kept = list(dict.fromkeys([*probes.columns, *targets.columns]))
+    missing = fewest_missing("probe", "target")
+    gap = missing + fewest_missing("target", "probe")
+    resembles = (missing == 0) | (3 * gap <= F.length("probe") + F.length("target"))
+    pairs = sharded_join(distinctive, postings, counts, "target").where(resembles).select(*kept, gap.alias("gap"))
+    closest = F.min("gap").over(Window.partitionBy(probes.columns))
+    ranked = spread(pairs, "probe").distinct().withColumn("closest", closest)
+    return ranked.where(F.col("gap") <= F.col("closest") + _TRIGRAM_MARGIN).select(kept)

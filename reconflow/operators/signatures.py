@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconflow.session import shuffle_partitions
@@ -17,6 +17,34 @@ from reconflow.session import shuffle_partitions
 POSTINGS_PER_SHARD = 500
 # Bounds the broadcast of shard counts. Any signature beyond it holds under 0.001% of the postings.
 MOST_SHARDED_SIGNATURES = 100_000
+_FINGERPRINT_WORDS = 4
+
+
+def spread(texts: DataFrame, text: str) -> DataFrame:
+    """Share texts among all tasks before they are cut up, which multiplies the work per byte."""
+    return texts.repartition(shuffle_partitions(texts.sparkSession), text)
+
+
+def with_fingerprint(rows: DataFrame, tokens: Column, side: str) -> DataFrame:
+    """Add a bitmap in which each token sets one bit, as integer columns named after ``side``."""
+    places = F.transform(tokens, lambda token: F.pmod(F.hash(token), 64 * _FINGERPRINT_WORDS))
+    words = {
+        f"{side}_bits_{word}": F.expr(
+            "coalesce(aggregate(_places, 0L, "
+            f"(held, place) -> if(place >> 6 = {word}, held | 1L << place, held)), 0L)"
+        )
+        for word in range(_FINGERPRINT_WORDS)
+    }
+    return rows.withColumn("_places", places).withColumns(words).drop("_places")
+
+
+def fewest_missing(side: str, other: str) -> Column:
+    """From their fingerprints, a lower bound on the tokens that ``side`` has and ``other`` lacks.
+
+    This is the bitmap filter of Sandes, Teodoro and Melo (Information Systems, 2020).
+    """
+    counts = (f"bit_count({side}_bits_{i} & ~{other}_bits_{i})" for i in range(_FINGERPRINT_WORDS))
+    return F.expr(" + ".join(counts))
 
 
 def count_postings(postings: DataFrame) -> DataFrame:
@@ -30,7 +58,7 @@ def rank_by_rarity(rows: DataFrame, counts: DataFrame, owner: Sequence[str], ran
     """
     rarest_first = Window.partitionBy(*owner).orderBy(F.asc_nulls_first("postings"), "signature")
     return (
-        rows.join(counts, "signature", "left")
+        rows.join(counts.hint("shuffle_hash"), "signature", "left")
         .withColumn(rank, F.row_number().over(rarest_first) - 1)
         .where(F.isnotnull("postings"))
         .drop("postings")
@@ -52,15 +80,12 @@ def sharded_join(
         .select("signature", F.ceil(F.col("postings") / POSTINGS_PER_SHARD).alias("shards"))
     )
     shards = F.coalesce("shards", F.lit(1))
-    partitions = shuffle_partitions(probes.sparkSession)
-    every_shard, own_shard = (
-        side.join(common, "signature", "left")
-        .withColumn("shard", shard)
-        .drop("shards")
-        .repartition(partitions, "signature", "shard")
-        for side, shard in (
-            (probes, F.explode(F.sequence(F.lit(0), shards - 1))),
-            (postings, F.pmod(F.xxhash64(shard_by), shards)),
-        )
-    )
-    return every_shard.join(own_shard.hint("merge"), ["signature", "shard"]).drop("shard")
+
+    def place(rows: DataFrame, shard: Column) -> DataFrame:
+        sharded = rows.join(common, "signature", "left").select(*rows.columns, shard.alias("shard"))
+        return sharded.repartition(shuffle_partitions(rows.sparkSession), "signature", "shard")
+
+    in_every_shard = place(probes, F.explode(F.sequence(F.lit(0), shards - 1)))
+    in_one_shard = place(postings, F.pmod(F.xxhash64(shard_by), shards))
+    # Spark's size estimates ignore explode, and could otherwise pick a broadcast of the postings.
+    return in_every_shard.join(in_one_shard.hint("merge"), ["signature", "shard"]).drop("shard")

@@ -21,14 +21,15 @@ from reconflow.sources.tables import Portal
 def email_typos(pending: DataFrame, orders: OrderIndex, max_edits: int = 2) -> DataFrame:
     """Pending submissions with the nearest customer email that their own may be a slip for."""
     typed = materialize(pending.select("submission_id", "email"))
+    # Targets are indexed by all their substrings, so the smaller side takes that role.
     pairs = edit_join(
-        typed.select(F.col("email").alias("probe")).distinct(),
-        orders.by_email.select(F.col("email").alias("target")).distinct(),
+        orders.by_email.select(F.col("email").alias("probe")).distinct(),
+        typed.select(F.col("email").alias("target")).distinct(),
         Tolerance.of_distance(max_edits),
         where=F.col("probe") != F.col("target"),
     )
-    nearest = pairs.groupBy(F.col("probe").alias("email")).agg(
-        F.min_by("target", F.struct("distance", "target")).alias("portal_email"),
+    nearest = pairs.groupBy(F.col("target").alias("email")).agg(
+        F.min_by("probe", F.struct("distance", "probe")).alias("portal_email"),
         F.min("distance").alias("distance"),
         F.count("*").alias("candidates"),
     )
