@@ -41,7 +41,9 @@ def run_daily(spark: SparkSession, args: Arguments) -> str:
 def run_form_orders(spark: SparkSession, args: Arguments) -> str:
     """Create an order for each recent submission that has none."""
     run = form_orders.sync_form_orders(
-        spark, args.input, _job_output(args), args.store, args.run_at, _order_sender(spark, args), args.settings
+        spark, args.input, _job_output(args), args.store, args.run_at, _order_sender(
+            spark, args
+        ), args.settings
     )
     return run.summary.first().notice
 
@@ -49,7 +51,9 @@ def run_form_orders(spark: SparkSession, args: Arguments) -> str:
 def run_catalog(spark: SparkSession, args: Arguments) -> str:
     """Republish the products if prices have changed."""
     variants = catalog_sync.sync_catalog(
-        spark, args.input, _job_output(args), args.store, args.run_at, _catalog_sender(spark, args), args.settings
+        spark, args.input, _job_output(args), args.store, args.run_at, _catalog_sender(
+            spark, args
+        ), args.settings
     )
     return _counted(variants, "variants published")
 
@@ -73,13 +77,17 @@ def run_marketplace(spark: SparkSession, args: Arguments) -> str:
 
 def run_review(spark: SparkSession, args: Arguments) -> str:
     """Account for every submission, and list those that need a person."""
-    judged = form_orders.review_submissions(spark, args.input, args.output, args.store, args.run_at, args.settings)
+    judged = form_orders.review_submissions(
+        spark, args.input, args.output, args.store, args.run_at, args.settings
+    )
     return _counted(judged, "submissions judged")
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> str:
     """Replay which submissions were pending on each of a range of dates."""
-    waited = form_orders.backfill(spark, args.input, args.output, args.first_run, args.last_run, args.settings)
+    waited = form_orders.backfill(
+        spark, args.input, args.output, args.first_run, args.last_run, args.settings
+    )
     return _counted(waited, "submissions were pending")
 
 
@@ -103,7 +111,9 @@ def run_extract_orders(spark: SparkSession, args: Arguments) -> str:
 
 def run_check_prices(spark: SparkSession, args: Arguments) -> str:
     """Split the price history into sound and violating rows."""
-    violations = intake.check_prices(Tables(spark, args.input).price_history, args.output, args.settings)
+    violations = intake.check_prices(
+        Tables(spark, args.input).price_history, args.output, args.settings
+    )
     return _counted(violations, "distinct violations")
 
 
@@ -187,7 +197,9 @@ def _order_sender(spark: SparkSession, args: Arguments) -> Sender:
 def _catalog_sender(spark: SparkSession, args: Arguments) -> Sender:
     if args.sender:
         return senders.per_request(args.sender)
-    return senders.dry_run_catalog(catalog_sync.full_history(Tables(spark, args.input), _job_output(args)))
+    return senders.dry_run_catalog(
+        catalog_sync.full_history(Tables(spark, args.input), _job_output(args))
+    )
 
 
 def _counted(rows: DataFrame, what: str) -> str:

@@ -53,7 +53,9 @@ def _score(first: str | None, second: str | None) -> int:
     return max(_points(_whole_ratio(first, second), 100), by_parts)
 
 
-def _best_comparison(first: str, second: str, ratio: Callable[[str, str], Ratio], weight: int) -> int:
+def _best_comparison(
+    first: str, second: str, ratio: Callable[[str, str], Ratio], weight: int
+) -> int:
     sides = (first.split(), second.split())
     shared = set(sides[0]) & set(sides[1])
     in_order = tuple(" ".join(sorted(side)) for side in sides)

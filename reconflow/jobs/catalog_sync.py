@@ -40,7 +40,9 @@ class CatalogOutbox:
         accepted = replies.has_success_code() | gone
         self.outbox = Outbox(spark, f"{folder}/outbox", accepted, self._DETAILS)
 
-    def enqueue(self, plan: DataFrame, latest_prices: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def enqueue(
+        self, plan: DataFrame, latest_prices: DataFrame, settings: Settings = DEFAULTS
+    ) -> None:
         """Queue the plan's changes, unless they were queued for the same prices before.
 
         A change is queued whole or not at all. Otherwise a rerun, seeing the product just created
@@ -54,7 +56,9 @@ class CatalogOutbox:
             .withColumn("change_key", change_key)
             .join(self.outbox.requests().select("change_key"), "change_key", "left_anti")
         )
-        creates = changes.join(documents.product_documents(latest_prices, settings), "product_short_name")
+        creates = changes.join(
+            documents.product_documents(latest_prices, settings), "product_short_name"
+        )
         old_id = F.col("old_product_id")
         deletes = changes.where(old_id.isNotNull()).withColumns(
             {"target_product_id": old_id, "document": render(record(product=record(id=old_id)))}
@@ -62,16 +66,22 @@ class CatalogOutbox:
         requests = union_all(
             stamp(creates, step=1, operation="create"), stamp(deletes, step=2, operation="delete")
         )
-        self.outbox.enqueue(stamp(requests, request_key=F.concat_ws(":", "change_key", "operation")))
+        self.outbox.enqueue(
+            stamp(requests, request_key=F.concat_ws(":", "change_key", "operation"))
+        )
 
     def send_creates(self, sender: Sender) -> None:
         """Send each product's create for its newest prices, if it is still outstanding."""
         creates = self._requests("create")
-        self.outbox.deliver(sender, top_per_group(creates, catalog.STORE_PRODUCT, [F.desc("prices_as_of")]))
+        self.outbox.deliver(
+            sender, top_per_group(creates, catalog.STORE_PRODUCT, [F.desc("prices_as_of")])
+        )
 
     def send_deletes(self, sender: Sender) -> None:
         """Send the outstanding deletes whose create was accepted."""
-        created = self._requests("create").join(self.outbox.accepted_keys(), "request_key", "left_semi")
+        created = self._requests("create").join(
+            self.outbox.accepted_keys(), "request_key", "left_semi"
+        )
         due = self._requests("delete").join(created.select("change_key"), "change_key", "left_semi")
         self.outbox.deliver(sender, due)
 
@@ -132,9 +142,13 @@ def sync_catalog(
     changes = CatalogOutbox(spark, folder)
 
     if catalog.staleness(latest, history, settings).where(F.col("scope") == ALL).first().stale:
-        plan = catalog.change_plan(latest, catalog.listings(tables.responses, None, settings), settings)
+        plan = catalog.change_plan(
+            latest, catalog.listings(tables.responses, None, settings), settings
+        )
         plan = materialize(plan)
-        replace_table(prices.set_aside(tables.price_history, latest, settings), f"{folder}/rejected_prices")
+        replace_table(
+            prices.set_aside(tables.price_history, latest, settings), f"{folder}/rejected_prices"
+        )
         replace_table(plan.where(F.col("action") == "error"), f"{folder}/duplicate_listings")
         changes.enqueue(plan, latest, settings)
 
@@ -156,7 +170,17 @@ def _with_accounts(variants: DataFrame, latest_prices: DataFrame) -> DataFrame:
     accounts = latest_prices.dropna(subset=["account_name", "price"]).select(
         *prices.PRICE_KEY, composite_key("account_id", "account_name").alias("title")
     )
-    paired = numbered(variants, "id").join(numbered(accounts, "account_id"), [*title, "nth"], "left")
+    paired = numbered(variants, "id").join(
+        numbered(accounts, "account_id"), [*title, "nth"], "left"
+    )
     return paired.select(
-        "product_short_name", "account_id", "id", "product_id", "title", "sku", "price", "update_ts", "env"
+        "product_short_name",
+        "account_id",
+        "id",
+        "product_id",
+        "title",
+        "sku",
+        "price",
+        "update_ts",
+        "env"
     )

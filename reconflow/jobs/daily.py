@@ -40,4 +40,6 @@ def run_day(
     )
     requested = run.due.dropna(subset="variant_id").join(published_today, "variant_id", "left")
     republished = F.isnotnull("env").alias("republished")
-    return requested.select("submission_id", "matched_key", "score", "account_id", "price", republished)
+    return requested.select(
+        "submission_id", "matched_key", "score", "account_id", "price", republished
+    )

@@ -86,11 +86,15 @@ def review_submissions(
     )
     orders = reconcile.index_orders(tables.portal, run_at, settings)
     variants = catalog.latest_variants(full_history(tables, output_dir), store)
-    judged = materialize(runs.dispositions(materialize(screened), orders, variants, run_at, settings))
+    judged = materialize(
+        runs.dispositions(materialize(screened), orders, variants, run_at, settings)
+    )
     doubtful = judged.where(among("disposition", [*submissions.UNUSABLE, "no_variant"]))
     raw = tables.read("form_submissions").withColumnRenamed("id", "submission_id").drop("form_id")
     copies = raw.join(doubtful, "submission_id")
-    replace_table(submissions.newest_copies(copies, "submission_id"), f"{output_dir}/{store}/review")
+    replace_table(
+        submissions.newest_copies(copies, "submission_id"), f"{output_dir}/{store}/review"
+    )
     return judged
 
 

@@ -47,7 +47,9 @@ def merge_polls(polls: DataFrame, output_dir: str) -> DataFrame:
     known = table.read().join(polls.select("id").distinct(), "id", "left_semi")
     copies = arrived.unionByName(known.withColumn("stored", span), allowMissingColumns=True)
     merged = copies.groupBy("id").agg(
-        F.max_by(F.struct("form_id", "status", "created_at", "answers"), "last_fetched_at").alias("copy"),
+        F.max_by(
+            F.struct("form_id", "status", "created_at", "answers"), "last_fetched_at"
+        ).alias("copy"),
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.max("last_fetched_at").alias("last_fetched_at"),
         F.max("stored").alias("stored"),

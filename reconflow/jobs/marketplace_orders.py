@@ -41,7 +41,9 @@ def marketplace_folder(output_dir: str, store: str) -> str:
 
 def marketplace_outbox(spark: SparkSession, output_dir: str, store: str) -> Outbox:
     """Every buyer requested so far, with the sheet row and the number of the run that did it."""
-    details = "user_number bigint, sheet_row bigint, email string, variant_id bigint, run_number int"
+    details = (
+        "user_number bigint, sheet_row bigint, email string, variant_id bigint, run_number int"
+    )
     return order_outbox(spark, marketplace_folder(output_dir, store), details)
 
 
@@ -90,8 +92,12 @@ def order_marketplace_batch(
 
     ordered = due.dropna(subset="variant_id")
     order_report(spark, folder, runs.MARKET_REPORT).append(ordered)
-    summary = replace_table(runs.summary(marketplace.MARKET_CHANNEL, sheet, due), f"{folder}/notice")
+    summary = replace_table(
+        runs.summary(marketplace.MARKET_CHANNEL, sheet, due), f"{folder}/notice"
+    )
     # Without a variant nobody was ordered, and the same rows must come up again.
     reached = F.max(F.when(F.lit(variant.variant_id is not None), place))
-    replace_table(taken.agg(F.coalesce(reached, after).alias("at")).select("at.*"), f"{folder}/cursor")
+    replace_table(
+        taken.agg(F.coalesce(reached, after).alias("at")).select("at.*"), f"{folder}/cursor"
+    )
     return MarketRun(runs.market_report(ordered), summary)

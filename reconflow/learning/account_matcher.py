@@ -60,7 +60,9 @@ def predict(submissions: DataFrame, model_dir: str, min_confidence: float = 0.2)
     kinds = _cues()
     typed = voting.with_cues(_folded(submissions).select(_TYPED).distinct(), kinds)
     tallies = voting.tally(typed, _TYPED, read_table(spark, f"{model_dir}/cues"), kinds)
-    chosen = voting.elect(tallies, _TYPED, read_table(spark, f"{model_dir}/weights"), min_confidence)
+    chosen = voting.elect(
+        tallies, _TYPED, read_table(spark, f"{model_dir}/weights"), min_confidence
+    )
     return (
         submissions.withColumn("folded_name", fold("account_name"))
         .join(chosen, _TYPED, "left")

@@ -34,7 +34,9 @@ def forecast(
     week, demand = F.col("week"), F.col("demand")
     weekly = materialize(
         outcomes.dropna(subset=[*SERIES, "confirmed_at"])
-        .groupBy(*SERIES, F.floor(days_between(F.lit(first_week), "confirmed_at") / 7).alias("week"))
+        .groupBy(
+            *SERIES, F.floor(days_between(F.lit(first_week), "confirmed_at") / 7).alias("week")
+        )
         .agg(F.count("*").alias("demand"))
     )
     past = weekly.where(week < 0)
@@ -72,4 +74,6 @@ def _trend(weeks: int) -> list[Column]:
 
 def _poisson_median(mean: Column) -> Column:
     """The usual close approximation, ``floor(mean + 1/3 - 0.02 / mean)``, and never below zero."""
-    return F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0)).cast("double")
+    return (
+        F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0)).cast("double")
+    )

@@ -51,9 +51,16 @@ class MatchModel:
 
 def patient_records(submissions: DataFrame, users: DataFrame, sheet: DataFrame) -> DataFrame:
     """Clean submissions, portal users and sheet rows as ``source``, ``record_id`` and ``FIELDS``."""
-    sources = (("form", submissions, "submission_id"), ("portal", users, "id"), ("market", sheet, "sheet_row"))
+    sources = (
+        ("form", submissions, "submission_id"),
+        ("portal", users, "id"),
+        ("market", sheet, "sheet_row"),
+    )
     everyone = union_all(
-        *(stamp(rows, source=name, record_id=F.col(key).cast("string")) for name, rows, key in sources)
+        *(
+            stamp(rows, source=name, record_id=F.col(key).cast("string"))
+            for name, rows, key in sources
+        )
     )
     return everyone.select(
         "source",
@@ -75,10 +82,14 @@ def cluster(records: DataFrame, min_probability: float = 0.8) -> DataFrame:
     fields = F.array(*FIELDS)
     profile = record(shape=shape, fields=fields, alone=F.when(F.bit_count(shape) <= 2, own_id))
     records = materialize(records.select("source", "record_id", profile.alias("profile")))
-    profiles = materialize(records.groupBy("profile").agg(F.min(own_id).alias("node"), F.count("*").alias("n")))
+    profiles = materialize(
+        records.groupBy("profile").agg(F.min(own_id).alias("node"), F.count("*").alias("n"))
+    )
 
     model = fit(agreement_counts(profiles))
-    people = label_components(profiles, "node", _links(profiles, model, min_probability), "person_id")
+    people = label_components(
+        profiles, "node", _links(profiles, model, min_probability), "person_id"
+    )
     sizes = people.groupBy("person_id").agg(F.sum("n").alias("person_records"))
     labelled = records.join(people.join(sizes, "person_id"), "profile")
     return labelled.select("source", "record_id", "person_id", "person_records")

@@ -28,10 +28,14 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     )
     names = [INTERCEPT, *features]
     prior = examples.sparkSession.range(len(names), numPartitions=1).select(
-        F.array(*((F.col("id") == i).cast("double") for i in range(len(names)))), F.lit(0.5), F.lit(1)
+        F.array(*((F.col("id") == i).cast("double") for i in range(len(names)))),
+        F.lit(0.5),
+        F.lit(1)
     )
     data = materialize(patterns.union(prior)).withColumn("features", array_to_vector("values"))
-    solver = GeneralizedLinearRegression(family="binomial", fitIntercept=False, weightCol="weight", tol=1e-3)
+    solver = GeneralizedLinearRegression(
+        family="binomial", fitIntercept=False, weightCol="weight", tol=1e-3
+    )
     weights = solver.fit(data).coefficients.toArray().tolist()
     return constant_table(examples.sparkSession, [dict(zip(names, weights))])
 

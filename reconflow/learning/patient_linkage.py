@@ -41,7 +41,9 @@ def index_users(users: DataFrame) -> DataFrame:
         *(normalize_key(name).alias(name) for name in ("first_name", "last_name")),
     )
     per_cue = voting.with_cues(cleaned, _cues()).groupBy(voting.CUE)
-    return materialize(per_cue.agg(F.min("id").alias("answer"), (1 / F.count("*")).alias("strength")))
+    return materialize(
+        per_cue.agg(F.min("id").alias("answer"), (1 / F.count("*")).alias("strength"))
+    )
 
 
 def train(labelled: DataFrame, user_index: DataFrame, model_dir: str) -> None:

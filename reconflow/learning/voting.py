@@ -28,7 +28,9 @@ def with_cues(rows: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
     return each.drop("values").where(F.isnotnull("value"))
 
 
-def tally(cued: DataFrame, keys: Sequence[str], cue_table: DataFrame, kinds: Iterable[str]) -> DataFrame:
+def tally(
+    cued: DataFrame, keys: Sequence[str], cue_table: DataFrame, kinds: Iterable[str]
+) -> DataFrame:
     """Per record and answer with a vote: its ``share`` of the record's votes, and a sum per kind.
 
     Further votes of one kind count less and less, and all figures are kept coarse for fitting.

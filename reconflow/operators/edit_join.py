@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from reconflow.functions.columns import quotient
 from reconflow.functions.json_text import record
 from reconflow.functions.text import grams
-from reconflow.operators.signatures import count_postings, fewest_missing, rank_by_rarity, sharded_join, spread, with_fingerprint
+from reconflow.operators.signatures import (
+    count_postings,
+    fewest_missing,
+    rank_by_rarity,
+    sharded_join,
+    spread,
+    with_fingerprint,
+)
 
 
 @dataclass(frozen=True)
@@ -121,7 +128,9 @@ def slip_join(probes: DataFrame, targets: DataFrame) -> DataFrame:
     def without(text: Column) -> Column:
         return replaced(text, 1, F.lit(""))
 
-    index = targets.select("*", F.explode(F.sequence(F.lit(whole), F.length(target))).alias("place"))
+    index = targets.select(
+        "*", F.explode(F.sequence(F.lit(whole), F.length(target))).alias("place")
+    )
     index = index.withColumns(
         {"rest": F.when(place == whole, target).otherwise(without(target)), "gap": place}
     )
@@ -151,7 +160,9 @@ def _measured(rows: DataFrame, side: str, tolerance: Tolerance) -> DataFrame:
 def _chunks(probes: DataFrame, tolerance: Tolerance) -> DataFrame:
     """One row per probe and disjoint chunk. A probe too short to cut has one empty chunk."""
     length, width = F.col("probe_length"), F.col("width")
-    starts = F.when(width > 0, F.sequence(F.lit(1), length - width + 1, width)).otherwise(F.lit([1]))
+    starts = (
+        F.when(width > 0, F.sequence(F.lit(1), length - width + 1, width)).otherwise(F.lit([1]))
+    )
     return (
         _measured(probes, "probe", tolerance)
         .withColumn("width", tolerance.chunk_width(length))

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from reconflow.functions.text import grams, word_trigrams
 from reconflow.operators.reshape import compute_once
-from reconflow.operators.signatures import count_postings, fewest_missing, rank_by_rarity, sharded_join, spread, with_fingerprint
+from reconflow.operators.signatures import (
+    count_postings,
+    fewest_missing,
+    rank_by_rarity,
+    sharded_join,
+    spread,
+    with_fingerprint,
+)
 
 _FRAGMENT_WIDTH = 6
 # A probe looks up all its fragments that only a few targets have, and at least its rarest few.
@@ -52,7 +59,9 @@ def jaccard_join(
 
     counts = count_postings(tokens_of(targets, "target"))
     sizes, shared = F.col("probe_size") + F.col("target_size"), F.col("shared")
-    candidates = sharded_join(early_tokens(probes, "probe"), early_tokens(targets, "target"), counts, "target")
+    candidates = sharded_join(
+        early_tokens(probes, "probe"), early_tokens(targets, "target"), counts, "target"
+    )
     plausible = candidates.where(
         suffices(F.least("probe_room", "target_room"))
         & suffices(F.col("probe_size") - fewest_missing("probe", "target"))
@@ -68,7 +77,9 @@ def jaccard_join(
     )
 
 
-def lookalike_join(probes: DataFrame, targets: DataFrame, exact_on: Sequence[str] = ()) -> DataFrame:
+def lookalike_join(
+    probes: DataFrame, targets: DataFrame, exact_on: Sequence[str] = ()
+) -> DataFrame:
     """For each folded probe, the targets worth scoring. Unlike the other joins, it can miss one.
 
     They share one of the probe's most distinctive fragments, contain it or overlap it by about half
@@ -77,7 +88,9 @@ def lookalike_join(probes: DataFrame, targets: DataFrame, exact_on: Sequence[str
     """
 
     def fragments_of(rows: DataFrame, side: str) -> DataFrame:
-        marked = with_fingerprint(spread(rows.dropna(subset=[side, *exact_on]), side), word_trigrams(side), side)
+        marked = with_fingerprint(
+            spread(rows.dropna(subset=[side, *exact_on]), side), word_trigrams(side), side
+        )
         fragments = grams(F.concat(F.lit("  "), side, F.lit("   ")), _FRAGMENT_WIDTH)
         each = marked.withColumn("fragment", F.explode(fragments))
         return each.withColumn("signature", F.xxhash64(*exact_on, "fragment")).drop("fragment")
@@ -85,7 +98,9 @@ def lookalike_join(probes: DataFrame, targets: DataFrame, exact_on: Sequence[str
     postings = fragments_of(targets, "target").drop(*exact_on)
     counts = count_postings(postings)
     known = fragments_of(probes, "probe").join(counts.hint("shuffle_hash"), "signature")
-    rarity = F.row_number().over(Window.partitionBy(probes.columns).orderBy("postings", "signature"))
+    rarity = F.row_number().over(
+        Window.partitionBy(probes.columns).orderBy("postings", "signature")
+    )
     distinctive = known.withColumn("rarity", rarity).where(
         (F.col("postings") <= _RARE_POSTINGS) | (F.col("rarity") <= _FEWEST_FRAGMENTS)
     )
@@ -93,7 +108,11 @@ def lookalike_join(probes: DataFrame, targets: DataFrame, exact_on: Sequence[str
     missing = fewest_missing("probe", "target")
     gap = missing + fewest_missing("target", "probe")
     resembles = (missing == 0) | (3 * gap <= F.length("probe") + F.length("target"))
-    pairs = sharded_join(distinctive, postings, counts, "target").where(resembles).select(*kept, gap.alias("gap"))
+    pairs = (
+        sharded_join(distinctive, postings, counts, "target")
+        .where(resembles)
+        .select(*kept, gap.alias("gap"))
+    )
     closest = F.min("gap").over(Window.partitionBy(probes.columns))
     ranked = spread(pairs, "probe").distinct().withColumn("closest", closest)
     return ranked.where(F.col("gap") <= F.col("closest") + _TRIGRAM_MARGIN).select(kept)

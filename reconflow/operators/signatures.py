@@ -51,7 +51,9 @@ def count_postings(postings: DataFrame) -> DataFrame:
     return postings.groupBy("signature").agg(F.count("*").alias("postings"))
 
 
-def rank_by_rarity(rows: DataFrame, counts: DataFrame, owner: Sequence[str], rank: str) -> DataFrame:
+def rank_by_rarity(
+    rows: DataFrame, counts: DataFrame, owner: Sequence[str], rank: str
+) -> DataFrame:
     """Number each owner's signatures from 0, rarest first, in the column ``rank``.
 
     Signatures without postings take the first numbers and are then dropped, as they find nothing.

@@ -30,7 +30,9 @@ def timed_variants(history: DataFrame) -> DataFrame:
 def latest_variants(history: DataFrame, store: str) -> DataFrame:
     """A store's newest variant per title and SKU, with the account named in the title."""
     named = history.where((F.col("env") == store) & F.isnotnull("title") & F.isnotnull("sku"))
-    newest = top_per_group(timed_variants(named), ["title", "sku"], [F.desc("update_ts"), F.desc("id")])
+    newest = top_per_group(
+        timed_variants(named), ["title", "sku"], [F.desc("update_ts"), F.desc("id")]
+    )
     return newest.select(
         "title",
         "sku",
@@ -68,7 +70,11 @@ def staleness(
     )
     grid = constant_table(
         history.sparkSession,
-        ({"env": env, "scope": s} for env in settings.stores for s in (*settings.product_names, ALL)),
+        (
+            {"env": env, "scope": s}
+            for env in settings.stores
+            for s in (*settings.product_names, ALL)
+        ),
     )
     stale = F.isnull("variant_mark") | is_true(F.col("price_mark") > F.col("variant_mark"))
     return (
@@ -128,7 +134,11 @@ def change_plan(
     )
     grid = constant_table(
         listed.sparkSession,
-        ({"env": e, "product_short_name": p} for e in settings.stores for p in settings.product_names),
+        (
+            {"env": e, "product_short_name": p}
+            for e in settings.stores
+            for p in settings.product_names
+        ),
     )
     counted = (
         grid.join(priced, "product_short_name", "left")
@@ -153,7 +163,9 @@ def read_product_replies(raw: DataFrame) -> DataFrame:
     """Add the replied ``product``, and whether the ``body`` is ``readable``, to raw replies."""
     parsed = compute_once(raw, _reply=json_text.members("body", "product string"))
     product = json_text.members("_reply.product", "product_type string, variants string")
-    return parsed.withColumns({"readable": F.isnotnull("_reply"), "product": product}).drop("_reply")
+    return (
+        parsed.withColumns({"readable": F.isnotnull("_reply"), "product": product}).drop("_reply")
+    )
 
 
 def product_replies(responses: DataFrame) -> DataFrame:
@@ -197,7 +209,9 @@ def price_drift(
     """Where a store's last publish of each product differs from the current prices."""
     known = prices.is_known_product(settings)
     in_store = history.where((F.col("env") == store) & known)
-    last_publish = timed_variants(in_store).join(publish_marks(in_store), [*STORE_PRODUCT, "update_ts"])
+    last_publish = timed_variants(in_store).join(
+        publish_marks(in_store), [*STORE_PRODUCT, "update_ts"]
+    )
     accounts = last_publish.dropna(subset="title").withColumns(title_account("title"))
     published = top_per_group(accounts, prices.PRICE_KEY, [F.desc("id")]).select(
         *prices.PRICE_KEY,
@@ -205,7 +219,9 @@ def price_drift(
         F.col("price").alias("published_price"),
         F.col("account_name").alias("published_name"),
     )
-    wanted = stamp(latest_prices.where(known), priced=True).withColumnRenamed("price", "wanted_price")
+    wanted = stamp(latest_prices.where(known), priced=True).withColumnRenamed(
+        "price", "wanted_price"
+    )
     drift = (
         F.when(F.isnull("variant_id"), "unpublished")
         .when(F.isnull("priced"), "unpriced")
@@ -216,7 +232,14 @@ def price_drift(
         wanted.join(published, list(prices.PRICE_KEY), "full")
         .withColumn("drift", drift)
         .dropna(subset="drift")
-        .select("product_short_name", "account_id", "drift", "wanted_price", "published_price", "variant_id")
+        .select(
+            "product_short_name",
+            "account_id",
+            "drift",
+            "wanted_price",
+            "published_price",
+            "variant_id",
+        )
     )
 
 
@@ -229,7 +252,10 @@ def release_changes(history: DataFrame) -> DataFrame:
     timed = timed_variants(history).dropna(subset="update_ts")
     publish = [*STORE_PRODUCT, "update_ts"]
     publishes = along_time(
-        timed.select(*publish).distinct(), STORE_PRODUCT, ["update_ts"], following={"next": "update_ts"}
+        timed.select(*publish).distinct(),
+        STORE_PRODUCT,
+        ["update_ts"],
+        following={"next": "update_ts"}
     )
     entries = (
         timed.dropna(subset="title")

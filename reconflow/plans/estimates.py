@@ -62,7 +62,9 @@ def shared_emails(submissions: DataFrame, at_least: int = 10, one_in: int = 10_0
     The counts are exact: once copies are removed, counting emails is one narrow shuffle, and it
     spares the second pass that a frequent-items sketch needs to confirm its candidates.
     """
-    counts = materialize(submissions.groupBy("email").agg(F.count("*").alias("estimated_submissions")))
+    counts = materialize(
+        submissions.groupBy("email").agg(F.count("*").alias("estimated_submissions"))
+    )
     count, total = F.col("estimated_submissions"), F.col("total_submissions")
     frequent = counts.where(count >= at_least)
     with_total = frequent.withColumn("total_submissions", counts.select(F.sum(count)).scalar())

@@ -129,7 +129,9 @@ def portal_worklist(
         .join(portal_orders.store_names(portal).distinct(), "store_order_name")
         .join(open_orders.select("order_id", "order_number"), "order_id")
     )
-    entered = materialize(portal_orders.with_kits(open_orders.select("order_id"), portal).distinct())
+    entered = materialize(
+        portal_orders.with_kits(open_orders.select("order_id"), portal).distinct()
+    )
     has_kits = stamp(entered.select("order_id").distinct(), problem="other_kit")
     tracking = last_entries(coded_rows(sheet)).select("kit_code", "return_shipping")
     return (

@@ -86,7 +86,9 @@ def existing_orders(due: DataFrame, replies: DataFrame, recent_orders: DataFrame
     Orders are counted per email once, and a buyer's count is that total less the orders made under
     the buyer's key alone. Buyers who share an email are thus never multiplied by its orders.
     """
-    created = materialize(replies.where("created").select("request_key", "email", "order_id").distinct())
+    created = materialize(
+        replies.where("created").select("request_key", "email", "order_id").distinct()
+    )
     own = created.groupBy("request_key").agg(F.count("*").alias("own_orders"))
     sole_key = F.when(F.count("*") == 1, F.max("request_key")).alias("request_key")
     by_email = created.dropna(subset="email").groupBy("email", "order_id").agg(sole_key)

@@ -80,7 +80,9 @@ def match_keys_leniently(
     submissions: DataFrame, variants: DataFrame, threshold: int = 90
 ) -> DataFrame:
     """Each distinct ``typed_key`` with its best catalog key by the weighted score."""
-    typed = submissions.groupBy(match_key().alias("typed_key")).agg(F.count("*").alias("submissions"))
+    typed = submissions.groupBy(match_key().alias("typed_key")).agg(
+        F.count("*").alias("submissions")
+    )
     return fuzzy_join(
         materialize(typed.dropna()),
         variants.select(match_key().alias("matched_key")).distinct(),
@@ -95,9 +97,13 @@ def match_keys_leniently(
 def with_bookings(submissions: DataFrame, outcomes: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``booked_id`` and ``booked_name``: the account that each order was booked to."""
     booked = outcomes.where(F.isnotnull("account_id")).select(
-        "request_key", F.col("account_id").alias("booked_id"), F.col("account_name").alias("booked_name")
+        "request_key",
+        F.col("account_id").alias("booked_id"),
+        F.col("account_name").alias("booked_name")
+    )
+    return (
+        submissions.select("*", request_key()).join(booked, "request_key", how).drop("request_key")
     )
-    return submissions.select("*", request_key()).join(booked, "request_key", how).drop("request_key")
 
 
 def booked_names(submissions: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -120,7 +126,9 @@ def threshold_sweep(
 
     The best variant does not depend on the threshold, so one search at the lowest serves all.
     """
-    labelled = with_bookings(submissions, outcomes).groupBy(match_key().alias("typed_key"), "booked_id")
+    labelled = with_bookings(submissions, outcomes).groupBy(
+        match_key().alias("typed_key"), "booked_id"
+    )
     matched = fuzzy_join(
         materialize(labelled.agg(F.count("*").alias("n"))),
         catalog_keys(variants),
@@ -197,7 +205,9 @@ def confusable_accounts(latest_prices: DataFrame, threshold: int = 90) -> DataFr
         F.col("target").alias("signature"),
         edit_score("probe", "target", F.col("distance")).alias("score"),
     )
-    shared = names.where("accounts > 1").select("folded_name", F.col("folded_name").alias("signature"))
+    shared = names.where("accounts > 1").select(
+        "folded_name", F.col("folded_name").alias("signature")
+    )
     links = union_all(alike, stamp(shared, score=100)).join(accounts, "folded_name")
     others = accounts.toDF("other_id", "signature")
     ids = ("account_id", "other_id")

@@ -56,7 +56,9 @@ def publishable(latest_prices: DataFrame, settings: Settings = DEFAULTS) -> Data
     return latest_prices.where(unpublishable_reason(settings).isNull())
 
 
-def set_aside(history: DataFrame, latest_prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def set_aside(
+    history: DataFrame, latest_prices: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rows without a key and the current prices that a publish leaves out, with a ``reason``."""
     unkeyed = history.where(~is_keyed()).withColumn("update_ts", read_time("update_ts"))
     rows = latest_prices.unionByName(unkeyed).withColumn("reason", unpublishable_reason(settings))
@@ -106,7 +108,9 @@ def check(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "conflicting_price": F.col("conflict") & F.isnotnull("price"),
     }
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    return timed.join(conflicts, instant, "left").select(*history.columns, broken.alias("violations"))
+    return timed.join(conflicts, instant, "left").select(
+        *history.columns, broken.alias("violations")
+    )
 
 
 def violation_counts(checked: DataFrame) -> DataFrame:

@@ -125,7 +125,9 @@ def suppressed_repeats(
 ) -> DataFrame:
     """Recent submissions that count as ordered only through an order far away in time."""
     submissions = materialize(
-        submissions.select("submission_id", "submitted_at", "email", "kit_code", "product_short_name")
+        submissions.select(
+            "submission_id", "submitted_at", "email", "kit_code", "product_short_name"
+        )
     )
     ordered_kits = stamp(orders.by_kit.select("kit_code").distinct(), own_kit_ordered=True)
     distant = nearest_orders(submissions, orders).where(
@@ -150,7 +152,9 @@ def one_to_one(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Pair recent submissions with evidence so that an order settles one form per email."""
-    submissions = materialize(submissions.select("submission_id", "submitted_at", "email", "kit_code"))
+    submissions = materialize(
+        submissions.select("submission_id", "submitted_at", "email", "kit_code")
+    )
     recent = submissions.where(is_recent(run_at, settings)).drop("kit_code")
     first_day = run_at.date() - timedelta(settings.submission_lookback_days + tolerance_days)
     in_reach = OrderIndex(*(side.where(day_of("ordered_at") >= first_day) for side in orders))

@@ -108,7 +108,9 @@ def request_outcomes(replies: DataFrame) -> DataFrame:
         F.min_by(order, F.when(F.col("created"), arrival)).alias("first"),
         F.max_by("status_code", arrival).alias("last_status_code"),
     )
-    return outcomes.select("request_key", "attempts", "orders_created", "first.*", "last_status_code")
+    return outcomes.select(
+        "request_key", "attempts", "orders_created", "first.*", "last_status_code"
+    )
 
 
 def failure_alerts(replies: DataFrame, failures: int = 3) -> DataFrame:

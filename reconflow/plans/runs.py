@@ -113,4 +113,6 @@ def summary(channel: str, source: DataFrame, due: DataFrame) -> DataFrame:
         F.count_if(attempted & F.isnull("order_id")).alias("failed"),
     )
     notice = "The %s job attempted %d orders: %d were created and %d failed."
-    return stamp(counts, notice=F.format_string(notice, "channel", "attempted", "created", "failed"))
+    return stamp(
+        counts, notice=F.format_string(notice, "channel", "attempted", "created", "failed")
+    )

@@ -208,7 +208,9 @@ def duplicates(submissions: DataFrame, gap: timedelta = timedelta(minutes=30)) -
     """Submissions that repeat the same patient's order within ``gap`` of the one before."""
     patient_order = ["email", "first_name", "last_name", "product_short_name"]
     order = ["submitted_at", "submission_id"]
-    runs = bursts(materialize(submissions.select(*patient_order, *order)), patient_order, order, gap)
+    runs = bursts(
+        materialize(submissions.select(*patient_order, *order)), patient_order, order, gap
+    )
     original = F.col("burst_start")
     return runs.where(F.col("submission_id") != original.submission_id).select(
         "submission_id",

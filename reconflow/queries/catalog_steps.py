@@ -84,7 +84,9 @@ def sink_catalog_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per variant in each of the storefront's successful product replies."""
     replies = catalog.product_replies(Snapshot(spark, data_dir).read("store_responses"))
-    return catalog.variants_in(replies).select("response_id", "id", "product_id", "title", "sku", "price")
+    return catalog.variants_in(replies).select(
+        "response_id", "id", "product_id", "title", "sku", "price"
+    )
 
 
 def stamp_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,9 @@ def union_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     current = submissions.newest_copies(answers, "submission_id")
     current = materialize(current.select("submission_id", "form_id", "email", "kit_code", "tier"))
     per_form = [(form, current.where(F.col("form_id") == form.form_id)) for form in DEFAULTS.forms]
-    return reshape.union_all(*(rows if form.upgrade else rows.drop("tier") for form, rows in per_form))
+    return reshape.union_all(
+        *(rows if form.upgrade else rows.drop("tier") for form, rows in per_form)
+    )
 
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,18 +176,25 @@ def date_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     requests = data.clean.select("submission_id", "submitted_at", submissions.request_key())
     return requests.join(data.replies.where("created"), "request_key").select(
-        "submission_id", "response_id", "order_name", days_apart("submitted_at", "received_at").alias("days_apart")
+        "submission_id",
+        "response_id",
+        "order_name",
+        days_apart("submitted_at", "received_at").alias("days_apart")
     )
 
 
 def rank_closest_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the orders created for each submission, the one closest to it in date."""
-    return top_per_group(date_distance(spark, data_dir), ["submission_id"], ["days_apart", "response_id"])
+    return top_per_group(
+        date_distance(spark, data_dir), ["submission_id"], ["days_apart", "response_id"]
+    )
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key under which each submission is looked up in the catalog."""
-    return Snapshot(spark, data_dir).clean.select("submission_id", matching.match_key().alias("typed_key"))
+    return Snapshot(spark, data_dir).clean.select(
+        "submission_id", matching.match_key().alias("typed_key")
+    )
 
 
 def fuzzy_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +210,10 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     preparations = {"score": text.fold, "sorted_score": text.fold_sorted}
     return matching.booked_names(data.clean, data.outcomes).withColumns(
-        {name: edit_score(how("typed_name"), how("booked_name")) for name, how in preparations.items()}
+        {
+            name: edit_score(how("typed_name"), how("booked_name"))
+            for name, how in preparations.items()
+        }
     )
 
 

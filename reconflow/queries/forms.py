@@ -25,7 +25,9 @@ def clean_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.clean_polls(Snapshot(spark, data_dir).polls, scratch_folder(spark, "clean"))
 
 
-def page_submissions(spark: SparkSession, data_dir: str, offset: int = 40, limit: int = 100) -> DataFrame:
+def page_submissions(
+    spark: SparkSession, data_dir: str, offset: int = 40, limit: int = 100
+) -> DataFrame:
     """One page of the first order form's active submissions, newest first."""
     polls = Snapshot(spark, data_dir).polls
     current = submissions.newest_copies(polls).withColumn("submitted_at", read_time("created_at"))

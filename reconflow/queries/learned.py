@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.functions.times import moment
-from reconflow.learning import account_matcher, demand, duplicate_patients, order_failure, patient_linkage
+from reconflow.learning import (
+    account_matcher,
+    demand,
+    duplicate_patients,
+    order_failure,
+    patient_linkage,
+)
 from reconflow.plans import matching
 from reconflow.queries.snapshot import Snapshot
 from reconflow.session import materialize, scratch_folder
@@ -21,7 +27,9 @@ def learn_account_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account that each new submission's typed clinic name most probably means."""
     data = Snapshot(spark, data_dir)
     model_dir = scratch_folder(spark, "account-matcher")
-    past, new = _split(data.clean.select("submission_id", "submitted_at", "account_name", "product_short_name"))
+    past, new = _split(
+        data.clean.select("submission_id", "submitted_at", "account_name", "product_short_name")
+    )
     account_matcher.train(matching.with_bookings(past, data.outcomes), data.variants, model_dir)
     return account_matcher.predict(new, model_dir).drop("submitted_at", "product_short_name")
 
@@ -30,9 +38,13 @@ def learn_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portal user that each new submission most probably belongs to."""
     data = Snapshot(spark, data_dir)
     model_dir = scratch_folder(spark, "patient-linkage")
-    past, new = _split(data.clean.select("submission_id", "submitted_at", "email", "first_name", "last_name"))
+    past, new = _split(
+        data.clean.select("submission_id", "submitted_at", "email", "first_name", "last_name")
+    )
     users = patient_linkage.index_users(data.portal.users)
-    patient_linkage.train(patient_linkage.with_users(past, data.outcomes, data.portal), users, model_dir)
+    patient_linkage.train(
+        patient_linkage.with_users(past, data.outcomes, data.portal), users, model_dir
+    )
     linked = patient_linkage.predict(new, users, model_dir)
     return linked.select("submission_id", "email", "predicted_user_id", "confidence")
 
@@ -43,7 +55,9 @@ def predict_order_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = scratch_folder(spark, "order-failure")
     past, new = _split(order_failure.with_labels(data.clean, data.replies))
     order_failure.train(past, model_dir)
-    return order_failure.predict(new, model_dir).select("submission_id", "label", "failure_probability")
+    return order_failure.predict(new, model_dir).select(
+        "submission_id", "label", "failure_probability"
+    )
 
 
 def forecast_kit_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def marketplace_batch_resume(
     """The buyers ordered by one batch and by a second run that resumes from its cursor."""
     output_dir = scratch_folder(spark, "marketplace")
     sender = _recorded_storefront(spark, data_dir)
-    run = partial(marketplace_orders.order_marketplace_batch, spark, data_dir, output_dir, STORE, sender)
+    run = partial(
+        marketplace_orders.order_marketplace_batch, spark, data_dir, output_dir, STORE, sender
+    )
     run(start=start, batch_size=batch_size)
     run(resume=True)
     outbox = marketplace_orders.marketplace_outbox(spark, output_dir, STORE)

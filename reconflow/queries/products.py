@@ -84,6 +84,8 @@ def orphaned_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants that the match can still choose although their product has left the store."""
     data = Snapshot(spark, data_dir)
     variants = materialize(data.variants)
-    recent = data.clean.where(reconcile.is_recent(RUN_AT)).select("account_name", "product_short_name")
+    recent = data.clean.where(reconcile.is_recent(RUN_AT)).select(
+        "account_name", "product_short_name"
+    )
     matches = matching.match_variants(materialize(recent), variants)
     return catalog.orphaned(variants, data.listings.where(F.col("env") == STORE), matches)

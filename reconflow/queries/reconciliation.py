@@ -32,7 +32,13 @@ def nearest_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission with the existing order that is closest to it in date."""
     data = Snapshot(spark, data_dir)
     return reconcile.nearest_orders(data.reconcilable(), data.order_index).select(
-        "submission_id", "email", "submitted_at", "order_id", "order_number", "ordered_at", "days_apart"
+        "submission_id",
+        "email",
+        "submitted_at",
+        "order_id",
+        "order_number",
+        "ordered_at",
+        "days_apart"
     )
 
 

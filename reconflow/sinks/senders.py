@@ -120,7 +120,9 @@ def dry_run_catalog(history: DataFrame) -> Sender:
             render(record(product=product)).alias("body")
         )
         deleted = requests.where(F.col("operation") == "delete")
-        answers = union_all(stamp(created, status_code=201), stamp(deleted, status_code=200, body="{}"))
+        answers = union_all(
+            stamp(created, status_code=201), stamp(deleted, status_code=200, body="{}")
+        )
         return answers.select(*_REPLY_COLUMNS)
 
     return sender

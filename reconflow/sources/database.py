@@ -99,7 +99,9 @@ def read_recent_orders(
     """The portal's orders within a run's lookback; older ones never leave the database."""
     since = midnight_before(run_at, settings.order_lookback_days)
     table = connection.table("portal_orders")
-    return read_since(spark, connection, table, SCHEMAS["portal_orders"], "ordered_at", since, run_at)
+    return read_since(
+        spark, connection, table, SCHEMAS["portal_orders"], "ordered_at", since, run_at
+    )
 
 
 def read_portal(

@@ -33,7 +33,9 @@ _ALERT = (
 )
 
 
-def follow_volume(polls: DataFrame, folder: str, late_after: timedelta = timedelta(hours=48)) -> DataFrame:
+def follow_volume(
+    polls: DataFrame, folder: str, late_after: timedelta = timedelta(hours=48)
+) -> DataFrame:
     """Work off a stream of polls and return the stored counts per form and hour of creation.
 
     A submission is late exactly if no poll fetched it in time. Counting the distinct ids seen and
@@ -41,11 +43,15 @@ def follow_volume(polls: DataFrame, folder: str, late_after: timedelta = timedel
     """
     hour = ["form_id", "window_start"]
     table = KeyedTable(polls.sparkSession, f"{folder}/counts", _VOLUME, hour)
-    rows = polls.withColumn("window_start", hour_start(read_time("created_at"))).dropna(subset="window_start")
+    rows = polls.withColumn(
+        "window_start", hour_start(read_time("created_at"))
+    ).dropna(subset="window_start")
     in_time = F.col("fetched_at") <= F.col("window_start") + F.lit(late_after)
     facts = F.when(in_time, F.lit(["seen", "in_time"])).otherwise(F.lit(["seen"]))
     firsts = rows.select(*hour, "id", F.explode(facts).alias("fact")).dropDuplicates()
-    row_count, seen, seen_in_time = (F.count_if(F.col("fact") == f) for f in ("row", "seen", "in_time"))
+    row_count, seen, seen_in_time = (
+        F.count_if(F.col("fact") == f) for f in ("row", "seen", "in_time")
+    )
     counts = (
         union_all(firsts, stamp(rows.select(hour), fact="row"))
         .groupBy(hour)
@@ -82,20 +88,28 @@ def follow_confirmations(
     )
     # Joining on a time slot as well spreads the replies of a much-repeated request.
     slot = time_slot("submitted_at", within)
-    awaited = submitted.select("*", submissions.request_key(), F.explode(F.array(slot, slot + 1)).alias("slot"))
+    awaited = submitted.select(
+        "*", submissions.request_key(), F.explode(F.array(slot, slot + 1)).alias("slot")
+    )
     confirmed = (
         replies.order_replies(responses, store)
         .where("created")
-        .select("request_key", "response_id", "order_name", F.col("received_at").alias("confirmed_at"))
+        .select(
+            "request_key", "response_id", "order_name", F.col("received_at").alias("confirmed_at")
+        )
         .withColumn("slot", time_slot("confirmed_at", within))
     )
-    in_time = F.col("confirmed_at").between(F.col("submitted_at"), F.col("submitted_at") + F.lit(within))
+    in_time = F.col("confirmed_at").between(
+        F.col("submitted_at"), F.col("submitted_at") + F.lit(within)
+    )
     pairs = awaited.join(confirmed, ["request_key", "slot"]).where(in_time)
     drain(union_all(pairs.select(log.columns), submitted), folder, log.append)
 
     stored = log.read()
     paired = stored.where(F.isnotnull("response_id"))
-    return paired.unionByName(stored.join(paired.select(submitted.columns), submitted.columns, "left_anti"))
+    return paired.unionByName(
+        stored.join(paired.select(submitted.columns), submitted.columns, "left_anti")
+    )
 
 
 def follow_failures(responses: DataFrame, folder: str, store: str, failures: int = 3) -> DataFrame:
@@ -114,7 +128,9 @@ def follow_failures(responses: DataFrame, folder: str, store: str, failures: int
         keys = attempts.read([number]).select("request_key").distinct()
         history = attempts.read().join(keys, "request_key", "left_semi")
         troubled = history.groupBy("request_key").agg(F.count_if(~F.col("created")).alias("failed"))
-        suspects = history.join(troubled.where(F.col("failed") >= failures), "request_key", "left_semi")
+        suspects = history.join(
+            troubled.where(F.col("failed") >= failures), "request_key", "left_semi"
+        )
         raised = materialize(replies.failure_alerts(materialize(suspects.distinct()), failures))
         standing = alerts.read(before=number).join(keys, "request_key", "left_semi")
         alerts.upsert(raised, standing.join(raised, "request_key", "left_anti"), number)

@@ -44,7 +44,9 @@ def follow_pending_orders(
         changed = seen.upserted(number)
         rejected.append(submissions.rejected(changed), number)
 
-        emails = changed.select(F.explode(F.array("email", "former_email")).alias("email")).distinct()
+        emails = changed.select(
+            F.explode(F.array("email", "former_email")).alias("email")
+        ).distinct()
         affected = materialize(submissions.usable(seen.read()).join(emails, "email", "left_semi"))
         waiting = reconcile.pending(affected, orders, run_at, settings)
         waiting = materialize(waiting.select("*", submissions.request_key()))

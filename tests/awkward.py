@@ -47,11 +47,15 @@ class Dice(Random):
         while self.random() < 0.2 and len(text) > 2:
             i = self.randrange(len(text) - 1)
             pair = text[i : i + 2]
-            text = text[:i] + self.choice([pair[::-1], pair[0], f"{pair}x", f"1{pair[1]}"]) + text[i + 2 :]
+            text = text[:i] + self.choice(
+                [pair[::-1], pair[0], f"{pair}x", f"1{pair[1]}"]
+            ) + text[i + 2 :]
         return text
 
     def time(self):
-        usual = at("05-20") + timedelta(days=self.randrange(0, 44, 2), minutes=15 * self.randrange(6))
+        usual = at("05-20") + timedelta(
+            days=self.randrange(0, 44, 2), minutes=15 * self.randrange(6)
+        )
         return at(self.choice(EDGE_TIMES)) if self.random() < 0.2 else usual
 
     def time_text(self) -> str | None:
@@ -59,29 +63,43 @@ class Dice(Random):
 
     def email(self) -> str | None:
         person = "desk" if self.random() < 0.33 else f"patient.{self.randrange(150)}"
-        return self.sloppy(self.mostly(f"{person}@mail.example", self.mistyped(f"{person}@mail.example"), "a", "b@"))
+        return self.sloppy(
+            self.mostly(
+                f"{person}@mail.example", self.mistyped(f"{person}@mail.example"), "a", "b@"
+            )
+        )
 
     def kit(self) -> str | None:
         return self.sloppy(self.mostly(self.mistyped(f"KT{self.randrange(900):04}"), "N/A"))
 
     def name(self) -> str | None:
-        return self.sloppy(self.mostly(self.choice(["Mary Ann", "Éva"]), "Test", "Testa", 'O"Neil', "Li", "Bo"))
+        return self.sloppy(
+            self.mostly(self.choice(["Mary Ann", "Éva"]), "Test", "Testa", 'O"Neil', "Li", "Bo")
+        )
 
     def amount(self) -> Decimal | None:
-        return self.mostly(Decimal(self.choice(["49.99", "50.00", "75.50"])), None, Decimal(0), Decimal(-5))
+        return self.mostly(
+            Decimal(self.choice(["49.99", "50.00", "75.50"])), None, Decimal(0), Decimal(-5)
+        )
 
     def account(self) -> tuple[str, str]:
         number = self.randrange(14)
-        return f"A{number}", self.mostly(CLINICS[number % len(CLINICS)], *CLINICS, " North Imaging ", "")
+        return f"A{number}", self.mostly(
+            CLINICS[number % len(CLINICS)], *CLINICS, " North Imaging ", ""
+        )
 
     def title(self) -> str | None:
         account, name = self.account()
-        return self.mostly(f"{account}|{name}", account, f" {account} | {name} |x", f"|{name}", None)
+        return self.mostly(
+            f"{account}|{name}", account, f" {account} | {name} |x", f"|{name}", None
+        )
 
     def damaged(self, value: object) -> str | None:
         text = json.dumps(value, ensure_ascii=self.random() < 0.5, indent=self.mostly(None, 1))
         cut = text[: self.randrange(len(text))]
-        return self.mostly(text, cut, text[:-1], f"{text} junk", text * 2, f"[{text}]", "", None, "null", "{}")
+        return self.mostly(
+            text, cut, text[:-1], f"{text} junk", text * 2, f"[{text}]", "", None, "null", "{}"
+        )
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return rows + self.choices(rows, k=len(rows) // 8)
@@ -89,17 +107,32 @@ class Dice(Random):
 
 def tables(seed: int) -> dict[str, list[dict]]:
     dice = Dice(seed)
-    return {"form_submissions": _polls(dice), **_portal(dice), **_catalog(dice), **_sheets(dice), "store_responses": _responses(dice)}
+    return {
+        "form_submissions": _polls(dice),
+        **_portal(dice),
+        **_catalog(dice),
+        **_sheets(dice),
+        "store_responses": _responses(dice),
+    }
 
 
 def _answers(dice: Dice) -> str | None:
     given = [
         ("patientsEmail", dice.mostly(None, dice.email())),
-        ("patientsName", dice.mostly({"first": dice.name(), "last": dice.name()}, "Ada Lane", {"first": 7})),
+        (
+            "patientsName",
+            dice.mostly({"first": dice.name(), "last": dice.name()}, "Ada Lane", {"first": 7}),
+        ),
         ("patientsEmail", dice.email()),
-        ("patientsDob", dice.mostly({"datetime": f"199{dice.randrange(4)}-02-03 00:00:00"}, "1990", [1])),
+        (
+            "patientsDob",
+            dice.mostly({"datetime": f"199{dice.randrange(4)}-02-03 00:00:00"}, "1990", [1]),
+        ),
         ("patientsLmp", dice.mostly({"datetime": ""}, {}, None)),
-        ("imagingCenters", dice.sloppy(dice.mistyped(dice.mostly(dice.account()[1], "test", "walk-in")))),
+        (
+            "imagingCenters",
+            dice.sloppy(dice.mistyped(dice.mostly(dice.account()[1], "test", "walk-in"))),
+        ),
         (dice.choice(["kitCode25", "kitCode43"]), dice.mostly(dice.kit(), 1234, True)),
         (dice.mostly("notes", "kitCode25", None), dice.kit()),
     ]
@@ -111,14 +144,19 @@ def _answers(dice: Dice) -> str | None:
 def _polls(dice: Dice) -> list[dict]:
     rows = []
     for number in range(700):
-        form = {"id": str(number), "form_id": dice.mostly(dice.choice(["700100", "700200"]), "700300")}
+        form = {
+            "id": str(number),
+            "form_id": dice.mostly(dice.choice(["700100", "700200"]), "700300"),
+        }
         created_at = dice.time_text()
         for fetched_at in sorted({dice.time() for _ in range(dice.choice([1, 1, 3]))}):
             rows.append(
                 {
                     **form,
                     "fetched_at": fetched_at,
-                    "status": dice.mostly("ACTIVE", "ARCHIVED", "CUSTOM", "DELETED", "active", "", None),
+                    "status": dice.mostly(
+                        "ACTIVE", "ARCHIVED", "CUSTOM", "DELETED", "active", "", None
+                    ),
                     "created_at": dice.mostly(created_at, dice.time_text()),
                     "answers": _answers(dice),
                 }
@@ -132,7 +170,13 @@ def _portal(dice: Dice) -> dict[str, list[dict]]:
 
     ids = range(150)
     users = [
-        {"id": n, "email": dice.email(), "first_name": dice.name(), "last_name": dice.name(), "internal_test": dice.mostly(False, True, None)}
+        {
+            "id": n,
+            "email": dice.email(),
+            "first_name": dice.name(),
+            "last_name": dice.name(),
+            "internal_test": dice.mostly(False, True, None),
+        }
         for n in ids
     ]
     orders = [
@@ -145,13 +189,20 @@ def _portal(dice: Dice) -> dict[str, list[dict]]:
         }
         for n in ids
     ]
-    sources = [{"order_id": some_id(), "order_number": dice.mostly(f"#{dice.randrange(200)}", None)} for _ in range(200)]
+    sources = [
+        {"order_id": some_id(), "order_number": dice.mostly(f"#{dice.randrange(200)}", None)}
+        for _ in range(200)
+    ]
     return {
         "portal_users": users,
         "portal_orders": orders,
         "portal_order_sources": dice.with_copies(sources),
-        "portal_line_items": [{"id": n, "order_id": some_id(), "product": dice.sloppy("SKU-x")} for n in ids],
-        "portal_fulfillments": dice.with_copies([{"line_item": some_id(), "kit_id": some_id()} for _ in ids]),
+        "portal_line_items": [
+            {"id": n, "order_id": some_id(), "product": dice.sloppy("SKU-x")} for n in ids
+        ],
+        "portal_fulfillments": dice.with_copies(
+            [{"line_item": some_id(), "kit_id": some_id()} for _ in ids]
+        ),
         "portal_kits": [{"id": n, "code": dice.kit()} for n in ids],
     }
 
@@ -167,7 +218,12 @@ def _catalog(dice: Dice) -> dict[str, list[dict]]:
         }
         for account, name in (dice.account() for _ in range(500))
     ]
-    publishes = ["2023-05-02 16:00:00", "2023-06-02 16:00:00", "2023-06-02 16:00:00.000", "2023-06-21 00:15:00"]
+    publishes = [
+        "2023-05-02 16:00:00",
+        "2023-06-02 16:00:00",
+        "2023-06-02 16:00:00.000",
+        "2023-06-21 00:15:00",
+    ]
     variants = [
         {
             "id": number,
@@ -181,21 +237,55 @@ def _catalog(dice: Dice) -> dict[str, list[dict]]:
         }
         for number, product in enumerate(dice.choices([*PRODUCTS * 4, "legacy"], k=260))
     ]
-    return {"price_history": dice.with_copies(prices), "variant_history": dice.with_copies(variants)}
+    return {
+        "price_history": dice.with_copies(prices),
+        "variant_history": dice.with_copies(variants),
+    }
 
 
 def _sheets(dice: Dice) -> dict[str, list[dict]]:
-    cells = ["007", " 007 ", 'a,"b"\nc', "line\r\nbreak", "back\\slash\\", '"', "#1", "null", "", " ", None]
-    dates = ["2023-06-11", " 6/1/2023\t", "06/11/2023", "2/30/2023", "2023-6-11", "6/11/23", "", None]
+    cells = [
+        "007",
+        " 007 ",
+        'a,"b"\nc',
+        "line\r\nbreak",
+        "back\\slash\\",
+        '"',
+        "#1",
+        "null",
+        "",
+        " ",
+        None,
+    ]
+    dates = [
+        "2023-06-11",
+        " 6/1/2023\t",
+        "06/11/2023",
+        "2/30/2023",
+        "2023-6-11",
+        "6/11/23",
+        "",
+        None,
+    ]
     inventory = [
-        {"sheet_row": row, "kit_code": dice.kit(), "device_id": dice.choice(cells), "return_shipping": dice.choice(cells), "exp_date": dice.choice(dates)}
+        {
+            "sheet_row": row,
+            "kit_code": dice.kit(),
+            "device_id": dice.choice(cells),
+            "return_shipping": dice.choice(cells),
+            "exp_date": dice.choice(dates),
+        }
         for row in range(2, 500)
     ]
     registrations = [
         {
             "sheet_row": row,
-            "user_number": dice.choice([str(n)] * 9 + [f"00{n}", f"\xa0{n} ", f"+{n}", f"{n}.0", "9" * 19, "٣", None]),
-            "status": dice.choice(["REGISTERED"] * 5 + ["PENDING", "Registered", "REGISTERED ", None]),
+            "user_number": dice.choice(
+                [str(n)] * 9 + [f"00{n}", f"\xa0{n} ", f"+{n}", f"{n}.0", "9" * 19, "٣", None]
+            ),
+            "status": dice.choice(
+                ["REGISTERED"] * 5 + ["PENDING", "Registered", "REGISTERED ", None]
+            ),
             "first_name": dice.name(),
             "last_name": dice.name(),
             "email": dice.email(),
@@ -219,31 +309,58 @@ def _responses(dice: Dice) -> list[dict]:
             "created_at": "2023-06-30T16:31:00-07:00",
             "email": dice.email(),
             "financial_status": dice.choice(["paid", "refunded"]),
-            "line_items": dice.mostly([line], [], None, [line, "text"], [line, {"sku": "x"}], ["text", line], "none"),
+            "line_items": dice.mostly(
+                [line], [], None, [line, "text"], [line, {"sku": "x"}], ["text", line], "none"
+            ),
         }
         return {"order": dice.mostly(placed, None, [placed], *[placed] * 6)}
 
     def product() -> dict:
         variants = [
-            {"id": dice.mostly(dice.randrange(240, 290), None), "product_id": 3, "title": dice.title(), "sku": "SKU-standard", "price": str(dice.amount())}
+            {
+                "id": dice.mostly(dice.randrange(240, 290), None),
+                "product_id": 3,
+                "title": dice.title(),
+                "sku": "SKU-standard",
+                "price": str(dice.amount()),
+            }
             for _ in range(9)
         ]
-        return {"product": {"product_type": dice.choice(PRODUCTS), "variants": [*variants, dice.mostly({}, 5)]}}
+        return {
+            "product": {
+                "product_type": dice.choice(PRODUCTS),
+                "variants": [*variants, dice.mostly({}, 5)],
+            }
+        }
 
     def products() -> dict:
         tags = ["x, b2b ,,x", ["b2b", " a", "", None], "non-b2b", "B2B", None, [], ["a,b2b"]]
         kinds = [*PRODUCTS, None]
-        return {"products": [{"id": dice.mostly(dice.randrange(6), None), "title": "Kit", "product_type": dice.choice(kinds), "tags": dice.choice(tags)} for _ in range(4)]}
+        return {
+            "products": [
+                {
+                    "id": dice.mostly(dice.randrange(6), None),
+                    "title": "Kit",
+                    "product_type": dice.choice(kinds),
+                    "tags": dice.choice(tags),
+                }
+                for _ in range(4)
+            ]
+        }
 
     def key() -> str | None:
         usual = dice.choice([f"form:{dice.randrange(700)}"] * 3 + [f"market:{dice.randrange(40)}"])
         return dice.mostly(usual, None, "form", "market:07")
 
-    kinds = [("create_order", order)] * 1100 + [("create_product", product)] * 20 + [("list_products", products)] * 24
+    kinds = [("create_order", order)] * 1100 + [("create_product", product)] * 20 + [
+        ("list_products", products)
+    ] * 24
     rows = [
         {
             "response_id": number,
-            "env": dice.mostly("prd", "dev") if kind == "create_order" else dice.choice(["dev", "prd"]),
+            "env": dice.mostly("prd", "dev") if kind == "create_order" else dice.choice(
+                ["dev", "prd"]
+            ),
             "kind": kind,
             "request_key": key(),
             "received_at": dice.time(),

@@ -2,6 +2,7 @@ import pytest
 
 from tests import awkward
 from tests.inputs import write_tables
+from tests.storefront import Storefront
 from tests.support import local_session, sample_dir
 
 
@@ -27,6 +28,12 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward_tables"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, awkward_tables) -> str:
+    """In turn, the smallest realistic tables and the awkward ones."""
+    return sample_dir("sf0.001") if request.param == "sample" else awkward_tables
+
+
+@pytest.fixture
+def storefront(tmp_path) -> Storefront:
+    return Storefront(tmp_path / "storefront")

@@ -31,7 +31,10 @@ def at(text: str) -> datetime:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    fields = [(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, re.split(", ", SCHEMAS[name]))]
+    fields = [
+        (column, _ARROW_TYPES[kind])
+        for column, kind in map(str.split, re.split(", ", SCHEMAS[name]))
+    ]
     return pa.Table.from_pylist(rows, pa.schema(fields))
 
 
@@ -52,7 +55,13 @@ def answers(**by_name: object) -> str:
     return json.dumps(dict(enumerate(entries, start=1)))
 
 
-def poll(id: str, email: str | None = None, kit: str | None = None, clinic: str = "North Imaging", **columns) -> dict:
+def poll(
+    id: str,
+    email: str | None = None,
+    kit: str | None = None,
+    clinic: str = "North Imaging",
+    **columns,
+) -> dict:
     given = answers(
         patientsName={"first": "mary ann", "last": "o'neil"},
         patientsEmail=f"{id}@mail.example" if email is None else email,
@@ -78,14 +87,22 @@ def portal_tables(*orders: dict) -> dict[str, list[dict]]:
                 "cancelled": order.get("cancelled", False),
             }
         )
-        tables["portal_order_sources"].append({"order_id": number, "order_number": order.get("name")})
+        tables["portal_order_sources"].append(
+            {"order_id": number, "order_number": order.get("name")}
+        )
         tables["portal_line_items"].append({"id": number, "order_id": number})
         tables["portal_fulfillments"].append({"line_item": number, "kit_id": number})
         tables["portal_kits"].append({"id": number, "code": order.get("kit")})
     return tables
 
 
-def price(account: str, name: str | None, amount: str | None, product: str = "standard", when: str = "06-25 09:00:00") -> dict:
+def price(
+    account: str,
+    name: str | None,
+    amount: str | None,
+    product: str = "standard",
+    when: str = "06-25 09:00:00",
+) -> dict:
     return {
         "account_id": account,
         "account_name": name,
@@ -120,9 +137,18 @@ def order_body(id: int, **members: object) -> str:
 
 def response(id: int, key: str | None, when: str, status: int | None = 201, **columns) -> dict:
     reply = {"received_at": at(when), "status_code": status, "body": order_body(id)}
-    return {"response_id": id, "env": "prd", "kind": "create_order", "request_key": key, **reply, **columns}
+    return {
+        "response_id": id,
+        "env": "prd",
+        "kind": "create_order",
+        "request_key": key,
+        **reply,
+        **columns,
+    }
 
 
 def listing_page(id: int, *products: tuple[int, str, object]) -> dict:
     listed = [dict(zip(("id", "product_type", "tags"), product)) for product in products]
-    return response(id, None, "06-30", 200, kind="list_products", body=json.dumps({"products": listed}))
+    return response(
+        id, None, "06-30", 200, kind="list_products", body=json.dumps({"products": listed})
+    )

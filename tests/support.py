@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from reconflow import files
 from reconflow.queries import sql
 from reconflow.session import build_session
 from reconflow.sources.tables import SCHEMAS
@@ -31,6 +35,40 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stop_at(table: str) -> Iterator[None]:
+    """Crash when a write to the named table is complete but not yet published."""
+    rename = files.rename
+
+    def rename_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        if f"/{table}" in target:
+            raise Stopped(target)
+        rename(spark, source, target)
+
+    with patch.object(files, "rename", rename_or_stop):
+        yield
+
+
+def plan_text(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
