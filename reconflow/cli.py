@@ -11,14 +11,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reconflow import files
 from reconflow.jobs import catalog_sync, daily, form_orders, intake, marketplace_orders
 from reconflow.session import build_session
 from reconflow.settings import DEFAULTS, Settings
-from reconflow.sinks import senders
+from reconflow.sinks import dry_run, senders
 from reconflow.sinks.outbox import Sender
 from reconflow.sinks.stored import replace_table
 from reconflow.sources.database import Connection
 from reconflow.sources.tables import Tables
+from reconflow.streaming import feeds
 
 Arguments = argparse.Namespace
 
@@ -117,6 +119,12 @@ def run_check_prices(spark: SparkSession, args: Arguments) -> str:
     return _counted(violations, "distinct violations")
 
 
+def run_follow(spark: SparkSession, args: Arguments) -> str:
+    """Bring a stream's stored result up to date with the files that have arrived."""
+    followed = feeds.Feeds(spark, args.input, args.output, args.store, args.run_at, args.settings)
+    return _counted(getattr(followed, args.stream)(), f"rows in {args.stream}")
+
+
 def run_query(spark: SparkSession, args: Arguments) -> str:
     """Store the result of a ready-made query."""
     query = pkgutil.resolve_name(f"reconflow.queries.{args.name}")
@@ -149,6 +157,7 @@ _OPTIONS = {
         "required": True,
         "help": "JSON file with the JDBC url and properties",
     },
+    "stream": {"required": True, "choices": feeds.STREAMS},
     "name": {"required": True, "help": "module and query, such as orders.request_outcomes"},
 }
 _SENDING = "input output store settings sender"
@@ -163,6 +172,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], str], str]] = {
     "load-inventory": (run_load_inventory, "input output"),
     "extract-orders": (run_extract_orders, "database output run-at settings"),
     "check-prices": (run_check_prices, "input output settings"),
+    "follow": (run_follow, "stream input output store run-at settings"),
     "query": (run_query, "name input output"),
 }
 
@@ -188,16 +198,20 @@ def _job_output(args: Arguments) -> str:
     return args.output if args.sender else f"{args.output}/dry_run"
 
 
+def _live_sender(spark: SparkSession, args: Arguments) -> Sender:
+    return senders.per_request(args.sender, files.qualified(spark, f"{args.output}/receipts"))
+
+
 def _order_sender(spark: SparkSession, args: Arguments) -> Sender:
     if args.sender:
-        return senders.per_request(args.sender)
-    return senders.recorded_outcomes(Tables(spark, args.input).read("store_responses"), args.store)
+        return _live_sender(spark, args)
+    return dry_run.recorded_outcomes(Tables(spark, args.input).read("store_responses"), args.store)
 
 
 def _catalog_sender(spark: SparkSession, args: Arguments) -> Sender:
     if args.sender:
-        return senders.per_request(args.sender)
-    return senders.dry_run_catalog(
+        return _live_sender(spark, args)
+    return dry_run.accepting_catalog(
         catalog_sync.full_history(Tables(spark, args.input), _job_output(args))
     )
 

@@ -12,6 +12,8 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+LETTERS = r"\p{L}"
+DIGITS = r"\p{N}"
 KEY_SEPARATOR = "|"
 MONEY = "decimal(12,2)"
 
@@ -39,10 +41,13 @@ def normalize_email(text: ColumnOrName) -> Column:
     return F.lower(strip_to_null(text))
 
 
-def mailbox(email: ColumnOrName) -> Column:
-    """The letters and digits before the @, which people tend to keep across providers."""
-    letters = F.regexp_replace(F.substring_index(email, "@", 1), r"[^\p{L}\p{N}]+", "")
-    return F.nullif(letters, F.lit(""))
+def mailbox(email: ColumnOrName, characters: str = LETTERS + DIGITS) -> Column:
+    """The letters and digits before the @, which people tend to keep across providers.
+
+    Null if there are none of the wanted ``characters``.
+    """
+    kept = F.regexp_replace(F.substring_index(email, "@", 1), f"[^{characters}]+", "")
+    return F.nullif(kept, F.lit(""))
 
 
 def sentence_case(text: ColumnOrName) -> Column:
@@ -52,7 +57,7 @@ def sentence_case(text: ColumnOrName) -> Column:
 
 def fold(text: ColumnOrName) -> Column:
     """Lower-case words of letters, digits and underscores, separated by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}_]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), f"[^{LETTERS}{DIGITS}_]+", " "))
 
 
 def words(folded: ColumnOrName) -> Column:

@@ -8,104 +8,20 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reconflow.functions.json_text import record, render
 from reconflow.functions.text import composite_key
 from reconflow.functions.times import moment
-from reconflow.operators.ranking import top_per_group
-from reconflow.operators.reshape import among, stamp, union_all
+from reconflow.jobs.catalog_outbox import CatalogOutbox
+from reconflow.operators.reshape import stamp
 from reconflow.operators.totals import ALL
-from reconflow.plans import catalog, documents, prices, replies
-from reconflow.session import materialize
+from reconflow.plans import catalog, prices
+from reconflow.session import materialize, together
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.history import VariantHistory
-from reconflow.sinks.outbox import Outbox, Sender
+from reconflow.sinks.outbox import Sender
 from reconflow.sinks.stored import replace_table
 from reconflow.sources.tables import Tables
 
 CATALOG_RUN_TIME = time(16, 0)
-# A delete has also done its work if it returns no content or finds the product gone.
-_GONE_CODES = (204, 404)
-
-
-class CatalogOutbox:
-    """Catalog changes as a create and, where a listing is replaced, a delete that waits for it."""
-
-    _DETAILS = (
-        "change_key string, product_short_name string, prices_as_of timestamp_ntz, step int, "
-        "target_product_id bigint, variant_count bigint"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        gone = F.col("request_key").endswith(":delete") & among("status_code", _GONE_CODES)
-        accepted = replies.has_success_code() | gone
-        self.outbox = Outbox(spark, f"{folder}/outbox", accepted, self._DETAILS)
-
-    def enqueue(
-        self, plan: DataFrame, latest_prices: DataFrame, settings: Settings = DEFAULTS
-    ) -> None:
-        """Queue the plan's changes, unless they were queued for the same prices before.
-
-        A change is queued whole or not at all. Otherwise a rerun, seeing the product just created
-        in the listings, would add a request to delete it.
-        """
-        as_of = latest_prices.select(F.max("update_ts")).scalar()
-        change_key = F.concat_ws(":", F.lit("product"), *catalog.STORE_PRODUCT, "prices_as_of")
-        changes = (
-            plan.where(among("action", ["create", "replace"]))
-            .withColumn("prices_as_of", as_of)
-            .withColumn("change_key", change_key)
-            .join(self.outbox.requests().select("change_key"), "change_key", "left_anti")
-        )
-        creates = changes.join(
-            documents.product_documents(latest_prices, settings), "product_short_name"
-        )
-        old_id = F.col("old_product_id")
-        deletes = changes.where(old_id.isNotNull()).withColumns(
-            {"target_product_id": old_id, "document": render(record(product=record(id=old_id)))}
-        )
-        requests = union_all(
-            stamp(creates, step=1, operation="create"), stamp(deletes, step=2, operation="delete")
-        )
-        self.outbox.enqueue(
-            stamp(requests, request_key=F.concat_ws(":", "change_key", "operation"))
-        )
-
-    def send_creates(self, sender: Sender) -> None:
-        """Send each product's create for its newest prices, if it is still outstanding."""
-        creates = self._requests("create")
-        self.outbox.deliver(
-            sender, top_per_group(creates, catalog.STORE_PRODUCT, [F.desc("prices_as_of")])
-        )
-
-    def send_deletes(self, sender: Sender) -> None:
-        """Send the outstanding deletes whose create was accepted."""
-        created = self._requests("create").join(
-            self.outbox.accepted_keys(), "request_key", "left_semi"
-        )
-        due = self._requests("delete").join(created.select("change_key"), "change_key", "left_semi")
-        self.outbox.deliver(sender, due)
-
-    def created_variants(self) -> DataFrame:
-        """The variants in the replies to all accepted creates."""
-        stores = self._requests("create").select("request_key", "env")
-        accepted = self.outbox.attempts().where("accepted").join(stores, "request_key")
-        return catalog.variants_in(catalog.read_product_replies(accepted))
-
-    def states(self) -> DataFrame:
-        """Every request with its ``state``: 'done', 'failed', or 'withheld' if never sent."""
-        state = F.when(F.col("accepted"), "done").when(~F.col("accepted"), "failed")
-        requests = self.outbox.requests().join(self.outbox.outcomes(), "request_key", "left")
-        return requests.select(
-            *catalog.STORE_PRODUCT,
-            "step",
-            "operation",
-            "target_product_id",
-            "variant_count",
-            state.otherwise("withheld").alias("state"),
-        )
-
-    def _requests(self, operation: str) -> DataFrame:
-        return self.outbox.requests().where(F.col("operation") == operation)
 
 
 def published_log(spark: SparkSession, output_dir: str) -> VariantHistory:
@@ -141,16 +57,17 @@ def sync_catalog(
     latest = materialize(prices.latest(tables.price_history))
     changes = CatalogOutbox(spark, folder)
 
-    if catalog.staleness(latest, history, settings).where(F.col("scope") == ALL).first().stale:
-        plan = catalog.change_plan(
-            latest, catalog.listings(tables.responses, None, settings), settings
-        )
-        plan = materialize(plan)
-        replace_table(
-            prices.set_aside(tables.price_history, latest, settings), f"{folder}/rejected_prices"
+    marks = catalog.staleness(latest, history, settings)
+    if marks.where(F.col("scope") == ALL).first().stale:
+        listed = catalog.listings(tables.read("store_responses"), settings=settings)
+        plan = materialize(catalog.change_plan(latest, listed, settings))
+        blocked = plan.where(F.col("action") == "error")
+        rejected = prices.set_aside(tables.price_history, latest, settings)
+        together(
+            lambda: changes.enqueue(plan, latest, settings),
+            lambda: replace_table(blocked, f"{folder}/duplicate_listings"),
+            lambda: replace_table(rejected, f"{folder}/rejected_prices"),
         )
-        replace_table(plan.where(F.col("action") == "error"), f"{folder}/duplicate_listings")
-        changes.enqueue(plan, latest, settings)
 
     # New variants are logged before the old ones vanish, so the history never offers only dead ids.
     changes.send_creates(sender)
@@ -170,17 +87,7 @@ def _with_accounts(variants: DataFrame, latest_prices: DataFrame) -> DataFrame:
     accounts = latest_prices.dropna(subset=["account_name", "price"]).select(
         *prices.PRICE_KEY, composite_key("account_id", "account_name").alias("title")
     )
-    paired = numbered(variants, "id").join(
-        numbered(accounts, "account_id"), [*title, "nth"], "left"
-    )
-    return paired.select(
-        "product_short_name",
-        "account_id",
-        "id",
-        "product_id",
-        "title",
-        "sku",
-        "price",
-        "update_ts",
-        "env"
-    )
+    accounts = numbered(accounts, "account_id")
+    paired = numbered(variants, "id").join(accounts, [*title, "nth"], "left")
+    logged = variants.drop("product_short_name").columns
+    return paired.select("product_short_name", "account_id", *logged)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.jobs.catalog_sync import full_history
-from reconflow.jobs.ordering import order_outbox, order_report, place_orders
+from reconflow.jobs.ordering import order_outbox, place_orders, publish_results
 from reconflow.operators.reshape import among, stamp, union_all
 from reconflow.plans import catalog, documents, reconcile, runs, submissions
-from reconflow.session import materialize
+from reconflow.session import materialize, together
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.outbox import Sender
 from reconflow.sinks.stored import replace_partitions, replace_table
@@ -47,24 +47,25 @@ def sync_form_orders(
     tables = Tables(spark, input_dir)
     folder = f"{output_dir}/{store}/form_orders"
     screened = submissions.screen(tables.polls, settings)
-    screened = materialize(screened.select(*submissions.CLEAN_COLUMNS, "created_at", "exclusion"))
-    orders = reconcile.index_orders(tables.portal, run_at, settings)
-    variants = catalog.latest_variants(full_history(tables, output_dir), store)
+    screened = screened.select(*submissions.CLEAN_COLUMNS, "created_at", "exclusion")
+    screened, orders, variants = _load(screened, tables, output_dir, store, run_at, settings)
     due = runs.due_submissions(submissions.usable(screened), orders, variants, run_at, settings)
     due = materialize(due.select("*", submissions.request_key()))
 
     has_variant = F.isnotnull("variant_id")
     unmatched = stamp(due.where(~has_variant).select("submission_id"), reason="no_variant")
-    replace_table(union_all(submissions.rejected(screened), unmatched), f"{folder}/rejected")
-
+    rejected = union_all(submissions.rejected(screened), unmatched)
     requests = documents.form_requests(due.where(has_variant), store, settings)
-    outcomes = place_orders(order_outbox(spark, folder), requests, sender)
+    outcomes, _ = together(
+        lambda: place_orders(order_outbox(spark, folder), requests, sender),
+        lambda: replace_table(rejected, f"{folder}/rejected"),
+    )
     due = materialize(runs.attach_outcomes(due, outcomes))
 
     detailed = runs.with_kit_details(due.where(has_variant), tables.inventory)
-    order_report(spark, folder, runs.FORM_REPORT).append(detailed)
     summary = runs.summary(submissions.FORM_CHANNEL, tables.read("form_submissions"), due)
-    return FormRun(due, runs.form_report(detailed), replace_table(summary, f"{folder}/notice"))
+    notice = publish_results(folder, detailed, runs.FORM_REPORT, summary)
+    return FormRun(due, runs.form_report(detailed), notice)
 
 
 def review_submissions(
@@ -80,21 +81,19 @@ def review_submissions(
     Those that need a person go, with their raw answers, to ``<output_dir>/<store>/review``.
     """
     tables = Tables(spark, input_dir)
-    screened = submissions.screen(tables.polls, settings).select(
-        "submission_id", "form_id", "submitted_at", "email", "account_name", "kit_code",
-        "product_short_name", "exclusion",
-    )
-    orders = reconcile.index_orders(tables.portal, run_at, settings)
-    variants = catalog.latest_variants(full_history(tables, output_dir), store)
-    judged = materialize(
-        runs.dispositions(materialize(screened), orders, variants, run_at, settings)
+    # Raw answers are most of the input, so they travel only with rows that may need a review.
+    may_need_review = (
+        among("exclusion", submissions.UNUSABLE) | reconcile.is_recent(run_at, settings)
     )
+    copies = submissions.judge(tables.polls, settings).drop("first_name", "last_name", "dob", "lmp")
+    copies = copies.withColumn("answers", F.when(may_need_review, F.col("answers")))
+    screened = submissions.newest_copies(copies, "submission_id")
+    screened, orders, variants = _load(screened, tables, output_dir, store, run_at, settings)
+
+    judged = materialize(runs.dispositions(screened, orders, variants, run_at, settings))
     doubtful = judged.where(among("disposition", [*submissions.UNUSABLE, "no_variant"]))
-    raw = tables.read("form_submissions").withColumnRenamed("id", "submission_id").drop("form_id")
-    copies = raw.join(doubtful, "submission_id")
-    replace_table(
-        submissions.newest_copies(copies, "submission_id"), f"{output_dir}/{store}/review"
-    )
+    raw = screened.where(may_need_review).select("submission_id", "created_at", "answers")
+    replace_table(doubtful.join(raw, "submission_id"), f"{output_dir}/{store}/review")
     return judged
 
 
@@ -124,3 +123,20 @@ def backfill(
         F.max("run_date").alias("last_run"),
         F.count("*").cast("int").alias("runs_pending"),
     )
+
+
+def _load(
+    screened: DataFrame,
+    tables: Tables,
+    output_dir: str,
+    store: str,
+    run_at: datetime,
+    settings: Settings,
+) -> tuple[DataFrame, reconcile.OrderIndex, DataFrame]:
+    """Compute the submissions and the portal's orders side by side, and open the variants."""
+    variants = catalog.latest_variants(full_history(tables, output_dir), store)
+    screened, orders = together(
+        lambda: materialize(screened),
+        lambda: reconcile.index_orders(tables.portal, run_at, settings),
+    )
+    return screened, orders, variants

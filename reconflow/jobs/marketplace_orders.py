@@ -4,29 +4,21 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconflow.functions.json_text import record
 from reconflow.jobs.catalog_sync import full_history
-from reconflow.jobs.ordering import order_outbox, order_report, place_orders
+from reconflow.jobs.ordering import order_outbox, place_orders, publish_results
 from reconflow.operators.reshape import stamp
 from reconflow.plans import catalog, marketplace, runs
-from reconflow.session import materialize
+from reconflow.session import materialize, together
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.outbox import Outbox, Sender
 from reconflow.sinks.stored import commits, read_table, replace_table
 from reconflow.sources import sheets
 from reconflow.sources.tables import Tables
 
-_BEFORE_ALL_ROWS = -(2**63)
-
-
-class Cursor(NamedTuple):
-    """The last sheet row that a run took, in order of number and then position."""
-
-    user_number: int
-    sheet_row: int
-
 
 class MarketRun(NamedTuple):
     """A run's report rows and its counts."""
@@ -70,34 +62,45 @@ def order_marketplace_batch(
     folder = marketplace_folder(output_dir, store)
     outbox = marketplace_outbox(spark, output_dir, store)
     sheet = sheets.read_registrations(spark, sheet_export) if sheet_export else tables.registrations
-    replace_table(marketplace.unnumbered(sheet), f"{folder}/rejected")
-
-    run_number = len(commits(spark, f"{folder}/cursor")) + 1
-    cursor = Cursor(start or 0, _BEFORE_ALL_ROWS)
-    if resume and run_number > 1:
-        cursor = Cursor(*read_table(spark, f"{folder}/cursor").first())
-    place = F.struct(*Cursor._fields)
-    after = F.struct(*(F.lit(v).cast("bigint").alias(k) for k, v in cursor._asdict().items()))
-    taken = marketplace.take_batch(marketplace.numbered(sheet).where(place > after), batch_size)
-    due = marketplace.buyers(taken)
+    variants = catalog.latest_variants(full_history(tables, output_dir), store)
+    variant, _ = together(
+        lambda: marketplace.channel_variant(variants, settings),
+        lambda: replace_table(marketplace.unnumbered(sheet), f"{folder}/rejected"),
+    )
+
+    # The cursor is the last row taken, by number and then position, so every batch makes progress.
+    cursor_path, place = f"{folder}/cursor", F.struct(*marketplace.SHEET_ORDER)
+    run_number = len(commits(spark, cursor_path)) + 1
+    cursor = (
+        _stored_cursor(spark, cursor_path) if resume and run_number > 1 else _cursor_at(start or 0)
+    )
+    taken = marketplace.take_batch(marketplace.numbered(sheet).where(place > cursor), batch_size)
+    due = stamp(marketplace.buyers(taken), run_number=run_number, **variant.columns())
     if resume:
         earlier = outbox.requests().where(F.col("run_number") < run_number)
         due = due.join(earlier.select("request_key"), "request_key", "left_anti")
 
-    variants = catalog.latest_variants(full_history(tables, output_dir), store)
-    variant = marketplace.channel_variant(variants, settings)
-    due = materialize(stamp(due, run_number=run_number, **variant.columns()))
+    due = materialize(due)
     outcomes = place_orders(outbox, marketplace.requests(due, store, settings), sender)
     due = materialize(runs.attach_outcomes(due, outcomes))
-
     ordered = due.dropna(subset="variant_id")
-    order_report(spark, folder, runs.MARKET_REPORT).append(ordered)
-    summary = replace_table(
-        runs.summary(marketplace.MARKET_CHANNEL, sheet, due), f"{folder}/notice"
-    )
+    summary = runs.summary(marketplace.MARKET_CHANNEL, sheet, due)
+    notice = publish_results(folder, ordered, runs.MARKET_REPORT, summary)
+
     # Without a variant nobody was ordered, and the same rows must come up again.
-    reached = F.max(F.when(F.lit(variant.variant_id is not None), place))
+    done = taken if variant.variant_id is not None else taken.limit(0)
     replace_table(
-        taken.agg(F.coalesce(reached, after).alias("at")).select("at.*"), f"{folder}/cursor"
+        done.agg(F.coalesce(F.max(place), cursor).alias("at")).select("at.*"), cursor_path
+    )
+    return MarketRun(runs.market_report(ordered), notice)
+
+
+def _cursor_at(user_number: int, sheet_row: int = -(2**63)) -> Column:
+    """The place of a sheet row; by default, the place before all rows with that number."""
+    return record(
+        user_number=F.lit(user_number).cast("bigint"), sheet_row=F.lit(sheet_row).cast("bigint")
     )
-    return MarketRun(runs.market_report(ordered), summary)
+
+
+def _stored_cursor(spark: SparkSession, path: str) -> Column:
+    return _cursor_at(*read_table(spark, path).first())

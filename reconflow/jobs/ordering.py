@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reconflow.plans import replies
 from reconflow.sinks.outbox import Outbox, Sender
 from reconflow.sinks.reports import Report
+from reconflow.sinks.stored import replace_table
 
 
 def order_outbox(spark: SparkSession, folder: str, details: str = "") -> Outbox:
@@ -26,3 +27,11 @@ def place_orders(outbox: Outbox, requests: DataFrame, sender: Sender) -> DataFra
 def order_report(spark: SparkSession, folder: str, columns: Sequence[str]) -> Report:
     """A report that lists a request once, and once more if a failed one is created later."""
     return Report(spark, f"{folder}/report", columns, identity=["request_key", "order_id"])
+
+
+def publish_results(
+    folder: str, ordered: DataFrame, columns: Sequence[str], summary: DataFrame
+) -> DataFrame:
+    """Extend the report, and only then store the notice that sends staff to it."""
+    order_report(ordered.sparkSession, folder, columns).append(ordered)
+    return replace_table(summary, f"{folder}/notice")

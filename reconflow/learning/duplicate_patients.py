@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions.json_text import record
-from reconflow.functions.text import fold, mailbox, normalize_email
+from reconflow.functions.text import DIGITS, fold, mailbox, normalize_email
 from reconflow.functions.times import day_of, read_time
-from reconflow.learning.patient_linkage import MAILBOX_END
 from reconflow.operators.components import label_components
 from reconflow.operators.reshape import stamp, union_all
 from reconflow.session import materialize
 
-# A mailbox mostly repeats the name; its end is what sets a person apart from namesakes.
-FIELDS = ("first_name", "last_name", "birth_date", "mailbox_end")
+# A mailbox mostly repeats the name; its digits, if any, set a person apart from namesakes.
+FIELDS = ("first_name", "last_name", "birth_date", "mailbox_mark")
 _FIELD_SETS = range(1 << len(FIELDS))
 _EM_STEPS = 200
 
@@ -50,7 +49,7 @@ class MatchModel:
 
 
 def patient_records(submissions: DataFrame, users: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Clean submissions, portal users and sheet rows as ``source``, ``record_id`` and ``FIELDS``."""
+    """Submissions, portal users and sheet rows as ``source``, ``record_id`` and ``FIELDS``."""
     sources = (
         ("form", submissions, "submission_id"),
         ("portal", users, "id"),
@@ -67,7 +66,9 @@ def patient_records(submissions: DataFrame, users: DataFrame, sheet: DataFrame)
         "record_id",
         *(F.nullif(fold(name), F.lit("")).alias(name) for name in ("first_name", "last_name")),
         day_of(read_time("dob")).cast("string").alias("birth_date"),
-        F.right(mailbox(normalize_email("email")), F.lit(MAILBOX_END)).alias("mailbox_end"),
+        F.coalesce(
+            mailbox("email", DIGITS), mailbox(normalize_email("email"))
+        ).alias("mailbox_mark"),
     )
 
 

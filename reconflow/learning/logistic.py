@@ -30,7 +30,7 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     prior = examples.sparkSession.range(len(names), numPartitions=1).select(
         F.array(*((F.col("id") == i).cast("double") for i in range(len(names)))),
         F.lit(0.5),
-        F.lit(1)
+        F.lit(1),
     )
     data = materialize(patterns.union(prior)).withColumn("features", array_to_vector("values"))
     solver = GeneralizedLinearRegression(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.functions.text import mailbox, normalize_email, normalize_key
+from reconflow.functions.text import DIGITS, LETTERS, mailbox, normalize_email, normalize_key
 from reconflow.learning import voting
 from reconflow.plans import portal as portal_orders
 from reconflow.plans.submissions import request_key
@@ -13,9 +13,6 @@ from reconflow.session import materialize
 from reconflow.sinks.stored import read_table, replace_table
 from reconflow.sources.tables import Portal
 
-# A single slip leaves this many characters intact at one end of all but the shortest mailboxes.
-MAILBOX_END = 6
-
 
 def with_users(submissions: DataFrame, outcomes: DataFrame, portal: Portal) -> DataFrame:
     """The submissions whose order reached the portal under exactly one ``user_id``."""
@@ -69,17 +66,20 @@ def predict(
 
 def _cues() -> dict[str, Column]:
     email, first, last = F.col("email"), F.col("first_name"), F.col("last_name")
-    box = mailbox(email)
-    start, end = F.left(box, F.lit(MAILBOX_END)), F.right(box, F.lit(MAILBOX_END))
-    domain = F.substring_index(email, "@", -1)
+    # One slip in an email spoils its letters or its digits, but not both.
     agreements = {
         "by_email_and_name": (email, first, last),
         "by_email": (email,),
-        "by_mailbox": (box,),
+        "by_mailbox": (mailbox(email),),
         "by_name": (first, last),
-        "by_name_and_domain": (first, last, start, domain),
-        "by_first_name_and_end": (first, end),
-        "by_last_name_and_end": (last, end),
+        "by_name_and_letters": (
+            first,
+            last,
+            mailbox(email, LETTERS),
+            F.substring_index(email, "@", -1),
+        ),
+        "by_first_name_and_digits": (first, mailbox(email, DIGITS)),
+        "by_last_name_and_digits": (last, mailbox(email, DIGITS)),
     }
     gap = F.lit("\n")
     return {

@@ -21,6 +21,7 @@ from reconflow.operators.signatures import (
     spread,
     with_fingerprint,
 )
+from reconflow.session import materialize
 
 _FRAGMENT_WIDTH = 6
 # A probe looks up all its fragments that only a few targets have, and at least its rarest few.
@@ -88,31 +89,34 @@ def lookalike_join(
     """
 
     def fragments_of(rows: DataFrame, side: str) -> DataFrame:
-        marked = with_fingerprint(
-            spread(rows.dropna(subset=[side, *exact_on]), side), word_trigrams(side), side
-        )
+        texts = spread(rows.dropna(subset=[side, *exact_on]), side)
         fragments = grams(F.concat(F.lit("  "), side, F.lit("   ")), _FRAGMENT_WIDTH)
-        each = marked.withColumn("fragment", F.explode(fragments))
-        return each.withColumn("signature", F.xxhash64(*exact_on, "fragment")).drop("fragment")
+        return (
+            with_fingerprint(texts, word_trigrams(side), side)
+            .withColumn("signature", F.explode(fragments))
+            .withColumn("signature", F.xxhash64(*exact_on, "signature"))
+        )
 
     postings = fragments_of(targets, "target").drop(*exact_on)
     counts = count_postings(postings)
-    known = fragments_of(probes, "probe").join(counts.hint("shuffle_hash"), "signature")
-    rarity = F.row_number().over(
-        Window.partitionBy(probes.columns).orderBy("postings", "signature")
-    )
-    distinctive = known.withColumn("rarity", rarity).where(
-        (F.col("postings") <= _RARE_POSTINGS) | (F.col("rarity") <= _FEWEST_FRAGMENTS)
+    rarest_first = Window.partitionBy(probes.columns).orderBy("postings", "signature")
+    distinctive = (
+        fragments_of(probes, "probe")
+        .join(counts.hint("shuffle_hash"), "signature")
+        .withColumn("rarity", F.row_number().over(rarest_first))
+        .where((F.col("postings") <= _RARE_POSTINGS) | (F.col("rarity") <= _FEWEST_FRAGMENTS))
     )
     kept = list(dict.fromkeys([*probes.columns, *targets.columns]))
     missing = fewest_missing("probe", "target")
     gap = missing + fewest_missing("target", "probe")
-    resembles = (missing == 0) | (3 * gap <= F.length("probe") + F.length("target"))
-    pairs = (
+    pairs = materialize(
         sharded_join(distinctive, postings, counts, "target")
-        .where(resembles)
+        .where((missing == 0) | (3 * gap <= F.length("probe") + F.length("target")))
         .select(*kept, gap.alias("gap"))
+        .distinct()
+    )
+    closest = pairs.groupBy(probes.columns).agg(F.min("gap").alias("closest"))
+    is_close = F.col("gap") <= F.col("closest") + _TRIGRAM_MARGIN
+    return spread(
+        pairs.join(closest, probes.columns).where(is_close).select(kept), "probe", "target"
     )
-    closest = F.min("gap").over(Window.partitionBy(probes.columns))
-    ranked = spread(pairs, "probe").distinct().withColumn("closest", closest)
-    return ranked.where(F.col("gap") <= F.col("closest") + _TRIGRAM_MARGIN).select(kept)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconflow.session import shuffle_partitions
+from reconflow.session import work_partitions
 
 POSTINGS_PER_SHARD = 500
 # Bounds the broadcast of shard counts. Any signature beyond it holds under 0.001% of the postings.
@@ -20,9 +20,9 @@ MOST_SHARDED_SIGNATURES = 100_000
 _FINGERPRINT_WORDS = 4
 
 
-def spread(texts: DataFrame, text: str) -> DataFrame:
+def spread(texts: DataFrame, *columns: str) -> DataFrame:
     """Share texts among all tasks before they are cut up, which multiplies the work per byte."""
-    return texts.repartition(shuffle_partitions(texts.sparkSession), text)
+    return texts.repartition(work_partitions(texts.sparkSession), *columns)
 
 
 def with_fingerprint(rows: DataFrame, tokens: Column, side: str) -> DataFrame:
@@ -85,7 +85,7 @@ def sharded_join(
 
     def place(rows: DataFrame, shard: Column) -> DataFrame:
         sharded = rows.join(common, "signature", "left").select(*rows.columns, shard.alias("shard"))
-        return sharded.repartition(shuffle_partitions(rows.sparkSession), "signature", "shard")
+        return sharded.repartition(work_partitions(rows.sparkSession), "signature", "shard")
 
     in_every_shard = place(probes, F.explode(F.sequence(F.lit(0), shards - 1)))
     in_one_shard = place(postings, F.pmod(F.xxhash64(shard_by), shards))

@@ -255,7 +255,7 @@ def release_changes(history: DataFrame) -> DataFrame:
         timed.select(*publish).distinct(),
         STORE_PRODUCT,
         ["update_ts"],
-        following={"next": "update_ts"}
+        following={"next": "update_ts"},
     )
     entries = (
         timed.dropna(subset="title")

@@ -7,8 +7,10 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reconflow.functions.columns import quotient
 from reconflow.functions.json_text import record, render
 from reconflow.functions.text import MONEY, composite_key, sentence_case
+from reconflow.operators.ranking import number_rows
 from reconflow.operators.reshape import constant_table, stamp
 from reconflow.plans import prices, submissions
 from reconflow.settings import DEFAULTS, Settings
@@ -25,6 +27,7 @@ VARIANT_TERMS = {"fulfillment_service": "manual", "taxable": True}
 
 # A product is one request, so its document must fit in one value: about a million variants.
 MAX_DOCUMENT_BYTES = 256 * 1024 * 1024
+VARIANTS_PER_PAGE = 250
 
 REQUEST_COLUMNS = (
     "request_key",
@@ -118,6 +121,27 @@ def variant_lists(variants: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES) -> D
     )
 
 
+def variant_pages(variants: DataFrame, page_size: int = VARIANTS_PER_PAGE) -> DataFrame:
+    """The same arrays as :func:`variant_lists`, cut into numbered pages.
+
+    No step holds more than one page, so unlike a whole document this has no size limit.
+    """
+    numbered = number_rows(variants, ["product_short_name", "account_id"])
+    starts = numbered.groupBy("product_short_name").agg(F.min("position").alias("start"))
+    page = quotient(F.col("position") - F.col("start"), page_size) + 1
+    listed = _join_in_order(render("variant"), "account_id")
+    return (
+        numbered.join(F.broadcast(starts), "product_short_name")
+        .groupBy("product_short_name", page.alias("page"))
+        .agg(
+            F.count("*").alias("variant_count"),
+            F.min("account_id").alias("first_account_id"),
+            F.max("account_id").alias("last_account_id"),
+            F.concat(F.lit("["), listed, F.lit("]")).alias("variants"),
+        )
+    )
+
+
 def product_documents(latest_prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One ``document`` per product that has a publishable price, with a variant per account."""
     product = F.col("product_short_name")

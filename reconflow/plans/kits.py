@@ -26,7 +26,7 @@ def coded_rows(sheet: DataFrame) -> DataFrame:
 
 
 def typed_inventory(sheet: DataFrame) -> DataFrame:
-    """The coded rows with their expiry as a date. Other cells stay as typed; empty ones are null."""
+    """The coded rows with their expiry as a date. Other cells are as typed, or null if empty."""
     return coded_rows(sheet).select(
         "sheet_row",
         "kit_code",

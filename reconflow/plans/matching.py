@@ -99,7 +99,7 @@ def with_bookings(submissions: DataFrame, outcomes: DataFrame, how: str = "inner
     booked = outcomes.where(F.isnotnull("account_id")).select(
         "request_key",
         F.col("account_id").alias("booked_id"),
-        F.col("account_name").alias("booked_name")
+        F.col("account_name").alias("booked_name"),
     )
     return (
         submissions.select("*", request_key()).join(booked, "request_key", how).drop("request_key")

@@ -59,7 +59,7 @@ def publishable(latest_prices: DataFrame, settings: Settings = DEFAULTS) -> Data
 def set_aside(
     history: DataFrame, latest_prices: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rows without a key and the current prices that a publish leaves out, with a ``reason``."""
+    """Rows without a key and the current prices that a publish leaves out, with a ``reason``."""
     unkeyed = history.where(~is_keyed()).withColumn("update_ts", read_time("update_ts"))
     rows = latest_prices.unionByName(unkeyed).withColumn("reason", unpublishable_reason(settings))
     return rows.dropna(subset="reason")

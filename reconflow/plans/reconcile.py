@@ -46,7 +46,7 @@ def index_orders(portal: Portal, run_at: datetime, settings: Settings = DEFAULTS
         .join(names.agg(F.min("store_order_name").alias("store_order_name")), "order_id", "left")
     )
     return OrderIndex(
-        by_kit=portal_orders.with_kits(orders.drop("email"), portal),
+        by_kit=materialize(portal_orders.with_kits(orders.drop("email"), portal).distinct()),
         by_email=orders.dropna(subset=["email", "store_order_name"]),
     )
 
@@ -54,7 +54,7 @@ def index_orders(portal: Portal, run_at: datetime, settings: Settings = DEFAULTS
 def kit_evidence(submissions: DataFrame, orders: OrderIndex) -> DataFrame:
     """Each submitting email with the orders that carry one of its kits, whoever placed them."""
     claims = submissions.select("email", "kit_code").distinct()
-    return claims.join(orders.by_kit.distinct(), "kit_code").drop("kit_code")
+    return claims.join(orders.by_kit, "kit_code").drop("kit_code")
 
 
 def email_evidence(submissions: DataFrame, orders: OrderIndex) -> DataFrame:

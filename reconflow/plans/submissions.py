@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from reconflow.functions import json_text
 from reconflow.functions.columns import ColumnOrName, is_true
 from reconflow.functions.text import normalize_email, normalize_key
 from reconflow.functions.times import read_time
-from reconflow.operators.ranking import top_per_group
+from reconflow.operators.ranking import page, top_per_group
 from reconflow.operators.reshape import among, conform, pivot_entries
 from reconflow.operators.timeline import bursts
 from reconflow.session import materialize
@@ -85,6 +86,26 @@ def newest_copies(polls: DataFrame, key: str = "id") -> DataFrame:
     return top_per_group(polls, [key], [F.desc("fetched_at")])
 
 
+def serve_page(
+    polls: DataFrame,
+    where: Column | str | None = None,
+    order: Sequence[ColumnOrName] | None = None,
+    offset: int | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """One page of the current submissions with their ``position``; see :func:`page`.
+
+    The filter and order may use ``submitted_at`` and any poll column but the answers. Those are
+    most of the table, and are fetched only for the page. Ties go to the smaller id.
+    """
+    current = newest_copies(polls.drop("answers")).withColumn(
+        "submitted_at", read_time("created_at")
+    )
+    served = page(current, where, [*(order or ()), "id"], offset, limit)
+    copy = ["id", "fetched_at"]
+    return polls.select(*copy, "answers").join(served, copy).dropDuplicates(["id"])
+
+
 def pivot_answers(polls: DataFrame) -> DataFrame:
     """Add one column per wanted question. Questions go by name, since their ids change."""
     entries = F.map_values(json_text.object_map("answers", "name string, answer string"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.functions.times import moment, read_time, time_text
-from reconflow.jobs.catalog_sync import CatalogOutbox
+from reconflow.jobs.catalog_outbox import CatalogOutbox
 from reconflow.operators.reshape import recase_columns, stamp, union_all
 from reconflow.plans import catalog, documents, prices
 from reconflow.queries.snapshot import CATALOG_RUN_AT, STORE, Snapshot

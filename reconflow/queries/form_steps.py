@@ -115,7 +115,7 @@ def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portal's six tables joined over a year, to find orders that the lookback has left behind."""
+    """The portal's six tables joined over a year, to find orders older than the lookback."""
     whole_year = replace(DEFAULTS, order_lookback_days=365)
     return portal.order_details(Snapshot(spark, data_dir).portal, RUN_AT, whole_year)
 
@@ -179,7 +179,7 @@ def date_distance(spark: SparkSession, data_dir: str) -> DataFrame:
         "submission_id",
         "response_id",
         "order_name",
-        days_apart("submitted_at", "received_at").alias("days_apart")
+        days_apart("submitted_at", "received_at").alias("days_apart"),
     )
 
 

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconflow.functions.times import read_time
 from reconflow.jobs import intake
-from reconflow.operators.ranking import page
 from reconflow.plans import estimates, submissions
 from reconflow.queries.snapshot import Snapshot
 from reconflow.session import scratch_folder
@@ -29,11 +27,10 @@ def page_submissions(
     spark: SparkSession, data_dir: str, offset: int = 40, limit: int = 100
 ) -> DataFrame:
     """One page of the first order form's active submissions, newest first."""
-    polls = Snapshot(spark, data_dir).polls
-    current = submissions.newest_copies(polls).withColumn("submitted_at", read_time("created_at"))
-    wanted = (F.col("form_id") == DEFAULTS.form_ids[0]) & (F.col("status") == "ACTIVE")
-    order = [F.desc("submitted_at"), "id"]
-    served = page(current, wanted & F.isnotnull("submitted_at"), order, offset, limit)
+    polls = Snapshot(spark, data_dir).read("form_submissions")
+    active = (F.col("form_id") == DEFAULTS.form_ids[0]) & (F.col("status") == "ACTIVE")
+    wanted = active & F.isnotnull("submitted_at")
+    served = submissions.serve_page(polls, wanted, [F.desc("submitted_at")], offset, limit)
     return served.select("position", F.col("id").alias("submission_id"), "submitted_at", "answers")
 
 

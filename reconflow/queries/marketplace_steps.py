@@ -9,7 +9,7 @@ from reconflow.operators.reshape import fill_blanks
 from reconflow.plans import marketplace, runs, store_orders
 from reconflow.queries.snapshot import STORE, Snapshot
 from reconflow.session import materialize, scratch_folder
-from reconflow.sinks import senders
+from reconflow.sinks import dry_run
 
 
 def filter_resume_cursor(spark: SparkSession, data_dir: str, start: int = 5) -> DataFrame:
@@ -31,7 +31,7 @@ def sink_order_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outcome of each buyer's request after one delivery."""
     data = Snapshot(spark, data_dir)
     outbox = order_outbox(spark, scratch_folder(spark, "marketplace"))
-    sender = senders.recorded_outcomes(data.read("store_responses"), STORE)
+    sender = dry_run.recorded_outcomes(data.read("store_responses"), STORE)
     outcomes = place_orders(outbox, marketplace.requests(data.due_buyers(), STORE), sender)
     return outcomes.select("request_key", "attempts", "created", "order_id")
 

@@ -13,7 +13,7 @@ from reconflow.operators.reshape import fill_blanks, union_all
 from reconflow.plans import documents, marketplace, portal, replies, runs, store_orders, submissions
 from reconflow.queries.snapshot import RUN_AT, RUN_DATE, STORE, Snapshot
 from reconflow.session import scratch_folder
-from reconflow.sinks import senders
+from reconflow.sinks import dry_run
 from reconflow.sinks.outbox import Sender
 
 
@@ -57,7 +57,7 @@ def daily_sync_run(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "daily"),
         STORE,
         RUN_DATE,
-        catalog_sender=senders.dry_run_catalog(Snapshot(spark, data_dir).variant_history),
+        catalog_sender=dry_run.accepting_catalog(Snapshot(spark, data_dir).variant_history),
         order_sender=_recorded_storefront(spark, data_dir),
     )
 
@@ -86,7 +86,7 @@ def order_outbox_delivery(spark: SparkSession, data_dir: str, deliveries: int =
     """How each queued order request stands after several deliveries that retry failures."""
     data = Snapshot(spark, data_dir)
     folder = scratch_folder(spark, "deliveries")
-    sender = senders.recorded_attempts(data.read("store_responses"), STORE)
+    sender = dry_run.recorded_attempts(data.read("store_responses"), STORE)
     order_outbox(spark, folder).enqueue(_all_requests(data))
     for _ in range(deliveries):
         order_outbox(spark, folder).deliver(sender)
@@ -148,7 +148,7 @@ def account_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recorded_storefront(spark: SparkSession, data_dir: str) -> Sender:
-    return senders.recorded_outcomes(Snapshot(spark, data_dir).read("store_responses"), STORE)
+    return dry_run.recorded_outcomes(Snapshot(spark, data_dir).read("store_responses"), STORE)
 
 
 def _all_requests(data: Snapshot) -> DataFrame:

@@ -9,12 +9,12 @@ from reconflow.jobs import catalog_sync, intake
 from reconflow.plans import catalog, documents, matching, prices, reconcile
 from reconflow.queries.snapshot import CATALOG_RUN_AT, RUN_AT, STORE, Snapshot
 from reconflow.session import materialize, scratch_folder
-from reconflow.sinks import senders
+from reconflow.sinks import dry_run
 
 
 def catalog_price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants that the catalog job publishes because prices are newer than the catalog."""
-    sender = senders.dry_run_catalog(Snapshot(spark, data_dir).variant_history)
+    sender = dry_run.accepting_catalog(Snapshot(spark, data_dir).variant_history)
     output_dir = scratch_folder(spark, "catalog")
     return catalog_sync.sync_catalog(spark, data_dir, output_dir, STORE, CATALOG_RUN_AT, sender)
 
@@ -62,6 +62,11 @@ def product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.product_documents(Snapshot(spark, data_dir).prices)
 
 
+def product_variant_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's variants in pages of 250, for catalogs too large for one document."""
+    return documents.variant_pages(documents.variant_records(Snapshot(spark, data_dir).prices))
+
+
 def merge_variant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants in the storefront's replies, adding to the history those that it lacks."""
     data = Snapshot(spark, data_dir)

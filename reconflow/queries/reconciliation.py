@@ -38,7 +38,7 @@ def nearest_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id",
         "order_number",
         "ordered_at",
-        "days_apart"
+        "days_apart",
     )
 
 

@@ -11,7 +11,7 @@ from reconflow.jobs.catalog_sync import CATALOG_RUN_TIME
 from reconflow.jobs.form_orders import FORM_RUN_TIME
 from reconflow.operators.reshape import stamp
 from reconflow.plans import catalog, marketplace, prices, reconcile, replies, runs, submissions
-from reconflow.session import materialize
+from reconflow.session import materialize, together
 from reconflow.sources.tables import Tables
 
 # The store and the daily run that the queries describe.
@@ -59,8 +59,12 @@ class Snapshot(Tables):
         return marketplace.buyers(marketplace.numbered(self.registrations))
 
     def reconcilable(self, *columns: str) -> DataFrame:
-        """The clean submissions' match keys and some further columns, computed once."""
-        return materialize(self.clean.select(*_RECONCILED_ON, *columns))
+        """The clean submissions' match keys and some columns, computed beside the order index."""
+        keys, _ = together(
+            lambda: materialize(self.clean.select(*_RECONCILED_ON, *columns)),
+            lambda: self.order_index,
+        )
+        return keys
 
     def due_submissions(self, *columns: str) -> DataFrame:
         """The pending submissions with their variant, if any, and some further columns."""

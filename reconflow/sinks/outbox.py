@@ -1,9 +1,7 @@
 """The outbox: requests are stored before they are sent, and replies before they are read.
 
 Spark may run a plan more than once, and a repeated request is a duplicate order. Here a sender's
-plan is run by exactly one write, and everything else reads what that write stored. A task that is
-lost between sending and storing is still sent again, so senders should pass ``request_key`` on as
-an idempotency key.
+plan is run by exactly one write, and everything else reads what that write stored.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from reconflow.sinks.stored import Log
 
 REQUEST_SCHEMA = "request_key string, env string, operation string, document string"
 REPLY_SCHEMA = "request_key string, attempt int, status_code int, body string"
+REPLY_COLUMNS = ("request_key", "attempt", "status_code", "body")
 
 # Takes requests, numbered by ``attempt``, and returns at least one row of REPLY_SCHEMA for each.
 Sender = Callable[[DataFrame], DataFrame]
@@ -37,14 +36,12 @@ class Outbox:
         self._accepted = is_true(accepted)
 
     def requests(self) -> DataFrame:
-        return self._requests.read()
+        """The queued requests, each with the number of the ``commit`` that queued it."""
+        return self._requests.read(with_commit=True)
 
     def attempts(self) -> DataFrame:
         return self._attempts.read()
 
-    def accepted_keys(self) -> DataFrame:
-        return self.attempts().where("accepted").select("request_key")
-
     def enqueue(self, requests: DataFrame) -> None:
         """Store the requests whose key is new."""
         new = requests.join(self.requests().select("request_key"), "request_key", "left_anti")
@@ -56,14 +53,16 @@ class Outbox:
         By default that is every queued request. A job passes the queued ``requests`` that are
         still wanted, as they now stand, so that a retry carries a correction made meanwhile.
         """
-        requests = self.requests() if requests is None else requests.select(self._requests.columns)
-        tried = self.attempts().groupBy("request_key").agg(
-            F.max("attempt").alias("attempt"), F.bool_or("accepted").alias("accepted")
+        requests = self.requests() if requests is None else requests
+        tried = (
+            self.attempts()
+            .groupBy("request_key")
+            .agg(F.max("attempt").alias("attempt"), F.bool_or("accepted").alias("accepted"))
         )
         due = (
             requests.join(tried, "request_key", "left")
             .where(~is_true(F.col("accepted")))
-            .select(*requests.columns, (F.zeroifnull("attempt") + 1).alias("attempt"))
+            .select(*self._requests.columns, (F.zeroifnull("attempt") + 1).alias("attempt"))
         )
         self._attempts.append(sender(due).withColumn("accepted", self._accepted))
 

@@ -1,134 +1,61 @@
-"""Senders for the outbox: one that calls a live storefront, and some for dry runs."""
+"""Sending outbox requests to a live storefront, from inside Spark tasks."""
 
+import hashlib
+import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
 
-from reconflow.functions.columns import quotient
-from reconflow.functions.json_text import record, render
-from reconflow.operators.ranking import top_per_group
-from reconflow.operators.reshape import stamp, union_all
-from reconflow.operators.timeline import along_time
-from reconflow.plans import replies
 from reconflow.session import ship_with_tasks
-from reconflow.sinks.outbox import REPLY_SCHEMA, Sender
+from reconflow.sinks.outbox import REPLY_COLUMNS, REPLY_SCHEMA, Sender
 
 ship_with_tasks(__name__)
 
-VARIANTS_PER_REPLY = 250
-_REPLY_COLUMNS = ("request_key", "attempt", "status_code", "body")
-_SENT_PRODUCT = (
-    "product struct<product_type string, "
-    "variants array<struct<option1 string, sku string, price decimal(12,2)>>>"
-)
 
-
-def per_request(send: Callable[[dict], tuple[int, str]], connections: int = 8) -> Sender:
+def per_request(
+    send: Callable[[dict], tuple[int, str]], receipts_dir: str, connections: int = 8
+) -> Sender:
     """Call ``send(request) -> (status_code, body)`` for each request, from ``connections`` tasks.
 
     A request is a dict of the outbox's columns. An exception counts as a failed attempt without a
     status, and stops no other request.
+
+    Each reply is at once saved as a receipt in ``receipts_dir``, an absolute path or URI that all
+    executors share. If a task or the whole run is lost before the outbox has its replies, the
+    repeat reads the receipts instead of sending again. Only a request that was in flight can still
+    go out twice, so ``send`` should also pass ``request_key`` on as an idempotency key.
     """
 
-    def answer(request: dict) -> dict:
+    def attempt(request: dict) -> tuple[int | None, str]:
         try:
-            status_code, body = send(request)
+            return send(request)
         except Exception as error:
-            status_code, body = None, repr(error)
+            return None, repr(error)
+
+    def answer(request: dict, storage: FileSystem, folder: str) -> dict:
+        identity = json.dumps([request["env"], request["request_key"], request["attempt"]])
+        path = f"{folder}/{hashlib.sha256(identity.encode()).hexdigest()}"
+        try:
+            with storage.open_input_stream(path) as receipt:
+                status_code, body = json.loads(receipt.read())
+        except (FileNotFoundError, json.JSONDecodeError):
+            status_code, body = attempt(request)
+            with storage.open_output_stream(path) as receipt:
+                receipt.write(json.dumps([status_code, body]).encode())
         return {**request, "status_code": status_code, "body": body}
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(zip(_REPLY_COLUMNS, (pa.string(), pa.int32(), pa.int32(), pa.string())))
+        schema = pa.schema(zip(REPLY_COLUMNS, (pa.string(), pa.int32(), pa.int32(), pa.string())))
+        storage, folder = FileSystem.from_uri(receipts_dir)
+        storage.create_dir(folder)
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(answer, batch.to_pylist())), schema)
+            answers = [answer(request, storage, folder) for request in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(answers, schema)
 
     def sender(requests: DataFrame) -> DataFrame:
         spread = requests.repartition(connections, "request_key")
         return spread.mapInArrow(answer_batches, REPLY_SCHEMA)
 
     return sender
-
-
-def recorded_outcomes(responses: DataFrame, store: str) -> Sender:
-    """Answer each order request as the reply log says it ended: created, or with its last failure.
-
-    A key that the log lacks times out.
-    """
-
-    def sender(requests: DataFrame) -> DataFrame:
-        logged = _logged_replies(responses, store, requests)
-        first_created = F.when(F.col("created"), F.struct(*replies.REPLY_ORDER)).asc_nulls_last()
-        newest = [F.desc(name) for name in replies.REPLY_ORDER]
-        decisive = top_per_group(logged, ["request_key"], [first_created, *newest])
-        return requests.join(decisive, "request_key", "left").select(*_REPLY_COLUMNS)
-
-    return sender
-
-
-def recorded_attempts(responses: DataFrame, store: str) -> Sender:
-    """Answer a key's nth attempt with its nth logged reply, and time out when those run out."""
-
-    def sender(requests: DataFrame) -> DataFrame:
-        logged = _logged_replies(responses, store, requests).drop("created")
-        numbered = along_time(logged, ["request_key"], replies.REPLY_ORDER, position="attempt")
-        return requests.join(numbered, ["request_key", "attempt"], "left").select(*_REPLY_COLUMNS)
-
-    return sender
-
-
-def dry_run_catalog(history: DataFrame) -> Sender:
-    """Accept every catalog request, to preview a publish without touching a store.
-
-    New ids exceed all those in ``history`` and rise in the order of each document's variants.
-    As in the storefront, a variant's title is its first option, and replies come in pages.
-    """
-
-    def sender(requests: DataFrame) -> DataFrame:
-        last_id, last_product_id = (
-            history.select(F.zeroifnull(F.max(name))).scalar() for name in ("id", "product_id")
-        )
-        creates = requests.where(F.col("operation") == "create")
-        # There is one create per store and product, so these windows see a handful of keys.
-        turns = creates.select(
-            "request_key",
-            F.row_number().over(Window.orderBy("request_key")).alias("turn"),
-            F.count("*").over(Window.partitionBy()).alias("turns"),
-        )
-        variants = (
-            creates.join(turns, "request_key")
-            .withColumn("sent", F.from_json("document", _SENT_PRODUCT).product)
-            .select("*", "sent.product_type", F.posexplode("sent.variants").alias("place", "it"))
-            .withColumn("product_id", last_product_id + F.col("turn"))
-            .withColumn("id", last_id + F.col("place") * F.col("turns") + F.col("turn"))
-        )
-        variant = record(
-            id=F.col("id"),
-            product_id=F.col("product_id"),
-            title=F.col("it.option1"),
-            sku=F.col("it.sku"),
-            price=F.col("it.price").cast("string"),
-        )
-        page = quotient(F.col("place"), VARIANTS_PER_REPLY)
-        product = record(
-            id=F.col("product_id"),
-            product_type=F.col("product_type"),
-            variants=F.sort_array(F.collect_list(variant)),
-        )
-        created = variants.groupBy("request_key", "attempt", "product_id", "product_type", page).agg(
-            render(record(product=product)).alias("body")
-        )
-        deleted = requests.where(F.col("operation") == "delete")
-        answers = union_all(
-            stamp(created, status_code=201), stamp(deleted, status_code=200, body="{}")
-        )
-        return answers.select(*_REPLY_COLUMNS)
-
-    return sender
-
-
-def _logged_replies(responses: DataFrame, store: str, requests: DataFrame) -> DataFrame:
-    asked = responses.join(requests.select("request_key"), "request_key", "left_semi")
-    parsed = replies.order_replies(asked, store)
-    return parsed.select("request_key", *replies.REPLY_ORDER, "created", "status_code", "body")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.functions.columns import is_true
 from reconflow.plans import reconcile, submissions
-from reconflow.session import materialize
+from reconflow.session import materialize, together
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.stored import KeyedTable, Log
 from reconflow.streaming.runner import drain
@@ -18,50 +18,74 @@ _ENTRY = (
     "submission_id string, submitted_at timestamp_ntz, email string, account_name string, "
     "kit_code string, product_short_name string, fetched_at timestamp_ntz"
 )
+_SEEN = f"{_ENTRY}, exclusion string, former_email string"
+_QUEUE = f"request_key string, {_ENTRY}"
 
 
-def follow_pending_orders(
-    polls: DataFrame,
-    orders: reconcile.OrderIndex,
-    folder: str,
-    run_at: datetime,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Work off a stream of polls and return the stored ``queue``.
+class PendingQueue:
+    """The pending submissions for one state of the portal and one run time, stored in ``folder``.
 
-    ``seen`` holds the newest copy of every submission. Whether a submission is pending depends only
-    on those with its email, so a batch reconsiders just the emails that its changed submissions
-    have or had. Unusable submissions are listed in ``rejected``.
+    Beside the ``queue``, ``seen`` holds the newest copy of every submission, and ``rejected`` lists
+    the unusable ones.
     """
-    spark = polls.sparkSession
-    seen_schema = f"{_ENTRY}, exclusion string, former_email string"
-    seen = KeyedTable(spark, f"{folder}/seen", seen_schema, ["submission_id"])
-    queue = KeyedTable(spark, f"{folder}/queue", f"request_key string, {_ENTRY}", ["request_key"])
-    rejected = Log(spark, f"{folder}/rejected", "submission_id string, reason string")
 
-    def on_batch(judged: DataFrame, number: int) -> None:
-        seen.upsert(_newer_copies(judged, seen.read(before=number)), commit=number)
-        changed = seen.upserted(number)
-        rejected.append(submissions.rejected(changed), number)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        orders: reconcile.OrderIndex,
+        run_at: datetime,
+        settings: Settings = DEFAULTS,
+    ) -> None:
+        self._folder = folder
+        self._orders = orders
+        self._run_at = run_at
+        self._settings = settings
+        self._seen = KeyedTable(spark, f"{folder}/seen", _SEEN, ["submission_id"])
+        self._queue = KeyedTable(spark, f"{folder}/queue", _QUEUE, ["request_key"])
+        self._rejected = Log(spark, f"{folder}/rejected", "submission_id string, reason string")
 
-        emails = changed.select(
-            F.explode(F.array("email", "former_email")).alias("email")
-        ).distinct()
-        affected = materialize(submissions.usable(seen.read()).join(emails, "email", "left_semi"))
-        waiting = reconcile.pending(affected, orders, run_at, settings)
-        waiting = materialize(waiting.select("*", submissions.request_key()))
-        queued = queue.read(before=number).join(emails, "email", "left_semi")
-        queue.upsert(waiting, queued.join(waiting, "request_key", "left_anti"), number)
+    def read(self) -> DataFrame:
+        return self._queue.read()
+
+    def follow(self, polls: DataFrame) -> None:
+        """Work off a stream of polls, in any order."""
+        judged = submissions.judge(polls, self._settings)
+        arriving = [name for name in self._seen.columns if name != "former_email"]
+        drain(judged.select(arriving), self._folder, self._on_batch)
 
-    drain(submissions.judge(polls, settings).select(seen.columns[:-1]), folder, on_batch)
-    return queue.read()
+    def refresh(self) -> None:
+        """Reconsider every submission. This is due whenever the portal or the clock has moved."""
+        self._reconsider(self._seen.read(), self._queue.read())
 
+    def _on_batch(self, judged: DataFrame, number: int) -> None:
+        known = self._seen.read(before=number).select(
+            "submission_id",
+            F.col("fetched_at").alias("known_at"),
+            F.col("email").alias("former_email"),
+        )
+        newest = submissions.newest_copies(judged, "submission_id").join(
+            known, "submission_id", "left"
+        )
+        is_news = ~is_true(F.col("fetched_at") <= F.col("known_at"))
+        self._seen.upsert(newest.where(is_news), commit=number)
 
-def _newer_copies(judged: DataFrame, seen: DataFrame) -> DataFrame:
-    known = seen.select(
-        "submission_id", F.col("fetched_at").alias("known_at"), F.col("email").alias("former_email")
-    )
-    newest = submissions.newest_copies(judged, "submission_id")
-    return known.join(newest, "submission_id", "right").where(
-        ~is_true(F.col("fetched_at") <= F.col("known_at"))
-    )
+        # Being pending depends only on the submissions with the same email.
+        changed = self._seen.upserted(number)
+        emails = changed.select(F.explode(F.array("email", "former_email")).alias("email"))
+        affected, queued = (
+            table.read().join(emails.distinct(), "email", "left_semi")
+            for table in (self._seen, self._queue)
+        )
+        together(
+            lambda: self._rejected.append(submissions.rejected(changed), number),
+            lambda: self._reconsider(materialize(affected), queued),
+        )
+
+    def _reconsider(self, seen: DataFrame, queued: DataFrame) -> None:
+        """Replace the ``queued`` entries of some emails by what their ``seen`` rows call for."""
+        waiting = reconcile.pending(
+            submissions.usable(seen), self._orders, self._run_at, self._settings
+        )
+        waiting = materialize(waiting.select("*", submissions.request_key()))
+        self._queue.upsert(waiting, withdraw=queued.join(waiting, "request_key", "left_anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reconflow.operators.reshape import among
 from reconflow.plans import catalog, prices
-from reconflow.session import materialize
+from reconflow.session import materialize, together
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.stored import KeyedTable, Log
 from reconflow.sources.tables import SCHEMAS
@@ -34,12 +34,14 @@ def follow_prices(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -
 
     def on_batch(batch: DataFrame, number: int) -> None:
         unusable = among("reason", ["no_key", "unknown_product"])
-        rejected.append(batch.where(unusable), number)
-        accepted.append(prices.keyed_prices(batch.where(~unusable)), number)
-        arrived = accepted.read([number])
+        arrived = prices.keyed_prices(batch.where(~unusable))
         keys = arrived.select(current.keys).distinct()
         known = current.read(before=number).join(keys, current.keys, "left_semi")
-        current.upsert(prices.newest(arrived.unionByName(known)), commit=number)
+        together(
+            lambda: rejected.append(batch.where(unusable), number),
+            lambda: accepted.append(arrived, number),
+            lambda: current.upsert(prices.newest(known.unionByName(arrived)), commit=number),
+        )
 
     drain(feed.withColumn("reason", prices.unpublishable_reason(settings)), folder, on_batch)
 

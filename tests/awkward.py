@@ -27,10 +27,28 @@ CLINICS = [
 ]
 PRODUCTS = ["standard", "panel_basic", "panel_plus"]
 # Lookback boundaries, midnight, and an hour that daylight saving skips in some zones.
-EDGE_TIMES = ["05-01 00:00:00", "04-30 23:59:59.999999", "05-31 16:30:00", "05-31 16:30:00.000001",
-              "06-27 16:30:00", "06-10 23:59:00", "06-11 00:01:00.5", "03-12 02:30:00", "04-26 00:00:00"]
-BAD_TIMES = [None, "", "2023-02-30 10:00:00", "2023-06-20", "2023-06-20T10:00:00", " 2023-06-20 10:00:00",
-             "2023-06-20 24:00:00", "2023-06-20 10:00:00\n", "2023-06-20 10:00:00.1234567"]
+EDGE_TIMES = [
+    "03-12 02:30:00",
+    "04-26 00:00:00",
+    "04-30 23:59:59.999999",
+    "05-01 00:00:00",
+    "05-31 16:30:00",
+    "05-31 16:30:00.000001",
+    "06-10 23:59:00",
+    "06-11 00:01:00.5",
+    "06-27 16:30:00",
+]
+BAD_TIMES = [
+    None,
+    "",
+    "2023-02-30 10:00:00",
+    "2023-06-20",
+    "2023-06-20T10:00:00",
+    " 2023-06-20 10:00:00",
+    "2023-06-20 24:00:00",
+    "2023-06-20 10:00:00\n",
+    "2023-06-20 10:00:00.1234567",
+]
 
 
 class Dice(Random):

@@ -38,7 +38,7 @@ class Storefront:
                 variant.update(id=number * 100 + place, product_id=number, title=variant["option1"])
             return 200, json.dumps(sent)
 
-        return senders.per_request(send, connections=2)
+        return senders.per_request(send, f"{folder}_receipts", connections=2)
 
     def received(self) -> list[dict]:
         """Every request so far, in order of arrival."""

@@ -3,7 +3,8 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from reconflow.jobs.catalog_sync import CatalogOutbox, published_log, sync_catalog
+from reconflow.jobs.catalog_outbox import CatalogOutbox
+from reconflow.jobs.catalog_sync import published_log, sync_catalog
 from reconflow.plans import documents, prices
 from reconflow.sinks.stored import read_table
 from tests.inputs import at, listing_page, price, table, variant, write_tables

@@ -39,7 +39,8 @@ def test_account_matcher_misses_fewer_than_the_fixed_threshold(spark, sample):
     labels = select(
         sample,
         """SELECT submission_id, r.account_id AS booked, m.account_id AS matched
-           FROM fuzzy_variant_match m JOIN request_outcomes r ON request_key = 'form:' || submission_id
+           FROM fuzzy_variant_match m
+           JOIN request_outcomes r ON request_key = 'form:' || submission_id
            WHERE r.account_id IS NOT NULL""",
     )
     held_out = [
@@ -98,8 +99,10 @@ def test_failure_risk_beats_the_overall_rate(spark, sample):
     found = by_submission(records(learned.predict_order_failure(spark, sample)))
     labels = select(
         sample,
-        """SELECT submission_id, (NOT first(created ORDER BY received_at, response_id))::INT AS label
-           FROM clean_submissions JOIN parse_order_responses ON request_key = 'form:' || submission_id
+        """SELECT submission_id,
+                  (NOT first(created ORDER BY received_at, response_id))::INT AS label
+           FROM clean_submissions
+           JOIN parse_order_responses ON request_key = 'form:' || submission_id
            GROUP BY submission_id""",
     )
     labels = dict(list(bag(labels)))

@@ -29,6 +29,20 @@ def test_the_outbox_retries_failures_and_never_resends_a_created_order(spark, tm
     )
 
 
+def test_replies_that_were_lost_before_being_stored_are_not_asked_for_again(
+    spark, tmp_path, storefront
+):
+    outbox = order_outbox(spark, str(tmp_path))
+    outbox.enqueue(
+        spark.createDataFrame([(key, "prd", "order", "{}") for key in "ab"], REQUEST_SCHEMA)
+    )
+    with stop_at("attempts"), pytest.raises(Stopped):
+        outbox.deliver(storefront.sender())
+    outbox.deliver(storefront.sender())
+    assert storefront.keys() == ["a", "b"]
+    assert_rows(outbox.outcomes().drop("body"), [("a", 1, True, 201), ("b", 1, True, 201)])
+
+
 def test_a_stopped_form_run_is_completed_without_repeats(spark, tmp_path, storefront):
     polls = [
         poll("new", kit="k1"),

@@ -60,9 +60,8 @@ def test_form_sync_backfill_equals_seven_separate_runs(spark, data_dir):
 
 
 def test_patient_identity_clusters(spark, data_dir):
-    holders = (
-        "SELECT email, kit_code FROM clean_submissions UNION SELECT email, kit_code FROM portal_order_details"
-    )
+    holders = """SELECT email, kit_code FROM clean_submissions
+                 UNION SELECT email, kit_code FROM portal_order_details"""
     holders = [row for row in bag(select(data_dir, holders)) if row[0]]
     kits = {row["code"] for row in select(data_dir, "SELECT (code).$key AS code FROM portal_kits")}
     links = [
@@ -182,8 +181,8 @@ def test_product_documents_read_back_to_their_variants(spark, data_dir):
 def test_order_documents_read_back_to_their_requests(spark, awkward_tables):
     expected = select(
         awkward_tables,
-        """SELECT 'form:' || submission_id, variant_id, product_id, n.first_name, n.last_name, email,
-                  account_name
+        """SELECT 'form:' || submission_id, variant_id, product_id, n.first_name, n.last_name,
+                  email, account_name
            FROM pending_submissions JOIN fuzzy_variant_match USING (submission_id)
            JOIN standardize_name n USING (submission_id) WHERE variant_id IS NOT NULL
            UNION ALL

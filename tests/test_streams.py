@@ -47,10 +47,9 @@ def test_the_queue_follows_edits_deletions_and_late_kit_evidence(spark, tmp_path
     orders = reconcile.index_orders(portal, RUN_AT)
 
     def queue(*polls):
-        stored = pending_orders.follow_pending_orders(
-            arrive("form_submissions", *polls), orders, str(tmp_path), RUN_AT
-        )
-        return sorted(row.email for row in stored.collect())
+        stored = pending_orders.PendingQueue(spark, str(tmp_path), orders, RUN_AT)
+        stored.follow(arrive("form_submissions", *polls))
+        return sorted(row.email for row in stored.read().collect())
 
     claim = poll("old", "a", "K1", created_at="2023-01-05 09:00:00")
     assert queue(poll("1", "a"), poll("1", "a"), poll("2", "b"), poll("3", "c"), poll("4", "")) == [
@@ -69,6 +68,10 @@ def test_the_queue_follows_edits_deletions_and_late_kit_evidence(spark, tmp_path
     assert queue(claim | withdrawn, poll("3", "c", **withdrawn)) == ["a", "edited"]
     assert_rows(spark.read.parquet(f"{tmp_path}/rejected").drop("commit"), [("4", "no_email")])
 
+    a_month_later = pending_orders.PendingQueue(spark, str(tmp_path), orders, at("07-30 16:30"))
+    a_month_later.refresh()
+    assert_rows(a_month_later.read(), [])
+
 
 def test_a_late_price_changes_only_the_previous_price(spark, tmp_path, arrive):
     def follow(*rows):
