@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reconflow.functions.text import composite_key, fold, fold_sorted, grams, words
 from reconflow.learning import voting
 from reconflow.operators.reshape import stamp, union_all
+from reconflow.operators.skew import skew_join
 from reconflow.session import materialize
 from reconflow.sinks.stored import read_table, replace_table
 
@@ -65,7 +66,7 @@ def predict(submissions: DataFrame, model_dir: str, min_confidence: float = 0.2)
     )
     return (
         submissions.withColumn("folded_name", fold("account_name"))
-        .join(chosen, _TYPED, "left")
+        .transform(skew_join, chosen, _TYPED, "left")
         .select(*submissions.columns, F.col("answer").alias("predicted_account_id"), "confidence")
     )
 

@@ -21,6 +21,7 @@ from reconflow.functions.text import DIGITS, fold, mailbox, normalize_email
 from reconflow.functions.times import day_of, read_time
 from reconflow.operators.components import label_components
 from reconflow.operators.reshape import stamp, union_all
+from reconflow.operators.skew import skew_join
 from reconflow.session import materialize
 
 # A mailbox mostly repeats the name; its digits, if any, set a person apart from namesakes.
@@ -92,7 +93,7 @@ def cluster(records: DataFrame, min_probability: float = 0.8) -> DataFrame:
         profiles, "node", _links(profiles, model, min_probability), "person_id"
     )
     sizes = people.groupBy("person_id").agg(F.sum("n").alias("person_records"))
-    labelled = records.join(people.join(sizes, "person_id"), "profile")
+    labelled = records.join(skew_join(people, sizes, "person_id"), "profile")
     return labelled.select("source", "record_id", "person_id", "person_records")
 
 

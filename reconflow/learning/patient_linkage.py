@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reconflow.functions.text import DIGITS, LETTERS, mailbox, normalize_email, normalize_key
 from reconflow.learning import voting
+from reconflow.operators.skew import skew_join
 from reconflow.plans import portal as portal_orders
 from reconflow.plans.submissions import request_key
 from reconflow.session import materialize
@@ -23,7 +24,7 @@ def with_users(submissions: DataFrame, outcomes: DataFrame, portal: Portal) -> D
         .agg(F.min("customer_id").alias("user_id"), F.max("customer_id").alias("highest"))
         .where(F.col("user_id") == F.col("highest"))
     )
-    labels = outcomes.join(owners, "order_name").select("request_key", "user_id")
+    labels = skew_join(outcomes, owners, "order_name").select("request_key", "user_id")
     return submissions.select("*", request_key()).join(labels, "request_key").drop("request_key")
 
 

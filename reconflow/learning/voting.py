@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reconflow.functions.json_text import record
 from reconflow.learning import logistic
 from reconflow.operators.ranking import top_per_group
+from reconflow.operators.skew import skew_join
 
 CUE = ["kind", "value"]
 UNCLAIMED_VOTES = 0.25
@@ -37,7 +38,7 @@ def tally(
     """
     strength = F.col("strength").cast("decimal(7,6)")
     sums = {kind: F.zeroifnull(F.sum(F.when(F.col("kind") == kind, strength))) for kind in kinds}
-    per_answer = cued.join(cue_table, CUE).groupBy(*keys, "answer")
+    per_answer = skew_join(cued, cue_table, CUE).groupBy(*keys, "answer")
     votes = per_answer.agg(
         F.sum(strength).alias("share"),
         *(F.round(F.log2(1 + total), 1).alias(kind) for kind, total in sums.items()),

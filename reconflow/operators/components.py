@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reconflow.operators.skew import skew_join
 from reconflow.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,14 +38,14 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that node's own smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(onward, "low", "left")
+    moved = skew_join(links, onward, "low", "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and all its smaller neighbours, to the smallest of them."""
     leaf = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    attached = links.join(_smallest_neighbours(links), "high")
+    attached = skew_join(links, _smallest_neighbours(links), "high")
     return attached.select(leaf.alias("high"), F.col("smallest").alias("low")).distinct()
 
 

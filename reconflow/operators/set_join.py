@@ -21,6 +21,7 @@ from reconflow.operators.signatures import (
     spread,
     with_fingerprint,
 )
+from reconflow.operators.skew import skew_join
 from reconflow.session import materialize
 
 _FRAGMENT_WIDTH = 6
@@ -102,7 +103,7 @@ def lookalike_join(
     rarest_first = Window.partitionBy(probes.columns).orderBy("postings", "signature")
     distinctive = (
         fragments_of(probes, "probe")
-        .join(counts.hint("shuffle_hash"), "signature")
+        .transform(skew_join, counts.hint("shuffle_hash"), "signature")
         .withColumn("rarity", F.row_number().over(rarest_first))
         .where((F.col("postings") <= _RARE_POSTINGS) | (F.col("rarity") <= _FEWEST_FRAGMENTS))
     )
@@ -118,5 +119,5 @@ def lookalike_join(
     closest = pairs.groupBy(probes.columns).agg(F.min("gap").alias("closest"))
     is_close = F.col("gap") <= F.col("closest") + _TRIGRAM_MARGIN
     return spread(
-        pairs.join(closest, probes.columns).where(is_close).select(kept), "probe", "target"
+        skew_join(pairs, closest, probes.columns).where(is_close).select(kept), "probe", "target"
     )

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reconflow.operators.skew import skew_join
 from reconflow.session import work_partitions
 
 POSTINGS_PER_SHARD = 500
@@ -60,7 +61,7 @@ def rank_by_rarity(
     """
     rarest_first = Window.partitionBy(*owner).orderBy(F.asc_nulls_first("postings"), "signature")
     return (
-        rows.join(counts.hint("shuffle_hash"), "signature", "left")
+        skew_join(rows, counts.hint("shuffle_hash"), "signature", "left")
         .withColumn(rank, F.row_number().over(rarest_first) - 1)
         .where(F.isnotnull("postings"))
         .drop("postings")

@@ -11,6 +11,7 @@ from reconflow.functions.text import money, strip, strip_to_null, title_account
 from reconflow.functions.times import read_time
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import compute_once, constant_table, stamp
+from reconflow.operators.skew import skew_join
 from reconflow.operators.timeline import along_time
 from reconflow.operators.totals import ALL
 from reconflow.plans import prices
@@ -295,7 +296,7 @@ def orphaned(variants: DataFrame, listed: DataFrame, recent_matches: DataFrame)
     return (
         variants.join(products, "product_id", "left_anti")
         .join(demand, "variant_id", "left")
-        .join(replacements, list(prices.PRICE_KEY), "left")
+        .transform(skew_join, replacements, list(prices.PRICE_KEY), "left")
         .select(
             "variant_id",
             "product_id",

@@ -11,6 +11,7 @@ from reconflow.functions.text import fold
 from reconflow.operators.components import label_components
 from reconflow.operators.edit_join import Tolerance, edit_join, edit_self_join
 from reconflow.operators.reshape import stamp, union_all
+from reconflow.operators.skew import skew_join
 from reconflow.plans import portal as portal_orders
 from reconflow.plans.reconcile import OrderIndex
 from reconflow.session import materialize
@@ -33,7 +34,7 @@ def email_typos(pending: DataFrame, orders: OrderIndex, max_edits: int = 2) -> D
         F.min("distance").alias("distance"),
         F.count("*").alias("candidates"),
     )
-    return typed.join(nearest, "email").select("submission_id", *nearest.columns)
+    return skew_join(typed, nearest, "email").select("submission_id", *nearest.columns)
 
 
 def email_clusters(
@@ -56,10 +57,12 @@ def email_clusters(
         .where("emails > 1")
         .join(real_kits, "kit_code", "left_semi")
     )
-    links = holders.join(shared_kits, "kit_code").select("email", "first_email")
+    links = skew_join(holders, shared_kits, "kit_code").select("email", "first_email")
     members = label_components(holders.select("email").distinct(), "email", links, "cluster_email")
     sizes = members.groupBy("cluster_email").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "cluster_email").select("email", "cluster_email", "cluster_size")
+    return skew_join(members, sizes, "cluster_email").select(
+        "email", "cluster_email", "cluster_size"
+    )
 
 
 def account_aliases(
@@ -80,6 +83,6 @@ def account_aliases(
     families = members.groupBy("family").agg(
         most_used.alias("preferred_name"), F.count("*").alias("cluster_size")
     )
-    return members.join(families, "family").select(
+    return skew_join(members, families, "family").select(
         "folded_name", "preferred_name", "cluster_size", "submissions"
     )

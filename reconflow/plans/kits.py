@@ -13,6 +13,7 @@ from reconflow.functions.times import days_between, read_sheet_date
 from reconflow.operators.edit_join import slip_join
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import stamp, union_all
+from reconflow.operators.skew import skew_join
 from reconflow.plans import portal as portal_orders
 from reconflow.plans.submissions import request_key
 from reconflow.session import materialize
@@ -63,7 +64,7 @@ def inventory_check(submissions: DataFrame, sheet: DataFrame) -> DataFrame:
         .when(days_left < 0, "expired")
         .otherwise("ok")
     )
-    return submissions.join(entries, "kit_code", "left").select(
+    return skew_join(submissions, entries, "kit_code", "left").select(
         "submission_id",
         "kit_code",
         "sample_number",
@@ -107,7 +108,7 @@ def typo_candidates(submissions: DataFrame, sheet: DataFrame) -> DataFrame:
     unknown = materialize(typed.join(known.toDF("probe"), "probe", "left_anti"))
     slips = materialize(slip_join(unknown.select("probe").distinct(), known))
     counts = slips.groupBy("probe").agg(F.count("*").alias("candidates"))
-    return unknown.join(slips.join(counts, "probe"), "probe").select(
+    return skew_join(unknown, slips.join(counts, "probe"), "probe").select(
         "submission_id",
         F.col("target").alias("candidate_code"),
         F.col("probe").alias("typed_code"),
@@ -136,8 +137,8 @@ def portal_worklist(
     tracking = last_entries(coded_rows(sheet)).select("kit_code", "return_shipping")
     return (
         synced.join(entered, ["order_id", "kit_code"], "left_anti")
-        .join(has_kits, "order_id", "left")
-        .join(tracking, "kit_code", "left")
+        .transform(skew_join, has_kits, "order_id", "left")
+        .transform(skew_join, tracking, "kit_code", "left")
         .select(
             "submission_id",
             "order_id",

@@ -11,6 +11,7 @@ from reconflow.functions.text import KEY_SEPARATOR, normalize_email, whole_numbe
 from reconflow.operators.fuzzy import closest_row
 from reconflow.operators.ranking import page, top_per_group
 from reconflow.operators.reshape import stamp
+from reconflow.operators.skew import skew_join
 from reconflow.plans import documents, matching
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
@@ -99,8 +100,8 @@ def existing_orders(due: DataFrame, replies: DataFrame, recent_orders: DataFrame
         due.select("user_number", "request_key", normalize_email("email").alias("email"))
         .join(own, "request_key", "left")
         .join(only_own, ["email", "request_key"], "left")
-        .join(with_email, "email", "left")
-        .join(in_portal, "email", "left")
+        .transform(skew_join, with_email, "email", "left")
+        .transform(skew_join, in_portal, "email", "left")
         .fillna(0)
         .withColumn("other_store_orders", F.col("with_email") - F.col("only_own"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reconflow.functions.text import normalize_email, normalize_key
 from reconflow.functions.times import since_midnight
 from reconflow.operators.ranking import page
+from reconflow.operators.skew import skew_join
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sources.tables import Portal
 
@@ -74,7 +75,7 @@ def newest_details(details: DataFrame, limit: int = 1000) -> DataFrame:
 def _join_kits(orders: DataFrame, portal: Portal, how: str) -> DataFrame:
     lines = portal.line_items.withColumnsRenamed({"id": "line_item", "product": "product_sku"})
     return (
-        orders.join(lines, "order_id", how)
+        skew_join(orders, lines, "order_id", how)
         .join(portal.fulfillments, "line_item", how)
         .join(kit_codes(portal), "kit_id", how)
         .drop("line_item", "kit_id")

@@ -10,6 +10,7 @@ from reconflow.functions.text import KEY_SEPARATOR, is_blank
 from reconflow.functions.times import read_time
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import among
+from reconflow.operators.skew import skew_join
 from reconflow.operators.timeline import along_time
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
@@ -108,7 +109,7 @@ def check(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "conflicting_price": F.col("conflict") & F.isnotnull("price"),
     }
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    return timed.join(conflicts, instant, "left").select(
+    return skew_join(timed, conflicts, instant, "left").select(
         *history.columns, broken.alias("violations")
     )
 

@@ -20,7 +20,8 @@ from reconflow.functions.times import day_of, moment, younger_than
 from reconflow.operators.assignment import pair_off
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import stamp, union_all
-from reconflow.operators.timeline import nearest_join
+from reconflow.operators.skew import skew_join
+from reconflow.operators.timeline import along_time, nearest_join
 from reconflow.plans import portal as portal_orders
 from reconflow.plans import submissions as forms
 from reconflow.session import materialize
@@ -59,7 +60,7 @@ def kit_evidence(submissions: DataFrame, orders: OrderIndex) -> DataFrame:
 
 def email_evidence(submissions: DataFrame, orders: OrderIndex) -> DataFrame:
     """Each submitting email with its own orders that came from the storefront."""
-    return orders.by_email.join(submissions.select("email").distinct(), "email", "left_semi")
+    return skew_join(orders.by_email, submissions.select("email").distinct(), "email", "left_semi")
 
 
 def evidence(submissions: DataFrame, orders: OrderIndex) -> DataFrame:
@@ -77,7 +78,7 @@ def evidence(submissions: DataFrame, orders: OrderIndex) -> DataFrame:
 def settled_emails(submissions: DataFrame, orders: OrderIndex) -> DataFrame:
     """Distinct emails that have an order, found without listing the orders."""
     ordered_kits = orders.by_kit.select("kit_code").distinct()
-    by_kit = submissions.join(ordered_kits, "kit_code", "left_semi")
+    by_kit = skew_join(submissions, ordered_kits, "kit_code", "left_semi")
     return by_kit.select("email").union(orders.by_email.select("email")).distinct()
 
 
@@ -93,7 +94,7 @@ def pending(
     Evidence comes from submissions of any age: an old kit match settles its email for good.
     """
     recent = submissions.where(is_recent(run_at, settings))
-    waiting = recent.join(settled_emails(submissions, orders), "email", "left_anti")
+    waiting = skew_join(recent, settled_emails(submissions, orders), "email", "left_anti")
     return waiting.select(submissions.columns)
 
 
@@ -133,7 +134,7 @@ def suppressed_repeats(
     distant = nearest_orders(submissions, orders).where(
         is_recent(run_at, settings) & (F.col("days_apart") > tolerance_days)
     )
-    return distant.join(ordered_kits, "kit_code", "left").select(
+    return skew_join(distant, ordered_kits, "kit_code", "left").select(
         "submission_id",
         "email",
         "product_short_name",
@@ -157,8 +158,8 @@ def one_to_one(
     )
     recent = submissions.where(is_recent(run_at, settings)).drop("kit_code")
     first_day = run_at.date() - timedelta(settings.submission_lookback_days + tolerance_days)
-    in_reach = OrderIndex(*(side.where(day_of("ordered_at") >= first_day) for side in orders))
-    offers = union_all(kit_evidence(submissions, in_reach), in_reach.by_email)
+    by_kit, by_email = (side.where(day_of("ordered_at") >= first_day) for side in orders)
+    offers = union_all(_usable_kit_evidence(submissions, recent, by_kit), by_email)
     paired = pair_off(
         recent,
         offers.select("email", "ordered_at", "order_id").distinct(),
@@ -202,7 +203,7 @@ def pending_by_run(
 
     orders = index_orders(portal, min(run_times), settings)
     by_kit, by_email = (side.withColumn("ordered", F.filter(runs, sees_order)) for side in orders)
-    claimed = submissions.join(runs_per("kit_code", by_kit), "kit_code").select(
+    claimed = skew_join(submissions, runs_per("kit_code", by_kit), "kit_code").select(
         "email", F.array_intersect("runs", "ordered").alias("ordered")
     )
     settled = runs_per("email", claimed.union(by_email.select("email", "ordered")))
@@ -210,7 +211,26 @@ def pending_by_run(
     lookback = F.lit(timedelta(days=settings.submission_lookback_days))
     return (
         submissions.where(is_recent(min(run_times), settings))
-        .join(settled, "email", "left")
+        .transform(skew_join, settled, "email", "left")
         .select(F.explode(unsettled).alias("run_at"), *forms.CLEAN_COLUMNS)
         .where(F.col("submitted_at") > F.col("run_at") - lookback)
     )
+
+
+def _usable_kit_evidence(submissions: DataFrame, recent: DataFrame, by_kit: DataFrame) -> DataFrame:
+    """The kit evidence that one-to-one pairing could possibly use.
+
+    An email with n recent submissions takes at most the first n orders of any day. Orders are put
+    in tiers by their place in their kit's day (1, 2, 3-4, 5-8, ...), and an email joins only the
+    tiers it can reach. Many emails and many orders on one code thus never meet in all pairs.
+    """
+
+    def tier(count: Column) -> Column:
+        return F.ceil(F.log2(count))
+
+    needs = recent.groupBy("email").agg(tier(F.count("*")).alias("deepest"))
+    claims = skew_join(submissions.select("email", "kit_code").distinct(), needs, "email")
+    claims = claims.withColumn("tier", F.explode(F.sequence(F.lit(0), "deepest")))
+    daily = by_kit.withColumn("day", day_of("ordered_at"))
+    placed = along_time(daily, ["kit_code", "day"], ["ordered_at", "order_id"], position="place")
+    return claims.join(placed.withColumn("tier", tier(F.col("place"))), ["kit_code", "tier"])

@@ -11,6 +11,7 @@ from reconflow.functions.text import money, normalize_email, title_account
 from reconflow.functions.times import day_of
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import among, compute_once
+from reconflow.operators.skew import skew_join
 
 SUCCESS_CODES = (200, 201)
 THROTTLED_CODE = 429
@@ -123,7 +124,7 @@ def failure_alerts(replies: DataFrame, failures: int = 3) -> DataFrame:
     successes = keyed.where("created").groupBy("request_key").agg(F.min(arrival).alias("success"))
     failed = (
         keyed.where(~F.col("created"))
-        .join(successes, "request_key", "left")
+        .transform(skew_join, successes, "request_key", "left")
         .where(~is_true(arrival > F.col("success")))
     )
     totals = failed.groupBy("request_key").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.operators.reshape import fill_blanks, stamp, union_all
+from reconflow.operators.skew import skew_join
 from reconflow.plans import kits, matching, reconcile, submissions
 from reconflow.plans.reconcile import OrderIndex
 from reconflow.session import materialize
@@ -60,7 +61,7 @@ def dispositions(
     settled = stamp(reconcile.settled_emails(submissions.usable(screened), orders), synced="synced")
     too_old = F.when(~reconcile.is_recent(run_at, settings), "too_old")
     sorted_out = materialize(
-        screened.join(settled, "email", "left").select(
+        skew_join(screened, settled, "email", "left").select(
             "submission_id",
             "form_id",
             "account_name",

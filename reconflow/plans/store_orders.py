@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reconflow.functions.times import days_between, month_text, seconds_between
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import stamp
+from reconflow.operators.skew import skew_join
 from reconflow.operators.timeline import as_of_join
 from reconflow.operators.totals import subtotals
 from reconflow.plans import portal as portal_orders
@@ -39,7 +40,7 @@ def lookup(replies: DataFrame, wanted: DataFrame) -> DataFrame:
         raise ValueError(f"Expected one column, order_id or order_name, not {wanted.columns}.")
     newest_first = [F.desc(name) for name in REPLY_ORDER]
     orders = top_per_group(replies.where("created"), ["order_id"], newest_first)
-    return orders.join(wanted.distinct(), wanted.columns, "left_semi").select(*ORDER_COLUMNS)
+    return skew_join(orders, wanted.distinct(), wanted.columns, "left_semi").select(*ORDER_COLUMNS)
 
 
 def cancelled_names(portal: Portal) -> DataFrame:
@@ -62,9 +63,9 @@ def surplus(replies: DataFrame, portal: Portal) -> DataFrame:
     arrived = portal.order_sources.select(F.col("order_number").alias("order_name")).distinct()
     original = F.col("original")
     return (
-        orders.join(originals, "request_key")
+        skew_join(orders, originals, "request_key")
         .where(F.col("order_id") != original.order_id)
-        .join(stamp(arrived, in_portal=True), "order_name", "left")
+        .transform(skew_join, stamp(arrived, in_portal=True), "order_name", "left")
         .select(
             "request_key",
             "order_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reconflow.functions.times import hour_start, read_time, time_slot
 from reconflow.operators.reshape import among, stamp, union_all
+from reconflow.operators.skew import skew_join
 from reconflow.plans import replies, submissions
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
@@ -126,11 +127,9 @@ def follow_failures(responses: DataFrame, folder: str, store: str, failures: int
     def on_batch(batch: DataFrame, number: int) -> None:
         attempts.append(batch, number)
         keys = attempts.read([number]).select("request_key").distinct()
-        history = attempts.read().join(keys, "request_key", "left_semi")
-        troubled = history.groupBy("request_key").agg(F.count_if(~F.col("created")).alias("failed"))
-        suspects = history.join(
-            troubled.where(F.col("failed") >= failures), "request_key", "left_semi"
-        )
+        failed = attempts.read().where(~F.col("created")).groupBy("request_key").count()
+        troubled = failed.where(F.col("count") >= failures).join(keys, "request_key", "left_semi")
+        suspects = skew_join(attempts.read(), troubled, "request_key", "left_semi")
         raised = materialize(replies.failure_alerts(materialize(suspects.distinct()), failures))
         standing = alerts.read(before=number).join(keys, "request_key", "left_semi")
         alerts.upsert(raised, standing.join(raised, "request_key", "left_anti"), number)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.functions.columns import is_true
+from reconflow.operators.skew import skew_join
 from reconflow.plans import reconcile, submissions
 from reconflow.session import materialize, together
 from reconflow.settings import DEFAULTS, Settings
@@ -74,7 +75,7 @@ class PendingQueue:
         changed = self._seen.upserted(number)
         emails = changed.select(F.explode(F.array("email", "former_email")).alias("email"))
         affected, queued = (
-            table.read().join(emails.distinct(), "email", "left_semi")
+            skew_join(table.read(), emails.distinct(), "email", "left_semi")
             for table in (self._seen, self._queue)
         )
         together(

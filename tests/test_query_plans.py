@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from reconflow.operators.skew import skew_join
 from reconflow.plans import submissions
 from reconflow.queries import forms, orders, products, reconciliation
 from reconflow.session import materialize, shared_folder
 from reconflow.sources.tables import Tables
-from tests.support import plan_text
+from tests.support import configured, plan_text
 
 
 @pytest.mark.parametrize(
@@ -46,3 +48,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", "")
     assert configured in shared_folder(spark)
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
+
+
+def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark):
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id") % 50).otherwise(0).alias("key"), "id"
+    )
+    totals = spark.range(100).groupBy((F.col("id") % 50).cast("int").alias("key")).count()
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(spark, as_if_large):
+        plain, split = rows.join(totals, "key", "left"), skew_join(rows, totals, "key", "left")
+        assert sorted(split.collect()) == sorted(plain.collect())
+    assert "skew=true" in plan_text(split) and "skew=true" not in plan_text(plain)
