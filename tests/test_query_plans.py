@@ -54,7 +54,7 @@ def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark):
     rows = spark.range(60_000).select(
         F.when(F.col("id") % 3 > 0, F.col("id") % 50).otherwise(0).alias("key"), "id"
     )
-    totals = spark.range(100).groupBy((F.col("id") % 50).cast("int").alias("key")).count()
+    totals = spark.range(100).groupBy((F.col("id") % 50).alias("key")).count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -65,3 +65,8 @@ def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark):
         plain, split = rows.join(totals, "key", "left"), skew_join(rows, totals, "key", "left")
         assert sorted(split.collect()) == sorted(plain.collect())
     assert "skew=true" in plan_text(split) and "skew=true" not in plan_text(plain)
+
+
+def test_a_splittable_join_matches_integers_of_different_widths(spark):
+    narrow = spark.range(5).select(F.col("id").cast("int"))
+    assert skew_join(spark.range(5), narrow, "id").count() == 5
