@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconflow import files
 from reconflow.jobs import catalog_sync, daily, form_orders, intake, marketplace_orders
+from reconflow.jobs.run import Run
 from reconflow.session import build_session
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks import dry_run, senders
 from reconflow.sinks.outbox import Sender
 from reconflow.sinks.stored import replace_table
-from reconflow.sources.database import Connection
+from reconflow.sources import database, sheets
 from reconflow.sources.tables import Tables
 from reconflow.streaming import feeds
 
@@ -27,69 +28,41 @@ Arguments = argparse.Namespace
 
 def run_daily(spark: SparkSession, args: Arguments) -> str:
     """Refresh the catalog, then order the pending submissions."""
-    requested = daily.run_day(
-        spark,
-        args.input,
-        _job_output(args),
-        args.store,
-        args.run_at.date(),
-        _catalog_sender(spark, args),
-        _order_sender(spark, args),
-        args.settings,
-    )
+    run = _run(spark, args)
+    requested = daily.run_day(run, _catalog_sender(run, args), _order_sender(run, args))
     return _counted(requested, "submissions requested")
 
 
 def run_form_orders(spark: SparkSession, args: Arguments) -> str:
     """Create an order for each recent submission that has none."""
-    run = form_orders.sync_form_orders(
-        spark, args.input, _job_output(args), args.store, args.run_at, _order_sender(
-            spark, args
-        ), args.settings
-    )
-    return run.summary.first().notice
+    run = _run(spark, args)
+    return form_orders.sync_form_orders(run, _order_sender(run, args)).summary.first().notice
 
 
 def run_catalog(spark: SparkSession, args: Arguments) -> str:
     """Republish the products if prices have changed."""
-    variants = catalog_sync.sync_catalog(
-        spark, args.input, _job_output(args), args.store, args.run_at, _catalog_sender(
-            spark, args
-        ), args.settings
-    )
+    run = _run(spark, args)
+    variants = catalog_sync.sync_catalog(run, _catalog_sender(run, args))
     return _counted(variants, "variants published")
 
 
 def run_marketplace(spark: SparkSession, args: Arguments) -> str:
     """Create an order for each registered marketplace buyer."""
-    run = marketplace_orders.order_marketplace_batch(
-        spark,
-        args.input,
-        _job_output(args),
-        args.store,
-        _order_sender(spark, args),
-        start=args.start,
-        batch_size=args.batch_size,
-        resume=args.resume,
-        sheet_export=args.sheet_export,
-        settings=args.settings,
+    run = _run(spark, args)
+    result = marketplace_orders.order_marketplace_batch(
+        run, _order_sender(run, args), args.start, args.batch_size, args.resume
     )
-    return run.summary.first().notice
+    return result.summary.first().notice
 
 
 def run_review(spark: SparkSession, args: Arguments) -> str:
     """Account for every submission, and list those that need a person."""
-    judged = form_orders.review_submissions(
-        spark, args.input, args.output, args.store, args.run_at, args.settings
-    )
-    return _counted(judged, "submissions judged")
+    return _counted(form_orders.review_submissions(_run(spark, args)), "submissions judged")
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> str:
     """Replay which submissions were pending on each of a range of dates."""
-    waited = form_orders.backfill(
-        spark, args.input, args.output, args.first_run, args.last_run, args.settings
-    )
+    waited = form_orders.backfill(_run(spark, args), args.first_run, args.last_run)
     return _counted(waited, "submissions were pending")
 
 
@@ -113,16 +86,14 @@ def run_extract_orders(spark: SparkSession, args: Arguments) -> str:
 
 def run_check_prices(spark: SparkSession, args: Arguments) -> str:
     """Split the price history into sound and violating rows."""
-    violations = intake.check_prices(
-        Tables(spark, args.input).price_history, args.output, args.settings
-    )
+    history = Tables(spark, args.input).price_history
+    violations = intake.check_prices(history, args.output, args.settings)
     return _counted(violations, "distinct violations")
 
 
 def run_follow(spark: SparkSession, args: Arguments) -> str:
     """Bring a stream's stored result up to date with the files that have arrived."""
-    followed = feeds.Feeds(spark, args.input, args.output, args.store, args.run_at, args.settings)
-    return _counted(getattr(followed, args.stream)(), f"rows in {args.stream}")
+    return _counted(feeds.STREAMS[args.stream](_run(spark, args)), f"rows in {args.stream}")
 
 
 def run_query(spark: SparkSession, args: Arguments) -> str:
@@ -132,9 +103,9 @@ def run_query(spark: SparkSession, args: Arguments) -> str:
 
 
 _OPTIONS = {
-    "input": {"required": True, "help": "folder of the inputs"},
-    "output": {"required": True, "help": "folder of the outputs and the job's state"},
-    "store": {"required": True, "help": "the storefront to work on, such as prd"},
+    "input": {"help": "folder of the inputs"},
+    "output": {"help": "folder of the outputs and the job's state"},
+    "store": {"help": "the storefront to work on, such as prd"},
     "run-at": {"type": datetime.fromisoformat, "help": "the time of the run (default: now)"},
     "settings": {
         "type": lambda path: Settings.from_json(Path(path).read_text(encoding="utf-8")),
@@ -149,71 +120,96 @@ _OPTIONS = {
     "batch-size": {"type": int, "help": "the number of sheet rows to take"},
     "resume": {"action": "store_true", "help": "go on from where the last run stopped"},
     "sheet-export": {"help": "CSV export to read instead of the registrations table"},
-    "first-run": {"type": date.fromisoformat, "required": True},
-    "last-run": {"type": date.fromisoformat, "required": True},
+    "inventory-export": {"help": "CSV export to read instead of the inventory table"},
+    "pages": {"help": "folder of JSON response pages to load instead of the submissions table"},
+    "first-run": {"type": date.fromisoformat},
+    "last-run": {"type": date.fromisoformat},
     "page-per-file": {"action": "store_true", "help": "each file is one page, not one per line"},
     "database": {
-        "type": lambda path: Connection(**json.loads(Path(path).read_text(encoding="utf-8"))),
-        "required": True,
-        "help": "JSON file with the JDBC url and properties",
+        "type": lambda path: database.Connection(**json.loads(Path(path).read_bytes())),
+        "help": "JSON file with the portal database's JDBC url and properties",
     },
-    "stream": {"required": True, "choices": feeds.STREAMS},
-    "name": {"required": True, "help": "module and query, such as orders.request_outcomes"},
+    "stream": {"choices": feeds.STREAMS},
+    "name": {"help": "module and query, such as orders.request_outcomes"},
 }
-_SENDING = "input output store settings sender"
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], str], str]] = {
-    "daily": (run_daily, f"{_SENDING} run-at"),
-    "form-orders": (run_form_orders, f"{_SENDING} run-at"),
-    "catalog": (run_catalog, f"{_SENDING} run-at"),
-    "marketplace": (run_marketplace, f"{_SENDING} start batch-size resume sheet-export"),
-    "review": (run_review, "input output store run-at settings"),
-    "backfill": (run_backfill, "input output first-run last-run settings"),
-    "load-pages": (run_load_pages, "input output page-per-file"),
-    "load-inventory": (run_load_inventory, "input output"),
-    "extract-orders": (run_extract_orders, "database output run-at settings"),
-    "check-prices": (run_check_prices, "input output settings"),
-    "follow": (run_follow, "stream input output store run-at settings"),
-    "query": (run_query, "name input output"),
+_JOB = "input output store"
+_FORM_SOURCES = "pages page-per-file database"
+# Each command's function, its required options and its other options.
+_COMMANDS = {
+    "daily": (run_daily, _JOB, f"run-at settings sender {_FORM_SOURCES} inventory-export"),
+    "form-orders": (
+        run_form_orders,
+        _JOB,
+        f"run-at settings sender {_FORM_SOURCES} inventory-export",
+    ),
+    "catalog": (run_catalog, _JOB, "run-at settings sender"),
+    "marketplace": (run_marketplace, _JOB, "settings sender start batch-size resume sheet-export"),
+    "review": (run_review, _JOB, f"run-at settings {_FORM_SOURCES}"),
+    "backfill": (run_backfill, f"{_JOB} first-run last-run", "settings"),
+    "follow": (run_follow, f"stream {_JOB}", "run-at settings"),
+    "load-pages": (run_load_pages, "input output", "page-per-file"),
+    "load-inventory": (run_load_inventory, "input output", ""),
+    "extract-orders": (run_extract_orders, "database output", "run-at settings"),
+    "check-prices": (run_check_prices, "input output", "settings"),
+    "query": (run_query, "name input output", ""),
 }
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     parser = argparse.ArgumentParser(prog="reconflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in options.split():
+    for name, (action, required, optional) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        for option in required.split():
+            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        for option in optional.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
-        command.set_defaults(run=run, run_at=datetime.now())
+        command.set_defaults(action=action, run_at=datetime.now())
     return parser.parse_args(argv)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
-    print(args.run(build_session(f"reconflow {args.command}"), args))
+    print(args.action(build_session(f"reconflow {args.command}"), args))
+
 
+def _run(spark: SparkSession, args: Arguments) -> Run:
+    # A dry run keeps its state apart, so that a live run never takes its replies for real.
+    is_dry_run = "sender" in args and args.sender is None
+    output_dir = f"{args.output}/dry_run" if is_dry_run else args.output
+    sources = _raw_sources(spark, args)
+    return Run(spark, args.input, output_dir, args.store, args.run_at, args.settings, sources)
 
-def _job_output(args: Arguments) -> str:
-    """A dry run keeps its state apart, so that a live run never takes its replies for real."""
-    return args.output if args.sender else f"{args.output}/dry_run"
 
+def _raw_sources(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
+    """The tables that options ask to read from their origin instead of the input folder."""
+    given, sources = vars(args), {}
+    if given.get("pages"):
+        polls = intake.load_pages(spark, args.pages, args.output, args.page_per_file)
+        sources["form_submissions"] = polls
+    if given.get("inventory_export"):
+        sources["kit_inventory"] = sheets.read_inventory(spark, args.inventory_export)
+    if given.get("sheet_export"):
+        sources["market_registrations"] = sheets.read_registrations(spark, args.sheet_export)
+    if given.get("database"):
+        sources |= database.read_portal(spark, args.database, args.run_at, args.settings)
+    return sources
 
-def _live_sender(spark: SparkSession, args: Arguments) -> Sender:
-    return senders.per_request(args.sender, files.qualified(spark, f"{args.output}/receipts"))
 
+def _live_sender(run: Run, args: Arguments) -> Sender:
+    return senders.per_request(args.sender, files.qualified(run.spark, run.folder("receipts")))
 
-def _order_sender(spark: SparkSession, args: Arguments) -> Sender:
+
+def _order_sender(run: Run, args: Arguments) -> Sender:
     if args.sender:
-        return _live_sender(spark, args)
-    return dry_run.recorded_outcomes(Tables(spark, args.input).read("store_responses"), args.store)
+        return _live_sender(run, args)
+    return dry_run.recorded_outcomes(run.tables.read("store_responses"), run.store)
 
 
-def _catalog_sender(spark: SparkSession, args: Arguments) -> Sender:
+def _catalog_sender(run: Run, args: Arguments) -> Sender:
     if args.sender:
-        return _live_sender(spark, args)
-    return dry_run.accepting_catalog(
-        catalog_sync.full_history(Tables(spark, args.input), _job_output(args))
-    )
+        return _live_sender(run, args)
+    return dry_run.accepting_catalog(run.variant_history())
 
 
 def _counted(rows: DataFrame, what: str) -> str:

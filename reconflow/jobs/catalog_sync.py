@@ -3,59 +3,35 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconflow.functions.text import composite_key
 from reconflow.functions.times import moment
 from reconflow.jobs.catalog_outbox import CatalogOutbox
+from reconflow.jobs.run import Run
 from reconflow.operators.reshape import stamp
 from reconflow.operators.totals import ALL
 from reconflow.plans import catalog, prices
 from reconflow.session import materialize, together
-from reconflow.settings import DEFAULTS, Settings
-from reconflow.sinks.history import VariantHistory
 from reconflow.sinks.outbox import Sender
 from reconflow.sinks.stored import replace_table
-from reconflow.sources.tables import Tables
 
-CATALOG_RUN_TIME = time(16, 0)
 
-
-def published_log(spark: SparkSession, output_dir: str) -> VariantHistory:
-    """The variants that this job has published."""
-    return VariantHistory(spark, f"{output_dir}/variant_history")
-
-
-def full_history(tables: Tables, output_dir: str) -> DataFrame:
-    """The input's variant history followed by what this job has published."""
-    return tables.variant_history.unionByName(published_log(tables.spark, output_dir).read())
-
-
-def sync_catalog(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    store: str,
-    run_at: datetime,
-    sender: Sender,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
+def sync_catalog(run: Run, sender: Sender) -> DataFrame:
     """If a price is newer than the store's catalog, publish each product anew.
 
-    Returns the variants added to ``<output_dir>/variant_history``, each with its ``account_id``.
-    Writes ``rejected_prices``, ``duplicate_listings`` and ``outbox`` under
-    ``<output_dir>/<store>/catalog``. Work that a stopped run left in the outbox is finished even
-    if the products it did publish make the catalog look fresh.
+    Returns the variants added to the stored history, each with its ``account_id``. Writes
+    ``rejected_prices``, ``duplicate_listings`` and ``outbox`` in the run's ``catalog`` folder. Work
+    that a stopped run left in the outbox is finished even if the products it did publish make the
+    catalog look fresh.
     """
-    tables = Tables(spark, input_dir)
-    folder = f"{output_dir}/{store}/catalog"
-    settings = replace(settings, stores=(store,))
-    history = full_history(tables, output_dir)
+    folder, tables = run.folder("catalog"), run.tables
+    settings = replace(run.settings, stores=(run.store,))
+    history = run.variant_history()
     latest = materialize(prices.latest(tables.price_history))
-    changes = CatalogOutbox(spark, folder)
+    changes = CatalogOutbox(run.spark, folder)
 
     marks = catalog.staleness(latest, history, settings)
     if marks.where(F.col("scope") == ALL).first().stale:
@@ -72,7 +48,7 @@ def sync_catalog(
     # New variants are logged before the old ones vanish, so the history never offers only dead ids.
     changes.send_creates(sender)
     unlogged = changes.created_variants().join(history.select("id"), "id", "left_anti")
-    appended = published_log(spark, output_dir).append(stamp(unlogged, update_ts=moment(run_at)))
+    appended = run.published.append(stamp(unlogged, update_ts=moment(run.at)))
     changes.send_deletes(sender)
     return _with_accounts(catalog.timed_variants(appended), latest)
 

@@ -2,44 +2,40 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions.times import moment
-from reconflow.jobs.catalog_sync import CATALOG_RUN_TIME, published_log, sync_catalog
-from reconflow.jobs.form_orders import FORM_RUN_TIME, sync_form_orders
+from reconflow.jobs.catalog_sync import sync_catalog
+from reconflow.jobs.form_orders import sync_form_orders
+from reconflow.jobs.run import CATALOG_RUN_TIME, FORM_RUN_TIME, Run
 from reconflow.plans import catalog
-from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.outbox import Sender
 
 
-def run_day(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    store: str,
-    day: date,
-    catalog_sender: Sender,
-    order_sender: Sender,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
+def run_day(run: Run, catalog_sender: Sender, order_sender: Sender) -> DataFrame:
     """Refresh the catalog, then order the pending submissions on the variants just published.
 
-    Returns each requested submission's match, and whether its variant was ``republished`` that
-    day. Both jobs skip what they have already done, so a stopped day is simply run again.
+    The jobs take place at their scheduled times on the run's date. Both skip what they have already
+    done, so a stopped day is simply run again. Returns each requested submission's match, and
+    whether its variant was ``republished`` that day.
     """
-    catalog_at, orders_at = (datetime.combine(day, at) for at in (CATALOG_RUN_TIME, FORM_RUN_TIME))
-    sync_catalog(spark, input_dir, output_dir, store, catalog_at, catalog_sender, settings)
-    run = sync_form_orders(spark, input_dir, output_dir, store, orders_at, order_sender, settings)
+    catalog_at = datetime.combine(run.at, CATALOG_RUN_TIME)
+    sync_catalog(replace(run, at=catalog_at), catalog_sender)
+    orders_at = datetime.combine(run.at, FORM_RUN_TIME)
+    due = sync_form_orders(replace(run, at=orders_at), order_sender).due
+
     published_today = (
-        catalog.timed_variants(published_log(spark, output_dir).read())
-        .where((F.col("env") == store) & (F.col("update_ts") == moment(catalog_at)))
-        .select(F.col("id").alias("variant_id"), "env")
+        catalog.timed_variants(run.published.read())
+        .where((F.col("env") == run.store) & (F.col("update_ts") == moment(catalog_at)))
+        .select(F.col("id").alias("variant_id"), "update_ts")
     )
-    requested = run.due.dropna(subset="variant_id").join(published_today, "variant_id", "left")
-    republished = F.isnotnull("env").alias("republished")
-    return requested.select(
-        "submission_id", "matched_key", "score", "account_id", "price", republished
+    return (
+        due.dropna(subset="variant_id")
+        .join(published_today, "variant_id", "left")
+        .withColumn("republished", F.isnotnull("update_ts"))
+        .select("submission_id", "matched_key", "score", "account_id", "price", "republished")
     )

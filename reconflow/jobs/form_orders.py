@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.jobs.catalog_sync import full_history
 from reconflow.jobs.ordering import order_outbox, place_orders, publish_results
+from reconflow.jobs.run import FORM_RUN_TIME, Run
 from reconflow.operators.reshape import among, stamp, union_all
-from reconflow.plans import catalog, documents, reconcile, runs, submissions
+from reconflow.plans import accounting, documents, reconcile, submissions
 from reconflow.session import materialize, together
-from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.outbox import Sender
 from reconflow.sinks.stored import replace_partitions, replace_table
-from reconflow.sources.tables import Tables
 
-FORM_RUN_TIME = time(16, 30)
 
-
-class FormRun(NamedTuple):
+class FormResult(NamedTuple):
     """The pending submissions with their match and order, the report rows, and the counts."""
 
     due: DataFrame
@@ -29,114 +25,77 @@ class FormRun(NamedTuple):
     summary: DataFrame
 
 
-def sync_form_orders(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    store: str,
-    run_at: datetime,
-    sender: Sender,
-    settings: Settings = DEFAULTS,
-) -> FormRun:
+def sync_form_orders(run: Run, sender: Sender) -> FormResult:
     """Create an order for each recent submission that has none, and report the orders.
 
-    Writes ``rejected``, ``outbox``, ``report`` and ``notice`` under
-    ``<output_dir>/<store>/form_orders``. A rerun retries failed requests and repeats neither a
-    created order nor a report row.
+    Writes ``rejected``, ``outbox``, ``report`` and ``notice`` in the run's ``form_orders`` folder.
+    A rerun retries failed requests and repeats neither a created order nor a report row.
     """
-    tables = Tables(spark, input_dir)
-    folder = f"{output_dir}/{store}/form_orders"
-    screened = submissions.screen(tables.polls, settings)
-    screened = screened.select(*submissions.CLEAN_COLUMNS, "created_at", "exclusion")
-    screened, orders, variants = _load(screened, tables, output_dir, store, run_at, settings)
-    due = runs.due_submissions(submissions.usable(screened), orders, variants, run_at, settings)
+    folder, tables, settings = run.folder("form_orders"), run.tables, run.settings
+    columns = (*submissions.CLEAN_COLUMNS, "created_at", "exclusion")
+    screened, orders = together(
+        lambda: materialize(submissions.screen(tables.polls, settings).select(*columns)),
+        run.index_orders,
+    )
+    clean = submissions.usable(screened)
+    due = accounting.due_submissions(clean, orders, run.latest_variants(), run.at, settings)
     due = materialize(due.select("*", submissions.request_key()))
 
     has_variant = F.isnotnull("variant_id")
     unmatched = stamp(due.where(~has_variant).select("submission_id"), reason="no_variant")
     rejected = union_all(submissions.rejected(screened), unmatched)
-    requests = documents.form_requests(due.where(has_variant), store, settings)
+    requests = documents.form_requests(due.where(has_variant), run.store, settings)
     outcomes, _ = together(
-        lambda: place_orders(order_outbox(spark, folder), requests, sender),
+        lambda: place_orders(order_outbox(run.spark, folder), requests, sender),
         lambda: replace_table(rejected, f"{folder}/rejected"),
     )
-    due = materialize(runs.attach_outcomes(due, outcomes))
+    due = materialize(accounting.attach_outcomes(due, outcomes))
 
-    detailed = runs.with_kit_details(due.where(has_variant), tables.inventory)
-    summary = runs.summary(submissions.FORM_CHANNEL, tables.read("form_submissions"), due)
-    notice = publish_results(folder, detailed, runs.FORM_REPORT, summary)
-    return FormRun(due, runs.form_report(detailed), notice)
+    detailed = accounting.with_kit_details(due.where(has_variant), tables.inventory)
+    summary = accounting.summary(submissions.FORM_CHANNEL, tables.read("form_submissions"), due)
+    notice = publish_results(folder, detailed, accounting.FORM_REPORT, summary)
+    return FormResult(due, accounting.form_report(detailed), notice)
 
 
-def review_submissions(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    store: str,
-    run_at: datetime,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Say of every submission whether a run orders it and, if not, why. Nothing is sent.
+def review_submissions(run: Run) -> DataFrame:
+    """Say of every submission whether the run orders it and, if not, why. Nothing is sent.
 
-    Those that need a person go, with their raw answers, to ``<output_dir>/<store>/review``.
+    Those that need a person go, with their raw answers, to the run's ``review`` table.
     """
-    tables = Tables(spark, input_dir)
+    settings = run.settings
     # Raw answers are most of the input, so they travel only with rows that may need a review.
-    may_need_review = (
-        among("exclusion", submissions.UNUSABLE) | reconcile.is_recent(run_at, settings)
+    is_unusable = among("exclusion", submissions.UNUSABLE)
+    may_need_review = is_unusable | reconcile.is_recent(run.at, settings)
+    copies = (
+        submissions.judge(run.tables.polls, settings)
+        .withColumn("answers", F.when(may_need_review, F.col("answers")))
+        .drop("first_name", "last_name", "dob", "lmp")
     )
-    copies = submissions.judge(tables.polls, settings).drop("first_name", "last_name", "dob", "lmp")
-    copies = copies.withColumn("answers", F.when(may_need_review, F.col("answers")))
-    screened = submissions.newest_copies(copies, "submission_id")
-    screened, orders, variants = _load(screened, tables, output_dir, store, run_at, settings)
-
-    judged = materialize(runs.dispositions(screened, orders, variants, run_at, settings))
+    screened, orders = together(
+        lambda: materialize(submissions.newest_copies(copies, "submission_id")), run.index_orders
+    )
+    variants = run.latest_variants()
+    judged = materialize(accounting.dispositions(screened, orders, variants, run.at, settings))
     doubtful = judged.where(among("disposition", [*submissions.UNUSABLE, "no_variant"]))
     raw = screened.where(may_need_review).select("submission_id", "created_at", "answers")
-    replace_table(doubtful.join(raw, "submission_id"), f"{output_dir}/{store}/review")
+    replace_table(doubtful.join(raw, "submission_id"), run.folder("review"))
     return judged
 
 
-def backfill(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    first_run: date,
-    last_run: date,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
+def backfill(run: Run, first_run: date, last_run: date) -> DataFrame:
     """Replay the daily selection over a range of dates, and say how long each submission waited.
 
-    Each date's pending submissions replace the table ``<output_dir>/pending/run_date=<date>``.
-    Nothing is sent.
+    Each date's pending submissions replace the table ``pending/run_date=<date>``. Nothing is sent.
     """
     if last_run < first_run:
         raise ValueError(f"The last run, {last_run}, lies before the first, {first_run}.")
-    tables = Tables(spark, input_dir)
     days = [first_run + timedelta(offset) for offset in range((last_run - first_run).days + 1)]
     run_times = [datetime.combine(day, FORM_RUN_TIME) for day in days]
-    pending = reconcile.pending_by_run(tables.polls, tables.portal, run_times, settings)
+    pending = reconcile.pending_by_run(run.tables.polls, run.tables.portal, run_times, run.settings)
     pending = materialize(pending.withColumn("run_date", F.col("run_at").cast("date")))
-    replace_partitions(pending, f"{output_dir}/pending", "run_date", days)
+    replace_partitions(pending, run.folder("pending"), "run_date", days)
     return pending.groupBy("submission_id").agg(
         F.min("run_date").alias("first_run"),
         F.max("run_date").alias("last_run"),
         F.count("*").cast("int").alias("runs_pending"),
     )
-
-
-def _load(
-    screened: DataFrame,
-    tables: Tables,
-    output_dir: str,
-    store: str,
-    run_at: datetime,
-    settings: Settings,
-) -> tuple[DataFrame, reconcile.OrderIndex, DataFrame]:
-    """Compute the submissions and the portal's orders side by side, and open the variants."""
-    variants = catalog.latest_variants(full_history(tables, output_dir), store)
-    screened, orders = together(
-        lambda: materialize(screened),
-        lambda: reconcile.index_orders(tables.portal, run_at, settings),
-    )
-    return screened, orders, variants

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.functions.text import is_blank
+from reconflow.operators.reshape import stamp, union_all
 from reconflow.plans import catalog, kits, prices, replies, submissions
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
@@ -43,13 +44,12 @@ def merge_polls(polls: DataFrame, output_dir: str) -> DataFrame:
     """
     table = current_submissions(polls.sparkSession, output_dir)
     span = F.struct("first_fetched_at", "last_fetched_at")
-    arrived = polls.withColumns(dict.fromkeys(table.columns[-2:], F.col("fetched_at")))
+    arrived = stamp(polls, first_fetched_at=polls.fetched_at, last_fetched_at=polls.fetched_at)
     known = table.read().join(polls.select("id").distinct(), "id", "left_semi")
-    copies = arrived.unionByName(known.withColumn("stored", span), allowMissingColumns=True)
+    copies = union_all(arrived, known.withColumn("stored", span))
+    copy = F.struct("form_id", "status", "created_at", "answers")
     merged = copies.groupBy("id").agg(
-        F.max_by(
-            F.struct("form_id", "status", "created_at", "answers"), "last_fetched_at"
-        ).alias("copy"),
+        F.max_by(copy, "last_fetched_at").alias("copy"),
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.max("last_fetched_at").alias("last_fetched_at"),
         F.max("stored").alias("stored"),

@@ -4,103 +4,87 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.functions.json_text import record
-from reconflow.jobs.catalog_sync import full_history
 from reconflow.jobs.ordering import order_outbox, place_orders, publish_results
+from reconflow.jobs.run import Run
 from reconflow.operators.reshape import stamp
-from reconflow.plans import catalog, marketplace, runs
+from reconflow.plans import accounting, marketplace
 from reconflow.session import materialize, together
-from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.outbox import Outbox, Sender
 from reconflow.sinks.stored import commits, read_table, replace_table
-from reconflow.sources import sheets
-from reconflow.sources.tables import Tables
 
+_DETAILS = "user_number bigint, sheet_row bigint, email string, variant_id bigint, run_number int"
+_BEFORE_ALL_ROWS = -(2**63)
 
-class MarketRun(NamedTuple):
+
+class MarketResult(NamedTuple):
     """A run's report rows and its counts."""
 
     report: DataFrame
     summary: DataFrame
 
 
-def marketplace_folder(output_dir: str, store: str) -> str:
-    return f"{output_dir}/{store}/marketplace"
+class _Cursor:
+    """The last sheet row taken, by number and then position, so that every batch makes progress."""
+
+    def __init__(self, run: Run, start: int | None, resume: bool) -> None:
+        self._path = run.folder("marketplace/cursor")
+        self.run_number = len(commits(run.spark, self._path)) + 1
+        place = (start or 0, _BEFORE_ALL_ROWS)
+        if resume and self.run_number > 1:
+            place = read_table(run.spark, self._path).first()
+        self._place = F.struct(*map(F.lit, place)).cast("struct<user_number long, sheet_row long>")
+
+    def lies_before_row(self) -> Column:
+        return self._place < F.struct(*marketplace.SHEET_ORDER)
+
+    def move_past(self, rows: DataFrame) -> None:
+        last = F.coalesce(F.max(F.struct(*marketplace.SHEET_ORDER)), self._place)
+        replace_table(rows.agg(last.alias("place")).select("place.*"), self._path)
 
 
-def marketplace_outbox(spark: SparkSession, output_dir: str, store: str) -> Outbox:
+def marketplace_outbox(run: Run) -> Outbox:
     """Every buyer requested so far, with the sheet row and the number of the run that did it."""
-    details = (
-        "user_number bigint, sheet_row bigint, email string, variant_id bigint, run_number int"
-    )
-    return order_outbox(spark, marketplace_folder(output_dir, store), details)
+    return order_outbox(run.spark, run.folder("marketplace"), _DETAILS)
 
 
 def order_marketplace_batch(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    store: str,
+    run: Run,
     sender: Sender,
     start: int | None = None,
     batch_size: int | None = None,
     resume: bool = False,
-    sheet_export: str | None = None,
-    settings: Settings = DEFAULTS,
-) -> MarketRun:
+) -> MarketResult:
     """Order the registered buyers among ``batch_size`` sheet rows from the number ``start`` on.
 
-    With ``resume``, the batch starts where the last finished run stopped. The sheet is the input
-    table, or the CSV at ``sheet_export``. Writes ``rejected``, ``outbox``, ``report``, ``notice``
-    and ``cursor`` under ``<output_dir>/<store>/marketplace``. The cursor moves last, so a stopped
-    run is simply done again, which repeats neither a created order nor a report row.
+    With ``resume``, the batch starts where the last finished run stopped. Writes ``rejected``,
+    ``outbox``, ``report``, ``notice`` and ``cursor`` in the run's ``marketplace`` folder. The
+    cursor moves last, so a stopped run is simply done again, which repeats neither a created order
+    nor a report row.
     """
-    tables = Tables(spark, input_dir)
-    folder = marketplace_folder(output_dir, store)
-    outbox = marketplace_outbox(spark, output_dir, store)
-    sheet = sheets.read_registrations(spark, sheet_export) if sheet_export else tables.registrations
-    variants = catalog.latest_variants(full_history(tables, output_dir), store)
+    folder, sheet = run.folder("marketplace"), run.tables.registrations
+    outbox, cursor = marketplace_outbox(run), _Cursor(run, start, resume)
     variant, _ = together(
-        lambda: marketplace.channel_variant(variants, settings),
+        lambda: marketplace.channel_variant(run.latest_variants(), run.settings),
         lambda: replace_table(marketplace.unnumbered(sheet), f"{folder}/rejected"),
     )
 
-    # The cursor is the last row taken, by number and then position, so every batch makes progress.
-    cursor_path, place = f"{folder}/cursor", F.struct(*marketplace.SHEET_ORDER)
-    run_number = len(commits(spark, cursor_path)) + 1
-    cursor = (
-        _stored_cursor(spark, cursor_path) if resume and run_number > 1 else _cursor_at(start or 0)
-    )
-    taken = marketplace.take_batch(marketplace.numbered(sheet).where(place > cursor), batch_size)
-    due = stamp(marketplace.buyers(taken), run_number=run_number, **variant.columns())
+    ahead = marketplace.numbered(sheet).where(cursor.lies_before_row())
+    taken = marketplace.take_batch(ahead, batch_size)
+    due = stamp(marketplace.buyers(taken), run_number=cursor.run_number, **variant.columns())
     if resume:
-        earlier = outbox.requests().where(F.col("run_number") < run_number)
+        earlier = outbox.requests().where(F.col("run_number") < cursor.run_number)
         due = due.join(earlier.select("request_key"), "request_key", "left_anti")
-
     due = materialize(due)
-    outcomes = place_orders(outbox, marketplace.requests(due, store, settings), sender)
-    due = materialize(runs.attach_outcomes(due, outcomes))
+
+    outcomes = place_orders(outbox, marketplace.requests(due, run.store, run.settings), sender)
+    due = materialize(accounting.attach_outcomes(due, outcomes))
     ordered = due.dropna(subset="variant_id")
-    summary = runs.summary(marketplace.MARKET_CHANNEL, sheet, due)
-    notice = publish_results(folder, ordered, runs.MARKET_REPORT, summary)
+    summary = accounting.summary(marketplace.MARKET_CHANNEL, sheet, due)
+    notice = publish_results(folder, ordered, accounting.MARKET_REPORT, summary)
 
     # Without a variant nobody was ordered, and the same rows must come up again.
-    done = taken if variant.variant_id is not None else taken.limit(0)
-    replace_table(
-        done.agg(F.coalesce(F.max(place), cursor).alias("at")).select("at.*"), cursor_path
-    )
-    return MarketRun(runs.market_report(ordered), notice)
-
-
-def _cursor_at(user_number: int, sheet_row: int = -(2**63)) -> Column:
-    """The place of a sheet row; by default, the place before all rows with that number."""
-    return record(
-        user_number=F.lit(user_number).cast("bigint"), sheet_row=F.lit(sheet_row).cast("bigint")
-    )
-
-
-def _stored_cursor(spark: SparkSession, path: str) -> Column:
-    return _cursor_at(*read_table(spark, path).first())
+    cursor.move_past(taken if variant.variant_id is not None else taken.limit(0))
+    return MarketResult(accounting.market_report(ordered), notice)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reconflow.plans import replies
 from reconflow.sinks.outbox import Outbox, Sender
@@ -33,5 +34,7 @@ def publish_results(
     folder: str, ordered: DataFrame, columns: Sequence[str], summary: DataFrame
 ) -> DataFrame:
     """Extend the report, and only then store the notice that sends staff to it."""
-    order_report(ordered.sparkSession, folder, columns).append(ordered)
-    return replace_table(summary, f"{folder}/notice")
+    report = order_report(ordered.sparkSession, folder, columns)
+    report.append(ordered)
+    notice = F.concat("notice", F.lit(f" The details are in {report.path}."))
+    return replace_table(summary.withColumn("notice", notice), f"{folder}/notice")

@@ -74,6 +74,5 @@ def _trend(weeks: int) -> list[Column]:
 
 def _poisson_median(mean: Column) -> Column:
     """The usual close approximation, ``floor(mean + 1/3 - 0.02 / mean)``, and never below zero."""
-    return (
-        F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0)).cast("double")
-    )
+    median = F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean))
+    return F.greatest(median, F.lit(0)).cast("double")

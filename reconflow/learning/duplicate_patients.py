@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions.json_text import record
-from reconflow.functions.text import DIGITS, fold, mailbox, normalize_email
+from reconflow.functions.text import DIGITS, fold, mailbox
 from reconflow.functions.times import day_of, read_time
 from reconflow.operators.components import label_components
 from reconflow.operators.reshape import stamp, union_all
@@ -67,9 +67,7 @@ def patient_records(submissions: DataFrame, users: DataFrame, sheet: DataFrame)
         "record_id",
         *(F.nullif(fold(name), F.lit("")).alias(name) for name in ("first_name", "last_name")),
         day_of(read_time("dob")).cast("string").alias("birth_date"),
-        F.coalesce(
-            mailbox("email", DIGITS), mailbox(normalize_email("email"))
-        ).alias("mailbox_mark"),
+        F.coalesce(mailbox("email", DIGITS), F.lower(mailbox("email"))).alias("mailbox_mark"),
     )
 
 

@@ -9,7 +9,7 @@ from reconflow.functions.columns import is_true
 from reconflow.functions.times import read_time
 from reconflow.learning import logistic
 from reconflow.plans.replies import REPLY_ORDER
-from reconflow.plans.submissions import request_key
+from reconflow.plans.submissions import join_by_request
 from reconflow.sinks.stored import read_table, replace_table
 
 _WELL_FORMED_EMAIL = r"(?U)\A[^@\s]+@[^@\s.]+(\.[^@\s.]+)++\z"
@@ -19,9 +19,7 @@ def with_labels(submissions: DataFrame, replies: DataFrame) -> DataFrame:
     """Add ``label``: 1 if the first reply created no order, 0 if it did, and null without one."""
     failed_first = ~F.min_by("created", F.struct(*REPLY_ORDER))
     labels = replies.groupBy("request_key").agg(failed_first.cast("int").alias("label"))
-    return submissions.select("*", request_key()).join(
-        labels, "request_key", "left"
-    ).drop("request_key")
+    return join_by_request(submissions, labels, "left")
 
 
 def train(labelled: DataFrame, model_dir: str) -> None:
@@ -29,9 +27,7 @@ def train(labelled: DataFrame, model_dir: str) -> None:
     labelled = labelled.dropna(subset="label")
     # The storefront throttles the busiest senders, so a clinic's volume is a feature.
     volume = F.round(F.log10(F.count("*")) * 2) / 2
-    volumes = (
-        labelled.dropna(subset="account_name").groupBy("account_name").agg(volume.alias("volume"))
-    )
+    volumes = labelled.groupBy("account_name").agg(volume.alias("volume")).dropna()
     examples, features = _with_features(labelled, replace_table(volumes, f"{model_dir}/volumes"))
     replace_table(logistic.fit(examples, features, "label"), f"{model_dir}/weights")
 

@@ -9,7 +9,7 @@ from reconflow.functions.text import DIGITS, LETTERS, mailbox, normalize_email,
 from reconflow.learning import voting
 from reconflow.operators.skew import skew_join
 from reconflow.plans import portal as portal_orders
-from reconflow.plans.submissions import request_key
+from reconflow.plans.submissions import join_by_request
 from reconflow.session import materialize
 from reconflow.sinks.stored import read_table, replace_table
 from reconflow.sources.tables import Portal
@@ -25,7 +25,7 @@ def with_users(submissions: DataFrame, outcomes: DataFrame, portal: Portal) -> D
         .where(F.col("user_id") == F.col("highest"))
     )
     labels = skew_join(outcomes, owners, "order_name").select("request_key", "user_id")
-    return submissions.select("*", request_key()).join(labels, "request_key").drop("request_key")
+    return join_by_request(submissions, labels)
 
 
 def index_users(users: DataFrame) -> DataFrame:

@@ -160,9 +160,8 @@ def _measured(rows: DataFrame, side: str, tolerance: Tolerance) -> DataFrame:
 def _chunks(probes: DataFrame, tolerance: Tolerance) -> DataFrame:
     """One row per probe and disjoint chunk. A probe too short to cut has one empty chunk."""
     length, width = F.col("probe_length"), F.col("width")
-    starts = (
-        F.when(width > 0, F.sequence(F.lit(1), length - width + 1, width)).otherwise(F.lit([1]))
-    )
+    side_by_side = F.sequence(F.lit(1), length - width + 1, width)
+    starts = F.when(width > 0, side_by_side).otherwise(F.lit([1]))
     return (
         _measured(probes, "probe", tolerance)
         .withColumn("width", tolerance.chunk_width(length))

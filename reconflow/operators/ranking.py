@@ -71,9 +71,8 @@ def page(
     order = order or rows.columns
     if limit and offset + limit <= TOP_K_ROWS:
         position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        numbered = (
-            rows.orderBy(*order).limit(offset + limit).select(position.alias("position"), "*")
-        )
+        top = rows.orderBy(*order).limit(offset + limit)
+        numbered = top.select(position.alias("position"), "*")
     else:
         numbered = number_rows(rows, order)
     numbered = numbered.where(F.col("position") > offset)

@@ -37,9 +37,9 @@ def recase_columns(rows: DataFrame, case: Callable[[str], str]) -> DataFrame:
     return rows.toDF(*map(case, rows.columns))
 
 
-def stamp(rows: DataFrame, **constants: object) -> DataFrame:
-    """Add or replace columns that hold one value throughout."""
-    return rows.withColumns({name: F.lit(value) for name, value in constants.items()})
+def stamp(rows: DataFrame, **values: object) -> DataFrame:
+    """Add or replace columns, each given by keyword as a constant or an expression."""
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
 
 
 def fill_blanks(rows: DataFrame, names: Iterable[str]) -> DataFrame:

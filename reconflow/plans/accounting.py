@@ -14,6 +14,7 @@ from reconflow.plans.reconcile import OrderIndex
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
 
+ORDER_COLUMNS = ("order_id", "order_name", "order_created_at")
 # The columns of the two reports, in the order in which staff read them.
 FORM_REPORT = (
     "order_name",
@@ -77,7 +78,7 @@ def dispositions(
 
 def attach_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add each request's order by ``request_key``; a request without one keeps its row."""
-    orders = outcomes.select("request_key", "order_id", "order_name", "order_created_at")
+    orders = outcomes.select("request_key", *ORDER_COLUMNS)
     return requests.join(orders, "request_key", "left")
 
 

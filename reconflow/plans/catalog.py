@@ -164,9 +164,7 @@ def read_product_replies(raw: DataFrame) -> DataFrame:
     """Add the replied ``product``, and whether the ``body`` is ``readable``, to raw replies."""
     parsed = compute_once(raw, _reply=json_text.members("body", "product string"))
     product = json_text.members("_reply.product", "product_type string, variants string")
-    return (
-        parsed.withColumns({"readable": F.isnotnull("_reply"), "product": product}).drop("_reply")
-    )
+    return stamp(parsed, readable=F.isnotnull("_reply"), product=product).drop("_reply")
 
 
 def product_replies(responses: DataFrame) -> DataFrame:
@@ -210,9 +208,9 @@ def price_drift(
     """Where a store's last publish of each product differs from the current prices."""
     known = prices.is_known_product(settings)
     in_store = history.where((F.col("env") == store) & known)
-    last_publish = timed_variants(in_store).join(
-        publish_marks(in_store), [*STORE_PRODUCT, "update_ts"]
-    )
+    # One row per product in the settings.
+    marks = publish_marks(in_store)
+    last_publish = timed_variants(in_store).join(F.broadcast(marks), marks.columns)
     accounts = last_publish.dropna(subset="title").withColumns(title_account("title"))
     published = top_per_group(accounts, prices.PRICE_KEY, [F.desc("id")]).select(
         *prices.PRICE_KEY,
@@ -220,9 +218,7 @@ def price_drift(
         F.col("price").alias("published_price"),
         F.col("account_name").alias("published_name"),
     )
-    wanted = stamp(latest_prices.where(known), priced=True).withColumnRenamed(
-        "price", "wanted_price"
-    )
+    wanted = stamp(latest_prices.where(known), priced=True, wanted_price=F.col("price"))
     drift = (
         F.when(F.isnull("variant_id"), "unpublished")
         .when(F.isnull("priced"), "unpriced")
@@ -275,9 +271,11 @@ def release_changes(history: DataFrame) -> DataFrame:
         .when(~F.col("is_listed"), "removed")
         .when(~F.equal_null("old_price", "new_price"), "repriced")
     )
-    return compared.select(
-        *STORE_PRODUCT, "published_at", "title", change.alias("change"), "old_price", "new_price"
-    ).dropna(subset="change")
+    return (
+        compared.withColumn("change", change)
+        .dropna(subset="change")
+        .select(*STORE_PRODUCT, "published_at", "title", "change", "old_price", "new_price")
+    )
 
 
 def orphaned(variants: DataFrame, listed: DataFrame, recent_matches: DataFrame) -> DataFrame:

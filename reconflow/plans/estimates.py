@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reconflow.functions.json_text import render
 from reconflow.functions.times import month_text, seconds_between
 from reconflow.operators.totals import subtotals
-from reconflow.plans.submissions import request_key
+from reconflow.plans.submissions import join_by_request
 from reconflow.session import materialize
 
 # 2^14 registers give a standard error of 0.8%; a sketch of few patients stays tiny and exact.
@@ -46,8 +46,7 @@ def order_lag_quantiles(submissions: DataFrame, outcomes: DataFrame) -> DataFram
     lag = seconds_between("submitted_at", "confirmed_at")
     quantiles = F.percentile_approx(lag, list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        submissions.select("*", request_key())
-        .join(confirmations, "request_key")
+        join_by_request(submissions, confirmations)
         .groupBy("product_short_name", month_text("submitted_at").alias("submission_month"))
         .agg(
             F.count("*").alias("confirmed"),

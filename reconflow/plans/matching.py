@@ -20,7 +20,7 @@ from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import constant_table, stamp, union_all
 from reconflow.operators.set_join import jaccard_join
 from reconflow.operators.signatures import count_postings, sharded_join
-from reconflow.plans.submissions import request_key
+from reconflow.plans.submissions import join_by_request
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
 
@@ -101,9 +101,7 @@ def with_bookings(submissions: DataFrame, outcomes: DataFrame, how: str = "inner
         F.col("account_id").alias("booked_id"),
         F.col("account_name").alias("booked_name"),
     )
-    return (
-        submissions.select("*", request_key()).join(booked, "request_key", how).drop("request_key")
-    )
+    return join_by_request(submissions, booked, how)
 
 
 def booked_names(submissions: DataFrame, outcomes: DataFrame) -> DataFrame:

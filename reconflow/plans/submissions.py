@@ -56,6 +56,14 @@ def request_key() -> Column:
     return F.concat(F.lit(f"{FORM_CHANNEL}:"), "submission_id").alias("request_key")
 
 
+def join_by_request(
+    submissions: DataFrame, per_request: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Add the columns of a table that is keyed by ``request_key``."""
+    keyed = submissions.select("*", request_key())
+    return keyed.join(per_request, "request_key", how).drop("request_key")
+
+
 def person_name(answer: ColumnOrName) -> Column:
     return json_text.members(answer, "first string, last string")
 
@@ -98,10 +106,8 @@ def serve_page(
     The filter and order may use ``submitted_at`` and any poll column but the answers. Those are
     most of the table, and are fetched only for the page. Ties go to the smaller id.
     """
-    current = newest_copies(polls.drop("answers")).withColumn(
-        "submitted_at", read_time("created_at")
-    )
-    served = page(current, where, [*(order or ()), "id"], offset, limit)
+    copies = polls.drop("answers").withColumn("submitted_at", read_time("created_at"))
+    served = page(newest_copies(copies), where, [*(order or ()), "id"], offset, limit)
     copy = ["id", "fetched_at"]
     return polls.select(*copy, "answers").join(served, copy).dropDuplicates(["id"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconflow.jobs.ordering import order_outbox, order_report, place_orders
 from reconflow.operators.reshape import fill_blanks
-from reconflow.plans import marketplace, runs, store_orders
+from reconflow.plans import accounting, marketplace, store_orders
 from reconflow.queries.snapshot import STORE, Snapshot
 from reconflow.session import materialize, scratch_folder
 from reconflow.sinks import dry_run
@@ -39,7 +39,7 @@ def sink_order_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered buyer with the order, if any, that the reply log has under their key."""
     data = Snapshot(spark, data_dir)
-    return runs.attach_outcomes(data.buyers, data.outcomes).drop("sheet_row", "status")
+    return accounting.attach_outcomes(data.buyers, data.outcomes).drop("sheet_row", "status")
 
 
 def fill_report_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def fill_report_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on the buyers and their orders, as it reads back from its CSV folder."""
-    report = order_report(spark, scratch_folder(spark, "marketplace"), runs.MARKET_REPORT)
+    report = order_report(spark, scratch_folder(spark, "marketplace"), accounting.MARKET_REPORT)
     report.append(attach_outcomes(spark, data_dir))
     return report.read()
 

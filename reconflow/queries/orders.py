@@ -2,64 +2,58 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.jobs import daily, form_orders, intake, marketplace_orders
 from reconflow.jobs.ordering import order_outbox
+from reconflow.jobs.run import Run
 from reconflow.operators.reshape import fill_blanks, union_all
-from reconflow.plans import documents, marketplace, portal, replies, runs, store_orders, submissions
-from reconflow.queries.snapshot import RUN_AT, RUN_DATE, STORE, Snapshot
-from reconflow.session import scratch_folder
+from reconflow.plans import (
+    accounting,
+    documents,
+    marketplace,
+    portal,
+    replies,
+    store_orders,
+    submissions,
+)
+from reconflow.queries.snapshot import RUN_AT, STORE, Snapshot, trial_run
+from reconflow.session import materialize, scratch_folder
 from reconflow.sinks import dry_run
 from reconflow.sinks.outbox import Sender
 
 
 def form_order_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form job's report: an order for each recent submission that had none, with its kit."""
-    output_dir = scratch_folder(spark, "form-orders")
-    sender = _recorded_storefront(spark, data_dir)
-    return form_orders.sync_form_orders(spark, data_dir, output_dir, STORE, RUN_AT, sender).report
+    run = trial_run(spark, data_dir)
+    return form_orders.sync_form_orders(run, _recorded_storefront(run)).report
 
 
 def marketplace_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace job's report: an order for each registered buyer on the sheet."""
-    output_dir = scratch_folder(spark, "marketplace")
-    sender = _recorded_storefront(spark, data_dir)
-    run = marketplace_orders.order_marketplace_batch(spark, data_dir, output_dir, STORE, sender)
-    return run.report
+    run = trial_run(spark, data_dir)
+    return marketplace_orders.order_marketplace_batch(run, _recorded_storefront(run)).report
 
 
 def marketplace_batch_resume(
     spark: SparkSession, data_dir: str, start: int = 5, batch_size: int = 25
 ) -> DataFrame:
     """The buyers ordered by one batch and by a second run that resumes from its cursor."""
-    output_dir = scratch_folder(spark, "marketplace")
-    sender = _recorded_storefront(spark, data_dir)
-    run = partial(
-        marketplace_orders.order_marketplace_batch, spark, data_dir, output_dir, STORE, sender
-    )
-    run(start=start, batch_size=batch_size)
-    run(resume=True)
-    outbox = marketplace_orders.marketplace_outbox(spark, output_dir, STORE)
-    ordered = runs.attach_outcomes(outbox.requests(), replies.read_orders(outbox.outcomes()))
+    run = trial_run(spark, data_dir)
+    marketplace_orders.order_marketplace_batch(run, _recorded_storefront(run), start, batch_size)
+    marketplace_orders.order_marketplace_batch(run, _recorded_storefront(run), resume=True)
+    outbox = marketplace_orders.marketplace_outbox(run)
+    ordered = accounting.attach_outcomes(outbox.requests(), replies.read_orders(outbox.outcomes()))
     named = fill_blanks(ordered, ["order_name"])
     return named.select("user_number", "run_number", "sheet_row", "order_name")
 
 
 def daily_sync_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions ordered after the day's catalog refresh, with the variant each one got."""
-    return daily.run_day(
-        spark,
-        data_dir,
-        scratch_folder(spark, "daily"),
-        STORE,
-        RUN_DATE,
-        catalog_sender=dry_run.accepting_catalog(Snapshot(spark, data_dir).variant_history),
-        order_sender=_recorded_storefront(spark, data_dir),
-    )
+    run = trial_run(spark, data_dir)
+    catalog_sender = dry_run.accepting_catalog(run.variant_history())
+    return daily.run_day(run, catalog_sender, _recorded_storefront(run))
 
 
 def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +64,9 @@ def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         (submissions.FORM_CHANNEL, data.read("form_submissions"), forms),
         (marketplace.MARKET_CHANNEL, data.registrations, data.due_buyers()),
     )
+    outcomes = materialize(data.outcomes.select("request_key", *accounting.ORDER_COLUMNS))
     summaries = [
-        runs.summary(channel, source, runs.attach_outcomes(due, data.outcomes))
+        accounting.summary(channel, source, accounting.attach_outcomes(due, outcomes))
         for channel, source, due in channels
     ]
     return union_all(*summaries)
@@ -147,8 +142,8 @@ def account_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_orders.monthly_billing(Snapshot(spark, data_dir).outcomes)
 
 
-def _recorded_storefront(spark: SparkSession, data_dir: str) -> Sender:
-    return dry_run.recorded_outcomes(Snapshot(spark, data_dir).read("store_responses"), STORE)
+def _recorded_storefront(run: Run) -> Sender:
+    return dry_run.recorded_outcomes(run.tables.read("store_responses"), run.store)
 
 
 def _all_requests(data: Snapshot) -> DataFrame:

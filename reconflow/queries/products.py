@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from reconflow.jobs import catalog_sync, intake
 from reconflow.plans import catalog, documents, matching, prices, reconcile
-from reconflow.queries.snapshot import CATALOG_RUN_AT, RUN_AT, STORE, Snapshot
+from reconflow.queries.snapshot import CATALOG_RUN_AT, RUN_AT, STORE, Snapshot, trial_run
 from reconflow.session import materialize, scratch_folder
 from reconflow.sinks import dry_run
 
 
 def catalog_price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants that the catalog job publishes because prices are newer than the catalog."""
-    sender = dry_run.accepting_catalog(Snapshot(spark, data_dir).variant_history)
-    output_dir = scratch_folder(spark, "catalog")
-    return catalog_sync.sync_catalog(spark, data_dir, output_dir, STORE, CATALOG_RUN_AT, sender)
+    run = trial_run(spark, data_dir, CATALOG_RUN_AT)
+    return catalog_sync.sync_catalog(run, dry_run.accepting_catalog(run.variant_history()))
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reconflow.jobs import form_orders
 from reconflow.plans import identity, kits, portal, reconcile
-from reconflow.queries.snapshot import RUN_AT, RUN_DATE, STORE, Snapshot
-from reconflow.session import scratch_folder
+from reconflow.queries.snapshot import RUN_AT, RUN_DATE, Snapshot, trial_run
 
 
 def portal_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +65,12 @@ def one_to_one_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_sync_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which submissions were waiting in each of the last seven runs, and for how long."""
-    output_dir = scratch_folder(spark, "backfill")
-    return form_orders.backfill(spark, data_dir, output_dir, RUN_DATE - timedelta(6), RUN_DATE)
+    return form_orders.backfill(trial_run(spark, data_dir), RUN_DATE - timedelta(6), RUN_DATE)
 
 
 def submission_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission with whether the run orders it and, if not, why."""
-    output_dir = scratch_folder(spark, "dispositions")
-    return form_orders.review_submissions(spark, data_dir, output_dir, STORE, RUN_AT)
+    return form_orders.review_submissions(trial_run(spark, data_dir))
 
 
 def portal_update_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from reconflow.jobs.catalog_sync import CATALOG_RUN_TIME
-from reconflow.jobs.form_orders import FORM_RUN_TIME
+from reconflow.jobs.run import CATALOG_RUN_TIME, FORM_RUN_TIME, Run
 from reconflow.operators.reshape import stamp
-from reconflow.plans import catalog, marketplace, prices, reconcile, replies, runs, submissions
-from reconflow.session import materialize, together
+from reconflow.plans import (
+    accounting,
+    catalog,
+    marketplace,
+    prices,
+    reconcile,
+    replies,
+    submissions,
+)
+from reconflow.session import materialize, scratch_folder, together
 from reconflow.sources.tables import Tables
 
 # The store and the daily run that the queries describe.
@@ -23,6 +30,11 @@ CATALOG_RUN_AT = datetime.combine(RUN_DATE, CATALOG_RUN_TIME)
 _RECONCILED_ON = ("submission_id", "submitted_at", "email", "kit_code")
 
 
+def trial_run(spark: SparkSession, data_dir: str, at: datetime = RUN_AT) -> Run:
+    """A run over the tables that starts without state and writes to the shared scratch space."""
+    return Run(spark, data_dir, scratch_folder(spark, "run"), STORE, at)
+
+
 class Snapshot(Tables):
     """The tables in a folder as one daily run sees them."""
 
@@ -69,7 +81,7 @@ class Snapshot(Tables):
     def due_submissions(self, *columns: str) -> DataFrame:
         """The pending submissions with their variant, if any, and some further columns."""
         clean = self.reconcilable("account_name", "product_short_name", *columns)
-        return runs.due_submissions(clean, self.order_index, self.variants, RUN_AT)
+        return accounting.due_submissions(clean, self.order_index, self.variants, RUN_AT)
 
     def due_buyers(self) -> DataFrame:
         """The registered buyers with the channel's variant, if any."""

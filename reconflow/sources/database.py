@@ -106,11 +106,8 @@ def read_recent_orders(
 
 def read_portal(
     spark: SparkSession, connection: Connection, run_at: datetime, settings: Settings = DEFAULTS
-) -> Portal:
-    """The six portal tables, with the orders cut to a run's lookback."""
-    names = {part: f"portal_{part}" for part in Portal._fields if part != "orders"}
-    whole = {
-        part: read_by_key(spark, connection, connection.table(name), SCHEMAS[name])
-        for part, name in names.items()
-    }
-    return Portal(orders=read_recent_orders(spark, connection, run_at, settings), **whole)
+) -> dict[str, DataFrame]:
+    """The six portal tables by name, with the orders cut to a run's lookback."""
+    names = [f"portal_{part}" for part in Portal._fields if part != "orders"]
+    whole = {n: read_by_key(spark, connection, connection.table(n), SCHEMAS[n]) for n in names}
+    return {"portal_orders": read_recent_orders(spark, connection, run_at, settings), **whole}

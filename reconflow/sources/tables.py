@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 from typing import NamedTuple
 
@@ -64,16 +65,21 @@ class Portal(NamedTuple):
 
 
 class Tables:
-    """The input tables in one folder. A table is opened only when it is asked for."""
+    """The input tables: those in ``sources``, and the rest from a folder, opened on demand."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, sources: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self._sources = sources or {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if name in self._sources:
+            return self._sources[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     @cached_property
@@ -97,9 +103,10 @@ class Tables:
     @cached_property
     def variant_history(self) -> DataFrame:
         """Published variants. A missing table means no catalog yet; a damaged one is an error."""
-        if not files.exists(self.spark, self.path("variant_history")):
-            return empty_table(self.spark, SCHEMAS["variant_history"])
-        return self.read("variant_history")
+        name = "variant_history"
+        if name in self._sources or files.exists(self.spark, self.path(name)):
+            return self.read(name)
+        return empty_table(self.spark, SCHEMAS[name])
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -115,7 +122,8 @@ class Tables:
         A large table is left as it is, so that its JSON is parsed and dropped before any shuffle.
         """
         rows = self.read(name)
-        if files.is_smaller_than(self.spark, self.path(name), SMALL_TABLE_BYTES):
+        in_folder = name not in self._sources
+        if in_folder and files.is_smaller_than(self.spark, self.path(name), SMALL_TABLE_BYTES):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, key)
         return rows
 

@@ -1,89 +1,57 @@
-"""All streams, wired to a folder of input tables that grow file by file."""
+"""All streams, wired to a run whose input tables are folders that grow file by file.
 
-from __future__ import annotations
+Each function works off the new files and returns the stream's stored result.
+"""
 
-from dataclasses import dataclass
-from datetime import datetime
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from reconflow.jobs.catalog_sync import full_history
-from reconflow.plans import catalog, marketplace, reconcile
-from reconflow.settings import DEFAULTS, Settings
-from reconflow.sources.tables import Tables, read_feed
+from reconflow.jobs.run import Run
+from reconflow.plans import catalog, marketplace
+from reconflow.sources.tables import read_feed
 from reconflow.streaming import marketplace_orders, monitoring, price_changes
 from reconflow.streaming.pending_orders import PendingQueue
 
-STREAMS = (
-    "pending_orders",
-    "price_changes",
-    "marketplace_orders",
-    "volume",
-    "confirmations",
-    "failures",
-)
-
-
-@dataclass(frozen=True)
-class Feeds:
-    """Each method in ``STREAMS`` works off the new files and returns the stream's stored result.
-
-    A table that is followed must be a folder, ``<input_dir>/<name>.parquet/``.
-    """
-
-    spark: SparkSession
-    input_dir: str
-    output_dir: str
-    store: str
-    run_at: datetime
-    settings: Settings = DEFAULTS
-
-    def pending_orders(self) -> DataFrame:
-        orders = reconcile.index_orders(self._tables().portal, self.run_at, self.settings)
-        queue = PendingQueue(
-            self.spark, self._folder("pending"), orders, self.run_at, self.settings
-        )
-        queue.refresh()
-        queue.follow(self._feed("form_submissions"))
-        return queue.read()
-
-    def price_changes(self) -> DataFrame:
-        folder, tables = self._folder("prices"), self._tables()
-        price_changes.follow_prices(self._feed("price_history"), folder, self.settings)
-        history = full_history(tables, self.output_dir)
-        listed = catalog.listings(tables.read("store_responses"), settings=self.settings)
-        return price_changes.unpublished_prices(folder, history, listed, self.store, self.settings)
-
-    def marketplace_orders(self) -> DataFrame:
-        history = full_history(self._tables(), self.output_dir)
-        outbox = marketplace_orders.follow_registrations(
-            self._feed("market_registrations"),
-            marketplace.channel_variant(
-                catalog.latest_variants(history, self.store), self.settings
-            ),
-            self.output_dir,
-            self.store,
-            self.settings,
-        )
-        return outbox.requests()
-
-    def volume(self) -> DataFrame:
-        return monitoring.follow_volume(self._feed("form_submissions"), self._folder("volume"))
-
-    def confirmations(self) -> DataFrame:
-        streams = self._feed("form_submissions"), self._feed("store_responses")
-        folder = self._folder("confirmations")
-        return monitoring.follow_confirmations(*streams, folder, self.store, settings=self.settings)
-
-    def failures(self) -> DataFrame:
-        responses = self._feed("store_responses")
-        return monitoring.follow_failures(responses, self._folder("failures"), self.store)
-
-    def _tables(self) -> Tables:
-        return Tables(self.spark, self.input_dir)
-
-    def _feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, name, self._tables().path(name))
-
-    def _folder(self, stream: str) -> str:
-        return f"{self.output_dir}/{self.store}/streams/{stream}"
+
+def pending(run: Run) -> DataFrame:
+    folder = run.folder("streams/pending")
+    queue = PendingQueue(run.spark, folder, run.index_orders(), run.at, run.settings)
+    queue.refresh()
+    queue.follow(_feed(run, "form_submissions"))
+    return queue.read()
+
+
+def prices(run: Run) -> DataFrame:
+    folder, history = run.folder("streams/prices"), run.variant_history()
+    price_changes.follow_prices(_feed(run, "price_history"), folder, run.settings)
+    listed = catalog.listings(run.tables.read("store_responses"), settings=run.settings)
+    return price_changes.unpublished_prices(folder, history, listed, run.store, run.settings)
+
+
+def buyers(run: Run) -> DataFrame:
+    variant = marketplace.channel_variant(run.latest_variants(), run.settings)
+    sheet = _feed(run, "market_registrations")
+    return marketplace_orders.follow_registrations(sheet, variant, run).requests()
+
+
+def volume(run: Run) -> DataFrame:
+    return monitoring.follow_volume(_feed(run, "form_submissions"), run.folder("streams/volume"))
+
+
+def confirmations(run: Run) -> DataFrame:
+    streams = _feed(run, "form_submissions"), _feed(run, "store_responses")
+    folder = run.folder("streams/confirmations")
+    return monitoring.follow_confirmations(*streams, folder, run.store, settings=run.settings)
+
+
+def failures(run: Run) -> DataFrame:
+    responses = _feed(run, "store_responses")
+    return monitoring.follow_failures(responses, run.folder("streams/failures"), run.store)
+
+
+STREAMS = {f.__name__: f for f in (pending, prices, buyers, volume, confirmations, failures)}
+
+
+def _feed(run: Run, name: str) -> DataFrame:
+    return read_feed(run.spark, name, run.tables.path(name))

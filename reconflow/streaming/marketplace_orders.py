@@ -4,38 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reconflow.jobs.marketplace_orders import marketplace_folder, marketplace_outbox
+from reconflow.jobs.marketplace_orders import marketplace_outbox
+from reconflow.jobs.run import Run
 from reconflow.operators.reshape import stamp
 from reconflow.plans import marketplace
-from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.outbox import Outbox
 from reconflow.sinks.stored import Log
 from reconflow.sources.tables import SCHEMAS
 from reconflow.streaming.runner import drain
 
 
-def follow_registrations(
-    sheet: DataFrame,
-    variant: marketplace.ChannelVariant,
-    output_dir: str,
-    store: str,
-    settings: Settings = DEFAULTS,
-) -> Outbox:
+def follow_registrations(sheet: DataFrame, variant: marketplace.ChannelVariant, run: Run) -> Outbox:
     """Work off a stream of sheet rows, and return the outbox with each buyer queued once.
 
-    It is the batch job's outbox, so the two never order the same buyer twice. While the channel
-    has no variant the stream is left unread, and its rows wait for a later run.
+    It is the outbox that the batch job delivers, so the two never order a buyer twice. While the
+    channel has no variant the stream is left unread, and its rows wait for a later run.
     """
-    spark = sheet.sparkSession
-    folder = f"{marketplace_folder(output_dir, store)}/stream"
-    outbox = marketplace_outbox(spark, output_dir, store)
-    rejected = Log(spark, f"{folder}/rejected", f"{SCHEMAS['market_registrations']}, reason string")
+    folder, outbox = run.folder("streams/buyers"), marketplace_outbox(run)
+    rejected_schema = f"{SCHEMAS['market_registrations']}, reason string"
+    rejected = Log(run.spark, f"{folder}/rejected", rejected_schema)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         rejected.append(marketplace.unnumbered(rows), number)
         due = marketplace.buyers(marketplace.numbered(rows))
         due = stamp(due, run_number=None, **variant.columns())
-        outbox.enqueue(marketplace.requests(due, store, settings))
+        outbox.enqueue(marketplace.requests(due, run.store, run.settings))
 
     if variant.variant_id is not None:
         drain(sheet, folder, on_batch)

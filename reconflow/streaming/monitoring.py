@@ -44,9 +44,8 @@ def follow_volume(
     """
     hour = ["form_id", "window_start"]
     table = KeyedTable(polls.sparkSession, f"{folder}/counts", _VOLUME, hour)
-    rows = polls.withColumn(
-        "window_start", hour_start(read_time("created_at"))
-    ).dropna(subset="window_start")
+    window_start = hour_start(read_time("created_at"))
+    rows = polls.withColumn("window_start", window_start).dropna(subset="window_start")
     in_time = F.col("fetched_at") <= F.col("window_start") + F.lit(late_after)
     facts = F.when(in_time, F.lit(["seen", "in_time"])).otherwise(F.lit(["seen"]))
     firsts = rows.select(*hour, "id", F.explode(facts).alias("fact")).dropDuplicates()

@@ -65,11 +65,9 @@ class PendingQueue:
             F.col("fetched_at").alias("known_at"),
             F.col("email").alias("former_email"),
         )
-        newest = submissions.newest_copies(judged, "submission_id").join(
-            known, "submission_id", "left"
-        )
+        newest = submissions.newest_copies(judged, "submission_id")
         is_news = ~is_true(F.col("fetched_at") <= F.col("known_at"))
-        self._seen.upsert(newest.where(is_news), commit=number)
+        self._seen.upsert(newest.join(known, "submission_id", "left").where(is_news), commit=number)
 
         # Being pending depends only on the submissions with the same email.
         changed = self._seen.upserted(number)

@@ -59,9 +59,7 @@ def unpublished_prices(
     mark = marks.agg(F.max("update_ts").cast("string")).first()[0]
     mark = F.lit(mark).cast("timestamp_ntz")
     changed = latest.where(mark.isNull() | (F.col("update_ts") > mark))
-    published = (
-        accepted.read().where(F.col("update_ts") <= mark).join(changed, current.keys, "left_semi")
-    )
+    published = accepted.read().where(F.col("update_ts") <= mark)
     previous = prices.newest(published).select(
         *current.keys, F.col("price").alias("previous_price")
     )

@@ -1,7 +1,10 @@
+from datetime import datetime
+
 import pytest
 
+from reconflow.jobs.run import Run
 from tests import awkward
-from tests.inputs import write_tables
+from tests.inputs import RUN_AT, write_tables
 from tests.storefront import Storefront
 from tests.support import local_session, sample_dir
 
@@ -37,3 +40,14 @@ def data_dir(request, awkward_tables) -> str:
 @pytest.fixture
 def storefront(tmp_path) -> Storefront:
     return Storefront(tmp_path / "storefront")
+
+
+@pytest.fixture
+def run_on(spark, tmp_path, tmp_path_factory):
+    """Makes a run over the given input rows. All runs of a test share one output folder."""
+
+    def make(store: str = "prd", at: datetime = RUN_AT, **rows: list[dict]) -> Run:
+        inputs = write_tables(tmp_path_factory.mktemp("inputs"), **rows)
+        return Run(spark, inputs, str(tmp_path), store, at)
+
+    return make

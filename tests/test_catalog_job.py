@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reconflow.jobs.catalog_outbox import CatalogOutbox
-from reconflow.jobs.catalog_sync import published_log, sync_catalog
+from reconflow.jobs.catalog_sync import sync_catalog
+from reconflow.jobs.daily import run_day
 from reconflow.plans import documents, prices
 from reconflow.sinks.stored import read_table
-from tests.inputs import at, listing_page, price, table, variant, write_tables
+from tests.inputs import at, listing_page, poll, price, table, variant
 from tests.support import Stopped, assert_rows, stop_at
 
 PRICES = [
@@ -22,15 +23,14 @@ LISTED = [
 
 
 @pytest.fixture
-def sync(spark, tmp_path_factory, tmp_path):
+def sync(run_on):
     def run(sender, price_history=PRICES, listed=LISTED):
-        inputs = write_tables(
-            tmp_path_factory.mktemp("inputs"),
-            price_history=price_history,
-            variant_history=[variant(1, "A1|North")],
-            store_responses=[listing_page(1, *listed)],
-        )
-        return sync_catalog(spark, inputs, str(tmp_path), "prd", at("06-30 16:00"), sender)
+        inputs = {
+            "price_history": price_history,
+            "variant_history": [variant(1, "A1|North")],
+            "store_responses": [listing_page(1, *listed)],
+        }
+        return sync_catalog(run_on(at=at("06-30 16:00"), **inputs), sender)
 
     return run
 
@@ -83,7 +83,7 @@ def test_a_failed_create_keeps_the_old_listing_and_is_finished_later(
 
     assert_rows(sync(storefront.sender()).select("product_short_name"), [("panel_basic",)])
     assert operations(storefront)[3:] == [("create", "panel_basic"), ("delete", "panel_basic")]
-    assert published_log(spark, str(tmp_path)).read().count() == 2
+    assert spark.read.parquet(f"{tmp_path}/variant_history").count() == 2
 
 
 def test_a_restart_neither_repeats_a_create_nor_deletes_its_product(sync, storefront):
@@ -94,6 +94,25 @@ def test_a_restart_neither_repeats_a_create_nor_deletes_its_product(sync, storef
     assert operations(storefront) == [("create", "standard")]
 
 
+def test_a_price_from_the_future_neither_repeats_nor_blocks_publishes(sync, storefront):
+    future = [price("A1", "North", "60", when="12-24 00:00:00")]
+    histories = (future, future, [*future, price("A2", "South", "70")])
+    assert [sync(storefront.sender(), history, listed=[]).count() for history in histories] == [
+        1,
+        0,
+        2,
+    ]
+
+
+def test_a_day_stopped_between_its_jobs_does_not_publish_again(run_on, storefront):
+    run = run_on(price_history=PRICES[:1], form_submissions=[poll("1", clinic="north")])
+    with stop_at("form_orders"), pytest.raises(Stopped):
+        run_day(run, storefront.sender(), storefront.sender())
+    requested = run_day(run, storefront.sender(), storefront.sender())
+    assert_rows(requested, [("1", "NORTH|standard", 100, "A1", Decimal(60), True)])
+    assert [request["operation"] for request in storefront.received()] == ["create", "order"]
+
+
 def test_a_document_over_the_size_limit_is_refused_rather_than_cut(spark):
     variants = documents.variant_records(prices.latest(table(spark, "price_history", PRICES[:1])))
     with pytest.raises(PySparkException, match="standard has over 99 bytes"):

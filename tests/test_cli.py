@@ -25,7 +25,7 @@ def command(spark, tmp_path):
 
     def run(*argv: str) -> str:
         args = cli.parse_arguments([*argv, "--input", inputs, "--output", f"{tmp_path}/out"])
-        return args.run(spark, args)
+        return args.action(spark, args)
 
     return run
 
@@ -48,6 +48,19 @@ def test_a_day_runs_with_the_settings_of_a_file(command, tmp_path):
     assert command("daily", *options) == "1 submissions requested."
 
 
+def test_the_form_job_reads_pages_and_a_sheet_export(spark, command, tmp_path):
+    submission = poll("9", kit="k1", clinic="Marketplace Direct", fetched_at="2023-06-21 00:00:00")
+    submission["answers"] = json.loads(submission["answers"])
+    pages, export = tmp_path / "page.json", tmp_path / "kits.csv"
+    pages.write_text(json.dumps({"content": [submission]}))
+    export.write_text("Sheet Row,Kit_Code,Device_ID,ReturnShipping,ExpDate\n2,K1,007,,\n")
+    sources = ("--pages", str(pages), "--inventory-export", str(export))
+    notice = command("form-orders", "--store", "prd", "--run-at", "2023-06-30", *sources)
+    report = f"{tmp_path}/out/dry_run/prd/form_orders/report"
+    assert report in notice
+    assert spark.read.csv(report, header=True).select("sample_number").collect() == [("007",)]
+
+
 def test_a_query_is_stored_by_name(spark, command, tmp_path):
     assert command("query", "--name", "products.latest_prices") == "2 rows stored."
     assert read_table(spark, f"{tmp_path}/out").count() == 2

@@ -1,13 +1,16 @@
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 import pytest
 
 from reconflow.jobs import form_orders, marketplace_orders
 from reconflow.jobs.ordering import order_outbox, order_report
-from reconflow.plans import runs
+from reconflow.plans import accounting
 from reconflow.sinks.outbox import REQUEST_SCHEMA
 from reconflow.sinks.stored import read_table
-from tests.inputs import RUN_AT, at, poll, portal_tables, registration, variant, write_tables
+from reconflow.sources import sheets
+from tests.inputs import at, poll, portal_tables, registration, variant
 from tests.support import Stopped, assert_rows, stop_at
 
 CATALOG = [variant(1, "A1|North Imaging"), variant(2, "A2|Marketplace Direct")]
@@ -43,7 +46,7 @@ def test_replies_that_were_lost_before_being_stored_are_not_asked_for_again(
     assert_rows(outbox.outcomes().drop("body"), [("a", 1, True, 201), ("b", 1, True, 201)])
 
 
-def test_a_stopped_form_run_is_completed_without_repeats(spark, tmp_path, storefront):
+def test_a_stopped_form_run_is_completed_without_repeats(spark, run_on, storefront):
     polls = [
         poll("new", kit="k1"),
         poll("refused"),
@@ -51,11 +54,8 @@ def test_a_stopped_form_run_is_completed_without_repeats(spark, tmp_path, storef
         poll("blank", email=""),
     ]
     inventory = [{"sheet_row": row, "kit_code": " K1", "device_id": f"00{row}"} for row in (2, 3)]
-    inputs = write_tables(
-        tmp_path / "in", form_submissions=polls, variant_history=CATALOG, kit_inventory=inventory
-    )
-    run = partial(form_orders.sync_form_orders, spark, inputs, str(tmp_path), "prd", RUN_AT)
-    folder = f"{tmp_path}/prd/form_orders"
+    today = run_on(form_submissions=polls, variant_history=CATALOG, kit_inventory=inventory)
+    run, folder = partial(form_orders.sync_form_orders, today), today.folder("form_orders")
 
     with stop_at("notice"), pytest.raises(Stopped):
         run(storefront.sender(refuse=["refused"]))
@@ -71,7 +71,7 @@ def test_a_stopped_form_run_is_completed_without_repeats(spark, tmp_path, storef
     shown = ("order_name", "first_name", "sample_number")
     assert_rows(finished.report.select(*shown), created)
     assert_rows(
-        order_report(spark, folder, runs.FORM_REPORT).read().select(*shown),
+        order_report(spark, folder, accounting.FORM_REPORT).read().select(*shown),
         [*created, ("", "MARY ANN", "")],
     )
     assert_rows(
@@ -80,7 +80,7 @@ def test_a_stopped_form_run_is_completed_without_repeats(spark, tmp_path, storef
     assert_rows(read_table(spark, f"{folder}/notice").drop("notice"), [("form", 4, 3, 1, 2, 2, 0)])
 
 
-def test_every_rule_of_the_selection(spark, tmp_path):
+def test_every_rule_of_the_selection(spark, run_on):
     cases = [
         (poll("by_kit", kit=" k1 "), "synced"),
         (poll("by_email"), "synced"),
@@ -104,16 +104,11 @@ def test_every_rule_of_the_selection(spark, tmp_path):
         {"kit": "k2", "ordered_at": at("05-01")},
         {"kit": "K3", "ordered_at": at("04-30 23:59:59")},
     )
-    inputs = write_tables(
-        tmp_path / "in",
-        form_submissions=[row for row, _ in cases],
-        variant_history=CATALOG,
-        **portal,
-    )
-    judged = form_orders.review_submissions(spark, inputs, str(tmp_path), "prd", RUN_AT)
+    run = run_on(form_submissions=[row for row, _ in cases], variant_history=CATALOG, **portal)
+    judged = form_orders.review_submissions(run)
     assert_rows(judged.drop("form_id"), [(row["id"], disposition) for row, disposition in cases])
     assert_rows(
-        read_table(spark, f"{tmp_path}/prd/review").select("submission_id", "answers"),
+        read_table(spark, run.folder("review")).select("submission_id", "answers"),
         [
             (row["id"], row["answers"])
             for row, disposition in cases
@@ -122,7 +117,7 @@ def test_every_rule_of_the_selection(spark, tmp_path):
     )
 
 
-def test_marketplace_batches_resume_after_a_stop(spark, tmp_path, storefront):
+def test_marketplace_batches_resume_after_a_stop(spark, run_on, storefront):
     sheet = [
         registration(2, "10"),
         registration(3, "9", "PENDING"),
@@ -135,17 +130,9 @@ def test_marketplace_batches_resume_after_a_stop(spark, tmp_path, storefront):
         registration(8, "10"),
         registration(9, "11"),
     ]
-    inputs = write_tables(tmp_path / "in", market_registrations=sheet, variant_history=CATALOG)
-    run = partial(
-        marketplace_orders.order_marketplace_batch,
-        spark,
-        inputs,
-        str(tmp_path),
-        "prd",
-        storefront.sender(),
-        batch_size=2,
-    )
-    folder = f"{tmp_path}/prd/marketplace"
+    today = run_on(market_registrations=sheet, variant_history=CATALOG)
+    sender, folder = storefront.sender(), today.folder("marketplace")
+    run = partial(marketplace_orders.order_marketplace_batch, today, sender, batch_size=2)
 
     assert_rows(
         run(start=2).report, [(2, 2, "#market:2", "lea", "MOSS", "Row4@mail.example", "today")]
@@ -156,7 +143,7 @@ def test_marketplace_batches_resume_after_a_stop(spark, tmp_path, storefront):
     assert_rows(run(resume=True).report.select("user_number"), [(11,)])
 
     assert storefront.keys() == ["market:10", "market:11", "market:2", "market:9"]
-    report = order_report(spark, folder, runs.MARKET_REPORT).read()
+    report = order_report(spark, folder, accounting.MARKET_REPORT).read()
     assert_rows(report.select("email"), [(f"Row{row}@mail.example",) for row in (2, 4, 6, 9)])
     assert_rows(
         read_table(spark, f"{folder}/rejected").select("sheet_row", "reason"),
@@ -164,22 +151,22 @@ def test_marketplace_batches_resume_after_a_stop(spark, tmp_path, storefront):
     )
 
 
-def test_buyers_wait_for_a_variant_and_the_test_store_gets_test_orders(spark, tmp_path, storefront):
-    (tmp_path / "sheet.csv").write_text(
-        "User Number,Status,First Name,Last Name,Email\n7,REGISTERED,,,\n"
-    )
-    for name, catalog, unmatched in (
-        ("before", CATALOG, 1),
-        ("after", [{**CATALOG[1], "env": "dev"}], 0),
-    ):
-        run = marketplace_orders.order_marketplace_batch(
-            spark,
-            write_tables(tmp_path / name, variant_history=catalog),
-            str(tmp_path),
-            "dev",
-            storefront.sender(),
-            resume=True,
-            sheet_export=f"{tmp_path}/sheet.csv",
-        )
-        assert_rows(run.summary.select("due", "unmatched"), [(1, unmatched)])
+def test_buyers_of_an_export_wait_for_a_variant(spark, tmp_path, run_on, storefront):
+    export = tmp_path / "sheet.csv"
+    export.write_text("User Number,Status,First Name,Last Name,Email\n7,REGISTERED,,,\n")
+    sources = {"market_registrations": sheets.read_registrations(spark, str(export))}
+    for catalog, unmatched in ((CATALOG, 1), ([{**CATALOG[1], "env": "dev"}], 0)):
+        run = replace(run_on(store="dev", variant_history=catalog), sources=sources)
+        result = marketplace_orders.order_marketplace_batch(run, storefront.sender(), resume=True)
+        assert_rows(result.summary.select("due", "unmatched"), [(1, unmatched)])
     assert [request["order"]["test"] for request in storefront.received()] == [True]
+
+
+def test_replaying_a_date_replaces_that_date_only(spark, run_on):
+    days = date(2023, 6, 29), date(2023, 6, 30)
+    waited = form_orders.backfill(run_on(form_submissions=[poll("1")]), *days)
+    assert_rows(waited, [("1", *days, 2)])
+    emptied = run_on()
+    form_orders.backfill(emptied, days[1], days[1])
+    stored = (read_table(spark, emptied.folder(f"pending/run_date={day}")) for day in days)
+    assert [rows.count() for rows in stored] == [1, 0]

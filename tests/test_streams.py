@@ -101,11 +101,10 @@ def test_a_late_price_changes_only_the_previous_price(spark, tmp_path, arrive):
     )
 
 
-def test_each_buyer_is_queued_once_and_none_is_lost_without_a_variant(tmp_path, arrive):
+def test_each_buyer_is_queued_once_and_none_is_lost_without_a_variant(run_on, arrive):
     def queued(*rows, variant=ChannelVariant(5, 900)):
-        outbox = marketplace_orders.follow_registrations(
-            arrive("market_registrations", *rows), variant, str(tmp_path), "prd"
-        )
+        sheet = arrive("market_registrations", *rows)
+        outbox = marketplace_orders.follow_registrations(sheet, variant, run_on())
         return outbox.requests().select("request_key", "sheet_row")
 
     assert_rows(
