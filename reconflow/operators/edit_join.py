@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from reconflow.functions.columns import quotient
 from reconflow.functions.json_text import record
 from reconflow.functions.text import grams
+from reconflow.operators.reshape import conform
 from reconflow.operators.signatures import (
+    across_groups,
     count_postings,
     fewest_missing,
     rank_by_rarity,
@@ -47,6 +49,10 @@ class Tolerance:
     def edits(self, longer_length: Column) -> Column:
         return quotient(longer_length * self.per_200, 200).cast("int") + self.fixed
 
+    def allows(self, first: Column, second: Column) -> Column:
+        edits = self.edits(F.greatest(F.length(first), F.length(second)))
+        return _distance_up_to(first, second, edits) >= 0
+
     def reach(self, length: Column) -> Column:
         """The most edits allowed between a text of this length and any partner."""
         return quotient(length * self.per_200 + 200 * self.fixed, 200 - self.per_200)
@@ -63,11 +69,13 @@ def edit_join(
     tolerance: Tolerance,
     exact_on: Sequence[str] = (),
     where: Column | None = None,
+    grouped: bool = False,
 ) -> DataFrame:
     """Every pair within the tolerance, once, with its Levenshtein ``distance``.
 
     ``exact_on`` names columns that must be equal on both sides, and ``where`` narrows the pairs
-    before any distance is computed.
+    before any distance is computed. If the sides are ``grouped``, pairs whose ``probe_group``
+    equals their ``target_group`` are left out without being looked at.
 
     Of k + 1 disjoint chunks of a probe, k edits leave one intact and near its place. Each probe
     therefore looks up only its k + 1 rarest chunks among the targets' substrings (Qin et al.,
@@ -81,15 +89,17 @@ def edit_join(
         F.col("rarity") <= tolerance.reach(F.col("probe_length"))
     )
     postings = postings.withColumnsRenamed({name: f"_target_{name}" for name in exact_on})
-    candidates = sharded_join(rarest, postings, counts, shard_by="target")
+    if grouped:
+        rarest, postings = across_groups(rarest, postings)
+        counts = count_postings(postings)
+    candidates = sharded_join(rarest, postings, counts)
     for name in exact_on:
         candidates = candidates.where(F.col(name) == F.col(f"_target_{name}"))
 
     edits = F.greatest("probe_edits", "target_edits")
     shift = F.col("target_start") - F.col("probe_start")
     growth = F.col("target_length") - F.col("probe_length")
-    # The bounded form stops early and answers -1 beyond the bound.
-    distance = F.call_function("levenshtein", F.col("probe"), F.col("target"), edits)
+    distance = _distance_up_to(F.col("probe"), F.col("target"), edits)
     # Cheapest tests first. An edit breaks at most two bigrams of a text, and an insertion only one.
     pairs = candidates.where(
         (F.abs(shift) + F.abs(growth - shift) <= edits)
@@ -103,13 +113,22 @@ def edit_join(
     return pairs.select(*kept, distance.alias("distance")).distinct()
 
 
-def edit_self_join(texts: DataFrame, text: str, tolerance: Tolerance) -> DataFrame:
-    """Each unordered pair of different texts within the tolerance, as ``probe`` and ``target``."""
+def edit_self_join(
+    texts: DataFrame, text: str, tolerance: Tolerance, group: str | None = None
+) -> DataFrame:
+    """Each unordered pair of different texts within the tolerance, as ``probe`` and ``target``.
+
+    Pairs that have the same non-null value in the column ``group`` are left out.
+    """
     longer_first = (F.col("probe_length") > F.col("target_length")) | (
         (F.col("probe_length") == F.col("target_length")) & (F.col("probe") > F.col("target"))
     )
-    probes, targets = (texts.select(F.col(text).alias(side)) for side in ("probe", "target"))
-    return edit_join(probes, targets, tolerance, where=longer_first)
+    probes, targets = (
+        conform(texts, {side: text, f"{side}_group": group} if group else {side: text})
+        for side in ("probe", "target")
+    )
+    pairs = edit_join(probes, targets, tolerance, where=longer_first, grouped=bool(group))
+    return pairs.select("probe", "target", "distance")
 
 
 def slip_join(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -151,6 +170,11 @@ def slip_join(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return pairs.select(*probes.columns, *targets.columns, "slip").distinct()
 
 
+def _distance_up_to(first: Column, second: Column, bound: Column) -> Column:
+    """The Levenshtein distance, or -1 as soon as it is known to exceed the bound."""
+    return F.call_function("levenshtein", first, second, bound)
+
+
 def _measured(rows: DataFrame, side: str, tolerance: Tolerance) -> DataFrame:
     length = F.length(side)
     texts = with_fingerprint(spread(rows.where(F.isnotnull(side)), side), grams(side, 2), side)

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reconflow.functions.columns import is_true
 from reconflow.operators.skew import skew_join
 from reconflow.session import work_partitions
 
-POSTINGS_PER_SHARD = 500
-# Bounds the broadcast of shard counts. Any signature beyond it holds under 0.001% of the postings.
+PROBES_PER_SHARD = 2000
+POSTINGS_PER_SHARD = 2000
+# Bounds the broadcast of shard counts. A signature beyond it is a tiny share of the work.
 MOST_SHARDED_SIGNATURES = 100_000
 _FINGERPRINT_WORDS = 4
 
@@ -68,27 +70,58 @@ def rank_by_rarity(
     )
 
 
+def across_groups(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Change the signatures so that a ``probe_group`` never meets the same ``target_group``.
+
+    Each group gets its own version of a signature, and a probe looks up all but its own. Rows with
+    a null group meet everything.
+    """
+    groups = postings.select("signature", "target_group").distinct()
+    is_own = is_true(F.col("probe_group") == F.col("target_group"))
+    signature = F.xxhash64("signature", "target_group")
+    lookups = probes.join(groups.hint("shuffle_hash"), "signature").where(~is_own)
+    return (
+        lookups.withColumn("signature", signature).drop("target_group"),
+        postings.withColumn("signature", signature),
+    )
+
+
 def sharded_join(
-    probes: DataFrame, postings: DataFrame, counts: DataFrame, shard_by: str
+    probes: DataFrame,
+    postings: DataFrame,
+    counts: DataFrame,
+    probe_id: str = "probe",
+    posting_id: str = "target",
 ) -> DataFrame:
-    """Join on ``signature``, spreading each common signature's postings over many tasks.
+    """Join on ``signature``, cutting each common signature into a grid of bounded cells.
 
     The cost of this join lies in the pairs it checks, not the bytes it reads, so adaptive
-    execution would neither split its hot keys nor keep its partitions apart.
+    execution would neither split its hot keys nor keep its partitions apart. Here a row goes to one
+    shard of its own side, chosen by its id, and to every shard of the other side.
     """
-    common = F.broadcast(
-        counts.where(F.col("postings") > POSTINGS_PER_SHARD)
-        .orderBy(F.desc("postings"), "signature")
+    cell = ["signature", "probe_shard", "posting_shard"]
+    cells = F.col("probe_shard") * F.col("posting_shard")
+    grids = F.broadcast(
+        probes.groupBy("signature")
+        .agg(F.ceil(F.count("*") / PROBES_PER_SHARD).alias("probe_shard"))
+        .join(counts.hint("shuffle_hash"), "signature")
+        .withColumn("posting_shard", F.ceil(F.col("postings") / POSTINGS_PER_SHARD))
+        .where(cells > 1)
+        .orderBy(cells.desc(), "signature")
         .limit(MOST_SHARDED_SIGNATURES)
-        .select("signature", F.ceil(F.col("postings") / POSTINGS_PER_SHARD).alias("shards"))
+        .select(cell)
     )
-    shards = F.coalesce("shards", F.lit(1))
 
-    def place(rows: DataFrame, shard: Column) -> DataFrame:
-        sharded = rows.join(common, "signature", "left").select(*rows.columns, shard.alias("shard"))
-        return sharded.repartition(work_partitions(rows.sparkSession), "signature", "shard")
+    def place(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(grids, "signature", "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(row_id), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .transform(spread, *cell)
+        )
 
-    in_every_shard = place(probes, F.explode(F.sequence(F.lit(0), shards - 1)))
-    in_one_shard = place(postings, F.pmod(F.xxhash64(shard_by), shards))
+    probes = place(probes, probe_id, "probe_shard", "posting_shard")
+    postings = place(postings, posting_id, "posting_shard", "probe_shard")
     # Spark's size estimates ignore explode, and could otherwise pick a broadcast of the postings.
-    return in_every_shard.join(in_one_shard.hint("merge"), ["signature", "shard"]).drop("shard")
+    return probes.join(postings.hint("merge"), cell).drop("probe_shard", "posting_shard")

@@ -18,6 +18,9 @@ from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sources.tables import Portal
 
+# This many of the most used names get their misspellings linked without comparing them in pairs.
+BUSIEST_NAMES = 24
+
 
 def email_typos(pending: DataFrame, orders: OrderIndex, max_edits: int = 2) -> DataFrame:
     """Pending submissions with the nearest customer email that their own may be a slip for."""
@@ -77,8 +80,8 @@ def account_aliases(
         .agg(F.sum("submissions").alias("submissions"))
         .where(F.col("folded_name") != "")
     )
-    links = edit_self_join(names, "folded_name", Tolerance.of_score(threshold))
-    members = label_components(names, "folded_name", links.select("probe", "target"), "family")
+    links = _alias_links(names, Tolerance.of_score(threshold))
+    members = label_components(names, "folded_name", links, "family")
     most_used = F.min_by("folded_name", F.struct(-F.col("submissions"), "folded_name"))
     families = members.groupBy("family").agg(
         most_used.alias("preferred_name"), F.count("*").alias("cluster_size")
@@ -86,3 +89,17 @@ def account_aliases(
     return skew_join(members, families, "family").select(
         "folded_name", "preferred_name", "cluster_size", "submissions"
     )
+
+
+def _alias_links(names: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Edges that connect exactly what all pairs of near misses connect.
+
+    A busy clinic has thousands of spellings that are near misses of each other. Each is first tied
+    to its usual name. That already connects them, so they need only be compared with outsiders.
+    """
+    busiest = names.orderBy(F.desc("submissions"), "folded_name").take(BUSIEST_NAMES)
+    usual = F.lit([row.folded_name for row in busiest]).cast("array<string>")
+    near = F.filter(usual, lambda other: tolerance.allows(F.col("folded_name"), other))
+    grouped = materialize(names.select("folded_name", F.get(near, 0).alias("usual_name")))
+    others = edit_self_join(grouped, "folded_name", tolerance, group="usual_name")
+    return grouped.union(others.select("probe", "target"))

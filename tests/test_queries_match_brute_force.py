@@ -8,6 +8,7 @@ from decimal import Decimal
 from itertools import combinations, product
 
 from reconflow.functions.weighted import weighted_score
+from reconflow.plans import identity
 from reconflow.queries import accounts, catalog_steps, forms, orders, products, reconciliation, sql
 from tests import brute_force
 from tests.brute_force import edit_score, fold
@@ -75,7 +76,8 @@ def test_patient_identity_clusters(spark, data_dir):
     assert_rows(reconciliation.patient_identity_clusters(spark, data_dir), expected)
 
 
-def test_account_alias_clusters(spark, data_dir):
+def test_account_alias_clusters(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(identity, "BUSIEST_NAMES", 4)
     uses = Counter(fold(row["account_name"]) for row in select(data_dir, "FROM clean_submissions"))
     names = {
         *uses,

@@ -20,6 +20,7 @@ LETTERS = "abcdeé🙂 "
 def tiny_shards(monkeypatch):
     """Make even these small inputs split their common signatures."""
     monkeypatch.setattr(signatures, "POSTINGS_PER_SHARD", 7)
+    monkeypatch.setattr(signatures, "PROBES_PER_SHARD", 3)
 
 
 def related_texts(seed: int, lengths: list[int]) -> list[str]:
@@ -64,6 +65,17 @@ def test_edit_self_join_gives_each_pair_once(spark):
     assert_rows(unordered, [pair for pair in combinations(texts, 2) if edit_score(*pair) >= 90])
 
 
+def test_edit_self_join_leaves_out_only_the_pairs_within_a_group(spark):
+    groups = {
+        text: Random(text).choice(["a", "b", None]) for text in related_texts(3, [10, 20, 40])
+    }
+    texts = spark.createDataFrame(list(groups.items()), "name string, family string")
+    found = edit_self_join(texts, "name", Tolerance.of_score(90), group="family")
+    apart = [(a, b) for a, b in combinations(groups, 2) if not groups[a] or groups[a] != groups[b]]
+    unordered = found.select(F.least("probe", "target"), F.greatest("probe", "target"))
+    assert_rows(unordered, [pair for pair in apart if edit_score(*pair) >= 90])
+
+
 def test_slip_join_names_every_single_slip(spark):
     codes = ["".join(letters) for size in range(1, 5) for letters in product("AB🙂", repeat=size)]
 
