@@ -18,6 +18,9 @@ from reconflow.session import materialize
 
 # Below this length, only an identical text has an edit score of 100.
 _SHORTEST_INEXACT_100 = 199
+# From this many keys on, it pays to search twice: first for near matches, then for the rest.
+SEARCH_NEAR_FIRST_FROM = 20_000
+_NEAR_SCORE = 93
 
 
 @dataclass(frozen=True)
@@ -92,8 +95,16 @@ def closest_row(
 def _search_by_edits(
     probes: DataFrame, targets: DataFrame, threshold: int, exact_on: Sequence[str]
 ) -> DataFrame:
-    pairs = edit_join(probes, targets, Tolerance.of_score(threshold), exact_on)
-    return pairs.withColumn("score", edit_score("probe", "target", F.col("distance")))
+    """Most keys are one or two slips off, and a search that near is far cheaper than a wide one."""
+
+    def search(wanted: DataFrame, lowest: int) -> DataFrame:
+        pairs = edit_join(wanted, targets, Tolerance.of_score(lowest), exact_on)
+        return pairs.withColumn("score", edit_score("probe", "target", F.col("distance")))
+
+    if threshold >= _NEAR_SCORE or probes.count() < SEARCH_NEAR_FIRST_FROM:
+        return search(probes, threshold)
+    near = materialize(search(probes, _NEAR_SCORE))
+    return near.unionByName(search(probes.join(near, probes.columns, "left_anti"), threshold))
 
 
 def _search_by_words(

@@ -61,8 +61,8 @@ def jaccard_join(
 
     counts = count_postings(tokens_of(targets, "target"))
     sizes, shared = F.col("probe_size") + F.col("target_size"), F.col("shared")
-    lookups = materialize(early_tokens(probes, "probe"))
-    candidates = sharded_join(lookups, early_tokens(targets, "target"), counts)
+    lookups, postings = early_tokens(probes, "probe"), early_tokens(targets, "target")
+    candidates = sharded_join(lookups, postings, counts)
     plausible = candidates.where(
         suffices(F.least("probe_room", "target_room"))
         & suffices(F.col("probe_size") - fewest_missing("probe", "target"))
@@ -110,7 +110,7 @@ def lookalike_join(
     missing = fewest_missing("probe", "target")
     gap = missing + fewest_missing("target", "probe")
     pairs = materialize(
-        sharded_join(materialize(distinctive), postings, counts)
+        sharded_join(distinctive, postings, counts)
         .where((missing == 0) | (3 * gap <= F.length("probe") + F.length("target")))
         .select(*kept, gap.alias("gap"))
         .distinct()

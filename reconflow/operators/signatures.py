@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reconflow.functions.columns import is_true
 from reconflow.operators.skew import skew_join
-from reconflow.session import work_partitions
+from reconflow.session import materialize, work_partitions
 
 PROBES_PER_SHARD = 2000
 POSTINGS_PER_SHARD = 2000
@@ -24,8 +24,9 @@ _FINGERPRINT_WORDS = 4
 
 
 def spread(texts: DataFrame, *columns: str) -> DataFrame:
-    """Share texts among all tasks before they are cut up, which multiplies the work per byte."""
-    return texts.repartition(work_partitions(texts.sparkSession), *columns)
+    """Share texts among all tasks ahead of a step that does much work per byte."""
+    # Spark would drop a repartition by the very columns that the texts were just grouped by.
+    return texts.repartition(work_partitions(texts.sparkSession), F.xxhash64(*columns))
 
 
 def with_fingerprint(rows: DataFrame, tokens: Column, side: str) -> DataFrame:
@@ -99,6 +100,7 @@ def sharded_join(
     execution would neither split its hot keys nor keep its partitions apart. Here a row goes to one
     shard of its own side, chosen by its id, and to every shard of the other side.
     """
+    probes = materialize(probes)
     cell = ["signature", "probe_shard", "posting_shard"]
     cells = F.col("probe_shard") * F.col("posting_shard")
     grids = F.broadcast(
@@ -118,7 +120,7 @@ def sharded_join(
             .fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64(row_id), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .transform(spread, *cell)
+            .repartition(work_partitions(rows.sparkSession), *cell)
         )
 
     probes = place(probes, probe_id, "probe_shard", "posting_shard")

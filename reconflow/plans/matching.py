@@ -210,7 +210,7 @@ def confusable_accounts(latest_prices: DataFrame, threshold: int = 90) -> DataFr
     others = accounts.toDF("other_id", "signature")
     ids = ("account_id", "other_id")
     return (
-        sharded_join(materialize(links), others, count_postings(others), *ids)
+        sharded_join(links, others, count_postings(others), *ids)
         .where(F.col("account_id") != F.col("other_id"))
         .groupBy(F.least(*ids).alias("account_id_a"), F.greatest(*ids).alias("account_id_b"))
         .agg(

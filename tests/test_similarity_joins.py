@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reconflow.functions.text import grams
-from reconflow.operators import signatures
+from reconflow.operators import fuzzy, signatures
 from reconflow.operators.edit_join import Tolerance, edit_join, edit_self_join, slip_join
 from reconflow.operators.fuzzy import closest_row, fuzzy_join
 from reconflow.operators.set_join import jaccard_join
-from tests.brute_force import edit_score, levenshtein
+from tests.brute_force import edit_score, fold, levenshtein
 from tests.support import assert_rows
 
 LETTERS = "abcdeé🙂 "
@@ -142,6 +142,15 @@ def test_fuzzy_join_keeps_to_exact_columns(spark, scorer, score):
     assert_rows(joined, [("Imaging Nrth", "basic", "North Imaging", score)])
 
 
+@pytest.mark.parametrize("search_near_first_from", [0, 1000])
+def test_fuzzy_join_finds_the_best_of_all_keys(spark, monkeypatch, search_near_first_from):
+    monkeypatch.setattr(fuzzy, "SEARCH_NEAR_FIRST_FROM", search_near_first_from)
+    typed, offered = (related_texts(seed, [12, 25, 50]) for seed in (6, 7))
+    best = {a: min((-edit_score(fold(a), fold(b)), b) for b in offered) for a in typed}
+    joined = fuzzy_join(texts_as(spark, "a", typed), texts_as(spark, "b", offered), "a", "b", 85)
+    assert_rows(joined, [(a, b, -score) for a, (score, b) in best.items() if -score >= 85])
+
+
 def test_closest_row_breaks_ties_by_key(spark):
     offered = texts_as(spark, "key", ["abcdefghiy", "abcdefghix", "other"])
     assert_rows(closest_row(offered, "key", "ABCDEFGHIJ"), [("abcdefghix", 90)])
