@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,16 @@ from pyspark.sql import functions as F
 from reconflow.functions.columns import quotient
 from reconflow.functions.json_text import record
 from reconflow.functions.text import grams
-from reconflow.operators.reshape import conform
+from reconflow.operators.reshape import compute_once, conform
 from reconflow.operators.signatures import (
     across_groups,
     count_postings,
     fewest_missing,
+    marks,
     rank_by_rarity,
+    register,
     sharded_join,
-    spread,
-    with_fingerprint,
+    with_texts,
 )
 
 
@@ -49,9 +51,10 @@ class Tolerance:
     def edits(self, longer_length: Column) -> Column:
         return quotient(longer_length * self.per_200, 200).cast("int") + self.fixed
 
-    def allows(self, first: Column, second: Column) -> Column:
-        edits = self.edits(F.greatest(F.length(first), F.length(second)))
-        return _distance_up_to(first, second, edits) >= 0
+    def distance(self, first: Column, second: Column) -> Column:
+        """The Levenshtein distance, or -1 as soon as it is known to exceed the tolerance."""
+        bound = self.edits(F.greatest(F.length(first), F.length(second)))
+        return F.call_function("levenshtein", first, second, bound)
 
     def reach(self, length: Column) -> Column:
         """The most edits allowed between a text of this length and any partner."""
@@ -73,44 +76,44 @@ def edit_join(
 ) -> DataFrame:
     """Every pair within the tolerance, once, with its Levenshtein ``distance``.
 
-    ``exact_on`` names columns that must be equal on both sides, and ``where`` narrows the pairs
-    before any distance is computed. If the sides are ``grouped``, pairs whose ``probe_group``
-    equals their ``target_group`` are left out without being looked at.
+    ``exact_on`` names columns that must be equal on both sides. ``where`` narrows the pairs by
+    their ``marks`` before any text is read. If the sides are ``grouped``, pairs whose
+    ``probe_group`` equals their ``target_group`` are left out without being looked at.
 
     Of k + 1 disjoint chunks of a probe, k edits leave one intact and near its place. Each probe
     therefore looks up only its k + 1 rarest chunks among the targets' substrings (Qin et al.,
     SIGMOD 2011), which steers the search away from words that most names share.
     """
-    signature = F.xxhash64(*exact_on, "piece").alias("signature")
-    postings = _substrings(targets, tolerance).select("*", signature).drop("piece")
-    chunks = _chunks(probes, tolerance).select("*", signature).drop("piece")
+    kept = dict.fromkeys([*probes.columns, *targets.columns, "distance"])
+    probes, targets = register(probes, targets, partial(grams, width=2))
+
+    def signed(pieces: DataFrame, side: str) -> DataFrame:
+        signature = F.xxhash64(*exact_on, "piece").alias("signature")
+        group = [f"{side}_group"] if grouped else []
+        return pieces.select(signature, f"{side}_start", f"{side}_edits", *marks(side), *group)
+
+    postings = signed(_substrings(targets, tolerance), "target")
     counts = count_postings(postings)
-    rarest = rank_by_rarity(chunks, counts, probes.columns, "rarity").where(
-        F.col("rarity") <= tolerance.reach(F.col("probe_length"))
-    )
-    postings = postings.withColumnsRenamed({name: f"_target_{name}" for name in exact_on})
+    chunks = rank_by_rarity(signed(_chunks(probes, tolerance), "probe"), counts, "probe")
+    rarest = chunks.where(F.col("rarity") <= tolerance.reach(F.col("probe_length")))
     if grouped:
         rarest, postings = across_groups(rarest, postings)
         counts = count_postings(postings)
-    candidates = sharded_join(rarest, postings, counts)
-    for name in exact_on:
-        candidates = candidates.where(F.col(name) == F.col(f"_target_{name}"))
 
     edits = F.greatest("probe_edits", "target_edits")
     shift = F.col("target_start") - F.col("probe_start")
     growth = F.col("target_length") - F.col("probe_length")
-    distance = _distance_up_to(F.col("probe"), F.col("target"), edits)
-    # Cheapest tests first. An edit breaks at most two bigrams of a text, and an insertion only one.
-    pairs = candidates.where(
+    # An edit breaks at most two bigrams of a text, and an insertion only one.
+    plausible = sharded_join(rarest, postings, counts).where(
         (F.abs(shift) + F.abs(growth - shift) <= edits)
         & (F.col("rarity") <= edits)
         & (fewest_missing("probe", "target") <= 2 * edits - F.greatest(growth, F.lit(0)))
         & (fewest_missing("target", "probe") <= 2 * edits + F.least(growth, F.lit(0)))
         & (F.lit(True) if where is None else where)
-        & (distance >= 0)
     )
-    kept = dict.fromkeys([*probes.columns, *targets.columns])
-    return pairs.select(*kept, distance.alias("distance")).distinct()
+    pairs = with_texts(plausible, probes, targets, exact_on)
+    measured = compute_once(pairs, distance=tolerance.distance(F.col("probe"), F.col("target")))
+    return measured.where(F.col("distance") >= 0).select(*kept)
 
 
 def edit_self_join(
@@ -120,15 +123,14 @@ def edit_self_join(
 
     Pairs that have the same non-null value in the column ``group`` are left out.
     """
-    longer_first = (F.col("probe_length") > F.col("target_length")) | (
-        (F.col("probe_length") == F.col("target_length")) & (F.col("probe") > F.col("target"))
-    )
+    longer_first = F.col("probe_length") >= F.col("target_length")
     probes, targets = (
         conform(texts, {side: text, f"{side}_group": group} if group else {side: text})
         for side in ("probe", "target")
     )
     pairs = edit_join(probes, targets, tolerance, where=longer_first, grouped=bool(group))
-    return pairs.select("probe", "target", "distance")
+    once = (F.length("probe") > F.length("target")) | (F.col("probe") > F.col("target"))
+    return pairs.where(once).select("probe", "target", "distance")
 
 
 def slip_join(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -170,24 +172,13 @@ def slip_join(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return pairs.select(*probes.columns, *targets.columns, "slip").distinct()
 
 
-def _distance_up_to(first: Column, second: Column, bound: Column) -> Column:
-    """The Levenshtein distance, or -1 as soon as it is known to exceed the bound."""
-    return F.call_function("levenshtein", first, second, bound)
-
-
-def _measured(rows: DataFrame, side: str, tolerance: Tolerance) -> DataFrame:
-    length = F.length(side)
-    texts = with_fingerprint(spread(rows.where(F.isnotnull(side)), side), grams(side, 2), side)
-    return texts.withColumns({f"{side}_length": length, f"{side}_edits": tolerance.edits(length)})
-
-
 def _chunks(probes: DataFrame, tolerance: Tolerance) -> DataFrame:
     """One row per probe and disjoint chunk. A probe too short to cut has one empty chunk."""
     length, width = F.col("probe_length"), F.col("width")
     side_by_side = F.sequence(F.lit(1), length - width + 1, width)
     starts = F.when(width > 0, side_by_side).otherwise(F.lit([1]))
     return (
-        _measured(probes, "probe", tolerance)
+        probes.withColumn("probe_edits", tolerance.edits(length))
         .withColumn("width", tolerance.chunk_width(length))
         .withColumn("probe_start", F.explode(starts))
         .withColumn("piece", F.substring("probe", F.col("probe_start"), width))
@@ -204,7 +195,7 @@ def _substrings(targets: DataFrame, tolerance: Tolerance) -> DataFrame:
     widths = F.array_distinct(F.transform(probe_lengths, tolerance.chunk_width))
     starts = F.when(width > 0, F.sequence(F.lit(1), length - width + 1)).otherwise(F.lit([1]))
     return (
-        _measured(targets, "target", tolerance)
+        targets.withColumn("target_edits", tolerance.edits(length))
         .withColumn("width", F.explode(widths))
         .where(width <= length)
         .withColumn("target_start", F.explode(starts))

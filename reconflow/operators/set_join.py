@@ -16,10 +16,11 @@ from reconflow.operators.reshape import compute_once
 from reconflow.operators.signatures import (
     count_postings,
     fewest_missing,
+    marks,
     rank_by_rarity,
+    register,
     sharded_join,
-    spread,
-    with_fingerprint,
+    with_texts,
 )
 from reconflow.operators.skew import skew_join
 from reconflow.session import materialize
@@ -43,15 +44,15 @@ def jaccard_join(
     """
     if not 1 <= min_percent <= 100:
         raise ValueError(f"min_percent must be from 1 to 100, not {min_percent}")
+    kept = [*probes.columns, *targets.columns]
+    probes, targets = register(probes, targets, tokenize)
+    sizes, shared = F.col("probe_size") + F.col("target_size"), F.col("shared")
 
-    def tokens_of(rows: DataFrame, side: str) -> DataFrame:
-        tokenized = compute_once(spread(rows, side), tokens=tokenize(F.col(side)))
-        marked = with_fingerprint(tokenized, F.col("tokens"), side)
-        sized = marked.withColumn(f"{side}_size", F.size("tokens"))
-        return sized.withColumn("signature", F.explode("tokens")).drop("tokens")
+    def tokens_of(texts: DataFrame, side: str) -> DataFrame:
+        return texts.select(*marks(side), F.explode(tokenize(F.col(side))).alias("signature"))
 
-    def early_tokens(rows: DataFrame, side: str) -> DataFrame:
-        ranked = rank_by_rarity(tokens_of(rows, side), counts, rows.columns, "rarity")
+    def early_tokens(texts: DataFrame, side: str) -> DataFrame:
+        ranked = rank_by_rarity(tokens_of(texts, side), counts, side)
         room = F.col(f"{side}_size") - F.col("rarity")
         enough = 100 * room >= min_percent * F.col(f"{side}_size")
         return ranked.where(enough).withColumn(f"{side}_room", room).drop("rarity")
@@ -60,19 +61,15 @@ def jaccard_join(
         return (100 + min_percent) * overlap >= min_percent * sizes
 
     counts = count_postings(tokens_of(targets, "target"))
-    sizes, shared = F.col("probe_size") + F.col("target_size"), F.col("shared")
     lookups, postings = early_tokens(probes, "probe"), early_tokens(targets, "target")
-    candidates = sharded_join(lookups, postings, counts)
-    plausible = candidates.where(
+    plausible = sharded_join(lookups, postings, counts).where(
         suffices(F.least("probe_room", "target_room"))
         & suffices(F.col("probe_size") - fewest_missing("probe", "target"))
         & suffices(F.col("target_size") - fewest_missing("target", "probe"))
     )
-    kept = [*probes.columns, *targets.columns]
-    pairs = plausible.select(*kept, "probe_size", "target_size").distinct()
     overlap = F.size(F.array_intersect(tokenize(F.col("probe")), tokenize(F.col("target"))))
     return (
-        compute_once(pairs, shared=overlap)
+        compute_once(with_texts(plausible, probes, targets), shared=overlap)
         .where(suffices(shared))
         .select(*kept, (shared / (sizes - shared)).alias("similarity"))
     )
@@ -87,36 +84,30 @@ def lookalike_join(
     in any word order, and are nearly as close to it as the closest such target. ``exact_on`` names
     columns that must be equal on both sides.
     """
+    kept = dict.fromkeys([*probes.columns, *targets.columns])
+    probes, targets = register(probes, targets, word_trigrams)
 
-    def fragments_of(rows: DataFrame, side: str) -> DataFrame:
-        texts = spread(rows.dropna(subset=[side, *exact_on]), side)
+    def fragments_of(texts: DataFrame, side: str) -> DataFrame:
         fragments = grams(F.concat(F.lit("  "), side, F.lit("   ")), _FRAGMENT_WIDTH)
-        return (
-            with_fingerprint(texts, word_trigrams(side), side)
-            .withColumn("signature", F.explode(fragments))
-            .withColumn("signature", F.xxhash64(*exact_on, "signature"))
-        )
+        each = texts.withColumn("fragment", F.explode(fragments))
+        return each.select(*marks(side), F.xxhash64(*exact_on, "fragment").alias("signature"))
 
-    postings = fragments_of(targets, "target").drop(*exact_on)
+    postings = fragments_of(targets, "target")
     counts = count_postings(postings)
-    rarest_first = Window.partitionBy(probes.columns).orderBy("postings", "signature")
+    rarest_first = Window.partitionBy("probe_id").orderBy("postings", "signature")
     distinctive = (
-        fragments_of(probes, "probe")
-        .transform(skew_join, counts.hint("shuffle_hash"), "signature")
+        skew_join(fragments_of(probes, "probe"), counts.hint("shuffle_hash"), "signature")
         .withColumn("rarity", F.row_number().over(rarest_first))
         .where((F.col("postings") <= _RARE_POSTINGS) | (F.col("rarity") <= _FEWEST_FRAGMENTS))
     )
-    kept = list(dict.fromkeys([*probes.columns, *targets.columns]))
     missing = fewest_missing("probe", "target")
     gap = missing + fewest_missing("target", "probe")
     pairs = materialize(
         sharded_join(distinctive, postings, counts)
-        .where((missing == 0) | (3 * gap <= F.length("probe") + F.length("target")))
-        .select(*kept, gap.alias("gap"))
-        .distinct()
+        .where((missing == 0) | (3 * gap <= F.col("probe_length") + F.col("target_length")))
+        .select("probe_id", "target_id", gap.alias("gap"))
     )
-    closest = pairs.groupBy(probes.columns).agg(F.min("gap").alias("closest"))
+    closest = pairs.groupBy("probe_id").agg(F.min("gap").alias("closest"))
     is_close = F.col("gap") <= F.col("closest") + _TRIGRAM_MARGIN
-    return spread(
-        skew_join(pairs, closest, probes.columns).where(is_close).select(kept), "probe", "target"
-    )
+    close = skew_join(pairs, closest, "probe_id").where(is_close)
+    return with_texts(close, probes, targets, exact_on).select(*kept)

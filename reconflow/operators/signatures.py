@@ -2,19 +2,20 @@
 
 A similarity join becomes an equi-join once each text is cut into signatures such that similar texts
 must share one. Rows here carry a ``signature`` column: *postings* on the side that is searched,
-*probes* on the side that searches.
+*probes* on the side that searches. They stand for their text by its id and fingerprint only, so
+that a very long text costs in proportion to its length and not to its square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconflow.functions.columns import is_true
 from reconflow.operators.skew import skew_join
-from reconflow.session import materialize, work_partitions
+from reconflow.session import materialize, together, work_partitions
 
 PROBES_PER_SHARD = 2000
 POSTINGS_PER_SHARD = 2000
@@ -29,17 +30,45 @@ def spread(texts: DataFrame, *columns: str) -> DataFrame:
     return texts.repartition(work_partitions(texts.sparkSession), F.xxhash64(*columns))
 
 
-def with_fingerprint(rows: DataFrame, tokens: Column, side: str) -> DataFrame:
-    """Add a bitmap in which each token sets one bit, as integer columns named after ``side``."""
-    places = F.transform(tokens, lambda token: F.pmod(F.hash(token), 64 * _FINGERPRINT_WORDS))
-    words = {
-        f"{side}_bits_{word}": F.expr(
-            "coalesce(aggregate(_places, 0L, "
-            f"(held, place) -> if(place >> 6 = {word}, held | 1L << place, held)), 0L)"
+def register(
+    probes: DataFrame, targets: DataFrame, tokenize: Callable[[Column], Column]
+) -> list[DataFrame]:
+    """Store both sides with the :func:`marks` of their texts. Null texts are left out."""
+
+    def registered(rows: DataFrame, side: str) -> DataFrame:
+        tokens = tokenize(F.col(side))
+        places = F.transform(tokens, lambda token: F.pmod(F.hash(token), 64 * _FINGERPRINT_WORDS))
+        bits = (
+            f"aggregate(_places, 0L, (held, bit) -> if(bit >> 6 = {word}, held | 1L << bit, held))"
+            for word in range(_FINGERPRINT_WORDS)
         )
-        for word in range(_FINGERPRINT_WORDS)
-    }
-    return rows.withColumn("_places", places).withColumns(words).drop("_places")
+        values = [
+            F.monotonically_increasing_id(),
+            F.length(side),
+            F.size("_places"),
+            *map(F.expr, bits),
+        ]
+        texts = spread(rows.where(F.isnotnull(side)), side).withColumn("_places", places)
+        return materialize(texts.withColumns(dict(zip(marks(side), values))).drop("_places"))
+
+    return together(lambda: registered(probes, "probe"), lambda: registered(targets, "target"))
+
+
+def marks(side: str) -> list[str]:
+    """A text's id, length and token count, and a fingerprint in which each token sets one bit."""
+    bits = (f"bits_{word}" for word in range(_FINGERPRINT_WORDS))
+    return [f"{side}_{mark}" for mark in ("id", "length", "size", *bits)]
+
+
+def with_texts(
+    candidates: DataFrame, probes: DataFrame, targets: DataFrame, exact_on: Sequence[str] = ()
+) -> DataFrame:
+    """Each candidate pair once, with its two registered rows."""
+    ids = ["probe_id", "target_id"]
+    pairs = candidates.select(ids).repartition(
+        work_partitions(probes.sparkSession), *ids
+    ).distinct()
+    return pairs.join(probes, "probe_id").join(targets, ["target_id", *exact_on])
 
 
 def fewest_missing(side: str, other: str) -> Column:
@@ -55,17 +84,17 @@ def count_postings(postings: DataFrame) -> DataFrame:
     return postings.groupBy("signature").agg(F.count("*").alias("postings"))
 
 
-def rank_by_rarity(
-    rows: DataFrame, counts: DataFrame, owner: Sequence[str], rank: str
-) -> DataFrame:
-    """Number each owner's signatures from 0, rarest first, in the column ``rank``.
+def rank_by_rarity(rows: DataFrame, counts: DataFrame, side: str) -> DataFrame:
+    """Number each text's signatures from 0, rarest first, in the column ``rarity``.
 
     Signatures without postings take the first numbers and are then dropped, as they find nothing.
     """
-    rarest_first = Window.partitionBy(*owner).orderBy(F.asc_nulls_first("postings"), "signature")
+    rarest_first = Window.partitionBy(f"{side}_id").orderBy(
+        F.asc_nulls_first("postings"), "signature"
+    )
     return (
         skew_join(rows, counts.hint("shuffle_hash"), "signature", "left")
-        .withColumn(rank, F.row_number().over(rarest_first) - 1)
+        .withColumn("rarity", F.row_number().over(rarest_first) - 1)
         .where(F.isnotnull("postings"))
         .drop("postings")
     )
@@ -91,8 +120,8 @@ def sharded_join(
     probes: DataFrame,
     postings: DataFrame,
     counts: DataFrame,
-    probe_id: str = "probe",
-    posting_id: str = "target",
+    probe_id: str = "probe_id",
+    posting_id: str = "target_id",
 ) -> DataFrame:
     """Join on ``signature``, cutting each common signature into a grid of bounded cells.
 

@@ -30,8 +30,7 @@ def email_typos(pending: DataFrame, orders: OrderIndex, max_edits: int = 2) -> D
         orders.by_email.select(F.col("email").alias("probe")).distinct(),
         typed.select(F.col("email").alias("target")).distinct(),
         Tolerance.of_distance(max_edits),
-        where=F.col("probe") != F.col("target"),
-    )
+    ).where("distance > 0")
     nearest = pairs.groupBy(F.col("target").alias("email")).agg(
         F.min_by("probe", F.struct("distance", "probe")).alias("portal_email"),
         F.min("distance").alias("distance"),
@@ -99,7 +98,7 @@ def _alias_links(names: DataFrame, tolerance: Tolerance) -> DataFrame:
     """
     busiest = names.orderBy(F.desc("submissions"), "folded_name").take(BUSIEST_NAMES)
     usual = F.lit([row.folded_name for row in busiest]).cast("array<string>")
-    near = F.filter(usual, lambda other: tolerance.allows(F.col("folded_name"), other))
+    near = F.filter(usual, lambda other: tolerance.distance(F.col("folded_name"), other) >= 0)
     grouped = materialize(names.select("folded_name", F.get(near, 0).alias("usual_name")))
     others = edit_self_join(grouped, "folded_name", tolerance, group="usual_name")
     return grouped.union(others.select("probe", "target"))
