@@ -57,7 +57,7 @@ def run_marketplace(spark: SparkSession, args: Arguments) -> str:
 
 def run_review(spark: SparkSession, args: Arguments) -> str:
     """Account for every submission, and list those that need a person."""
-    return _counted(form_orders.review_submissions(_run(spark, args)), "submissions judged")
+    return _counted(form_orders.review_submissions(_run(spark, args)), "submissions assessed")
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> str:

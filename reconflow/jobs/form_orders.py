@@ -67,7 +67,7 @@ def review_submissions(run: Run) -> DataFrame:
     is_unusable = among("exclusion", submissions.UNUSABLE)
     may_need_review = is_unusable | reconcile.is_recent(run.at, settings)
     copies = (
-        submissions.judge(run.tables.polls, settings)
+        submissions.assess(run.tables.polls, settings)
         .withColumn("answers", F.when(may_need_review, F.col("answers")))
         .drop("first_name", "last_name", "dob", "lmp")
     )
@@ -75,11 +75,11 @@ def review_submissions(run: Run) -> DataFrame:
         lambda: materialize(submissions.newest_copies(copies, "submission_id")), run.index_orders
     )
     variants = run.latest_variants()
-    judged = materialize(accounting.dispositions(screened, orders, variants, run.at, settings))
-    doubtful = judged.where(among("disposition", [*submissions.UNUSABLE, "no_variant"]))
+    assessed = materialize(accounting.dispositions(screened, orders, variants, run.at, settings))
+    doubtful = assessed.where(among("disposition", [*submissions.UNUSABLE, "no_variant"]))
     raw = screened.where(may_need_review).select("submission_id", "created_at", "answers")
     replace_table(doubtful.join(raw, "submission_id"), run.folder("review"))
-    return judged
+    return assessed
 
 
 def backfill(run: Run, first_run: date, last_run: date) -> DataFrame:

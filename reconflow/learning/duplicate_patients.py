@@ -1,6 +1,6 @@
 """Finding, without labels, the records of forms, portal and marketplace that are one person.
 
-This is the model of Fellegi and Sunter (JASA, 1969), fitted by expectation maximisation. It judges
+This is the model of Fellegi and Sunter (JASA, 1969), fitted by expectation maximisation. It weighs
 *all* pairs of records without listing any: the pairs that agree on some fields are counted from the
 sizes of the groups on those fields, and a group whose agreement is convincing is linked as a star.
 
@@ -75,7 +75,7 @@ def cluster(records: DataFrame, min_probability: float = 0.8) -> DataFrame:
     """Each record with its ``person_id``, the smallest ``source:record_id`` of the same person.
 
     Records alike in all they have are one profile, provided they have more than a name. So a much
-    repeated record counts once, and bare namesakes are left for the model to judge.
+    repeated record counts once, and bare namesakes are left for the model to assess.
     """
     own_id = F.concat_ws(":", "source", "record_id")
     shape = sum(F.isnotnull(name).cast("int") * (1 << i) for i, name in enumerate(FIELDS))

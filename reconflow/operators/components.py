@@ -24,7 +24,7 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str)
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = links.where(F.col("high") != F.col("low"))
-    links = materialize(links.mapInPandas(_contract_batches, links.schema).distinct())
+    links = materialize(links.mapInPandas(_thin_batches, links.schema).distinct())
     while not _all_stars(links):
         links = materialize(_small_star(_large_star(links)))
     centres = links.select(F.col("high").alias(node), F.col("low").alias(label))
@@ -56,7 +56,7 @@ def _all_stars(links: DataFrame) -> bool:
     return roles.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _thin_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Thin out each batch of links before the first shuffle, keeping what they connect."""
     for links in batches:
         codes, names = pd.factorize(pd.concat([links["high"], links["low"]]), sort=True)

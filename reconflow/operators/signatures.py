@@ -64,10 +64,8 @@ def with_texts(
     candidates: DataFrame, probes: DataFrame, targets: DataFrame, exact_on: Sequence[str] = ()
 ) -> DataFrame:
     """Each candidate pair once, with its two registered rows."""
-    ids = ["probe_id", "target_id"]
-    pairs = candidates.select(ids).repartition(
-        work_partitions(probes.sparkSession), *ids
-    ).distinct()
+    ids, partitions = ["probe_id", "target_id"], work_partitions(probes.sparkSession)
+    pairs = candidates.select(ids).repartition(partitions, *ids).distinct()
     return pairs.join(probes, "probe_id").join(targets, ["target_id", *exact_on])
 
 

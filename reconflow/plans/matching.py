@@ -1,4 +1,4 @@
-"""Resolving hand-typed account names to catalog variants, and judging how well that works.
+"""Resolving hand-typed account names to catalog variants, and measuring how well that works.
 
 ``variants`` are a store's latest variants, and ``outcomes`` the results of past order requests.
 """

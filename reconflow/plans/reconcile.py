@@ -181,7 +181,7 @@ def pending_by_run(
     """
     runs = F.array(*map(moment, sorted(run_times)))
     first_run = F.get(F.filter(runs, lambda run: run >= F.col("fetched_at")), 0)
-    copies = forms.judge(polls.where(F.col("fetched_at") <= moment(max(run_times))), settings)
+    copies = forms.assess(polls.where(F.col("fetched_at") <= moment(max(run_times))), settings)
     versions = top_per_group(
         copies.withColumn("since", first_run), ["submission_id", "since"], [F.desc("fetched_at")]
     )

@@ -153,7 +153,7 @@ def normalize(typed: DataFrame) -> DataFrame:
     )
 
 
-def judge(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def assess(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each poll row, normalised, with the first ``exclusion`` that bars it, or null."""
     exclusion = (
         F.when(~among("form_id", settings.form_ids), "other_form")
@@ -166,11 +166,11 @@ def judge(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def screen(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every submission, judged on its newest copy.
+    """Every submission, assessed on its newest copy.
 
     Answers are parsed before copies are compared, so that only the columns in use are shuffled.
     """
-    return newest_copies(judge(polls, settings), "submission_id")
+    return newest_copies(assess(polls, settings), "submission_id")
 
 
 def usable(screened: DataFrame) -> DataFrame:

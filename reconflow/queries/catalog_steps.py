@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconflow.functions.text import title_account
 from reconflow.functions.times import moment, read_time, time_text
 from reconflow.jobs.catalog_outbox import CatalogOutbox
 from reconflow.operators.reshape import recase_columns, stamp, union_all
@@ -89,6 +90,12 @@ def flatten_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_variant_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title that was ever published, with the account id and name that it is read as."""
+    titles = Snapshot(spark, data_dir).variant_history.select("title").distinct()
+    return titles.withColumns(title_account("title"))
+
+
 def stamp_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publishable prices with the store and time text under which the run would log them."""
     publishable = prices.publishable(Snapshot(spark, data_dir).prices)

@@ -55,6 +55,13 @@ def sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read()
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and the notice with which a run over the whole sheet ends."""
+    data = Snapshot(spark, data_dir)
+    ordered = accounting.attach_outcomes(data.due_buyers(), data.outcomes)
+    return accounting.summary(marketplace.MARKET_CHANNEL, data.registrations, ordered)
+
+
 def lookup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known state of the orders created for registered buyers, fetched by id."""
     data = Snapshot(spark, data_dir)

@@ -1,7 +1,7 @@
 WITH replies AS (
     SELECT DISTINCT *, TRY_CAST(body AS JSON) -> 'order' AS given
     FROM store_responses WHERE env = 'prd' AND kind = 'create_order'
-), judged AS (
+), assessed AS (
     SELECT *,
            (status_code IN (200, 201) AND json_type(given, '$.id') IN ('BIGINT', 'UBIGINT')) IS TRUE
                AS created,
@@ -15,4 +15,4 @@ SELECT response_id, request_key, received_at, status_code, created,
        item ->> 'sku' AS sku, TRY_CAST(item ->> 'price' AS DECIMAL(12, 2)) AS price,
        (string_split(item ->> 'variant_title', '|')[1]).$strip AS account_id,
        (string_split(item ->> 'variant_title', '|')[2]).$strip.upper() AS account_name
-FROM judged
+FROM assessed

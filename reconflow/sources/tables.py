@@ -85,12 +85,12 @@ class Tables:
     @cached_property
     def polls(self) -> DataFrame:
         """Form submissions, one row per daily poll that returned them."""
-        return self._read_for_parsing("form_submissions", key="id")
+        return self._read_for_parsing("form_submissions")
 
     @cached_property
     def responses(self) -> DataFrame:
         """The storefront's raw replies."""
-        return self._read_for_parsing("store_responses", key="response_id")
+        return self._read_for_parsing("store_responses")
 
     @cached_property
     def portal(self) -> Portal:
@@ -116,15 +116,17 @@ class Tables:
     def registrations(self) -> DataFrame:
         return self.read("market_registrations")
 
-    def _read_for_parsing(self, name: str, key: str) -> DataFrame:
-        """Spread a small table by the key that removes its copies, which needs that shuffle anyway.
+    def _read_for_parsing(self, name: str) -> DataFrame:
+        """Deal the rows of a small table out to all cores, by position so that no key is hot.
 
         A large table is left as it is, so that its JSON is parsed and dropped before any shuffle.
         """
         rows = self.read(name)
         in_folder = name not in self._sources
         if in_folder and files.is_smaller_than(self.spark, self.path(name), SMALL_TABLE_BYTES):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, key)
+            return rows.repartition(
+                self.spark.sparkContext.defaultParallelism, "_metadata.row_index"
+            )
         return rows
 
 

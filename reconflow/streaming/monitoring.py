@@ -14,7 +14,7 @@ from reconflow.plans import replies, submissions
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.stored import KeyedTable, Log
-from reconflow.streaming.runner import drain
+from reconflow.streaming.runner import drain, first_arrivals
 
 _VOLUME = (
     "form_id string, window_start timestamp_ntz, rows_seen bigint, submissions bigint, "
@@ -48,7 +48,7 @@ def follow_volume(
     rows = polls.withColumn("window_start", window_start).dropna(subset="window_start")
     in_time = F.col("fetched_at") <= F.col("window_start") + F.lit(late_after)
     facts = F.when(in_time, F.lit(["seen", "in_time"])).otherwise(F.lit(["seen"]))
-    firsts = rows.select(*hour, "id", F.explode(facts).alias("fact")).dropDuplicates()
+    firsts = first_arrivals(rows.select(*hour, "id", F.explode(facts).alias("fact")))
     row_count, seen, seen_in_time = (
         F.count_if(F.col("fact") == f) for f in ("row", "seen", "in_time")
     )
@@ -84,7 +84,7 @@ def follow_confirmations(
         polls.where(among("form_id", settings.form_ids))
         .select(F.col("id").alias("submission_id"), read_time("created_at").alias("submitted_at"))
         .dropna()
-        .dropDuplicates()
+        .transform(first_arrivals)
     )
     # Joining on a time slot as well spreads the replies of a much-repeated request.
     slot = time_slot("submitted_at", within)
@@ -92,11 +92,12 @@ def follow_confirmations(
         "*", submissions.request_key(), F.explode(F.array(slot, slot + 1)).alias("slot")
     )
     confirmed = (
-        replies.order_replies(responses, store)
+        replies.read_orders(replies.order_responses(responses, store))
         .where("created")
         .select(
             "request_key", "response_id", "order_name", F.col("received_at").alias("confirmed_at")
         )
+        .transform(first_arrivals)
         .withColumn("slot", time_slot("confirmed_at", within))
     )
     in_time = F.col("confirmed_at").between(

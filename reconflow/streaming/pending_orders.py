@@ -51,21 +51,21 @@ class PendingQueue:
 
     def follow(self, polls: DataFrame) -> None:
         """Work off a stream of polls, in any order."""
-        judged = submissions.judge(polls, self._settings)
+        assessed = submissions.assess(polls, self._settings)
         arriving = [name for name in self._seen.columns if name != "former_email"]
-        drain(judged.select(arriving), self._folder, self._on_batch)
+        drain(assessed.select(arriving), self._folder, self._on_batch)
 
     def refresh(self) -> None:
         """Reconsider every submission. This is due whenever the portal or the clock has moved."""
         self._reconsider(self._seen.read(), self._queue.read())
 
-    def _on_batch(self, judged: DataFrame, number: int) -> None:
+    def _on_batch(self, assessed: DataFrame, number: int) -> None:
         known = self._seen.read(before=number).select(
             "submission_id",
             F.col("fetched_at").alias("known_at"),
             F.col("email").alias("former_email"),
         )
-        newest = submissions.newest_copies(judged, "submission_id")
+        newest = submissions.newest_copies(assessed, "submission_id")
         is_news = ~is_true(F.col("fetched_at") <= F.col("known_at"))
         self._seen.upsert(newest.join(known, "submission_id", "left").where(is_news), commit=number)
 

@@ -6,8 +6,9 @@ Batch numbers double as commit numbers, which makes a batch that is replayed aft
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reconflow.session import materialize
@@ -32,3 +33,18 @@ def drain(
         .start()
     )
     query.awaitTermination()
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, when it first arrives.
+
+    Unlike its batch form, a streaming ``dropDuplicates`` shuffles every copy to the task that holds
+    its state. Copies are therefore first removed within each Arrow batch.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates()

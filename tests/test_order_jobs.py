@@ -105,8 +105,8 @@ def test_every_rule_of_the_selection(spark, run_on):
         {"kit": "K3", "ordered_at": at("04-30 23:59:59")},
     )
     run = run_on(form_submissions=[row for row, _ in cases], variant_history=CATALOG, **portal)
-    judged = form_orders.review_submissions(run)
-    assert_rows(judged.drop("form_id"), [(row["id"], disposition) for row, disposition in cases])
+    assessed = form_orders.review_submissions(run)
+    assert_rows(assessed.drop("form_id"), [(row["id"], disposition) for row, disposition in cases])
     assert_rows(
         read_table(spark, run.folder("review")).select("submission_id", "answers"),
         [
