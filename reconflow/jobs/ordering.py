@@ -19,9 +19,14 @@ def order_outbox(spark: SparkSession, folder: str, details: str = "") -> Outbox:
 
 
 def place_orders(outbox: Outbox, requests: DataFrame, sender: Sender) -> DataFrame:
-    """Queue the requests, send those not created yet, and return every stored outcome."""
+    """Queue the requests, send those not created yet, and return every stored outcome.
+
+    A request whose success reply was unreadable counts as failed but is not sent again: its order
+    most likely exists, and staff find the request in the report without an order name.
+    """
     outbox.enqueue(requests)
-    outbox.deliver(sender, requests)
+    answered = outbox.attempts().where(replies.has_success_code()).select("request_key")
+    outbox.deliver(sender, requests.join(answered, "request_key", "left_anti"))
     return replies.read_orders(outbox.outcomes())
 
 

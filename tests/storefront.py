@@ -17,7 +17,12 @@ class Storefront:
         self.folder = folder
         folder.mkdir()
 
-    def sender(self, refuse: Collection[str] = (), time_out: Collection[str] = ()) -> Sender:
+    def sender(
+        self,
+        refuse: Collection[str] = (),
+        time_out: Collection[str] = (),
+        cut_off: Collection[str] = (),
+    ) -> Sender:
         """Accepts every request, except those whose key contains one of the given texts."""
         folder = self.folder
 
@@ -30,6 +35,8 @@ class Storefront:
                 raise TimeoutError(key)
             if any(text in key for text in refuse):
                 return 422, '{"errors": "Refused."}'
+            if any(text in key for text in cut_off):
+                return 201, '{"order": {"id": 1'
             if request["operation"] == "order":
                 return 201, json.dumps(
                     {"order": {"id": number, "name": f"#{key}", "created_at": "today"}}

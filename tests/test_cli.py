@@ -1,12 +1,15 @@
 import json
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from reconflow import cli
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.stored import read_table
-from tests.inputs import poll, price, registration, response, variant, write_tables
+from reconflow.sources.tables import SCHEMAS
+from reconflow.streaming import feeds
+from tests.inputs import arrow_table, poll, price, registration, response, variant, write_tables
 
 
 @pytest.fixture
@@ -61,6 +64,25 @@ def test_the_form_job_reads_pages_and_a_sheet_export(spark, command, tmp_path):
     assert spark.read.csv(report, header=True).select("sample_number").collect() == [("007",)]
 
 
+@pytest.mark.parametrize("stream", feeds.STREAMS)
+def test_a_stream_follows_tables_that_are_folders(spark, tmp_path, stream):
+    tables = {
+        "form_submissions": [poll("1")],
+        "price_history": [price("A1", "North Imaging", "60")],
+        "variant_history": [variant(1, "A2|Marketplace Direct")],
+        "market_registrations": [registration(2, "7")],
+        "store_responses": [response(number, "form:1", "06-21", 500) for number in range(3)],
+    }
+    for name in SCHEMAS:
+        (tmp_path / f"{name}.parquet").mkdir()
+        pq.write_table(arrow_table(name, tables.get(name, [])), tmp_path / f"{name}.parquet" / "0")
+    folders = ("--input", str(tmp_path), "--output", f"{tmp_path}/out")
+    args = cli.parse_arguments(
+        ["follow", "--stream", stream, "--store", "prd", "--run-at", "2023-06-30", *folders]
+    )
+    assert args.action(spark, args) == f"1 rows in {stream}."
+
+
 def test_a_query_is_stored_by_name(spark, command, tmp_path):
     assert command("query", "--name", "products.latest_prices") == "2 rows stored."
     assert read_table(spark, f"{tmp_path}/out").count() == 2

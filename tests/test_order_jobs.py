@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from reconflow.jobs import form_orders, marketplace_orders
-from reconflow.jobs.ordering import order_outbox, order_report
+from reconflow.jobs.ordering import order_outbox, order_report, place_orders
 from reconflow.plans import accounting
 from reconflow.sinks.outbox import REQUEST_SCHEMA
 from reconflow.sinks.stored import read_table
@@ -46,6 +46,15 @@ def test_replies_that_were_lost_before_being_stored_are_not_asked_for_again(
     assert_rows(outbox.outcomes().drop("body"), [("a", 1, True, 201), ("b", 1, True, 201)])
 
 
+def test_a_job_does_not_resend_after_an_unreadable_success(spark, tmp_path, storefront):
+    outbox = order_outbox(spark, str(tmp_path))
+    requests = spark.createDataFrame([(key, "prd", "order", "{}") for key in "ab"], REQUEST_SCHEMA)
+    place_orders(outbox, requests, storefront.sender(cut_off="a", refuse="b"))
+    outcomes = place_orders(outbox, requests, storefront.sender())
+    assert storefront.keys() == ["a", "b", "b"]
+    assert_rows(outcomes.select("request_key", "created"), [("a", False), ("b", True)])
+
+
 def test_a_stopped_form_run_is_completed_without_repeats(spark, run_on, storefront):
     polls = [
         poll("new", kit="k1"),
