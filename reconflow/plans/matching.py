@@ -25,6 +25,8 @@ from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
 
 MATCH_COLUMNS = ("matched_key", "score", "variant_id", "product_id", "account_id", "price")
+SEARCH_NARROWLY_FIRST_FROM = 20_000
+_NARROW_PERCENT = 62
 
 
 def match_key() -> Column:
@@ -179,21 +181,38 @@ def suggestions(
         .agg(F.sum("n").alias("submissions"))
         .withColumn("probe", fold("typed_name"))
     )
-    # Accounts that share a name tie, so only the first few ids of a name can ever be suggested.
-    accounts = account_names(latest_prices).withColumnRenamed("folded_name", "target")
-    accounts = materialize(top_per_group(accounts, ["target"], ["account_id"], count))
-    pairs = jaccard_join(
-        unmatched.select("probe").distinct(), accounts, partial(grams, width=3), min_percent
-    )
-    per_account = pairs.groupBy("probe", "account_id").agg(F.max("similarity").alias("similarity"))
-    best = top_per_group(
-        per_account, ["probe"], [F.desc("similarity"), "account_id"], count, position="position"
-    )
+    best = similar_accounts(unmatched.select("probe").distinct(), latest_prices, count, min_percent)
     return unmatched.join(best, "probe").select(
         "typed_name", "position", "account_id", "similarity", "submissions"
     )
 
 
+def similar_accounts(
+    names: DataFrame, latest_prices: DataFrame, count: int, min_percent: int
+) -> DataFrame:
+    """For each folded name ``probe``, the ``count`` accounts with the most similar trigrams.
+
+    Among very many accounts, most names find enough of them by a narrow and cheap search. Only the
+    others are then searched down to ``min_percent``.
+    """
+    # Accounts that share a name tie, so only the first few ids of a name can ever be chosen.
+    accounts = account_names(latest_prices).withColumnRenamed("folded_name", "target")
+    accounts = materialize(top_per_group(accounts, ["target"], ["account_id"], count))
+
+    def search(wanted: DataFrame, percent: int) -> DataFrame:
+        pairs = jaccard_join(wanted, accounts, partial(grams, width=3), percent)
+        best = pairs.groupBy("probe", "account_id").agg(F.max("similarity").alias("similarity"))
+        order = [F.desc("similarity"), "account_id"]
+        return top_per_group(best, ["probe"], order, count, position="position")
+
+    if min_percent >= _NARROW_PERCENT or names.count() < SEARCH_NARROWLY_FIRST_FROM:
+        return search(names, min_percent)
+    close = materialize(search(names, _NARROW_PERCENT))
+    settled = close.where(F.col("position") == count).select("probe")
+    others = search(names.join(settled, "probe", "left_anti"), min_percent)
+    return close.join(settled, "probe", "left_semi").unionByName(others)
+
+
 def confusable_accounts(latest_prices: DataFrame, threshold: int = 90) -> DataFrame:
     """Pairs of priced accounts with names that score at least ``threshold`` against each other."""
     accounts = materialize(account_names(latest_prices))

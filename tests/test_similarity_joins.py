@@ -10,8 +10,9 @@ from reconflow.operators import fuzzy, signatures
 from reconflow.operators.edit_join import Tolerance, edit_join, edit_self_join, slip_join
 from reconflow.operators.fuzzy import closest_row, fuzzy_join
 from reconflow.operators.set_join import jaccard_join
+from reconflow.plans import matching
 from tests.brute_force import edit_score, fold, levenshtein
-from tests.support import assert_rows
+from tests.support import assert_rows, bag
 
 LETTERS = "abcdeé🙂 "
 
@@ -161,3 +162,16 @@ def test_closest_row_breaks_ties_by_key(spark):
 def test_fuzzy_join_refuses_unknown_options(spark, wrong):
     with pytest.raises(ValueError):
         fuzzy_join(texts_as(spark, "a", []), texts_as(spark, "b", []), "a", "b", **wrong)
+
+
+def test_searching_narrowly_first_suggests_the_same_accounts(spark, monkeypatch):
+    names = texts_as(spark, "probe", related_texts(8, [8, 15, 30]))
+    priced = [
+        (f"A{number % 20}", name) for number, name in enumerate(related_texts(9, [8, 15, 30]))
+    ]
+    priced = spark.createDataFrame(priced, "account_id string, account_name string")
+    at_once = bag(matching.similar_accounts(names, priced, 3, 50))
+    monkeypatch.setattr(matching, "SEARCH_NARROWLY_FIRST_FROM", 0)
+    assert bag(matching.similar_accounts(names, priced, 3, 50)) == at_once
+    third_best = [similarity for _, _, similarity, position in at_once if position == 3]
+    assert min(third_best) < 0.6 and max(third_best) > 0.7
