@@ -16,6 +16,10 @@ from reconflow.session import materialize, together
 from reconflow.sinks.outbox import Sender
 from reconflow.sinks.stored import replace_partitions, replace_table
 
+# What the report shows of a submission is stored with its request.
+_REPORTED = ("created_at", *submissions.ORDER_COLUMNS)
+_DETAILS = "submission struct<{}>".format(", ".join(f"{name} string" for name in _REPORTED))
+
 
 class FormResult(NamedTuple):
     """The pending submissions with their match and order, the report rows, and the counts."""
@@ -31,30 +35,27 @@ def sync_form_orders(run: Run, sender: Sender) -> FormResult:
     Writes ``rejected``, ``outbox``, ``report`` and ``notice`` in the run's ``form_orders`` folder.
     A rerun retries failed requests and repeats neither a created order nor a report row.
     """
-    folder, tables, settings = run.folder("form_orders"), run.tables, run.settings
-    columns = (*submissions.CLEAN_COLUMNS, "created_at", "exclusion")
-    screened, orders = together(
-        lambda: materialize(submissions.screen(tables.polls, settings).select(*columns)),
-        run.index_orders,
-    )
-    clean = submissions.usable(screened)
-    due = accounting.due_submissions(clean, orders, run.latest_variants(), run.at, settings)
-    due = materialize(due.select("*", submissions.request_key()))
+    folder, has_variant = run.folder("form_orders"), F.isnotnull("variant_id")
+    outbox = order_outbox(run.spark, folder, _DETAILS)
+    queued_before = outbox.requests().select("request_key", "submission.*")
+    due, rejected = _select_submissions(run)
 
-    has_variant = F.isnotnull("variant_id")
-    unmatched = stamp(due.where(~has_variant).select("submission_id"), reason="no_variant")
-    rejected = union_all(submissions.rejected(screened), unmatched)
-    requests = documents.form_requests(due.where(has_variant), run.store, settings)
+    matched = due.where(has_variant).withColumn("submission", F.struct(*_REPORTED))
+    requests = documents.form_requests(matched, run.store, run.settings)
     outcomes, _ = together(
-        lambda: place_orders(order_outbox(run.spark, folder), requests, sender),
+        lambda: place_orders(outbox, requests, sender),
         lambda: replace_table(rejected, f"{folder}/rejected"),
     )
     due = materialize(accounting.attach_outcomes(due, outcomes))
 
-    detailed = accounting.with_kit_details(due.where(has_variant), tables.inventory)
-    summary = accounting.summary(submissions.FORM_CHANNEL, tables.read("form_submissions"), due)
-    notice = publish_results(folder, detailed, accounting.FORM_REPORT, summary)
-    return FormResult(due, accounting.form_report(detailed), notice)
+    # If a run stopped before its report, the portal may have settled its submissions by now.
+    no_longer_due = queued_before.join(matched, "request_key", "left_anti")
+    past = accounting.attach_outcomes(no_longer_due, outcomes, "inner")
+    sent = union_all(due.where(has_variant), past)
+    rows = accounting.with_kit_details(sent, run.tables.inventory)
+    summary = accounting.summary(submissions.FORM_CHANNEL, run.tables.read("form_submissions"), due)
+    notice = publish_results(folder, rows, accounting.FORM_REPORT, summary)
+    return FormResult(due, accounting.form_report(rows.where(has_variant)), notice)
 
 
 def review_submissions(run: Run) -> DataFrame:
@@ -99,3 +100,17 @@ def backfill(run: Run, first_run: date, last_run: date) -> DataFrame:
         F.max("run_date").alias("last_run"),
         F.count("*").cast("int").alias("runs_pending"),
     )
+
+
+def _select_submissions(run: Run) -> tuple[DataFrame, DataFrame]:
+    """The pending submissions with their variant, if any; and those to set aside, with a reason."""
+    columns = (*submissions.CLEAN_COLUMNS, "created_at", "exclusion")
+    screened, orders = together(
+        lambda: materialize(submissions.screen(run.tables.polls, run.settings).select(*columns)),
+        run.index_orders,
+    )
+    clean = submissions.usable(screened)
+    due = accounting.due_submissions(clean, orders, run.latest_variants(), run.at, run.settings)
+    due = materialize(due.select("*", submissions.request_key()))
+    unmatched = due.where(F.isnull("variant_id")).select("submission_id")
+    return due, union_all(submissions.rejected(screened), stamp(unmatched, reason="no_variant"))

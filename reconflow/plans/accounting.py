@@ -76,10 +76,10 @@ def dispositions(
     return everything.select("submission_id", "form_id", "disposition")
 
 
-def attach_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add each request's order by ``request_key``; a request without one keeps its row."""
+def attach_outcomes(requests: DataFrame, outcomes: DataFrame, how: str = "left") -> DataFrame:
+    """Add each request's order by ``request_key``. By default an unanswered one keeps its row."""
     orders = outcomes.select("request_key", *ORDER_COLUMNS)
-    return requests.join(orders, "request_key", "left")
+    return requests.join(orders, "request_key", how)
 
 
 def with_kit_details(ordered: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def ordered_product(form_id: str, tier: str, settings: Settings = DEFAULTS) -> C
     return F.coalesce(*choices)
 
 
+def is_live(settings: Settings = DEFAULTS) -> Column:
+    """True for a row of an order form whose status is one that is ordered."""
+    return among("form_id", settings.form_ids) & among("status", settings.live_statuses)
+
+
 def is_test() -> Column:
     """True if a normalised name marks a trial entry. Missing names do not."""
     names = map(F.col, ("first_name", "last_name", "account_name"))
@@ -125,8 +130,9 @@ def conform_answers(polls: DataFrame) -> DataFrame:
 
 
 def read_answers(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each poll row with the ``ORDER_COLUMNS``, as they were typed."""
-    nested = conform_answers(polls).withColumns(
+    """Each poll row with the ``ORDER_COLUMNS`` as typed. Rows that are not live are not parsed."""
+    wanted = polls.withColumn("answers", F.when(is_live(settings), F.col("answers")))
+    nested = conform_answers(wanted).withColumns(
         {
             "name": person_name("name"),
             "dob": date_answer("dob"),
@@ -141,8 +147,8 @@ def read_answers(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def flatten(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One wide row per live submission of an order form, with all text as it came."""
     current = newest_copies(read_answers(polls, settings), "submission_id")
-    live = among("form_id", settings.form_ids) & among("status", settings.live_statuses)
-    return current.where(live).select("submission_id", "form_id", "created_at", *ORDER_COLUMNS)
+    live = current.where(is_live(settings))
+    return live.select("submission_id", "form_id", "created_at", *ORDER_COLUMNS)
 
 
 def normalize(typed: DataFrame) -> DataFrame:

@@ -89,6 +89,19 @@ def test_a_stopped_form_run_is_completed_without_repeats(spark, run_on, storefro
     assert_rows(read_table(spark, f"{folder}/notice").drop("notice"), [("form", 4, 3, 1, 2, 2, 0)])
 
 
+def test_an_order_of_a_stopped_run_is_reported_after_it_reached_the_portal(
+    spark, run_on, storefront
+):
+    inputs = {"form_submissions": [poll("1")], "variant_history": CATALOG}
+    with stop_at("report_ledger"), pytest.raises(Stopped):
+        form_orders.sync_form_orders(run_on(**inputs), storefront.sender())
+    next_day = run_on(**inputs, **portal_tables({"email": "1@mail.example", "name": "#form:1"}))
+    assert_rows(form_orders.sync_form_orders(next_day, storefront.sender()).report, [])
+    report = order_report(spark, next_day.folder("form_orders"), accounting.FORM_REPORT).read()
+    assert_rows(report.select("order_name", "last_name"), [("#form:1", "O'NEIL")])
+    assert storefront.keys() == ["form:1"]
+
+
 def test_every_rule_of_the_selection(spark, run_on):
     cases = [
         (poll("by_kit", kit=" k1 "), "synced"),
