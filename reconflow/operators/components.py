@@ -31,6 +31,16 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str)
     return nodes.join(centres, node, "left").withColumn(label, F.coalesce(label, node))
 
 
+def smallest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: each node's smallest connected node, given the edges' ends as two rows."""
+    centre = np.arange(nodes)
+    while (centre[ends[0]] != centre[ends[1]]).any():
+        np.minimum.at(centre, centre[ends].max(axis=0), centre[ends].min(axis=0))
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+    return centre
+
+
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
@@ -60,11 +70,6 @@ def _thin_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Thin out each batch of links before the first shuffle, keeping what they connect."""
     for links in batches:
         codes, names = pd.factorize(pd.concat([links["high"], links["low"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        centre = np.arange(len(names))
-        while (centre[ends[0]] != centre[ends[1]]).any():
-            np.minimum.at(centre, centre[ends].max(axis=0), centre[ends].min(axis=0))
-            while (centre != centre[centre]).any():
-                centre = centre[centre]
+        centre = smallest_connected(codes.reshape(2, -1), len(names))
         leaves = centre != np.arange(len(names))
         yield pd.DataFrame({"high": names[leaves], "low": names[centre[leaves]]})
