@@ -7,12 +7,23 @@ embedding). Vocabularies are read from the folder that ``TOKENIZER_DIR`` names.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconflow.llm import jaccard, packing, secret_scan, sharding, toxicity
+from reconflow.llm import (
+    embedding_dedup,
+    jaccard,
+    licenses,
+    merge_dropout,
+    neighbours,
+    packing,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from reconflow.llm.frames import ids_and_texts, read_table
 from reconflow.llm.secret_samples import corpus_samples
 from reconflow.llm.tokenizing import tokenizer_file
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 WINDOW_TOKENS = 4096
 SHARDS = 40
@@ -96,3 +107,37 @@ def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under a Jaccard similarity of 0.9 on 3-word shingles."""
     documents = read_table(spark, folder, "documents")
     return jaccard.jaccard_components(documents, shingle_words=3, threshold=0.9)
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document quotes or names, with each match's coverage and spans."""
+    scanned = licenses.scan_licenses(ids_and_texts(read_table(spark, folder, "documents")))
+    return scanned.select(
+        "doc_id",
+        F.array_join(F.sort_array(F.array_distinct("license_matches.license")), ",").alias("licenses"),
+        F.array_max("license_matches.coverage").alias("best_coverage"),
+        "license_matches",
+    )
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's piece ids under a merge-dropout of 0.1, and whether they decode to its text."""
+    documents, model = ids_and_texts(read_table(spark, folder, "documents")), tokenizer_file(PIECE_MODEL)
+    encoded = merge_dropout.encode_pieces(documents, model, dropout=0.1)
+    return merge_dropout.decode_pieces(encoded, model, into="decoded").select(
+        "doc_id",
+        F.array_size("ids").cast("long").alias("n_pieces"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
+        "ids",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows found for every fiftieth embedding."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and component at a cosine of 0.9, and whether it is the one kept."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"), 0.9)
