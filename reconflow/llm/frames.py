@@ -24,10 +24,14 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def blocks_needed(documents: DataFrame, block_bytes: int) -> int:
-    """How many blocks of ``block_bytes`` the texts fill; at least one."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    return max(1, math.ceil((documents.agg(F.sum(size)).first()[0] or 0) / block_bytes))
+def row_bytes() -> Column:
+    """What a row with a ``text`` weighs in a task."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+
+
+def blocks_needed(rows: DataFrame, size: Column, block_size: int) -> int:
+    """How many blocks the rows fill; at least one."""
+    return max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_size))
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

@@ -4,9 +4,9 @@ Two sets can reach a similarity of ``t`` only if, under *any* order of all shing
 ``n - ceil(t * n) + 1`` shingles overlap. One order, rarest first, finds the candidates. Random orders
 then filter them, and only pairs that pass every order are verified (Rong et al., TKDE 2013).
 
-1. Blocks of documents ask how often each of their shingles occurs in the whole corpus. A shingle
-   that occurs once is never part of an intersection, so only its number is kept. Most documents have
-   nothing else in their prefix and are done.
+1. Blocks of distinct texts ask how many texts of the whole corpus hold each of their shingles. A
+   shingle that only one holds is never part of an intersection, so only their number is kept. Most
+   texts have nothing else in their prefix and are done.
 2. Documents with equal sets are reduced to one representative.
 3. Representatives that share a prefix shingle meet in a group, where a task links them. It returns
    a spanning forest, and it skips pairs that are connected already, so no pairs are ever listed.
@@ -20,12 +20,11 @@ import hashlib
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions.columns import quotient
@@ -42,7 +41,14 @@ from reconflow.llm.arrays import (
     to_binary,
     to_lists,
 )
-from reconflow.llm.frames import blocks_needed, ids_and_texts, quoted, stored, unused_name
+from reconflow.llm.frames import (
+    blocks_needed,
+    ids_and_texts,
+    quoted,
+    row_bytes,
+    stored,
+    unused_name,
+)
 from reconflow.llm.words import blank_separated, split_words, text_slices
 from reconflow.operators.components import label_components
 from reconflow.operators.ranking import top_per_group
@@ -50,6 +56,7 @@ from reconflow.operators.skew import skew_join
 from reconflow.session import work_partitions
 
 _LOW_HALF = (1 << 32) - 1
+_BLOCKS_PER_TASK = 2
 # Each member counts as this share of a task's limit at least, which bounds the members of a tile.
 _MEMBERS_PER_TASK = 1000
 
@@ -77,14 +84,23 @@ def jaccard_components(
     if not 0 < threshold <= 1 or min(shingle_words, orders) < 1:
         raise ValueError("threshold must lie in (0, 1], and shingle_words and orders be positive")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    sets = _shared_shingles(ids_and_texts(documents), shingle_words, ratio, block_bytes)
-    linkable = sets.where(F.col("digest").isNotNull()).select("doc_id", "digest")
-    classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("linked_id"))
-    copies = stored(skew_join(linkable, classes, "digest").drop("digest"), "equal-sets")
-    representatives = copies.where(F.col("doc_id") == F.col("linked_id"))
-    distinct = sets.where(F.col("shared").isNotNull()).join(representatives, "doc_id", "left_semi")
-    links = _link_sets(distinct.drop("digest"), ratio, orders, task_shingles)
-    sizes = sets.select("doc_id", "n_shingles")
+    text = F.coalesce("text", F.lit(""))
+    texts = ids_and_texts(documents).withColumns({"text": text, "text_key": _content_key(text)})
+    rows = stored(texts.select("doc_id", "text_key", row_bytes().alias("bytes")), "text-keys")
+    blocks = blocks_needed(rows, F.col("bytes"), block_bytes)
+    sets = _shared_shingles(texts.select("text_key", "text"), shingle_words, ratio, blocks)
+
+    same_set = F.when(F.col("n_shingles") > 0, F.coalesce("digest", "text_key")).alias("set_key")
+    described = rows.drop("bytes").distinct().join(sets, "text_key")
+    described = stored(described.select("doc_id", "n_shingles", "text_key", same_set), "set-sizes")
+    classes = described.groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key")
+    )
+    classes = stored(classes.dropna(), "equal-sets")
+    first_ids = classes.select("set_key", F.col("doc_id").alias("linked_id"))
+    copies = described.join(first_ids, "set_key").select("doc_id", "linked_id")
+    links = _link_sets(sets, classes.drop("set_key"), ratio, orders, task_shingles)
+    sizes = described.select("doc_id", "n_shingles")
     return label_components(sizes, "doc_id", copies.union(links), "component_id")
 
 
@@ -105,18 +121,21 @@ def drop_near_duplicates(
     return top_per_group(kept, same_row, tie_break, position=rank).select(*columns)
 
 
-def _shared_shingles(texts: DataFrame, size: int, ratio: Fraction, block_bytes: int) -> DataFrame:
-    """Per document the size of its set and, if it can link at all, its shingles that others hold.
+def _content_key(text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
+def _shared_shingles(texts: DataFrame, size: int, ratio: Fraction, blocks: int) -> DataFrame:
+    """Per distinct text the size of its set and, if it can link, its shingles that others hold.
 
     A block sends each of its distinct shingles once, with a count, to the bucket that sums it, and
     gets the sums back in the same order. So a shingle that most documents hold is no hot key.
     """
-    blocks = blocks_needed(texts, block_bytes)
     bucket_bits = min(30, max(1, math.ceil(math.log2(blocks))))
-    partitions = work_partitions(texts.sparkSession)
+    partitions = max(work_partitions(texts.sparkSession), blocks // _BLOCKS_PER_TASK)
     by_block = (
-        texts.mapInArrow(_thin_repeats, "doc_id long, text string")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+        texts.mapInArrow(_first_sightings, texts.schema)
+        .withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(blocks)))
         .repartition(partitions, "block")
         .groupBy("block")
     )
@@ -131,21 +150,23 @@ def _shared_shingles(texts: DataFrame, size: int, ratio: Fraction, block_bytes:
     )
     sets = by_block.cogroup(levels.groupBy("block")).applyInArrow(
         lambda block, answers: _order_shingles(block, answers, size, ratio),
-        "doc_id long, n_shingles long, digest binary, priority long, shared array<long>",
+        "text_key binary, n_shingles long, digest binary, priority long, shared array<long>",
     )
     return stored(sets, "shingle-sets")
 
 
-def _without_repeats(rows: pa.Table) -> pa.Table:
-    if len(rows["doc_id"].unique()) == rows.num_rows:
-        return rows
-    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+def _first_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text of a task once, since all its copies would go to one block."""
+    seen = set()
+    for batch in batches:
+        new = {key: at for at, key in enumerate(batch["text_key"].to_pylist()) if key not in seen}
+        seen.update(new)
+        yield batch.take(np.fromiter(new.values(), np.int64))
 
 
-def _thin_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the repeats of whole rows within each batch, since they would all go to one block."""
-    for batch in batches:
-        yield from _without_repeats(pa.Table.from_batches([batch])).to_batches()
+def _distinct_texts(block: pa.Table) -> pa.Table:
+    """Each text of a block once, in order of its key."""
+    return block.take(np.unique(block["text_key"].to_numpy(), return_index=True)[1])
 
 
 def _shingle_sets(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,12 +184,12 @@ def _shingle_sets(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _count_shingles(block: pa.Table, size: int, bucket_bits: int) -> pa.Table:
-    """Per bucket, the block's shingles and in how many of its documents each occurs.
+    """Per bucket, the block's shingles and in how many of its texts each occurs.
 
     A shingle travels as the 32 bits of its hash that follow the bucket's. Two shingles rarely share
     them, and then they only seem more common than they are, which changes the order and no result.
     """
-    vocabulary, _, entry = _shingle_sets(_without_repeats(block), size)
+    vocabulary, _, entry = _shingle_sets(_distinct_texts(block), size)
     buckets, lengths = np.unique(vocabulary >> (64 - bucket_bits), return_counts=True)
     return pa.table(
         {
@@ -181,7 +202,7 @@ def _count_shingles(block: pa.Table, size: int, bucket_bits: int) -> pa.Table:
 
 
 def _sum_counts(bucket: pa.Table) -> pa.Table:
-    """Answer each block with its shingles' levels: 0 if one document holds it, then by logarithm."""
+    """Answer each block with its shingles' levels: 0 if one text holds it, then by logarithm."""
     marks, lengths = from_binary(bucket["marks"], "<u4")
     entry = np.unique(marks, return_inverse=True)[1]
     frequency = np.bincount(entry, from_binary(bucket["counts"], "<u2")[0])
@@ -190,19 +211,19 @@ def _sum_counts(bucket: pa.Table) -> pa.Table:
 
 
 def _order_shingles(block: pa.Table, answers: pa.Table, size: int, ratio: Fraction) -> pa.Table:
-    """Describe each document of a block, given the levels of the block's shingles.
+    """Describe each text of a block, given the levels of the block's shingles.
 
-    ``digest`` identifies the set, and is null if the document cannot link. ``shared`` lists the
+    ``digest`` identifies the set, and is null if no other text can link. ``shared`` lists the
     shingles above level 0, rarest first, once for each digest. ``priority`` is higher the more
     common even the rarest shingles are, which marks the typical member of a group of near copies.
     """
-    block = _without_repeats(block).sort_by("doc_id")
+    block = _distinct_texts(block)
     vocabulary, row, entry = _shingle_sets(block, size)
     level = from_binary(answers.sort_by("bucket")["levels"], "u1")[0].astype(np.int64)[entry]
     sizes = np.bincount(row, minlength=block.num_rows)
     n_shared = np.bincount(row[level > 0], minlength=block.num_rows)
     prefix = _prefix_lengths(sizes, n_shared, ratio)
-    linkable = (sizes > 0) & (prefix > 0) & block["doc_id"].is_valid().to_numpy()
+    linkable = (sizes > 0) & (prefix > 0)
 
     digests, first_row, bounds = [None] * block.num_rows, {}, bounds_of(sizes)
     for at in np.flatnonzero(linkable):
@@ -216,11 +237,11 @@ def _order_shingles(block: pa.Table, answers: pa.Table, size: int, ratio: Fracti
     leading = ordered[ranges(bounds_of(lengths)[:-1], prefix)]
     level_sum = np.bincount(leading >> 40, leading >> 32 & 0xFF, minlength=block.num_rows)
     mean_level = level_sum / _prefix_lengths(sizes, sizes, ratio)
-    tie_break = mix(block["doc_id"].fill_null(0).to_numpy().view(np.uint64)) >> 14
+    tie_break = from_binary(block["text_key"], "<u8")[0][::2] >> 14
     shared = vocabulary[ordered & _LOW_HALF].view(np.int64)
     return pa.table(
         {
-            "doc_id": block["doc_id"],
+            "text_key": block["text_key"],
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary()),
             "priority": (32 * mean_level).astype(np.int64) << 50 | tie_break.view(np.int64),
@@ -234,7 +255,7 @@ def _prefix_lengths(sizes: np.ndarray, n_shared: np.ndarray, ratio: Fraction) ->
     return n_shared + sizes * ratio.numerator // -ratio.denominator + 1
 
 
-def _candidate_groups(sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _candidate_groups(sets: DataFrame, representatives: DataFrame, ratio: Fraction) -> DataFrame:
     """Groups in which any two sets meet that can link and share a prefix shingle.
 
     The holders of a shingle go to the group of the one with the highest priority. Near copies share
@@ -244,14 +265,18 @@ def _candidate_groups(sets: DataFrame, ratio: Fraction) -> DataFrame:
     over, under = ratio.numerator, ratio.denominator
     size, n_shared = F.col("n_shingles"), F.col("n_shared")
     prefix = F.size("shared") - quotient(size * over + under - 1, under) + 1
-    postings = sets.select(
-        "doc_id",
+    prefixes = sets.where(F.col("digest").isNotNull()).select(
+        "text_key",
         "n_shingles",
         "priority",
         F.size("shared").cast("long").alias("n_shared"),
-        F.posexplode(F.slice("shared", 1, prefix.cast("int"))).alias("position", "shingle"),
-    ).withColumn("reach", quotient((n_shared - F.col("position")) * (over + under), over) - size)
-    postings = stored(postings.drop("position"), "prefix-postings")
+        F.slice("shared", 1, prefix.cast("int")).alias("prefix"),
+    )
+    postings = (
+        stored(prefixes.join(representatives, "text_key"), "prefixes")
+        .select("*", F.posexplode("prefix").alias("position", "shingle"))
+        .withColumn("reach", quotient((n_shared - F.col("position")) * (over + under), over) - size)
+    )
     shingles = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"),
         F.max("priority").alias("group"),
@@ -261,23 +286,26 @@ def _candidate_groups(sets: DataFrame, ratio: Fraction) -> DataFrame:
     members = (
         skew_join(postings, shingles.where(F.col("holders") > 1), "shingle")
         .where((F.col("reach") >= F.col("smallest")) & (size <= F.col("longest_reach")))
-        .select("group", "doc_id", "n_shared", (F.col("priority") == F.col("group")).alias("pivot"))
+        .withColumn("pivot", F.col("priority") == F.col("group"))
+        .select("group", "doc_id", "text_key", "n_shared", "pivot")
     )
     return stored(members.distinct(), "candidate-groups")
 
 
-def _link_sets(sets: DataFrame, ratio: Fraction, orders: int, limit: int) -> DataFrame:
-    """Links between ids that connect exactly what the similar pairs of ``sets`` connect."""
-    link_tile = partial(_link_tile, ratio=ratio, orders=orders)
+def _link_sets(
+    sets: DataFrame, representatives: DataFrame, ratio: Fraction, orders: int, limit: int
+) -> DataFrame:
+    """Links between ids that connect exactly what the similar pairs of representatives connect."""
 
     def link(placed: DataFrame, tile: list[str]) -> DataFrame:
-        loaded = placed.select("group", *tile, "doc_id", "label", "probes").join(sets, "doc_id")
+        listed = sets.where(F.col("digest").isNotNull()).drop("digest")
+        loaded = placed.select("group", *tile, "text_key", "label", "probes").join(listed, "text_key")
         forest = loaded.groupBy("group", *tile).applyInArrow(
-            lambda rows: link_tile(rows), "doc_id long, linked_id long"
+            lambda rows: _link_tile(rows, ratio, orders), "doc_id long, linked_id long"
         )
         return stored(forest, "shingle-links")
 
-    members = _candidate_groups(sets, ratio)
+    members = _candidate_groups(sets, representatives, ratio)
     weight = F.greatest("n_shared", F.lit(limit // _MEMBERS_PER_TASK))
     large = tiles.oversized(members, ["group"], limit, parts=weight)
     own_part = F.array(tiles.part_of(F.col("doc_id"), "parts"))

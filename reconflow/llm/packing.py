@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.llm.arrays import bounds_of, from_binary, owners, ranges, to_binary
-from reconflow.llm.frames import blocks_needed, broadcast_model, ids_and_texts
+from reconflow.llm.frames import blocks_needed, broadcast_model, ids_and_texts, row_bytes
 from reconflow.llm.tokenizing import TextEncoder
 from reconflow.llm.words import small_batches
 
@@ -63,7 +63,7 @@ def pack_documents(
         lambda batches: _cut_documents(batches, encoder.value, end_id, capacity),
         "doc_id long, repeat long, start long, doc_tokens long, ids binary",
     )
-    pools = F.lit(blocks_needed(texts, pool_bytes))
+    pools = F.lit(blocks_needed(texts, row_bytes(), pool_bytes))
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "repeat", "start"), pools))
     return pooled.groupBy("pool").applyInArrow(
         lambda pool: _pack_pool(pool, capacity, int(max_padding * capacity)),
