@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     max_padding: float = 0.02,
-    pool_bytes: int = 8 << 20,
+    pool_bytes: int = 16 << 20,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a window of at most ``capacity`` tokens.
 
@@ -63,10 +64,9 @@ def pack_documents(
         lambda batches: _cut_documents(batches, encoder.value, end_id, capacity),
         "doc_id long, repeat long, start long, doc_tokens long, ids binary",
     )
-    pools = F.lit(blocks_needed(texts, row_bytes(), pool_bytes))
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "repeat", "start"), pools))
-    return pooled.groupBy("pool").applyInArrow(
-        lambda pool: _pack_pool(pool, capacity, int(max_padding * capacity)),
+    pools = blocks_needed(texts, row_bytes(), pool_bytes)
+    return pieces.repartition(pools, "doc_id", "repeat", "start").mapInArrow(
+        lambda pool: _pack_pool(list(pool), capacity, int(max_padding * capacity)),
         "doc_id long, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, ids binary",
     )
@@ -166,8 +166,14 @@ def _cut_documents(
         )
 
 
-def _pack_pool(pool: pa.Table, capacity: int, max_slack: int) -> pa.Table:
-    pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
+def _pack_pool(
+    batches: list[pa.RecordBatch], capacity: int, max_slack: int
+) -> Iterator[pa.RecordBatch]:
+    if not batches:
+        return
+    order = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
+    pool = pa.concat_batches(batches).sort_by(order)
+    batches.clear()
     ids, lengths = from_binary(pool["ids"], "<u4")
     windows = list(fill_windows(lengths.tolist(), capacity, max_slack))
     piece, skipped, length = np.array([cut for window in windows for cut in window]).T
@@ -175,13 +181,13 @@ def _pack_pool(pool: pa.Table, capacity: int, max_slack: int) -> pa.Table:
     window, placed = owners(per_window), bounds_of(length)[:-1]
     first = bounds_of(lengths)[piece] + skipped
     packed = np.concatenate([ids[at : at + n] for at, n in zip(first, length)])
-    return pa.table(
+    yield pa.record_batch(
         {
             "doc_id": pool["doc_id"].take(piece),
             "start": pool["start"].to_numpy()[piece] + skipped,
             "length": length,
             "doc_tokens": pool["doc_tokens"].take(piece),
-            "sequence_id": pool["pool"][0].as_py() << 32 | window,
+            "sequence_id": TaskContext.get().partitionId() << 32 | window,
             "offset": placed - placed[bounds_of(per_window)[window]],
             "ids": to_binary(packed, length),
         }

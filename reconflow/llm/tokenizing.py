@@ -2,6 +2,7 @@
 
 import os
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,11 @@ from tokenizers import Tokenizer
 from reconflow.llm.arrays import bounds_of, from_binary, to_binary
 from reconflow.llm.words import strings
 
-# A rare word that is put between the words of one call, to tell their ids apart again.
-_DIVIDER = "~"
-_WORDS_PER_CALL = 64
-# Texts that read alike to a tokenizer only if it drops white space and never joins words.
-_SPACING_PROBES = ("New York, it's 42", "\tNew\nYork,\r\n\v it's\f42  ")
+# A Latin letter and the punctuation after it. The apostrophe and the brackets of special tokens
+# are left out, since they can belong to the letters.
+_LETTER_AND_PUNCTUATION = "([A-Za-zß-öø-ÿ])([!-&(-/:;?])"
+_PROBE_TEXT = "\tNew\nYork,\r\n\v it's\f42%  (café)... a-b/c?! "
+_WORDS_PER_TEXT = 100
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,29 +30,24 @@ def tokenizer_file(name: str) -> str:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The file is read where the encoder is made, so executors need no copy. If the tokenizer drops
-    white space, a text's ids are those of its words, and the first ``remembered_words`` distinct
-    words are never computed again. Broadcast the encoder, and that memory lasts from task to task.
+    The file is read where the encoder is made, so executors need no copy. If the tokenizer marks word
+    ends and drops white space, a text's ids are those of its words. Up to ``memory_bytes`` of words
+    are then never computed again; broadcast the encoder, and that memory lasts from task to task.
     With ``plain_specials``, the strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, plain_specials: bool = False, remembered_words: int = 600_000):
+    def __init__(self, path: str, plain_specials: bool = False, memory_bytes: int = 48 << 20):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._plain_specials = plain_specials
-        self._remembered_words = remembered_words
-        self._known: dict[str, bytes] = {}
+        self._memory_bytes = memory_bytes
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each has."""
-        if self._drops_white_space:
-            words = pc.ascii_split_whitespace(texts.fill_null(""))
-            coded = words.flatten().dictionary_encode()
-            ids, per_word = from_binary(self._word_ids(coded.dictionary).take(coded.indices), "<u4")
-            bounds = bounds_of(per_word)[bounds_of(words.value_lengths().to_numpy())]
-        else:
-            ids, per_text = from_binary(pa.array(self._ids(strings(texts)), pa.binary()), "<u4")
-            bounds = bounds_of(per_text)
-        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        texts = texts.fill_null("").cast(pa.string())
+        encoded = self._by_words(texts) if self._works_by_words else self._by_library(texts)
+        ids, lengths = from_binary(encoded, "<u4")
+        return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -63,35 +59,54 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        by_word = b"".join(self._ids(_SPACING_PROBES[0].split()))
-        return set(self._ids(list(_SPACING_PROBES))) == {by_word}
+    def _word_end_ids(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab().items()
+        return np.array([id_ for token, id_ in vocabulary if suffix and token.endswith(suffix)])
 
     @cached_property
-    def _divider_ids(self) -> np.ndarray:
-        return np.frombuffer(self._ids([_DIVIDER])[0], "<u4")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-    def _word_ids(self, distinct: pa.Array) -> pa.Array:
-        words = strings(distinct)
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for at, ids in zip(places, self._new_word_ids([words[at] for at in places])):
-                found[at] = ids
-                if len(self._known) < self._remembered_words and len(ids) <= 64:
-                    self._known[words[at]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _new_word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word: from one call, unless a word holds the divider's id itself."""
-        if len(self._divider_ids) == 1:
-            ids = np.frombuffer(self._ids([f" {_DIVIDER} ".join([*words, ""])])[0], "<u4")
-            ends = np.flatnonzero(ids == self._divider_ids[0])
-            if len(ends) == len(words):
-                return to_binary(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1).to_pylist()
-        return self._ids(words)
+    def _works_by_words(self) -> bool:
+        probe = pa.array([_PROBE_TEXT])
+        return len(self._word_end_ids) > 0 and self._by_words(probe) == self._by_library(probe)
+
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as bytes. The library's results are bulky, so few exist at a time."""
+        plain, parts = strings(texts), [pa.array([], pa.binary())]
+        for start in range(0, len(plain), 64):
+            encodings = self._tokenizer.encode_batch_fast(plain[start : start + 64], False, False)
+            ids = [encoding.ids for encoding in encodings]
+            parts.append(to_binary(np.fromiter(chain(*ids), "<u4"), list(map(len, ids))))
+        return pa.concat_arrays(parts)
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring_regex(texts, _LETTER_AND_PUNCTUATION, r"\1 \2")
+        words = pc.ascii_split_whitespace(spaced)
+        coded = words.flatten().dictionary_encode()
+        ids, per_word = from_binary(self._recall(coded.dictionary).take(coded.indices), "<u4")
+        return to_binary(ids, np.diff(bounds_of(per_word)[words.offsets.to_numpy()]))
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory as far as it goes."""
+        place = pc.index_in(self._known_words, words)
+        known = place.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[known] = False
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        new_words = words.take(plain), words.take(other)
+        new_ids = self._plain_word_ids(new_words[0]), self._by_library(new_words[1])
+        ids = pa.concat_arrays([self._known_ids.filter(place.is_valid()), *new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes < self._memory_bytes:
+            self._known_words = pa.concat_arrays([self._known_words, *new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return ids.take(np.argsort(np.concatenate([known, plain, other])))
+
+    def _plain_word_ids(self, words: pa.Array) -> pa.Array:
+        """Words of letters have one word end each, so many can be encoded as one text."""
+        starts = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")
+        ids, _ = from_binary(self._by_library(joined), "<u4")
+        ends = np.flatnonzero(np.isin(ids, self._word_end_ids))
+        if len(ends) != len(words):
+            return self._by_library(words)
+        return to_binary(ids, np.diff(ends, prepend=-1))
