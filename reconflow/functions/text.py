@@ -74,10 +74,9 @@ def grams(text: ColumnOrName, width: int) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{width}}})).")))
 
 
-def word_trigrams(folded: ColumnOrName) -> Column:
-    """The distinct trigrams of each word between its spaces, whatever the order of the words."""
-    padded = F.concat(F.lit(" "), folded, F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.[^ ].)).")))
+def word_bigrams(folded: ColumnOrName) -> Column:
+    """The distinct bigrams of each word between its spaces, whatever the order of the words."""
+    return grams(F.concat(F.lit(" "), folded, F.lit(" ")), 2)
 
 
 def composite_key(first: ColumnOrName, second: ColumnOrName) -> Column:

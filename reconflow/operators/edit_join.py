@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.functions.columns import quotient
+from reconflow.functions.columns import is_true, quotient
 from reconflow.functions.json_text import record
 from reconflow.functions.text import grams
 from reconflow.operators.reshape import compute_once, conform
@@ -25,6 +24,7 @@ from reconflow.operators.signatures import (
     rank_by_rarity,
     register,
     sharded_join,
+    with_counts,
     with_texts,
 )
 
@@ -78,14 +78,30 @@ def edit_join(
 
     ``exact_on`` names columns that must be equal on both sides. ``where`` narrows the pairs by
     their ``marks`` before any text is read. If the sides are ``grouped``, pairs whose
-    ``probe_group`` equals their ``target_group`` are left out without being looked at.
+    ``probe_group`` equals their ``target_group`` are left out without being measured.
 
     Of k + 1 disjoint chunks of a probe, k edits leave one intact and near its place. Each probe
     therefore looks up only its k + 1 rarest chunks among the targets' substrings (Qin et al.,
     SIGMOD 2011), which steers the search away from words that most names share.
     """
     kept = dict.fromkeys([*probes.columns, *targets.columns, "distance"])
-    probes, targets = register(probes, targets, partial(grams, width=2))
+    probes, targets = register(probes, targets, bigrams)
+    return pairs_within(probes, targets, tolerance, exact_on, where, grouped).select(*kept)
+
+
+def bigrams(text: Column) -> Column:
+    return grams(text, 2)
+
+
+def pairs_within(
+    probes: DataFrame,
+    targets: DataFrame,
+    tolerance: Tolerance,
+    exact_on: Sequence[str] = (),
+    where: Column | None = None,
+    grouped: bool = False,
+) -> DataFrame:
+    """The pairs of :func:`edit_join`, for sides already registered with their ``bigrams``."""
 
     def signed(pieces: DataFrame, side: str) -> DataFrame:
         signature = F.xxhash64(*exact_on, "piece").alias("signature")
@@ -98,13 +114,15 @@ def edit_join(
     rarest = chunks.where(F.col("rarity") <= tolerance.reach(F.col("probe_length")))
     if grouped:
         rarest, postings = across_groups(rarest, postings)
-        counts = count_postings(postings)
+        rarest = with_counts(rarest, postings)
+        apart = ~is_true(F.col("probe_group") == F.col("target_group"))
+        where = apart if where is None else where & apart
 
     edits = F.greatest("probe_edits", "target_edits")
     shift = F.col("target_start") - F.col("probe_start")
     growth = F.col("target_length") - F.col("probe_length")
     # An edit breaks at most two bigrams of a text, and an insertion only one.
-    plausible = sharded_join(rarest, postings, counts).where(
+    plausible = sharded_join(rarest, postings).where(
         (F.abs(shift) + F.abs(growth - shift) <= edits)
         & (F.col("rarity") <= edits)
         & (fewest_missing("probe", "target") <= 2 * edits - F.greatest(growth, F.lit(0)))
@@ -113,7 +131,7 @@ def edit_join(
     )
     pairs = with_texts(plausible, probes, targets, exact_on)
     measured = compute_once(pairs, distance=tolerance.distance(F.col("probe"), F.col("target")))
-    return measured.where(F.col("distance") >= 0).select(*kept)
+    return measured.where(F.col("distance") >= 0)
 
 
 def edit_self_join(

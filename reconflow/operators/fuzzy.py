@@ -9,25 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions.similarity import edit_score
-from reconflow.functions.text import fold, fold_sorted
+from reconflow.functions.text import fold, fold_sorted, word_bigrams
 from reconflow.functions.weighted import weighted_score
-from reconflow.operators.edit_join import Tolerance, edit_join
+from reconflow.operators.edit_join import Tolerance, bigrams, pairs_within
 from reconflow.operators.reshape import compute_once, union_all
-from reconflow.operators.set_join import lookalike_join
+from reconflow.operators.signatures import register
+from reconflow.operators.weighted_join import best_weighted_pairs
 from reconflow.session import materialize
 
-# Below this length, only an identical text has an edit score of 100.
-_SHORTEST_INEXACT_100 = 199
-# From this many keys on, it pays to search twice: first for near matches, then for the rest.
-SEARCH_NEAR_FIRST_FROM = 20_000
-_NEAR_SCORE = 93
+# Below this length, only an identical text scores 100, whatever the scorer.
+_SHORTEST_INEXACT_100 = 100
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """How keys are prepared, how two are scored, and how high-scoring pairs are searched for."""
+    """How keys are prepared and fingerprinted, how two are scored, and how the best are found."""
 
     prepare: Callable[[Column], Column]
+    tokenize: Callable[[Column], Column]
     score: Callable[[Column, Column], Column]
     search: Callable[[DataFrame, DataFrame, int, Sequence[str]], DataFrame]
 
@@ -48,10 +47,10 @@ def fuzzy_join(
     smallest key. ``how='left'`` keeps unmatched rows, and ``exact_on`` names columns that must be
     equal on both sides. Null keys and keys without a letter or digit match nothing.
 
-    The scorers 'levenshtein' and 'sorted_levenshtein' (word order ignored) always find the best
-    key; 'weighted' is more lenient and can miss one. Only distinct keys are searched, and those
-    with an identical partner skip the search. ``left`` is read twice, so materialize it first if
-    it is costly.
+    The scorers are 'levenshtein', 'sorted_levenshtein' (word order ignored) and the more lenient
+    'weighted'. Each always finds the best key. Only distinct keys are searched, and those with an
+    identical partner skip the search. ``left`` is read twice, so materialize it first if it is
+    costly.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -65,7 +64,8 @@ def fuzzy_join(
     keyed = left.withColumn("_probe", method.prepare(F.col(left_on)))
     typed = keyed.select(*exact_on, F.col("_probe").alias("probe")).distinct()
     twins = targets.withColumnRenamed("target", "probe")
-    probes = materialize(typed.join(twins, [*exact_on, "probe"], "left"))
+    probes = typed.join(twins, [*exact_on, "probe"], "left")
+    probes, targets = register(probes, targets, method.tokenize)
 
     settled = F.isnotnull("_choice") & (F.length("probe") < _SHORTEST_INEXACT_100)
     unsettled = probes.where(~settled & (F.col("probe") != "")).drop("_choice")
@@ -95,30 +95,14 @@ def closest_row(
 def _search_by_edits(
     probes: DataFrame, targets: DataFrame, threshold: int, exact_on: Sequence[str]
 ) -> DataFrame:
-    """Most keys are one or two slips off, and a search that near is far cheaper than a wide one."""
-
-    def search(wanted: DataFrame, lowest: int) -> DataFrame:
-        pairs = edit_join(wanted, targets, Tolerance.of_score(lowest), exact_on)
-        return pairs.withColumn("score", edit_score("probe", "target", F.col("distance")))
-
-    if threshold >= _NEAR_SCORE or probes.count() < SEARCH_NEAR_FIRST_FROM:
-        return search(probes, threshold)
-    near = materialize(search(probes, _NEAR_SCORE))
-    return near.unionByName(search(probes.join(near, probes.columns, "left_anti"), threshold))
-
-
-def _search_by_words(
-    probes: DataFrame, targets: DataFrame, threshold: int, exact_on: Sequence[str]
-) -> DataFrame:
-    candidates = lookalike_join(probes, targets, exact_on)
-    scored = compute_once(candidates, score=weighted_score("probe", "target"))
-    return scored.where(F.col("score") >= threshold)
+    pairs = pairs_within(probes, targets, Tolerance.of_score(threshold), exact_on)
+    return pairs.withColumn("score", edit_score("probe", "target", F.col("distance")))
 
 
 SCORERS = {
-    "levenshtein": Scorer(fold, edit_score, _search_by_edits),
-    "sorted_levenshtein": Scorer(fold_sorted, edit_score, _search_by_edits),
-    "weighted": Scorer(fold, weighted_score, _search_by_words),
+    "levenshtein": Scorer(fold, bigrams, edit_score, _search_by_edits),
+    "sorted_levenshtein": Scorer(fold_sorted, bigrams, edit_score, _search_by_edits),
+    "weighted": Scorer(fold, word_bigrams, weighted_score, best_weighted_pairs),
 }
 
 

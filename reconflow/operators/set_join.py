@@ -6,12 +6,11 @@ carried along. Reduce both sides to distinct texts first: the work grows with th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.functions.text import grams, word_trigrams
 from reconflow.operators.reshape import compute_once
 from reconflow.operators.signatures import (
     count_postings,
@@ -22,15 +21,6 @@ from reconflow.operators.signatures import (
     sharded_join,
     with_texts,
 )
-from reconflow.operators.skew import skew_join
-from reconflow.session import materialize
-
-_FRAGMENT_WIDTH = 6
-# A probe looks up all its fragments that only a few targets have, and at least its rarest few.
-_RARE_POSTINGS = 12
-_FEWEST_FRAGMENTS = 3
-# A lookalike may differ from the probe in this many more trigrams than the closest one does.
-_TRIGRAM_MARGIN = 12
 
 
 def jaccard_join(
@@ -62,7 +52,7 @@ def jaccard_join(
 
     counts = count_postings(tokens_of(targets, "target"))
     lookups, postings = early_tokens(probes, "probe"), early_tokens(targets, "target")
-    plausible = sharded_join(lookups, postings, counts).where(
+    plausible = sharded_join(lookups, postings).where(
         suffices(F.least("probe_room", "target_room"))
         & suffices(F.col("probe_size") - fewest_missing("probe", "target"))
         & suffices(F.col("target_size") - fewest_missing("target", "probe"))
@@ -73,41 +63,3 @@ def jaccard_join(
         .where(suffices(shared))
         .select(*kept, (shared / (sizes - shared)).alias("similarity"))
     )
-
-
-def lookalike_join(
-    probes: DataFrame, targets: DataFrame, exact_on: Sequence[str] = ()
-) -> DataFrame:
-    """For each folded probe, the targets worth scoring. Unlike the other joins, it can miss one.
-
-    They share one of the probe's most distinctive fragments, contain it or overlap it by about half
-    in any word order, and are nearly as close to it as the closest such target. ``exact_on`` names
-    columns that must be equal on both sides.
-    """
-    kept = dict.fromkeys([*probes.columns, *targets.columns])
-    probes, targets = register(probes, targets, word_trigrams)
-
-    def fragments_of(texts: DataFrame, side: str) -> DataFrame:
-        fragments = grams(F.concat(F.lit("  "), side, F.lit("   ")), _FRAGMENT_WIDTH)
-        each = texts.withColumn("fragment", F.explode(fragments))
-        return each.select(*marks(side), F.xxhash64(*exact_on, "fragment").alias("signature"))
-
-    postings = fragments_of(targets, "target")
-    counts = count_postings(postings)
-    rarest_first = Window.partitionBy("probe_id").orderBy("postings", "signature")
-    distinctive = (
-        skew_join(fragments_of(probes, "probe"), counts.hint("shuffle_hash"), "signature")
-        .withColumn("rarity", F.row_number().over(rarest_first))
-        .where((F.col("postings") <= _RARE_POSTINGS) | (F.col("rarity") <= _FEWEST_FRAGMENTS))
-    )
-    missing = fewest_missing("probe", "target")
-    gap = missing + fewest_missing("target", "probe")
-    pairs = materialize(
-        sharded_join(distinctive, postings, counts)
-        .where((missing == 0) | (3 * gap <= F.col("probe_length") + F.col("target_length")))
-        .select("probe_id", "target_id", gap.alias("gap"))
-    )
-    closest = pairs.groupBy("probe_id").agg(F.min("gap").alias("closest"))
-    is_close = F.col("gap") <= F.col("closest") + _TRIGRAM_MARGIN
-    close = skew_join(pairs, closest, "probe_id").where(is_close)
-    return with_texts(close, probes, targets, exact_on).select(*kept)

@@ -85,7 +85,8 @@ def count_postings(postings: DataFrame) -> DataFrame:
 def rank_by_rarity(rows: DataFrame, counts: DataFrame, side: str) -> DataFrame:
     """Number each text's signatures from 0, rarest first, in the column ``rarity``.
 
-    Signatures without postings take the first numbers and are then dropped, as they find nothing.
+    Each also gets its number of ``postings``. Those without any take the first numbers and are then
+    dropped, as they find nothing.
     """
     rarest_first = Window.partitionBy(f"{side}_id").orderBy(
         F.asc_nulls_first("postings"), "signature"
@@ -94,30 +95,43 @@ def rank_by_rarity(rows: DataFrame, counts: DataFrame, side: str) -> DataFrame:
         skew_join(rows, counts.hint("shuffle_hash"), "signature", "left")
         .withColumn("rarity", F.row_number().over(rarest_first) - 1)
         .where(F.isnotnull("postings"))
-        .drop("postings")
     )
 
 
+def with_counts(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """The probes that find any postings, with their number."""
+    counts = count_postings(postings).hint("shuffle_hash")
+    return skew_join(probes.drop("postings"), counts, "signature")
+
+
 def across_groups(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Change the signatures so that a ``probe_group`` never meets the same ``target_group``.
+    """Change the signatures so that none joins its largest group of postings with that group's probes.
 
-    Each group gets its own version of a signature, and a probe looks up all but its own. Rows with
-    a null group meet everything.
+    That group gets its own version of the signature, which only probes of other groups look up. The
+    pairs within smaller groups still meet, but they never outnumber the pairs between groups. Rows
+    with a null group meet everything.
     """
-    groups = postings.select("signature", "target_group").distinct()
-    is_own = is_true(F.col("probe_group") == F.col("target_group"))
-    signature = F.xxhash64("signature", "target_group")
-    lookups = probes.join(groups.hint("shuffle_hash"), "signature").where(~is_own)
+    sizes = postings.dropna(subset="target_group").groupBy("signature", "target_group").count()
+    largest = sizes.groupBy("signature").agg(
+        F.max_by("target_group", F.struct("count", "target_group")).alias("largest")
+    )
+    probes, postings = (
+        skew_join(rows, largest.hint("shuffle_hash"), "signature", "left")
+        for rows in (probes, postings)
+    )
+    plain, versioned = F.col("signature"), F.xxhash64("signature")
+    is_outsider = F.isnotnull("largest") & ~F.equal_null("probe_group", "largest")
+    looked_up = F.when(is_outsider, F.array(plain, versioned)).otherwise(F.array(plain))
+    posted = F.when(F.col("target_group") == F.col("largest"), versioned).otherwise(plain)
     return (
-        lookups.withColumn("signature", signature).drop("target_group"),
-        postings.withColumn("signature", signature),
+        probes.withColumn("signature", F.explode(looked_up)).drop("largest"),
+        postings.withColumn("signature", posted).drop("largest"),
     )
 
 
 def sharded_join(
     probes: DataFrame,
     postings: DataFrame,
-    counts: DataFrame,
     probe_id: str = "probe_id",
     posting_id: str = "target_id",
 ) -> DataFrame:
@@ -125,16 +139,18 @@ def sharded_join(
 
     The cost of this join lies in the pairs it checks, not the bytes it reads, so adaptive
     execution would neither split its hot keys nor keep its partitions apart. Here a row goes to one
-    shard of its own side, chosen by its id, and to every shard of the other side.
+    shard of its own side, chosen by its id, and to every shard of the other side. Each probe comes
+    with the number of its signature's ``postings``.
     """
     probes = materialize(probes)
     cell = ["signature", "probe_shard", "posting_shard"]
     cells = F.col("probe_shard") * F.col("posting_shard")
     grids = F.broadcast(
         probes.groupBy("signature")
-        .agg(F.ceil(F.count("*") / PROBES_PER_SHARD).alias("probe_shard"))
-        .join(counts.hint("shuffle_hash"), "signature")
-        .withColumn("posting_shard", F.ceil(F.col("postings") / POSTINGS_PER_SHARD))
+        .agg(
+            F.ceil(F.count("*") / PROBES_PER_SHARD).alias("probe_shard"),
+            F.ceil(F.max("postings") / POSTINGS_PER_SHARD).alias("posting_shard"),
+        )
         .where(cells > 1)
         .orderBy(cells.desc(), "signature")
         .limit(MOST_SHARDED_SIGNATURES)
@@ -150,7 +166,7 @@ def sharded_join(
             .repartition(work_partitions(rows.sparkSession), *cell)
         )
 
-    probes = place(probes, probe_id, "probe_shard", "posting_shard")
+    probes = place(probes.drop("postings"), probe_id, "probe_shard", "posting_shard")
     postings = place(postings, posting_id, "posting_shard", "probe_shard")
     # Spark's size estimates ignore explode, and could otherwise pick a broadcast of the postings.
     return probes.join(postings.hint("merge"), cell).drop("probe_shard", "posting_shard")

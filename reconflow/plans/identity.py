@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reconflow.functions.columns import quotient
 from reconflow.functions.text import fold
 from reconflow.operators.components import label_components
 from reconflow.operators.edit_join import Tolerance, edit_join, edit_self_join
@@ -18,8 +19,8 @@ from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sources.tables import Portal
 
-# This many of the most used names get their misspellings linked without comparing them in pairs.
-BUSIEST_NAMES = 24
+# A name is compared with those that equal it but for a stretch of one to three times this length.
+_GAP_STEP = 4
 
 
 def email_typos(pending: DataFrame, orders: OrderIndex, max_edits: int = 2) -> DataFrame:
@@ -96,9 +97,31 @@ def _alias_links(names: DataFrame, tolerance: Tolerance) -> DataFrame:
     A busy clinic has thousands of spellings that are near misses of each other. Each is first tied
     to its usual name. That already connects them, so they need only be compared with outsiders.
     """
-    busiest = names.orderBy(F.desc("submissions"), "folded_name").take(BUSIEST_NAMES)
-    usual = F.lit([row.folded_name for row in busiest]).cast("array<string>")
-    near = F.filter(usual, lambda other: tolerance.distance(F.col("folded_name"), other) >= 0)
-    grouped = materialize(names.select("folded_name", F.get(near, 0).alias("usual_name")))
+    grouped = materialize(_with_usual_names(names, tolerance))
     others = edit_self_join(grouped, "folded_name", tolerance, group="usual_name")
     return grouped.union(others.select("probe", "target"))
+
+
+def _with_usual_names(names: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each ``folded_name`` with the most used ``usual_name`` of which it is a near miss, if any.
+
+    A name is usual if it is used repeatedly, and more than any that differs from it in one short
+    stretch. That takes one aggregation, however many names are busy.
+    """
+    name, length = F.col("folded_name"), F.length("folded_name")
+    steps = F.greatest(quotient(length, _GAP_STEP) - F.col("skipped"), F.lit(0)).cast("int")
+    ends = F.left(name, F.col("head") * _GAP_STEP), F.right(name, (steps - F.col("head")) * _GAP_STEP)
+    repeated = names.where("submissions > 1")
+    gapped = (
+        repeated.withColumn("skipped", F.explode(F.lit([1, 2])))
+        .withColumn("head", F.explode(F.sequence(F.lit(0), steps)))
+        .select(F.xxhash64(name).alias("name"), "submissions", F.xxhash64("head", *ends).alias("ends"))
+    )
+    most = gapped.groupBy("ends").agg(F.max("submissions").alias("most"))
+    outdone = skew_join(gapped, most, "ends").where("submissions < most").select("name")
+    usual = repeated.join(outdone, F.xxhash64(name) == F.col("name"), "left_anti")
+    near = edit_join(names.select(name.alias("probe")), usual.toDF("target", "uses"), tolerance)
+    ties = near.groupBy(F.col("probe").alias("folded_name")).agg(
+        F.max_by("target", F.struct("uses", "target")).alias("usual_name")
+    )
+    return names.select(name).join(ties, "folded_name", "left")

@@ -19,13 +19,12 @@ from reconflow.operators.fuzzy import fuzzy_join
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import constant_table, stamp, union_all
 from reconflow.operators.set_join import jaccard_join
-from reconflow.operators.signatures import count_postings, sharded_join
+from reconflow.operators.signatures import sharded_join, with_counts
 from reconflow.plans.submissions import join_by_request
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
 
 MATCH_COLUMNS = ("matched_key", "score", "variant_id", "product_id", "account_id", "price")
-SEARCH_NARROWLY_FIRST_FROM = 20_000
 _NARROW_PERCENT = 62
 
 
@@ -205,7 +204,7 @@ def similar_accounts(
         order = [F.desc("similarity"), "account_id"]
         return top_per_group(best, ["probe"], order, count, position="position")
 
-    if min_percent >= _NARROW_PERCENT or names.count() < SEARCH_NARROWLY_FIRST_FROM:
+    if min_percent >= _NARROW_PERCENT:
         return search(names, min_percent)
     close = materialize(search(names, _NARROW_PERCENT))
     settled = close.where(F.col("position") == count).select("probe")
@@ -229,7 +228,7 @@ def confusable_accounts(latest_prices: DataFrame, threshold: int = 90) -> DataFr
     others = accounts.toDF("other_id", "signature")
     ids = ("account_id", "other_id")
     return (
-        sharded_join(links, others, count_postings(others), *ids)
+        sharded_join(with_counts(links, others), others, *ids)
         .where(F.col("account_id") != F.col("other_id"))
         .groupBy(F.least(*ids).alias("account_id_a"), F.greatest(*ids).alias("account_id_b"))
         .agg(

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reconflow.functions.text import grams
-from reconflow.operators import fuzzy, signatures
+from reconflow.operators import signatures
 from reconflow.operators.edit_join import Tolerance, edit_join, edit_self_join, slip_join
 from reconflow.operators.fuzzy import closest_row, fuzzy_join
 from reconflow.operators.set_join import jaccard_join
-from reconflow.plans import matching
-from tests.brute_force import edit_score, fold, levenshtein
+from reconflow.plans import identity, matching
+from tests.brute_force import edit_score, fold, levenshtein, weighted_score
 from tests.support import assert_rows, bag
 
 LETTERS = "abcdeé🙂 "
@@ -143,15 +143,62 @@ def test_fuzzy_join_keeps_to_exact_columns(spark, scorer, score):
     assert_rows(joined, [("Imaging Nrth", "basic", "North Imaging", score)])
 
 
-@pytest.mark.parametrize("search_near_first_from", [0, 1000])
-def test_fuzzy_join_finds_the_best_of_all_keys(spark, monkeypatch, search_near_first_from):
-    monkeypatch.setattr(fuzzy, "SEARCH_NEAR_FIRST_FROM", search_near_first_from)
+def test_fuzzy_join_finds_the_best_of_all_keys(spark):
     typed, offered = (related_texts(seed, [12, 25, 50]) for seed in (6, 7))
     best = {a: min((-edit_score(fold(a), fold(b)), b) for b in offered) for a in typed}
     joined = fuzzy_join(texts_as(spark, "a", typed), texts_as(spark, "b", offered), "a", "b", 85)
     assert_rows(joined, [(a, b, -score) for a, (score, b) in best.items() if -score >= 85])
 
 
+def made_up_words(dice: Random, count: int, shortest: int) -> list[str]:
+    return ["".join(dice.choices("aeioubdklmnrst", k=dice.randint(shortest, 9))) for _ in range(count)]
+
+
+def retyped(name: str, dice: Random, words: list[str]) -> str:
+    """The name with its words reordered, or with one added, dropped, misspelt or cut short."""
+    first, *rest = name.split()
+    misspelt = first[: len(first) // 2] + "x" + first[len(first) // 2 + 1 :]
+    ways = [*rest, first], [first, dice.choice(words), *rest], rest, [misspelt, *rest], [name[1:-1]]
+    return " ".join(dice.choice(ways)).strip() or name
+
+
+@pytest.mark.parametrize("threshold", [60, 86, 90, 96])
+def test_the_weighted_join_equals_scoring_all_pairs(spark, threshold):
+    dice = Random(threshold)
+    words = made_up_words(dice, 25, shortest=1)
+    offered = sorted({" ".join(dice.choices(words, k=dice.randint(1, 5))) for _ in range(30)})
+    typed = {retyped(name, dice, words) for name in offered * 2}
+    typed = sorted(typed | {retyped(name, dice, words) for name in sorted(typed)})
+    best = {a: min((-weighted_score(a, b), b) for b in offered) for a in typed}
+    sides = texts_as(spark, "a", typed), texts_as(spark, "b", offered)
+    joined = fuzzy_join(*sides, "a", "b", threshold, "weighted")
+    assert_rows(joined, [(a, b, -score) for a, (score, b) in best.items() if -score >= threshold])
+
+
+@pytest.mark.parametrize("keys", [300, 3_000, 30_000])
+def test_the_weighted_join_loses_no_match_as_the_catalog_grows(spark, monkeypatch, keys):
+    monkeypatch.undo()
+    dice = Random(keys)
+    words = made_up_words(dice, 150, shortest=4)
+    offered = sorted({" ".join(dice.sample(words, 3)) for _ in range(keys)})
+    sources = {retyped(name, dice, words): name for name in dice.sample(offered, 290)}
+    sides = texts_as(spark, "a", list(sources)), texts_as(spark, "b", offered)
+    found = dict(fuzzy_join(*sides, "a", "b", scorer="weighted").select("a", "score").collect())
+    reachable = {a: score for a, b in sources.items() if (score := weighted_score(a, b)) >= 90}
+    assert len(reachable) > 280 and all(found[a] >= score for a, score in reachable.items())
+
+
+def test_the_spellings_of_many_busy_names_are_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.undo()
+    dice = Random(0)
+    busy = [" ".join([*made_up_words(dice, 2, shortest=6), "imaging"]) for _ in range(200)]
+    spellings = {name[:at] + "x" + name[at + 1 :]: name for name in busy for at in range(len(name))}
+    uses = [*((name, 50) for name in busy), *((typo, dice.randint(1, 3)) for typo in spellings)]
+    names = spark.createDataFrame(uses, "folded_name string, submissions long")
+    links = identity._alias_links(names, Tolerance.of_score(90))
+    assert_rows(links, [*zip(busy, busy), *spellings.items()])
+
+
 def test_closest_row_breaks_ties_by_key(spark):
     offered = texts_as(spark, "key", ["abcdefghiy", "abcdefghix", "other"])
     assert_rows(closest_row(offered, "key", "ABCDEFGHIJ"), [("abcdefghix", 90)])
@@ -170,8 +217,9 @@ def test_searching_narrowly_first_suggests_the_same_accounts(spark, monkeypatch)
         (f"A{number % 20}", name) for number, name in enumerate(related_texts(9, [8, 15, 30]))
     ]
     priced = spark.createDataFrame(priced, "account_id string, account_name string")
+    narrowly_first = bag(matching.similar_accounts(names, priced, 3, 50))
+    monkeypatch.setattr(matching, "_NARROW_PERCENT", 50)
     at_once = bag(matching.similar_accounts(names, priced, 3, 50))
-    monkeypatch.setattr(matching, "SEARCH_NARROWLY_FIRST_FROM", 0)
-    assert bag(matching.similar_accounts(names, priced, 3, 50)) == at_once
+    assert narrowly_first == at_once
     third_best = [similarity for _, _, similarity, position in at_once if position == 3]
     assert min(third_best) < 0.6 and max(third_best) > 0.7
