@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from reconflow.functions.times import day_of
 from reconflow.operators.reshape import union_all
 from reconflow.operators.timeline import along_time
-from reconflow.session import materialize, ship_with_tasks
+from reconflow.session import materialize, ship_with_tasks, work_partitions
 
 ship_with_tasks(__name__)
 
+# A key's blocks are cut into ranges of this many pairs, which different tasks spell out.
+PAIRS_PER_RANGE = 10_000
 _BLOCKS = (
     "array<struct<left_day int, left_used bigint, right_day int, right_used bigint, size bigint>>"
 )
@@ -53,10 +55,12 @@ def pair_off(
     def blocks(calendar: pd.Series) -> pd.Series:
         return calendar.map(lambda counts: _allot(counts, tolerance_days))
 
-    step = F.col("step")
+    step, first = F.col("step"), F.col("first_step")
     places = (
         calendars.select(by, F.inline(blocks("days")))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), "size")))
+        .withColumn("first_step", F.explode(F.sequence(F.lit(1), "size", F.lit(PAIRS_PER_RANGE))))
+        .repartition(work_partitions(left.sparkSession), by, "left_day", "right_day", first)
+        .withColumn("step", F.explode(F.sequence(first, F.least("size", first + PAIRS_PER_RANGE - 1))))
         .select(
             by,
             "left_day",

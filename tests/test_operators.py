@@ -13,7 +13,7 @@ from reconflow.operators.timeline import along_time, as_of_join, bursts, nearest
 from reconflow.operators.totals import subtotals
 from tests import brute_force
 from tests.inputs import at
-from tests.support import assert_rows, bag, configured
+from tests.support import assert_rows, bag, configured, plan_text
 
 
 def events(seed: int, count: int, step: timedelta, steps: int) -> list[tuple]:
@@ -109,7 +109,8 @@ def test_a_burst_goes_on_while_gaps_are_within_the_limit(spark):
     )
 
 
-def test_pair_off_equals_going_down_the_ranked_pairs(spark):
+def test_pair_off_equals_going_down_the_ranked_pairs(spark, monkeypatch):
+    monkeypatch.setattr("reconflow.operators.assignment.PAIRS_PER_RANGE", 2)
     left, right = (events(seed, 150, timedelta(hours=12), 70) for seed in (2, 3))
     ranked = sorted(
         (abs((t.date() - u.date()).days), t, a, u, b)
@@ -134,6 +135,8 @@ def test_pair_off_equals_going_down_the_ranked_pairs(spark):
         found.select("a", "b", "days_apart"),
         [(a, *partners.get(a, (None, None))) for _, _, a in left],
     )
+    below_the_pairs = plan_text(found).split("explode(sequence(first_step")[1]
+    assert "first_step" in below_the_pairs.split("Exchange")[1].splitlines()[0]
 
 
 @pytest.mark.parametrize("links_per_batch", [2, 10_000])
