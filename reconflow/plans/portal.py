@@ -36,13 +36,18 @@ def all_orders(portal: Portal) -> DataFrame:
     return portal.orders.withColumnRenamed("id", "order_id")
 
 
-def recent_orders(portal: Portal, run_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per order of a real user within the lookback, with the user's normalised email."""
+def real_orders(portal: Portal) -> DataFrame:
+    """One row per order of a real user, dated or not, with the user's normalised email."""
     customers = real_users(portal.users).select(
         F.col("id").alias("customer_id"), normalize_email("email").alias("email")
     )
+    return all_orders(portal).join(customers, "customer_id").drop("customer_id")
+
+
+def recent_orders(portal: Portal, run_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """The :func:`real_orders` within a run's lookback."""
     in_lookback = since_midnight("ordered_at", run_at, settings.order_lookback_days)
-    return all_orders(portal).where(in_lookback).join(customers, "customer_id").drop("customer_id")
+    return real_orders(portal).where(in_lookback)
 
 
 def store_names(portal: Portal) -> DataFrame:
@@ -59,12 +64,17 @@ def with_kits(orders: DataFrame, portal: Portal) -> DataFrame:
     return _join_kits(orders, portal, "inner").dropna(subset="kit_code").drop("product_sku")
 
 
-def order_details(portal: Portal, run_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """Recent orders, once per source, line item and fulfillment; missing ones leave nulls."""
-    named = recent_orders(portal, run_at, settings).join(store_names(portal), "order_id", "left")
+def with_details(orders: DataFrame, portal: Portal) -> DataFrame:
+    """Each order once per source, line item and fulfillment; missing ones leave nulls."""
+    named = orders.join(store_names(portal), "order_id", "left")
     return _join_kits(named, portal, "left").select(*DETAIL_COLUMNS)
 
 
+def order_details(portal: Portal, run_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """The details of the orders within a run's lookback."""
+    return with_details(recent_orders(portal, run_at, settings), portal)
+
+
 def newest_details(details: DataFrame, limit: int = 1000) -> DataFrame:
     """The ``limit`` newest rows of :func:`order_details`, with their ``position``."""
     ties = map(F.asc_nulls_last, ("order_id", "store_order_name", "product_sku", "kit_code"))

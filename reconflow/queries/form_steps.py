@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +113,9 @@ def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portal's six tables joined over a year, to find orders older than the lookback."""
-    whole_year = replace(DEFAULTS, order_lookback_days=365)
-    return portal.order_details(Snapshot(spark, data_dir).portal, RUN_AT, whole_year)
+    """The portal's six tables joined for all orders of real users, also old and undated ones."""
+    tables = Snapshot(spark, data_dir).portal
+    return portal.with_details(portal.real_orders(tables), tables)
 
 
 def match_by_kit(spark: SparkSession, data_dir: str) -> DataFrame:

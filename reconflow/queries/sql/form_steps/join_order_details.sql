@@ -7,4 +7,3 @@ LEFT JOIN portal_order_sources sources ON sources.order_id = orders.id
 LEFT JOIN portal_line_items lines ON lines.order_id = orders.id
 LEFT JOIN portal_fulfillments fulfillments ON fulfillments.line_item = lines.id
 LEFT JOIN portal_kits kits ON kits.id = fulfillments.kit_id
-WHERE ordered_at >= TIMESTAMP '2022-06-30'

@@ -8,12 +8,23 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from reconflow.jobs import intake
-from reconflow.plans import catalog
+from reconflow.plans import catalog, portal
 from reconflow.sinks.history import VariantHistory
 from reconflow.sinks.stored import read_table
 from reconflow.sources import database, sheets
-from reconflow.sources.tables import Tables
-from tests.inputs import RUN_AT, at, listing_page, order_body, poll, price, response, table, variant
+from reconflow.sources.tables import SCHEMAS, Tables
+from tests.inputs import (
+    RUN_AT,
+    at,
+    listing_page,
+    order_body,
+    poll,
+    portal_tables,
+    price,
+    response,
+    table,
+    variant,
+)
 from tests.support import assert_rows
 
 
@@ -146,6 +157,23 @@ def test_a_read_by_key_keeps_null_and_repeated_keys(spark, embedded_database):
     assert_rows(rows, [(1, 1), (1, 1), (None, 2), (900, None)])
 
 
+def test_the_portal_is_read_from_its_database(spark, embedded_database):
+    connection, execute = embedded_database
+    orders = {"email": "a@mail.example", "kit": "k1", "name": "#1"}, {"ordered_at": at("04-30")}
+    for name, rows in portal_tables(*orders).items():
+        columns = SCHEMAS[name].replace("string", "VARCHAR(40)").replace("_ntz", "")
+        execute(f"CREATE TABLE {name} ({columns})")
+        for row in rows:
+            given = {k: v if isinstance(v, int) else f"'{v}'" for k, v in row.items() if v is not None}
+            values = ", ".join(map(str, given.values()))
+            execute(f"INSERT INTO {name} ({', '.join(given)}) VALUES ({values})")
+    tables = Tables(spark, "unused", database.read_portal(spark, connection, RUN_AT)).portal
+    assert_rows(
+        portal.with_details(portal.real_orders(tables), tables),
+        [(1, at("06-22"), "LP1", "#1", False, "a@mail.example", None, "K1")],
+    )
+
+
 def test_unreadable_successes_are_quarantined(spark, tmp_path):
     cut = response(2, "form:2", "06-01", body=order_body(2)[:-1])
     log = [
