@@ -10,14 +10,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow import files
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import empty_table, stamp, union_all
+from reconflow.operators.skew import skew_join
 
 _COMMIT = "commit"
+# Rows that are looked up by a key are sorted by one of its hash buckets, in small row groups.
+_BUCKET = "key_bucket"
+_BUCKETS = 1 << 14
+_ROWS_PER_GROUP = 4096
 
 
 def commits(spark: SparkSession, path: str) -> list[int]:
@@ -43,10 +48,12 @@ def publish(
     return commit
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), commit: int | None = None
+) -> DataFrame:
     """Store ``rows`` as the table's new version, and return them as stored."""
     spark = rows.sparkSession
-    commit = publish(spark, path, rows.write.partitionBy(list(partition_by)).parquet)
+    commit = publish(spark, path, rows.write.partitionBy(list(partition_by)).parquet, commit)
     return spark.read.schema(rows.schema).parquet(_commit_folder(path, commit)).select(rows.columns)
 
 
@@ -87,7 +94,11 @@ class Log:
 
     def append(self, rows: DataFrame, commit: int | None = None) -> int:
         typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._empty.dtypes[:-1]]
-        writer = rows.selectExpr(*typed).write.partitionBy(self._partition_by)
+        rows, options = rows.selectExpr(*typed), {}
+        if _BUCKET in self.columns:
+            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+            options = {"parquet.block.row.count.limit": _ROWS_PER_GROUP}
+        writer = rows.write.options(**options).partitionBy(self._partition_by)
         return publish(self.spark, self.path, writer.parquet, commit)
 
     def read(self, only: Sequence[int] | None = None, with_commit: bool = False) -> DataFrame:
@@ -104,7 +115,8 @@ class KeyedTable:
     """A table with one row per key, changed by upserts that write only the changed rows.
 
     Every ``compact_every`` upserts, the changes are folded into a full snapshot. Folders older
-    than the newest two snapshots are no longer read and may be expired.
+    than the newest two snapshots are no longer read and may be expired. ``lookup_by`` names the
+    one of the keys by which :meth:`lookup` finds rows without reading the rest.
     """
 
     def __init__(
@@ -114,12 +126,15 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_every: int = 20,
+        lookup_by: str | None = None,
     ) -> None:
         self.keys = list(keys)
         self._compact_every = compact_every
+        self._lookup_by = lookup_by
+        schema = f"{schema}, {_BUCKET} int" if lookup_by else schema
         self._snapshots = Log(spark, f"{path}/snapshots", schema)
         self._changes = Log(spark, f"{path}/changes", f"{schema}, withdrawn boolean")
-        self.columns = self._snapshots.columns
+        self.columns = [name for name in self._snapshots.columns if name != _BUCKET]
 
     def upsert(
         self, rows: DataFrame, withdraw: DataFrame | None = None, commit: int | None = None
@@ -128,9 +143,9 @@ class KeyedTable:
         changes = stamp(rows, withdrawn=False)
         if withdraw is not None:
             changes = union_all(changes, stamp(withdraw.select(self.keys), withdrawn=True))
-        commit = self._changes.append(changes, commit)
+        commit = self._changes.append(self._bucketed(changes), commit)
         if len(self._parts(commit + 1)[1]) >= self._compact_every:
-            self._snapshots.append(self.read(before=commit + 1), commit)
+            self._snapshots.append(self._bucketed(self.read(before=commit + 1)), commit)
 
     def upserted(self, commit: int) -> DataFrame:
         """The rows that one commit inserted or replaced."""
@@ -138,15 +153,33 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a commit."""
+        return self._current(before, F.lit(True))
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of :meth:`read` whose ``lookup_by`` is in ``wanted``, which is read twice.
+
+        The wanted buckets, a bounded list, are pushed down so that Parquet skips other row groups.
+        """
+        values = wanted.select(self._lookup_by).dropna()
+        buckets = self._bucketed(values).select(_BUCKET).distinct().toArrow()[_BUCKET].to_pylist()
+        listed = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false")
+        return skew_join(self._current(before, listed), values.distinct(), self._lookup_by, "left_semi")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if not self._lookup_by:
+            return rows
+        return rows.withColumn(_BUCKET, F.pmod(F.hash(self._lookup_by), F.lit(_BUCKETS)))
+
+    def _current(self, before: int | None, where: Column) -> DataFrame:
         snapshot, later = self._parts(before)
-        changes = self._changes.read(later, with_commit=True)
+        changes = self._changes.read(later, with_commit=True).where(where)
         if len(later) > 1:
             changes = top_per_group(changes, self.keys, [F.desc(_COMMIT)])
         rows = changes.where(~F.col("withdrawn")).select(self.columns)
         if not snapshot:
             return rows
-        unchanged = self._snapshots.read(snapshot).join(changes, self.keys, "left_anti")
-        return rows.unionByName(unchanged)
+        earlier = self._snapshots.read(snapshot).where(where).select(self.columns)
+        return rows.unionByName(earlier.join(changes, self.keys, "left_anti"))
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest usable snapshot, if any, and the commits of the changes after it."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reconflow.functions.times import hour_start, read_time, time_slot
 from reconflow.operators.reshape import among, stamp, union_all
-from reconflow.operators.skew import skew_join
 from reconflow.plans import replies, submissions
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
@@ -117,22 +116,18 @@ def follow_failures(responses: DataFrame, folder: str, store: str, failures: int
     """Work off a stream of replies and return the stored ``alerts`` for requests that keep failing.
 
     A late success can fall anywhere among a request's failures, so no fixed-size state could
-    replace them. They are kept in the narrow log ``attempts``, and a batch recomputes the alerts
-    of the requests that it mentions.
+    replace them. They are kept in the narrow table ``attempts``. A batch looks up those of the
+    requests that it mentions, and recomputes their alerts.
     """
-    spark = responses.sparkSession
-    attempts = Log(spark, f"{folder}/attempts", _ATTEMPT)
-    alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT, ["request_key"])
+    spark, key = responses.sparkSession, "request_key"
+    attempts = KeyedTable(spark, f"{folder}/attempts", _ATTEMPT, [key, "response_id"], lookup_by=key)
+    alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT, [key], lookup_by=key)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        attempts.append(batch, number)
-        keys = attempts.read([number]).select("request_key").distinct()
-        failed = attempts.read().where(~F.col("created")).groupBy("request_key").count()
-        troubled = failed.where(F.col("count") >= failures).join(keys, "request_key", "left_semi")
-        suspects = skew_join(attempts.read(), troubled, "request_key", "left_semi")
-        raised = materialize(replies.failure_alerts(materialize(suspects.distinct()), failures))
-        standing = alerts.read(before=number).join(keys, "request_key", "left_semi")
-        alerts.upsert(raised, standing.join(raised, "request_key", "left_anti"), number)
+        attempts.upsert(batch.dropDuplicates(attempts.keys), commit=number)
+        raised = materialize(replies.failure_alerts(materialize(attempts.lookup(batch)), failures))
+        standing = alerts.lookup(batch, before=number)
+        alerts.upsert(raised, standing.join(raised, key, "left_anti"), number)
 
     typed = replies.read_orders(replies.order_responses(responses, store))
     drain(typed.dropna(subset="request_key").select(attempts.columns), folder, on_batch)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.functions.columns import is_true
-from reconflow.operators.skew import skew_join
 from reconflow.plans import reconcile, submissions
 from reconflow.session import materialize, together
 from reconflow.settings import DEFAULTS, Settings
@@ -26,8 +25,9 @@ _QUEUE = f"request_key string, {_ENTRY}"
 class PendingQueue:
     """The pending submissions for one state of the portal and one run time, stored in ``folder``.
 
-    Beside the ``queue``, ``seen`` holds the newest copy of every submission, and ``rejected`` lists
-    the unusable ones.
+    Beside the ``queue``, ``seen`` holds the newest copy of every submission, ``by_email`` the usable
+    ones again, and ``rejected`` lists the unusable ones. A batch looks up only the submissions and
+    the emails that it mentions.
     """
 
     def __init__(
@@ -42,8 +42,11 @@ class PendingQueue:
         self._orders = orders
         self._run_at = run_at
         self._settings = settings
-        self._seen = KeyedTable(spark, f"{folder}/seen", _SEEN, ["submission_id"])
-        self._queue = KeyedTable(spark, f"{folder}/queue", _QUEUE, ["request_key"])
+        by_id = {"keys": ["submission_id"], "lookup_by": "submission_id"}
+        by_email = {"keys": ["email", "submission_id"], "lookup_by": "email"}
+        self._seen = KeyedTable(spark, f"{folder}/seen", _SEEN, **by_id)
+        self._usable = KeyedTable(spark, f"{folder}/by_email", _ENTRY, **by_email)
+        self._queue = KeyedTable(spark, f"{folder}/queue", _QUEUE, **by_email)
         self._rejected = Log(spark, f"{folder}/rejected", "submission_id string, reason string")
 
     def read(self) -> DataFrame:
@@ -57,10 +60,10 @@ class PendingQueue:
 
     def refresh(self) -> None:
         """Reconsider every submission. This is due whenever the portal or the clock has moved."""
-        self._reconsider(self._seen.read(), self._queue.read())
+        self._reconsider(self._usable.read(), self._queue.read())
 
     def _on_batch(self, assessed: DataFrame, number: int) -> None:
-        known = self._seen.read(before=number).select(
+        known = self._seen.lookup(assessed, before=number).select(
             "submission_id",
             F.col("fetched_at").alias("known_at"),
             F.col("email").alias("former_email"),
@@ -69,22 +72,23 @@ class PendingQueue:
         is_news = ~is_true(F.col("fetched_at") <= F.col("known_at"))
         self._seen.upsert(newest.join(known, "submission_id", "left").where(is_news), commit=number)
 
-        # Being pending depends only on the submissions with the same email.
         changed = self._seen.upserted(number)
-        emails = changed.select(F.explode(F.array("email", "former_email")).alias("email"))
-        affected, queued = (
-            skew_join(table.read(), emails.distinct(), "email", "left_semi")
-            for table in (self._seen, self._queue)
-        )
+        stays = F.isnull("exclusion") & F.equal_null("email", "former_email")
+        left = changed.where(~stays).select(F.col("former_email").alias("email"), "submission_id")
         together(
+            lambda: self._usable.upsert(submissions.usable(changed), left.dropna(), number),
             lambda: self._rejected.append(submissions.rejected(changed), number),
-            lambda: self._reconsider(materialize(affected), queued),
         )
 
-    def _reconsider(self, seen: DataFrame, queued: DataFrame) -> None:
-        """Replace the ``queued`` entries of some emails by what their ``seen`` rows call for."""
-        waiting = reconcile.pending(
-            submissions.usable(seen), self._orders, self._run_at, self._settings
+        # Being pending depends only on the submissions with the same email.
+        emails = changed.select(F.explode(F.array("email", "former_email")).alias("email"))
+        affected, queued = together(
+            lambda: materialize(self._usable.lookup(emails)), lambda: self._queue.lookup(emails)
         )
+        self._reconsider(affected, queued)
+
+    def _reconsider(self, usable: DataFrame, queued: DataFrame) -> None:
+        """Replace the ``queued`` entries of some emails by what their ``usable`` rows call for."""
+        waiting = reconcile.pending(usable, self._orders, self._run_at, self._settings)
         waiting = materialize(waiting.select("*", submissions.request_key()))
-        self._queue.upsert(waiting, withdraw=queued.join(waiting, "request_key", "left_anti"))
+        self._queue.upsert(waiting, withdraw=queued.join(waiting, self._queue.keys, "left_anti"))

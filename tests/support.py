@@ -69,7 +69,18 @@ def plan_text(rows: DataFrame, mode: str = "simple") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan, and return how many rows its file scans gave."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+
+
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -102,8 +113,11 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     _assert_equal_bags(bag(actual), Counter(tuple(map(_hashable, row)) for row in expected))
 
 
-def assert_matches_statement(actual: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_statement(
+    actual: DataFrame, data_dir: str, statement: str, may_be_empty: bool = False
+) -> None:
     expected = run_statement(data_dir, statement)
+    assert expected.num_rows or may_be_empty, "A comparison without expected rows proves nothing."
     assert actual.columns == expected.column_names
     _assert_equal_bags(bag(actual), bag(expected))
 

@@ -9,7 +9,7 @@ from reconflow.sinks.history import VariantHistory
 from reconflow.sinks.reports import Report
 from reconflow.sinks.stored import KeyedTable, Log, read_table, replace_partitions, replace_table
 from tests.inputs import table, variant
-from tests.support import Stopped, assert_rows, bag, stop_at
+from tests.support import Stopped, assert_rows, bag, rows_scanned, stop_at
 
 PAIRS = "key string, value int"
 
@@ -68,6 +68,17 @@ def test_upserts_and_withdrawals_survive_compaction(spark, tmp_path):
     assert_rows(stored.read(before=1), [("a", 1), ("b", 1), ("c", 1)])
 
 
+def test_a_lookup_of_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2, lookup_by="key")
+    rows = spark.range(600_000).selectExpr("string(id) AS key", "1 AS value")
+    stored.upsert(rows)
+    stored.upsert(rows.where("key = '7'").withColumn("value", F.lit(2)))
+    stored.upsert(rows.limit(0), withdraw=rows.where("key = '8'"))
+    found = stored.lookup(spark.range(7, 22).selectExpr("string(id) AS key"))
+    assert rows_scanned(found) < 100_000
+    assert_rows(found, [("7", 2), *((str(key), 1) for key in range(9, 22))])
+
+
 def test_history_is_stored_in_upper_case_and_read_in_lower_case(spark, tmp_path):
     rows = table(spark, "variant_history", [variant(1, "A1|North")])
     VariantHistory(spark, str(tmp_path)).append(rows)
