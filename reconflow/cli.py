@@ -12,11 +12,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from reconflow import files
-from reconflow.jobs import catalog_sync, daily, form_orders, intake, marketplace_orders
+from reconflow.jobs import (
+    catalog_sync,
+    daily,
+    form_orders,
+    intake,
+    marketplace_orders,
+    settlement,
+    warehouse_catalog,
+)
 from reconflow.jobs.run import Run
 from reconflow.session import build_session
 from reconflow.settings import DEFAULTS, Settings
-from reconflow.sinks import dry_run, senders
+from reconflow.sinks import dry_run, senders, warehouse
 from reconflow.sinks.outbox import Sender
 from reconflow.sinks.stored import replace_table
 from reconflow.sources import database, sheets
@@ -46,6 +54,20 @@ def run_catalog(spark: SparkSession, args: Arguments) -> str:
     return _counted(variants, "variants published")
 
 
+def run_new_products(spark: SparkSession, args: Arguments) -> str:
+    """Publish the products that a store lacks, reading and writing warehouse tables by name."""
+    run = _run(spark, args)
+    history = warehouse_catalog.create_missing_products(
+        run, _live_sender(run, args), args.price_table, args.history_table, args.write_mode
+    )
+    return _counted(history, f"variants in {args.history_table}")
+
+
+def run_settle(spark: SparkSession, args: Arguments) -> str:
+    """Look in the portal for the orders of requests whose success reply was unreadable."""
+    return settlement.settle_doubts(_run(spark, args)).summary.first().notice
+
+
 def run_marketplace(spark: SparkSession, args: Arguments) -> str:
     """Create an order for each registered marketplace buyer."""
     run = _run(spark, args)
@@ -116,6 +138,10 @@ _OPTIONS = {
         "type": pkgutil.resolve_name,
         "help": "module:function that sends one request; without it, a dry run in OUTPUT/dry_run",
     },
+    "connections": {"type": int, "default": 8, "help": "requests in flight at once (default: 8)"},
+    "price-table": {"help": "name of the warehouse table of prices"},
+    "history-table": {"help": "name of the warehouse table of published variants"},
+    "write-mode": {"choices": warehouse.WRITE_MODES, "default": "append"},
     "start": {"type": int, "help": "the lowest user number to take"},
     "batch-size": {"type": int, "help": "the number of sheet rows to take"},
     "resume": {"action": "store_true", "help": "go on from where the last run stopped"},
@@ -133,17 +159,20 @@ _OPTIONS = {
     "name": {"help": "module and query, such as orders.request_outcomes"},
 }
 _JOB = "input output store"
+_SENDING = "settings sender connections"
 _FORM_SOURCES = "pages page-per-file database"
 # Each command's function, its required options and its other options.
 _COMMANDS = {
-    "daily": (run_daily, _JOB, f"run-at settings sender {_FORM_SOURCES} inventory-export"),
-    "form-orders": (
-        run_form_orders,
-        _JOB,
-        f"run-at settings sender {_FORM_SOURCES} inventory-export",
+    "daily": (run_daily, _JOB, f"run-at {_SENDING} {_FORM_SOURCES} inventory-export"),
+    "form-orders": (run_form_orders, _JOB, f"run-at {_SENDING} {_FORM_SOURCES} inventory-export"),
+    "catalog": (run_catalog, _JOB, f"run-at {_SENDING}"),
+    "new-products": (
+        run_new_products,
+        f"{_JOB} sender price-table history-table",
+        "run-at settings connections write-mode",
     ),
-    "catalog": (run_catalog, _JOB, "run-at settings sender"),
-    "marketplace": (run_marketplace, _JOB, "settings sender start batch-size resume sheet-export"),
+    "marketplace": (run_marketplace, _JOB, f"{_SENDING} start batch-size resume sheet-export"),
+    "settle": (run_settle, _JOB, "settings"),
     "review": (run_review, _JOB, f"run-at settings {_FORM_SOURCES}"),
     "backfill": (run_backfill, f"{_JOB} first-run last-run", "settings"),
     "follow": (run_follow, f"stream {_JOB}", "run-at settings"),
@@ -197,7 +226,8 @@ def _raw_sources(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
 
 
 def _live_sender(run: Run, args: Arguments) -> Sender:
-    return senders.per_request(args.sender, files.qualified(run.spark, run.folder("receipts")))
+    receipts_dir = files.qualified(run.spark, run.folder("receipts"))
+    return senders.LiveSender(args.sender, receipts_dir, args.connections)
 
 
 def _order_sender(run: Run, args: Arguments) -> Sender:

@@ -29,15 +29,6 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def is_smaller_than(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether a file or folder holds under ``size`` bytes. Stops listing once it knows."""
-    system, location = _open(spark, path)
-    listing = system.listFiles(location, True)
-    while size > 0 and listing.hasNext():
-        size -= listing.next().getLen()
-    return size > 0
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _open(spark, path)
     system.mkdirs(location)

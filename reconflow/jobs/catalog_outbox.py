@@ -1,78 +1,132 @@
-"""Catalog changes as ordered requests: a create, and a delete that waits for it."""
+"""Catalog changes as ordered requests: a create, and a delete that waits for its variants."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconflow.functions.columns import is_true
 from reconflow.functions.json_text import record, render
-from reconflow.operators.ranking import top_per_group
+from reconflow.functions.times import moment
 from reconflow.operators.reshape import among, stamp, union_all
 from reconflow.plans import catalog, documents, prices, replies
+from reconflow.session import materialize, together
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.outbox import Outbox, Sender
+from reconflow.sinks.stored import Log, replace_table
 
 _DETAILS = (
     "change_key string, product_short_name string, step int, target_product_id bigint, "
-    "variant_count bigint"
+    "variant_count bigint, checksum string, run_at timestamp_ntz"
 )
+_PAGE = "checksum string, product_short_name string, page bigint, variants string"
 # A delete has also done its work if it returns no content or finds the product gone.
 _GONE_CODES = (204, 404)
 
+Logged = TypeVar("Logged")
+
 
 class CatalogOutbox:
-    """The stored requests and replies of all catalog changes made from one folder."""
+    """The stored requests and replies of all catalog changes made from one folder.
+
+    A create holds only its product's heading. The variants lie beside it in ``pages``, once for all
+    stores, so no row grows with the number of accounts. The few rows that this class brings to the
+    driver are one per store and product.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         gone = F.col("request_key").endswith(":delete") & among("status_code", _GONE_CODES)
-        self._outbox = Outbox(
-            spark, f"{folder}/outbox", replies.has_success_code() | gone, _DETAILS
-        )
+        accepted = replies.has_success_code() | gone
+        self._outbox = Outbox(spark, f"{folder}/outbox", accepted, _DETAILS)
+        self._pages = Log(spark, f"{folder}/outbox/pages", _PAGE)
+        self._logged = Log(spark, f"{folder}/outbox/logged", "change_key string, history string")
+        self._quarantine = f"{folder}/unconfirmed_creates"
+
+    def recover(self, sender: Sender) -> None:
+        """Learn what a stopped run got accepted. This must come before anything is planned."""
+        self._outbox.recover(sender)
+
+    def last_creates(self, store: str) -> dict[str, bool]:
+        """For each product that was ever queued, whether its newest create was accepted."""
+        creates = self._requests("create").where(F.col("env") == store)
+        tried = creates.join(self._outbox.outcomes(), "request_key", "left")
+        newest = tried.groupBy("product_short_name").agg(F.max_by(is_true(F.col("accepted")), "commit"))
+        return dict(newest.collect())
 
     def enqueue(
-        self, plan: DataFrame, latest_prices: DataFrame, settings: Settings = DEFAULTS
-    ) -> None:
-        """Queue the plan's changes, unless they were queued for the very same prices before.
+        self,
+        plan: DataFrame,
+        latest_prices: DataFrame,
+        run_at: datetime,
+        settings: Settings = DEFAULTS,
+    ) -> list[str]:
+        """Queue the plan's changes, and return the keys of those that are still to be made.
 
-        A change is queued whole or not at all. Otherwise a rerun, seeing the product just created
-        in the listings, would add a request to delete it.
+        A key stands for the prices and the listing to replace. A create that was queued for others
+        is not returned, which retires it. A product that was accepted with these very prices is
+        done, even though its new listing now looks like one to replace.
         """
-        checksum = F.hex(F.bit_xor(F.xxhash64(*prices.PRICE_COLUMNS)))
-        key = F.concat_ws(":", F.lit("product"), *catalog.STORE_PRODUCT, "checksum")
-        changes = (
-            plan.where(among("action", ["create", "replace"]))
-            .withColumn("checksum", latest_prices.select(checksum).scalar())
-            .withColumn("change_key", key)
-            .join(self._outbox.requests().select("change_key"), "change_key", "left_anti")
-        )
-        products = documents.product_documents(latest_prices, settings)
-        creates = stamp(changes.join(products, "product_short_name"), step=1, operation="create")
-        old_id = F.col("old_product_id")
-        deletes = stamp(
-            changes.where(old_id.isNotNull()),
-            step=2,
-            operation="delete",
-            target_product_id=old_id,
-            document=render(record(product=record(id=old_id))),
-        )
-        request_key = F.concat_ws(":", "change_key", "operation")
-        self._outbox.enqueue(union_all(creates, deletes).withColumn("request_key", request_key))
+        terms = F.lit(repr((settings.products, settings.product_options)))
+        hashes = F.bit_xor(F.xxhash64(terms, *prices.PRICE_COLUMNS))
+        (checksum,) = latest_prices.select(F.hex(hashes)).first()
+        same_prices = F.col("checksum") == F.lit(checksum)
+        key = F.concat_ws(":", F.lit("product"), *catalog.STORE_PRODUCT, "checksum", "old_product_id")
+        changes = plan.where(among("action", ["create", "replace"]))
+        changes = stamp(changes, checksum=checksum, run_at=moment(run_at)).withColumn("change_key", key)
+        done = self._accepted_creates().where(same_prices)
+        due = changes.join(done, catalog.STORE_PRODUCT, "left_anti").collect()
+        keys = [change.change_key for change in due]
+
+        def store_pages() -> None:
+            paged = self._pages.read().where(same_prices & (F.col("page") == 1))
+            unpaged = {change.product_short_name for change in due}
+            unpaged -= {row[0] for row in paged.select("product_short_name").collect()}
+            if unpaged:
+                wanted = latest_prices.where(among("product_short_name", sorted(unpaged)))
+                pages = documents.variant_pages(documents.variant_records(wanted, settings))
+                self._pages.append(stamp(pages, checksum=checksum, variants=render("variants")))
+
+        if keys:
+            requests = _requests_for(changes.where(among("change_key", keys)), settings)
+            together(store_pages, lambda: self._outbox.enqueue(requests))
+        return keys
 
-    def send_creates(self, sender: Sender) -> None:
-        """Send each product's newest create if it is outstanding; older ones are out of date."""
-        newest = top_per_group(self._requests("create"), catalog.STORE_PRODUCT, [F.desc("commit")])
-        self._outbox.deliver(sender, newest)
+    def send_creates(self, sender: Sender, change_keys: Sequence[str]) -> None:
+        """Send these changes' creates. The sender gets one row per page, to join or to stream."""
+        if change_keys:
+            due = self._requests("create").where(among("change_key", change_keys))
+            self._outbox.deliver(sender, due, expand=self._with_pages)
+
+    def log_variants(self, history: str, write: Callable[[DataFrame], Logged]) -> Logged:
+        """Pass ``write`` the created variants that the named history has not been given yet.
+
+        Their ``update_ts`` is the time of the run that read their prices. A create whose reply lacks
+        some of its variants gives none, and its replies are listed in ``unconfirmed_creates``. After
+        a stop, ``write`` may get the same variants again.
+        """
+        logged = self._logged.read().where(F.col("history") == history)
+        raw = self._accepted_creates().join(logged, "change_key", "left_anti")
+        variants = materialize(catalog.whole_variants_in(catalog.read_product_replies(raw)))
+        replied = variants.groupBy("change_key", "variant_count").count()
+        keys = [row.change_key for row in replied.where("count >= variant_count").collect()]
+        is_confirmed = F.col("change_key").isin(keys)
+        written, _ = together(
+            lambda: write(variants.where(is_confirmed).withColumnRenamed("run_at", "update_ts")),
+            lambda: replace_table(raw.where(~is_confirmed), self._quarantine),
+        )
+        if keys:
+            self._logged.append(stamp(self._requests("create").where(is_confirmed), history=history))
+        return written
 
     def send_deletes(self, sender: Sender) -> None:
-        """Send the outstanding deletes whose create was accepted."""
-        created = self._accepted_creates().select("change_key")
-        due = self._requests("delete").join(created, "change_key", "left_semi")
+        """Delete the old listings whose successors' variants are logged."""
+        due = self._requests("delete").join(self._logged.read(), "change_key", "left_semi")
         self._outbox.deliver(sender, due)
 
-    def created_variants(self) -> DataFrame:
-        """The variants in the replies to all accepted creates."""
-        return catalog.variants_in(catalog.read_product_replies(self._accepted_creates()))
-
     def states(self) -> DataFrame:
         """Every request with its ``state``: 'done', 'failed', or 'withheld' if never sent."""
         state = F.when(F.col("accepted"), "done").when(~F.col("accepted"), "failed")
@@ -90,5 +144,31 @@ class CatalogOutbox:
         return self._outbox.requests().where(F.col("operation") == operation)
 
     def _accepted_creates(self) -> DataFrame:
-        creates = self._requests("create").select("request_key", "change_key", "env")
+        creates = self._requests("create").select(
+            "request_key", "change_key", *catalog.STORE_PRODUCT, "variant_count", "checksum", "run_at"
+        )
         return self._outbox.attempts().where("accepted").join(creates, "request_key")
+
+    def _with_pages(self, creates: DataFrame) -> DataFrame:
+        paged = creates.join(self._pages.read(), ["checksum", "product_short_name"])
+        return paged.withColumn("document", documents.product_chunk())
+
+
+def _requests_for(changes: DataFrame, settings: Settings) -> DataFrame:
+    creates = stamp(
+        documents.with_product_details(changes, settings),
+        step=1,
+        operation="create",
+        variant_count=F.col("priced_accounts"),
+        document=documents.product_heading(settings),
+    )
+    old_id = F.col("old_product_id")
+    deletes = stamp(
+        changes.where(old_id.isNotNull()),
+        step=2,
+        operation="delete",
+        target_product_id=old_id,
+        document=render(record(product=record(id=old_id))),
+    )
+    request_key = F.concat_ws(":", "change_key", "operation")
+    return union_all(creates, deletes).withColumn("request_key", request_key)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconflow.functions.text import composite_key
-from reconflow.functions.times import moment
 from reconflow.jobs.catalog_outbox import CatalogOutbox
 from reconflow.jobs.run import Run
-from reconflow.operators.reshape import stamp
+from reconflow.operators.reshape import among
 from reconflow.operators.totals import ALL
 from reconflow.plans import catalog, prices
 from reconflow.session import materialize, together
@@ -23,32 +22,40 @@ def sync_catalog(run: Run, sender: Sender) -> DataFrame:
     """If a price is newer than the store's catalog, publish each product anew.
 
     Returns the variants added to the stored history, each with its ``account_id``. Writes
-    ``rejected_prices``, ``duplicate_listings`` and ``outbox`` in the run's ``catalog`` folder. Work
-    that a stopped run left in the outbox is finished even if the products it did publish make the
-    catalog look fresh.
+    ``rejected_prices``, ``duplicate_listings``, ``unconfirmed_creates`` and ``outbox`` in the run's
+    ``catalog`` folder. A product that an earlier run left unfinished or behind its prices is planned
+    again, at today's prices, even if the other products make the catalog look fresh.
     """
     folder, tables = run.folder("catalog"), run.tables
     settings = replace(run.settings, stores=(run.store,))
     history = run.variant_history()
     latest = materialize(prices.latest(tables.price_history))
     changes = CatalogOutbox(run.spark, folder)
+    changes.recover(sender)
 
-    marks = catalog.staleness(latest, history, settings)
-    if marks.where(F.col("scope") == ALL).first().stale:
+    stale = dict(catalog.staleness(latest, history, settings).select("scope", "stale").collect())
+    products = settings.product_names
+    if not stale[ALL]:
+        accepted = changes.last_creates(run.store)
+        products = [p for p in products if p in accepted and (stale[p] or not accepted[p])]
+    if products:
         listed = catalog.listings(tables.read("store_responses"), settings=settings)
         plan = materialize(catalog.change_plan(latest, listed, settings))
+        wanted = plan.where(among("product_short_name", products))
         blocked = plan.where(F.col("action") == "error")
         rejected = prices.set_aside(tables.price_history, latest, settings)
-        together(
-            lambda: changes.enqueue(plan, latest, settings),
+        due, *_ = together(
+            lambda: changes.enqueue(wanted, latest, run.at, settings),
             lambda: replace_table(blocked, f"{folder}/duplicate_listings"),
             lambda: replace_table(rejected, f"{folder}/rejected_prices"),
         )
+        changes.send_creates(sender, due)
+
+    def log(variants: DataFrame) -> DataFrame:
+        return run.published.append(variants.join(history.select("id"), "id", "left_anti"))
 
     # New variants are logged before the old ones vanish, so the history never offers only dead ids.
-    changes.send_creates(sender)
-    unlogged = changes.created_variants().join(history.select("id"), "id", "left_anti")
-    appended = run.published.append(stamp(unlogged, update_ts=moment(run.at)))
+    appended = changes.log_variants("variant_history", log)
     changes.send_deletes(sender)
     return _with_accounts(catalog.timed_variants(appended), latest)
 

@@ -8,7 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.jobs.ordering import order_outbox, place_orders, publish_results
+from reconflow.jobs.ordering import (
+    PORTAL_FOLLOW_UP,
+    is_unannounced,
+    order_outbox,
+    place_orders,
+    publish_results,
+)
 from reconflow.jobs.run import FORM_RUN_TIME, Run
 from reconflow.operators.reshape import among, stamp, union_all
 from reconflow.plans import accounting, documents, reconcile, submissions
@@ -43,18 +49,20 @@ def sync_form_orders(run: Run, sender: Sender) -> FormResult:
     matched = due.where(has_variant).withColumn("submission", F.struct(*_REPORTED))
     requests = documents.form_requests(matched, run.store, run.settings)
     outcomes, _ = together(
-        lambda: place_orders(outbox, requests, sender),
+        lambda: place_orders(outbox, requests, sender, run.settlements.read()),
         lambda: replace_table(rejected, f"{folder}/rejected"),
     )
-    due = materialize(accounting.attach_outcomes(due, outcomes))
+    due = materialize(accounting.attach_outcomes(due, outcomes, also=["delivery"]))
 
     # If a run stopped before its report, the portal may have settled its submissions by now.
+    was_sent = is_unannounced(run.spark, folder)
     no_longer_due = queued_before.join(matched, "request_key", "left_anti")
-    past = accounting.attach_outcomes(no_longer_due, outcomes, "inner")
+    past = accounting.attach_outcomes(no_longer_due, outcomes.where(was_sent), "inner")
     sent = union_all(due.where(has_variant), past)
     rows = accounting.with_kit_details(sent, run.tables.inventory)
-    summary = accounting.summary(submissions.FORM_CHANNEL, run.tables.read("form_submissions"), due)
-    notice = publish_results(folder, rows, accounting.FORM_REPORT, summary)
+    polls = run.tables.read("form_submissions")
+    summary = accounting.summary(submissions.FORM_CHANNEL, polls, due, was_sent)
+    notice = publish_results(folder, rows, accounting.FORM_REPORT, summary, PORTAL_FOLLOW_UP)
     return FormResult(due, accounting.form_report(rows.where(has_variant)), notice)
 
 
@@ -104,13 +112,29 @@ def backfill(run: Run, first_run: date, last_run: date) -> DataFrame:
 
 def _select_submissions(run: Run) -> tuple[DataFrame, DataFrame]:
     """The pending submissions with their variant, if any; and those to set aside, with a reason."""
-    columns = (*submissions.CLEAN_COLUMNS, "created_at", "exclusion")
     screened, orders = together(
-        lambda: materialize(submissions.screen(run.tables.polls, run.settings).select(*columns)),
-        run.index_orders,
+        lambda: materialize(_screen_narrowly(run)),
+        lambda: reconcile.index_keys(run.tables.portal, run.at, run.settings),
     )
     clean = submissions.usable(screened)
     due = accounting.due_submissions(clean, orders, run.latest_variants(), run.at, run.settings)
     due = materialize(due.select("*", submissions.request_key()))
     unmatched = due.where(F.isnull("variant_id")).select("submission_id")
     return due, union_all(submissions.rejected(screened), stamp(unmatched, reason="no_variant"))
+
+
+def _screen_narrowly(run: Run) -> DataFrame:
+    """The screened submissions, cut to what the job needs of them before they are stored.
+
+    An old submission matters only as kit evidence for its email, and one that was excluded on
+    purpose does not matter at all.
+    """
+    is_recent = reconcile.is_recent(run.at, run.settings)
+    details = [name for name in _REPORTED if name not in ("email", "kit_code")]
+    matters = F.isnull("exclusion") & (is_recent | F.isnotnull("kit_code"))
+    return (
+        submissions.screen(run.tables.polls, run.settings)
+        .where(matters | among("exclusion", submissions.UNUSABLE))
+        .withColumns({name: F.when(is_recent, F.col(name)) for name in details})
+        .select(*submissions.CLEAN_COLUMNS, "created_at", "exclusion")
+    )

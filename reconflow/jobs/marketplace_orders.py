@@ -7,15 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.jobs.ordering import order_outbox, place_orders, publish_results
+from reconflow.jobs.ordering import is_unannounced, order_outbox, place_orders, publish_results
 from reconflow.jobs.run import Run
-from reconflow.operators.reshape import stamp
+from reconflow.operators.reshape import stamp, union_all
 from reconflow.plans import accounting, marketplace
 from reconflow.session import materialize, together
 from reconflow.sinks.outbox import Outbox, Sender
 from reconflow.sinks.stored import commits, read_table, replace_table
 
-_DETAILS = "user_number bigint, sheet_row bigint, email string, variant_id bigint, run_number int"
+_DETAILS = (
+    "user_number bigint, sheet_row bigint, first_name string, last_name string, email string, "
+    "variant_id bigint, run_number int"
+)
 _BEFORE_ALL_ROWS = -(2**63)
 
 
@@ -40,6 +43,9 @@ class _Cursor:
     def lies_before_row(self) -> Column:
         return self._place < F.struct(*marketplace.SHEET_ORDER)
 
+    def rests_on_number(self) -> Column:
+        return ~self.lies_before_row() & (F.col("user_number") == self._place["user_number"])
+
     def move_past(self, rows: DataFrame) -> None:
         last = F.coalesce(F.max(F.struct(*marketplace.SHEET_ORDER)), self._place)
         replace_table(rows.agg(last.alias("place")).select("place.*"), self._path)
@@ -59,10 +65,13 @@ def order_marketplace_batch(
 ) -> MarketResult:
     """Order the registered buyers among ``batch_size`` sheet rows from the number ``start`` on.
 
-    With ``resume``, the batch starts where the last finished run stopped. Writes ``rejected``,
-    ``outbox``, ``report``, ``notice`` and ``cursor`` in the run's ``marketplace`` folder. The
-    cursor moves last, so a stopped run is simply done again, which repeats neither a created order
-    nor a report row.
+    With ``resume``, the batch starts at the last number that the last finished run took. That number
+    is read again, outside the batch size, as its status may have changed. Whatever is still unsent or
+    failed in the outbox goes out too, under its original ``run_number``.
+
+    Writes ``rejected``, ``outbox``, ``report``, ``notice`` and ``cursor`` in the run's ``marketplace``
+    folder. The cursor moves last, so a stopped run is simply done again, which repeats neither a
+    created order nor a report row.
     """
     folder, sheet = run.folder("marketplace"), run.tables.registrations
     outbox, cursor = marketplace_outbox(run), _Cursor(run, start, resume)
@@ -71,18 +80,23 @@ def order_marketplace_batch(
         lambda: replace_table(marketplace.unnumbered(sheet), f"{folder}/rejected"),
     )
 
-    ahead = marketplace.numbered(sheet).where(cursor.lies_before_row())
-    taken = marketplace.take_batch(ahead, batch_size)
-    due = stamp(marketplace.buyers(taken), run_number=cursor.run_number, **variant.columns())
+    rows = marketplace.numbered(sheet)
+    taken = marketplace.take_batch(rows.where(cursor.lies_before_row()), batch_size)
+    due = marketplace.buyers(taken.unionByName(rows.where(cursor.rests_on_number())))
     if resume:
         earlier = outbox.requests().where(F.col("run_number") < cursor.run_number)
-        due = due.join(earlier.select("request_key"), "request_key", "left_anti")
-    due = materialize(due)
-
-    outcomes = place_orders(outbox, marketplace.requests(due, run.store, run.settings), sender)
-    due = materialize(accounting.attach_outcomes(due, outcomes))
-    ordered = due.dropna(subset="variant_id")
-    summary = accounting.summary(marketplace.MARKET_CHANNEL, sheet, due)
+        due = due.join(earlier, "request_key", "left_anti")
+    due = materialize(stamp(due, run_number=cursor.run_number, **variant.columns()))
+    backlog = outbox.requests().join(due, "request_key", "left_anti").drop("document")
+
+    requests = marketplace.requests(due, run.store, run.settings)
+    outcomes = place_orders(outbox, requests, sender, run.settlements.read(), with_backlog=True)
+    was_sent = is_unannounced(run.spark, folder)
+    known = union_all(stamp(due, in_batch=True), backlog)
+    answered = accounting.attach_outcomes(known, outcomes, also=["delivery"])
+    due = materialize(answered.where(F.col("in_batch") | was_sent))
+    ordered = due.where(F.isnotnull("variant_id") | was_sent)
+    summary = accounting.summary(marketplace.MARKET_CHANNEL, sheet, due, was_sent)
     notice = publish_results(folder, ordered, accounting.MARKET_REPORT, summary)
 
     # Without a variant nobody was ordered, and the same rows must come up again.

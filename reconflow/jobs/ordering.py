@@ -4,30 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconflow.plans import replies
 from reconflow.sinks.outbox import Outbox, Sender
 from reconflow.sinks.reports import Report
-from reconflow.sinks.stored import replace_table
+from reconflow.sinks.stored import commits, replace_table
+
+# The storefront passes none of these on, so the portal never learns them by itself.
+PORTAL_FOLLOW_UP = (
+    "For each form order, please enter the kit code, the tracking number, the birth date, "
+    "the date of the last period and the chart in the portal."
+)
 
 
 def order_outbox(spark: SparkSession, folder: str, details: str = "") -> Outbox:
-    """An outbox in which a request is settled only by a reply that shows its order."""
-    return Outbox(spark, f"{folder}/outbox", replies.is_created(), details)
+    """An outbox that never repeats a request after a success, even one with an unreadable body."""
+    return Outbox(spark, f"{folder}/outbox", replies.has_success_code(), details)
 
 
-def place_orders(outbox: Outbox, requests: DataFrame, sender: Sender) -> DataFrame:
-    """Queue the requests, send those not created yet, and return every stored outcome.
+def place_orders(
+    outbox: Outbox,
+    requests: DataFrame,
+    sender: Sender,
+    settlements: DataFrame | None = None,
+    with_backlog: bool = False,
+) -> DataFrame:
+    """Queue the requests, send those without a success yet, and return every stored outcome.
 
-    A request whose success reply was unreadable counts as failed but is not sent again: its order
-    most likely exists, and staff find the request in the report without an order name.
+    ``with_backlog`` also sends what earlier runs and streams have left in the outbox. A request whose
+    success reply was unreadable counts as failed, until ``settlements`` names its order.
     """
+    backlog = outbox.requests().join(requests, "request_key", "left_anti")
     outbox.enqueue(requests)
-    answered = outbox.attempts().where(replies.has_success_code()).select("request_key")
-    outbox.deliver(sender, requests.join(answered, "request_key", "left_anti"))
-    return replies.read_orders(outbox.outcomes())
+    if with_backlog:
+        requests = requests.unionByName(backlog, allowMissingColumns=True)
+    if settlements is not None:
+        requests = requests.join(settlements, "request_key", "left_anti")
+    outbox.deliver(sender, requests)
+    outcomes = replies.read_orders(outbox.outcomes(with_delivery=True))
+    if settlements is None:
+        return outcomes
+    settled = settlements.selectExpr("request_key", "true AS created", "store_order_name AS order_name")
+    others = outcomes.join(settlements, "request_key", "left_anti")
+    return others.unionByName(settled, allowMissingColumns=True)
+
+
+def deliver_queued(spark: SparkSession, folder: str, sender: Sender) -> DataFrame:
+    """Send what the outbox in ``folder`` still owes, and return every outcome.
+
+    Requests that are ``in_doubt`` are listed, with their replies, in the table of that name.
+    """
+    outbox = order_outbox(spark, folder)
+    outbox.deliver(sender)
+    outcomes = replies.read_orders(outbox.outcomes()).withColumn("in_doubt", replies.in_doubt())
+    doubtful = outcomes.where("in_doubt").select("request_key", "attempts", "status_code", "body")
+    replace_table(doubtful, f"{folder}/in_doubt")
+    return outcomes
+
+
+def is_unannounced(spark: SparkSession, folder: str) -> Column:
+    """True for an outcome that no notice has counted: one of this run, or of one that stopped."""
+    return F.col("delivery") > max(commits(spark, f"{folder}/notice"), default=-1)
 
 
 def order_report(spark: SparkSession, folder: str, columns: Sequence[str]) -> Report:
@@ -36,10 +75,15 @@ def order_report(spark: SparkSession, folder: str, columns: Sequence[str]) -> Re
 
 
 def publish_results(
-    folder: str, ordered: DataFrame, columns: Sequence[str], summary: DataFrame
+    folder: str, ordered: DataFrame, columns: Sequence[str], summary: DataFrame, advice: str = ""
 ) -> DataFrame:
-    """Extend the report, and only then store the notice that sends staff to it."""
-    report = order_report(ordered.sparkSession, folder, columns)
+    """Extend the report, and only then store the notice that sends staff to it.
+
+    The notice is stored under the number of the last delivery that it covers.
+    """
+    spark = ordered.sparkSession
+    report = order_report(spark, folder, columns)
     report.append(ordered)
-    notice = F.concat("notice", F.lit(f" The details are in {report.path}."))
-    return replace_table(summary.withColumn("notice", notice), f"{folder}/notice")
+    notice = F.concat("notice", F.lit(f" The details are in {report.path}. {advice}".rstrip()))
+    covered = order_outbox(spark, folder).last_delivery()
+    return replace_table(summary.withColumn("notice", notice), f"{folder}/notice", commit=covered)

@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from reconflow.plans import catalog, reconcile
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.history import VariantHistory
+from reconflow.sinks.stored import Log
 from reconflow.sources.tables import Tables
 
 # The daily schedule.
 CATALOG_RUN_TIME = time(16, 0)
 FORM_RUN_TIME = time(16, 30)
 
+_SETTLEMENT = (
+    "request_key string, doubted_at timestamp_ntz, evidence string, candidates bigint, "
+    "portal_order_id bigint, store_order_name string"
+)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -44,6 +50,11 @@ class Run:
         """The variants that the catalog job has published from this output folder."""
         return VariantHistory(self.spark, f"{self.output_dir}/variant_history")
 
+    @cached_property
+    def settlements(self) -> Log:
+        """The requests in doubt whose order has been found in the portal."""
+        return Log(self.spark, self.folder("doubts/settlements"), _SETTLEMENT)
+
     def folder(self, job: str) -> str:
         """Where a job keeps its outputs and state for this store."""
         return f"{self.output_dir}/{self.store}/{job}"

@@ -32,21 +32,25 @@ def top_per_group(
     return best if position else best.drop(rank)
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``position`` in the order, from 1, without a single-partition window.
 
     Rows are numbered within the partitions of a range sort. Only one count per partition is
-    brought together, to give each partition its offset.
+    brought together, to give each partition its offset. The numbering starts again for each
+    value of the columns ``within``, of which there must be few.
     """
     placed = materialize(
-        rows.orderBy(*order).withColumns(
+        rows.orderBy(*within, *order).withColumns(
             {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    sizes = placed.groupBy("_part").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-    earlier = F.sum("n").over(Window.orderBy("_part")) - F.col("n")
-    shifts = sizes.select("_part", (earlier - F.col("first") + 1).alias("_shift"))
-    return placed.join(F.broadcast(shifts), "_part").select(
+    part = [*within, "_part"]
+    sizes = placed.groupBy(part).agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy(*within).orderBy("_part")) - F.col("n")
+    shifts = sizes.select(*part, (earlier - F.col("first") + 1).alias("_shift"))
+    return placed.join(F.broadcast(shifts), part).select(
         (F.col("_serial") + F.col("_shift")).alias("position"), *rows.columns
     )
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.operators.reshape import fill_blanks, stamp, union_all
@@ -76,9 +77,11 @@ def dispositions(
     return everything.select("submission_id", "form_id", "disposition")
 
 
-def attach_outcomes(requests: DataFrame, outcomes: DataFrame, how: str = "left") -> DataFrame:
+def attach_outcomes(
+    requests: DataFrame, outcomes: DataFrame, how: str = "left", also: Sequence[str] = ()
+) -> DataFrame:
     """Add each request's order by ``request_key``. By default an unanswered one keeps its row."""
-    orders = outcomes.select("request_key", *ORDER_COLUMNS)
+    orders = outcomes.select("request_key", *ORDER_COLUMNS, *also)
     return requests.join(orders, "request_key", how)
 
 
@@ -98,18 +101,24 @@ def market_report(ordered: DataFrame) -> DataFrame:
     return fill_blanks(ordered, MARKET_REPORT).select("user_number", "variant_id", *MARKET_REPORT)
 
 
-def summary(channel: str, source: DataFrame, due: DataFrame) -> DataFrame:
-    """One row of counts and a ``notice``. ``due`` has a nullable variant_id and order_id."""
+def summary(
+    channel: str, source: DataFrame, due: DataFrame, was_sent: Column | None = None
+) -> DataFrame:
+    """One row of counts and a ``notice``. ``due`` has a nullable variant_id and order_id.
+
+    Every row with a variant counts as attempted, unless ``was_sent`` says which ones were.
+    """
+    sent = F.isnotnull("variant_id") if was_sent is None else was_sent
     rows = union_all(
         source.select(F.lit(False).alias("is_due")),
-        due.select(F.lit(True).alias("is_due"), "variant_id", "order_id"),
+        due.select(F.lit(True).alias("is_due"), "variant_id", "order_id", sent.alias("sent")),
     )
-    attempted = F.isnotnull("variant_id")
+    attempted = F.col("sent")
     counts = rows.agg(
         F.lit(channel).alias("channel"),
         F.count_if(~F.col("is_due")).alias("rows_read"),
         F.count_if("is_due").alias("due"),
-        F.count_if(F.col("is_due") & ~attempted).alias("unmatched"),
+        F.count_if(F.col("is_due") & F.isnull("variant_id")).alias("unmatched"),
         F.count_if(attempted).alias("attempted"),
         F.count_if(attempted & F.isnotnull("order_id")).alias("created"),
         F.count_if(attempted & F.isnull("order_id")).alias("failed"),

@@ -175,7 +175,16 @@ def product_replies(responses: DataFrame) -> DataFrame:
 
 def variants_in(replies: DataFrame) -> DataFrame:
     """One row per variant in product replies, with its ``place`` in the reply."""
-    variants = json_text.object_array("product.variants", _VARIANT_FIELDS)
+    return _typed_variants(replies, json_text.object_array("product.variants", _VARIANT_FIELDS)).drop("it")
+
+
+def whole_variants_in(replies: DataFrame) -> DataFrame:
+    """As :func:`variants_in`, with all of each variant's ``members`` as a map of texts."""
+    variants = json_text.parse("product.variants", "array<map<string,string>>")
+    return _typed_variants(replies, variants).withColumnRenamed("it", "members")
+
+
+def _typed_variants(replies: DataFrame, variants: Column) -> DataFrame:
     typed = {
         "product_id": F.col("it.product_id").try_cast("bigint"),
         "title": F.col("it.title"),
@@ -183,7 +192,7 @@ def variants_in(replies: DataFrame) -> DataFrame:
         "price": money("it.price"),
     }
     of_product = replies.withColumn("product_short_name", F.col("product.product_type"))
-    return _elements(of_product, variants, "id").withColumns(typed).drop("it", "product", "body")
+    return _elements(of_product, variants, "id").withColumns(typed).drop("product", "body")
 
 
 def confirmed_variants(replies: DataFrame, history: DataFrame) -> DataFrame:

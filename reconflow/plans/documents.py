@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions.columns import quotient
@@ -15,19 +15,15 @@ from reconflow.operators.reshape import constant_table, stamp
 from reconflow.plans import prices, submissions
 from reconflow.settings import DEFAULTS, Settings
 
-# The fixed members of every order, product and variant document.
+# The fixed members of every order document.
 ORDER_TERMS = {
     "tags": "Sync: Failed",
     "financial_status": "paid",
     "send_receipt": False,
     "send_fulfillment_receipt": False,
 }
-PRODUCT_TERMS = {"body_html": "", "status": "active", "published": False}
-VARIANT_TERMS = {"fulfillment_service": "manual", "taxable": True}
-
-# A product is one request, so its document must fit in one value: about a million variants.
-MAX_DOCUMENT_BYTES = 256 * 1024 * 1024
 VARIANTS_PER_PAGE = 250
+_CLOSING = "]}}"
 
 REQUEST_COLUMNS = (
     "request_key",
@@ -87,82 +83,89 @@ def variant_records(latest_prices: DataFrame, settings: Settings = DEFAULTS) ->
         sku=F.col("sku"),
         compare_at_price=F.col("list_price"),
         price=F.col("price"),
-        **VARIANT_TERMS,
+        fulfillment_service=settings.product_options.fulfillment_service,
+        taxable=settings.product_options.taxable,
     )
     detailed = with_product_details(prices.publishable(latest_prices, settings), settings)
     return detailed.select("product_short_name", "account_id", variant.alias("variant"))
 
 
-def variant_lists(variants: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
-    """Per product, its variant records as one JSON array ordered by account.
+def variant_pages(variants: DataFrame, page_size: int = VARIANTS_PER_PAGE) -> DataFrame:
+    """Each product's variant records in order of account, as arrays in numbered pages.
+
+    No step holds more than one page, so there is no limit to the size of a product.
+    """
+    numbered = number_rows(variants, ["account_id"], within=["product_short_name"])
+    page = quotient(F.col("position") - 1, page_size) + 1
+    return numbered.groupBy("product_short_name", page.alias("page")).agg(
+        F.count("*").alias("variant_count"),
+        F.min("account_id").alias("first_account_id"),
+        F.max("account_id").alias("last_account_id"),
+        _in_order(F.col("variant"), "account_id").alias("variants"),
+    )
+
+
+def product_heading(settings: Settings = DEFAULTS) -> Column:
+    """A product's document without its variants, from the columns of :func:`with_product_details`."""
+    product, options = F.col("product_short_name"), settings.product_options
+    heading = record(
+        title=F.col("title"),
+        product_type=product,
+        vendor=settings.vendor,
+        tags=F.array(F.lit(settings.listing_tag), product, F.lit(settings.audience_tag)),
+        body_html=options.body_html,
+        status=options.status,
+        published=options.published,
+    )
+    return render(record(product=heading))
+
+
+def product_chunk() -> Column:
+    """A page's share of its product's document; in page order, the chunks make up the whole.
 
-    Sorting and rendering are spread over ranges of accounts; the last step only joins each range's
-    finished text. It fails, before gathering them, if they would exceed ``max_bytes``.
+    It reads the heading in ``document``, the product's ``variant_count``, the ``page`` and the JSON
+    array in ``variants``.
+    """
+    page = F.col("page")
+    return F.concat(
+        F.when(page == 1, _opening(F.col("document"))).otherwise(","),
+        F.col("variants").substr(F.lit(2), F.length("variants") - 2),
+        F.when(page * VARIANTS_PER_PAGE >= F.col("variant_count"), _CLOSING).otherwise(""),
+    )
+
+
+def product_documents(latest_prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One whole ``document`` per product that has a publishable price, with a variant per account.
+
+    Sorting and rendering are spread over ranges of accounts, but each result is a single value,
+    which Spark limits to 2 GB. The catalog jobs use pages instead.
     """
     ranges = (
-        variants.repartitionByRange("product_short_name", "account_id")
+        variant_records(latest_prices, settings)
+        .repartitionByRange("product_short_name", "account_id")
         .withColumn("range", F.spark_partition_id())
         .groupBy("product_short_name", "range")
         .agg(
             F.count("*").alias("variant_count"),
             F.sum("variant.price").alias("price_total"),
-            _join_in_order(render("variant"), "account_id").alias("text"),
+            F.array_join(_in_order(render("variant"), "account_id"), ",").alias("text"),
         )
     )
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy("product_short_name"))
-    refusal = F.concat("product_short_name", F.lit(f" has over {max_bytes} bytes of variants"))
-    checked = ranges.withColumn(
-        "text", F.when(size <= max_bytes, F.col("text")).otherwise(F.raise_error(refusal))
-    )
-    return checked.groupBy("product_short_name").agg(
+    products = ranges.groupBy("product_short_name").agg(
         F.sum("variant_count").alias("variant_count"),
         F.sum("price_total").cast("decimal(22,2)").alias("price_total"),
-        F.concat(F.lit("["), _join_in_order(F.col("text"), "range"), F.lit("]")).alias("variants"),
+        F.array_join(_in_order(F.col("text"), "range"), ",").alias("text"),
     )
-
-
-def variant_pages(variants: DataFrame, page_size: int = VARIANTS_PER_PAGE) -> DataFrame:
-    """The same arrays as :func:`variant_lists`, cut into numbered pages.
-
-    No step holds more than one page, so unlike a whole document this has no size limit.
-    """
-    numbered = number_rows(variants, ["product_short_name", "account_id"])
-    starts = numbered.groupBy("product_short_name").agg(F.min("position").alias("start"))
-    page = quotient(F.col("position") - F.col("start"), page_size) + 1
-    listed = _join_in_order(render("variant"), "account_id")
-    return (
-        numbered.join(F.broadcast(starts), "product_short_name")
-        .groupBy("product_short_name", page.alias("page"))
-        .agg(
-            F.count("*").alias("variant_count"),
-            F.min("account_id").alias("first_account_id"),
-            F.max("account_id").alias("last_account_id"),
-            F.concat(F.lit("["), listed, F.lit("]")).alias("variants"),
-        )
+    document = F.concat(_opening(product_heading(settings)), "text", F.lit(_CLOSING))
+    return with_product_details(products, settings).select(
+        "product_short_name", "variant_count", "price_total", document.alias("document")
     )
 
 
-def product_documents(latest_prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One ``document`` per product that has a publishable price, with a variant per account."""
-    product = F.col("product_short_name")
-    heading = record(
-        title=F.col("title"),
-        product_type=product,
-        vendor=settings.vendor,
-        tags=F.array(F.lit(settings.listing_tag), product, F.lit(settings.audience_tag)),
-        **PRODUCT_TERMS,
-    )
-    # The variants are JSON text already; they go in where the heading's opening brace was.
-    other_members = F.substr(render(heading), F.lit(2))
-    document = F.concat(
-        F.lit('{"product":{"variants":'), "variants", F.lit(","), other_members, F.lit("}")
-    )
-    lists = variant_lists(variant_records(latest_prices, settings))
-    return with_product_details(lists, settings).select(
-        product, "variant_count", "price_total", document.alias("document")
-    )
+def _opening(heading: Column) -> Column:
+    """The heading up to its two closing braces, and the start of the list of variants."""
+    return F.concat(F.left(heading, F.length(heading) - 2), F.lit(',"variants":['))
 
 
-def _join_in_order(text: Column, order: str) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
-    return F.array_join(in_order.text, ",")
+def _in_order(value: Column, order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]

@@ -57,6 +57,10 @@ def is_created() -> Column:
 
 def read_orders(raw: DataFrame) -> DataFrame:
     """Add ``created`` and the order's typed columns to rows with ``status_code`` and ``body``."""
+    return _typed_orders(compute_once(raw, _order=replied_order()))
+
+
+def _typed_orders(rows: DataFrame) -> DataFrame:
     created = F.col("_order.id").isNotNull()
     order, line = F.when(created, F.col("_order")), F.col("_line")
     typed = {
@@ -72,8 +76,7 @@ def read_orders(raw: DataFrame) -> DataFrame:
         **title_account(line.variant_title),
     }
     return (
-        compute_once(raw, _order=replied_order())
-        .withColumn("_line", F.get(json_text.object_array(order.line_items, _LINE_FIELDS), 0))
+        rows.withColumn("_line", F.get(json_text.object_array(order.line_items, _LINE_FIELDS), 0))
         .withColumns(typed)
         .drop("_order", "_line")
     )
@@ -94,23 +97,24 @@ def in_doubt() -> Column:
     return has_success_code() & ~F.col("created")
 
 
-def request_outcomes(replies: DataFrame) -> DataFrame:
-    """One row per request key: its attempts, its first created order and its last status."""
+def request_outcomes(responses: DataFrame, store: str) -> DataFrame:
+    """One row per request key: its attempts, its first created order and its last status.
+
+    A reply that was logged twice counts once. Only the first order's details are ever read.
+    """
     arrival = F.struct(*REPLY_ORDER)
-    order = F.struct(
-        F.col("received_at").alias("confirmed_at"),
-        *("order_id", "order_name", "order_created_at", "account_id", "account_name"),
-        *("sku", "price", "email"),
-    )
-    per_key = replies.where(F.isnotnull("request_key")).groupBy("request_key")
-    outcomes = per_key.agg(
-        F.count("*").alias("attempts"),
-        F.count_distinct("order_id").alias("orders_created"),
-        F.min_by(order, F.when(F.col("created"), arrival)).alias("first"),
+    order = F.struct(F.col("received_at").alias("confirmed_at"), "_order")
+    keyed = order_responses(responses, store).where(F.isnotnull("request_key"))
+    outcomes = compute_once(keyed, _order=replied_order()).groupBy("request_key").agg(
+        F.count_distinct("response_id").alias("attempts"),
+        F.count_distinct("_order.id").alias("orders_created"),
+        F.min_by(order, F.when(F.isnotnull("_order.id"), arrival)).alias("first"),
         F.max_by("status_code", arrival).alias("last_status_code"),
     )
-    return outcomes.select(
-        "request_key", "attempts", "orders_created", "first.*", "last_status_code"
+    return _typed_orders(outcomes.select("*", "first.*")).select(
+        *("request_key", "attempts", "orders_created", "confirmed_at"),
+        *("order_id", "order_name", "order_created_at", "account_id", "account_name"),
+        *("sku", "price", "email", "last_status_code"),
     )
 
 

@@ -16,7 +16,7 @@ from reconflow.functions.columns import ColumnOrName, is_true
 from reconflow.functions.text import normalize_email, normalize_key
 from reconflow.functions.times import read_time
 from reconflow.operators.ranking import page, top_per_group
-from reconflow.operators.reshape import among, conform, pivot_entries
+from reconflow.operators.reshape import among, compute_once, conform, pivot_entries
 from reconflow.operators.timeline import bursts
 from reconflow.session import materialize
 from reconflow.settings import DEFAULTS, Settings
@@ -131,8 +131,23 @@ def conform_answers(polls: DataFrame) -> DataFrame:
 
 def read_answers(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each poll row with the ``ORDER_COLUMNS`` as typed. Rows that are not live are not parsed."""
-    wanted = polls.withColumn("answers", F.when(is_live(settings), F.col("answers")))
-    nested = conform_answers(wanted).withColumns(
+    return _interpret(_raw_answers(polls, settings), settings)
+
+
+def current_answers(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """As :func:`read_answers`, for each submission's newest copy.
+
+    Only the wanted answers are shuffled, and only those of the newest copy are then interpreted.
+    """
+    return _interpret(newest_copies(_raw_answers(polls, settings), "submission_id"), settings)
+
+
+def _raw_answers(polls: DataFrame, settings: Settings) -> DataFrame:
+    return conform_answers(polls.withColumn("answers", F.when(is_live(settings), F.col("answers"))))
+
+
+def _interpret(raw: DataFrame, settings: Settings) -> DataFrame:
+    nested = raw.withColumns(
         {
             "name": person_name("name"),
             "dob": date_answer("dob"),
@@ -146,8 +161,7 @@ def read_answers(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def flatten(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One wide row per live submission of an order form, with all text as it came."""
-    current = newest_copies(read_answers(polls, settings), "submission_id")
-    live = current.where(is_live(settings))
+    live = current_answers(polls, settings).where(is_live(settings))
     return live.select("submission_id", "form_id", "created_at", *ORDER_COLUMNS)
 
 
@@ -161,22 +175,22 @@ def normalize(typed: DataFrame) -> DataFrame:
 
 def assess(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each poll row, normalised, with the first ``exclusion`` that bars it, or null."""
-    exclusion = (
+    return normalize(read_answers(polls, settings)).withColumn("exclusion", _exclusion(settings))
+
+
+def screen(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every submission, assessed on its newest copy."""
+    return compute_once(normalize(current_answers(polls, settings)), exclusion=_exclusion(settings))
+
+
+def _exclusion(settings: Settings) -> Column:
+    return (
         F.when(~among("form_id", settings.form_ids), "other_form")
         .when(~among("status", settings.live_statuses), "inactive")
         .when(is_test(), "test")
         .when(F.isnull("email"), "no_email")
         .when(F.isnull("submitted_at"), "bad_time")
     )
-    return normalize(read_answers(polls, settings)).withColumn("exclusion", exclusion)
-
-
-def screen(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every submission, assessed on its newest copy.
-
-    Answers are parsed before copies are compared, so that only the columns in use are shuffled.
-    """
-    return newest_copies(assess(polls, settings), "submission_id")
 
 
 def usable(screened: DataFrame) -> DataFrame:

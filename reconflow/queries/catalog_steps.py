@@ -69,8 +69,8 @@ def variant_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's variants as one JSON array, ordered by account."""
-    return documents.variant_lists(documents.variant_records(Snapshot(spark, data_dir).prices))
+    """Each product's variant records in order of account, gathered into arrays of 250."""
+    return documents.variant_pages(documents.variant_records(Snapshot(spark, data_dir).prices))
 
 
 def sink_catalog_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def sink_catalog_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     latest = materialize(data.prices)
     changes = CatalogOutbox(spark, scratch_folder(spark, "catalog"))
-    changes.enqueue(catalog.change_plan(latest, data.listings), latest)
+    changes.enqueue(materialize(catalog.change_plan(latest, data.listings)), latest, CATALOG_RUN_AT)
     return changes.states().drop("state")
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reconflow.jobs import daily, form_orders, intake, marketplace_orders
-from reconflow.jobs.ordering import order_outbox
+from reconflow.jobs import daily, form_orders, intake, marketplace_orders, settlement
+from reconflow.jobs.ordering import deliver_queued, order_outbox
 from reconflow.jobs.run import Run
 from reconflow.operators.reshape import fill_blanks, union_all
 from reconflow.plans import (
@@ -17,6 +17,7 @@ from reconflow.plans import (
     replies,
     store_orders,
     submissions,
+    tracking,
 )
 from reconflow.queries.snapshot import RUN_AT, STORE, Snapshot, trial_run
 from reconflow.session import materialize, scratch_folder
@@ -84,10 +85,27 @@ def order_outbox_delivery(spark: SparkSession, data_dir: str, deliveries: int =
     sender = dry_run.recorded_attempts(data.read("store_responses"), STORE)
     order_outbox(spark, folder).enqueue(_all_requests(data))
     for _ in range(deliveries):
-        order_outbox(spark, folder).deliver(sender)
+        outcomes = deliver_queued(spark, folder, sender)
     last_status = F.col("status_code").alias("last_status_code")
-    outcomes = replies.read_orders(order_outbox(spark, folder).outcomes())
-    return outcomes.select("request_key", "attempts", "created", "order_name", last_status)
+    return outcomes.select("request_key", "attempts", "created", "in_doubt", "order_name", last_status)
+
+
+def in_doubt_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose success reply was unreadable, and whether the portal shows their order."""
+    return settlement.settle_doubts(trial_run(spark, data_dir)).requests
+
+
+def order_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the order of each submission and buyer stands, between the request and the kit."""
+    data = Snapshot(spark, data_dir)
+    requests = data.clean.select(submissions.request_key()).union(data.buyers.select("request_key"))
+    return tracking.order_stages(requests, data.outcomes, data.portal)
+
+
+def forms_changed_after_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections and withdrawals that came too late, since an order is never updated."""
+    data = Snapshot(spark, data_dir)
+    return tracking.changes_after_order(data.polls, data.outcomes)
 
 
 def parse_order_responses(spark: SparkSession, data_dir: str) -> DataFrame:

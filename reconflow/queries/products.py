@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconflow.functions.json_text import render
 from reconflow.jobs import catalog_sync, intake
 from reconflow.plans import catalog, documents, matching, prices, reconcile
 from reconflow.queries.snapshot import CATALOG_RUN_AT, RUN_AT, STORE, Snapshot, trial_run
@@ -62,8 +63,9 @@ def product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_variant_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's variants in pages of 250, for catalogs too large for one document."""
-    return documents.variant_pages(documents.variant_records(Snapshot(spark, data_dir).prices))
+    """Each product's variants as JSON pages of 250, as the catalog job stores and streams them."""
+    pages = documents.variant_pages(documents.variant_records(Snapshot(spark, data_dir).prices))
+    return pages.withColumn("variants", render("variants"))
 
 
 def merge_variant_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reconflow.jobs.run import CATALOG_RUN_TIME, FORM_RUN_TIME, Run
 from reconflow.operators.reshape import stamp
@@ -52,7 +52,7 @@ class Snapshot(Tables):
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return replies.request_outcomes(self.replies)
+        return replies.request_outcomes(self.responses, STORE)
 
     @cached_property
     def prices(self) -> DataFrame:

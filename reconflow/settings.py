@@ -18,6 +18,17 @@ class Product:
     list_price: Decimal
 
 
+@dataclass(frozen=True)
+class ProductOptions:
+    """How products and their variants are offered when they are published."""
+
+    status: str = "active"
+    published: bool = False
+    body_html: str = ""
+    taxable: bool = True
+    fulfillment_service: str = "manual"
+
+
 @dataclass(frozen=True)
 class Form:
     """An order form. On a tiered form, one answer can upgrade the product."""
@@ -51,6 +62,7 @@ class Settings:
         Product("panel_basic", "Basic Panel Kit", "SKU-panel_basic", "0002", Decimal("599.00")),
         Product("panel_plus", "Plus Panel Kit", "SKU-panel_plus", "0003", Decimal("699.00")),
     )
+    product_options: ProductOptions = ProductOptions()
     sku_prefix: str = "SKU-"
     vendor: str = "Example Lab"
     listing_tag: str = "b2b"
@@ -83,8 +95,9 @@ class Settings:
         for name, record in (("products", Product), ("forms", Form)):
             if name in given:
                 given[name] = [record(**fields) for fields in given[name]]
-        if "address" in given:
-            given["address"] = Address(**given["address"])
+        for name, record in (("address", Address), ("product_options", ProductOptions)):
+            if name in given:
+                given[name] = record(**given[name])
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
 
 

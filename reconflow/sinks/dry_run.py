@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconflow.functions.columns import quotient
 from reconflow.functions.json_text import record, render
 from reconflow.operators.ranking import top_per_group
-from reconflow.operators.reshape import stamp, union_all
+from reconflow.operators.reshape import stamp
 from reconflow.operators.timeline import along_time
 from reconflow.plans import replies
 from reconflow.plans.documents import VARIANTS_PER_PAGE
 from reconflow.sinks.outbox import REPLY_COLUMNS, Sender
 
-_SENT_PRODUCT = (
-    "product struct<product_type string, "
-    "variants array<struct<option1 string, sku string, price decimal(12,2)>>>"
+_SENT_VARIANTS = (
+    "array<struct<option1 string, title string, barcode string, sku string, "
+    "compare_at_price decimal(12,2), price decimal(12,2), fulfillment_service string, "
+    "taxable boolean>>"
 )
 
 
@@ -51,54 +51,39 @@ def accepting_catalog(history: DataFrame) -> Sender:
     """Accept every catalog request, and number the new products and variants.
 
     New ids exceed all those in ``history`` and rise in the order of each document's variants.
-    As in the storefront, a variant's title is its first option, and replies come in pages.
+    As in the storefront, a variant comes back with its first option as title, page by page.
     """
+    last_id, last_product_id = (
+        history.select(F.zeroifnull(F.max(name))).scalar() for name in ("id", "product_id")
+    )
+
+    def returned(sent: Column, place: Column) -> Column:
+        earlier = (F.col("page") - 1) * VARIANTS_PER_PAGE + place
+        numbered = sent.withField("id", F.col("first_id") + earlier * F.col("turns"))
+        return numbered.withField("product_id", F.col("product_id")).withField("title", sent.option1)
 
     def sender(requests: DataFrame) -> DataFrame:
-        creates, deletes = (requests.where(F.col("operation") == op) for op in ("create", "delete"))
-        variant = F.struct(
-            "id",
-            "product_id",
-            F.col("it.option1").alias("title"),
-            "it.sku",
-            F.col("it.price").cast("string").alias("price"),
+        if "page" not in requests.columns:
+            return stamp(requests, status_code=200, body="{}").select(*REPLY_COLUMNS)
+        # Products take turns at the new ids. The windows see one row per store and product.
+        turn = F.row_number().over(Window.orderBy("request_key"))
+        turns = requests.where("page = 1").select(
+            "request_key",
+            (last_id + turn).alias("first_id"),
+            (last_product_id + turn).alias("product_id"),
+            F.count("*").over(Window.partitionBy()).alias("turns"),
         )
         product = record(
             id=F.col("product_id"),
-            product_type=F.col("product_type"),
-            variants=F.sort_array(F.collect_list(variant)),
-        )
-        page = quotient(F.col("place"), VARIANTS_PER_PAGE)
-        created = (
-            _numbered_variants(creates, history)
-            .groupBy("request_key", "attempt", "product_id", "product_type", page)
-            .agg(F.lit(201).alias("status_code"), render(record(product=product)).alias("body"))
+            product_type=F.col("product_short_name"),
+            variants=F.transform(F.from_json("variants", _SENT_VARIANTS), returned),
         )
-        return union_all(created, stamp(deletes, status_code=200, body="{}")).select(*REPLY_COLUMNS)
+        pages = requests.join(F.broadcast(turns), "request_key")
+        return stamp(pages, status_code=201, body=render(record(product=product))).select(*REPLY_COLUMNS)
 
     return sender
 
 
-def _numbered_variants(creates: DataFrame, history: DataFrame) -> DataFrame:
-    """The documents' variants. Products take turns at the new ids, so none needs to be counted."""
-    last_id, last_product_id = (
-        history.select(F.zeroifnull(F.max(name))).scalar() for name in ("id", "product_id")
-    )
-    # There is one create per store and product, so these windows see a handful of keys.
-    turns = creates.select(
-        "request_key",
-        F.row_number().over(Window.orderBy("request_key")).alias("turn"),
-        F.count("*").over(Window.partitionBy()).alias("turns"),
-    )
-    return (
-        creates.join(turns, "request_key")
-        .withColumn("sent", F.from_json("document", _SENT_PRODUCT).product)
-        .select("*", "sent.product_type", F.posexplode("sent.variants").alias("place", "it"))
-        .withColumn("product_id", last_product_id + F.col("turn"))
-        .withColumn("id", last_id + F.col("place") * F.col("turns") + F.col("turn"))
-    )
-
-
 def _logged_replies(responses: DataFrame, store: str, requests: DataFrame) -> DataFrame:
     logged = replies.order_responses(responses, store).drop("env", "kind")
     return logged.join(requests.select("request_key"), "request_key", "left_semi")

@@ -6,11 +6,14 @@ plan is run by exactly one write, and everything else reads what that write stor
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconflow import files
 from reconflow.functions.columns import is_true
 from reconflow.sinks.stored import Log
 
@@ -22,6 +25,13 @@ REPLY_COLUMNS = ("request_key", "attempt", "status_code", "body")
 Sender = Callable[[DataFrame], DataFrame]
 
 
+@runtime_checkable
+class KeepsReceipts(Protocol):
+    """A sender that can give back the replies of a ``delivery`` which was interrupted."""
+
+    def receipts(self, spark: SparkSession, delivery: str) -> DataFrame | None: ...
+
+
 class Outbox:
     """Stored requests and every attempt to deliver them.
 
@@ -47,12 +57,30 @@ class Outbox:
         new = requests.join(self.requests().select("request_key"), "request_key", "left_anti")
         self._requests.append(new.dropDuplicates(["request_key"]))
 
-    def deliver(self, sender: Sender, requests: DataFrame | None = None) -> None:
+    def last_delivery(self) -> int:
+        """The number of the last delivery whose replies are stored; -1 before the first."""
+        return max(self._attempts.commits(), default=-1)
+
+    def recover(self, sender: Sender) -> None:
+        """Store the replies that an interrupted delivery got, whether or not they are still wanted."""
+        if isinstance(sender, KeepsReceipts):
+            kept = sender.receipts(self._attempts.spark, self._next_delivery())
+            if kept is not None:
+                self._attempts.append(kept.withColumn("accepted", self._accepted))
+
+    def deliver(
+        self,
+        sender: Sender,
+        requests: DataFrame | None = None,
+        expand: Callable[[DataFrame], DataFrame] = lambda due: due,
+    ) -> None:
         """Send, once, each request without an accepted reply, and store the replies.
 
         By default that is every queued request. A job passes the queued ``requests`` that are
         still wanted, as they now stand, so that a retry carries a correction made meanwhile.
+        ``expand`` turns the due requests into the rows that the sender gets.
         """
+        self.recover(sender)
         requests = self.requests() if requests is None else requests
         tried = (
             self.attempts()
@@ -63,11 +91,19 @@ class Outbox:
             requests.join(tried, "request_key", "left")
             .where(~is_true(F.col("accepted")))
             .select(*self._requests.columns, (F.zeroifnull("attempt") + 1).alias("attempt"))
+            .withColumn("delivery", F.lit(self._next_delivery()))
         )
-        self._attempts.append(sender(due).withColumn("accepted", self._accepted))
-
-    def outcomes(self) -> DataFrame:
-        """Per request sent: its number of ``attempts`` and the reply to the last one."""
-        last = F.max_by(F.struct("accepted", "status_code", "body"), "attempt").alias("last")
-        tried = self.attempts().groupBy("request_key").agg(F.max("attempt").alias("attempts"), last)
+        self._attempts.append(sender(expand(due)).withColumn("accepted", self._accepted))
+
+    def outcomes(self, with_delivery: bool = False) -> DataFrame:
+        """Per request sent: its number of ``attempts``, the last reply, and optionally its ``delivery``."""
+        delivery = [F.col("commit").alias("delivery")] if with_delivery else []
+        last = F.max_by(F.struct("accepted", "status_code", "body", *delivery), "attempt")
+        per_request = self._attempts.read(with_commit=True).groupBy("request_key")
+        tried = per_request.agg(F.max("attempt").alias("attempts"), last.alias("last"))
         return tried.select("request_key", "attempts", "last.*")
+
+    def _next_delivery(self) -> str:
+        """A name for the coming delivery, which stays the same until its replies are stored."""
+        path = files.qualified(self._attempts.spark, self._attempts.path)
+        return hashlib.sha256(f"{path}:{self.last_delivery()}".encode()).hexdigest()[:32]

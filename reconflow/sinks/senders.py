@@ -1,61 +1,140 @@
 """Sending outbox requests to a live storefront, from inside Spark tasks."""
 
-import hashlib
+import heapq
 import json
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
+from reconflow import files
 from reconflow.session import ship_with_tasks
-from reconflow.sinks.outbox import REPLY_COLUMNS, REPLY_SCHEMA, Sender
+from reconflow.sinks.outbox import REPLY_COLUMNS, REPLY_SCHEMA
 
 ship_with_tasks(__name__)
 
+Send = Callable[[dict], tuple[int, str | Iterable[str]]]
+_REPLIES_PER_BATCH = 256
 
-def per_request(
-    send: Callable[[dict], tuple[int, str]], receipts_dir: str, connections: int = 8
-) -> Sender:
-    """Call ``send(request) -> (status_code, body)`` for each request, from ``connections`` tasks.
 
-    A request is a dict of the outbox's columns. An exception counts as a failed attempt without a
-    status, and stops no other request.
+class LiveSender:
+    """Calls ``send(request) -> (status_code, body)`` for each request, from ``connections`` tasks.
 
-    Each reply is at once saved as a receipt in ``receipts_dir``, an absolute path or URI that all
-    executors share. If a task or the whole run is lost before the outbox has its replies, the
-    repeat reads the receipts instead of sending again. Only a request that was in flight can still
-    go out twice, so ``send`` should also pass ``request_key`` on as an idempotency key.
+    A request is a dict of the outbox's columns. Its ``chunks`` yield the ``document`` piece by piece,
+    so a product of any size can be streamed, and the body may likewise be an iterable of reply pages.
+    An exception counts as a failed attempt, and stops no other request.
+
+    Each reply is at once appended to a log in ``receipts_dir``, an absolute path or URI that all
+    executors share. There is one log per task, in a folder per delivery. If a task or the whole run
+    is lost before the outbox has its replies, the repeat reads the logs instead of sending again.
+    Only a request that was in flight can still go out twice, so ``send`` should also pass
+    ``request_key`` on as an idempotency key.
     """
 
-    def attempt(request: dict) -> tuple[int | None, str]:
-        try:
-            return send(request)
-        except Exception as error:
-            return None, repr(error)
-
-    def answer(request: dict, storage: FileSystem, folder: str) -> dict:
-        identity = json.dumps([request["env"], request["request_key"], request["attempt"]])
-        path = f"{folder}/{hashlib.sha256(identity.encode()).hexdigest()}"
-        try:
-            with storage.open_input_stream(path) as receipt:
-                status_code, body = json.loads(receipt.read())
-        except (FileNotFoundError, json.JSONDecodeError):
-            status_code, body = attempt(request)
-            with storage.open_output_stream(path) as receipt:
-                receipt.write(json.dumps([status_code, body]).encode())
-        return {**request, "status_code": status_code, "body": body}
-
-    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(zip(REPLY_COLUMNS, (pa.string(), pa.int32(), pa.int32(), pa.string())))
-        storage, folder = FileSystem.from_uri(receipts_dir)
-        storage.create_dir(folder)
-        for batch in batches:
-            answers = [answer(request, storage, folder) for request in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(answers, schema)
-
-    def sender(requests: DataFrame) -> DataFrame:
-        spread = requests.repartition(connections, "request_key")
-        return spread.mapInArrow(answer_batches, REPLY_SCHEMA)
-
-    return sender
+    def __init__(self, send: Send, receipts_dir: str, connections: int = 8) -> None:
+        if connections < 1:
+            raise ValueError(f"At least one connection is needed, not {connections}.")
+        self._send = send
+        self._receipts_dir = receipts_dir
+        self._connections = connections
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        order = ["request_key", *{"page"}.intersection(requests.columns)]
+        spread = requests.drop("variants").repartition(self._connections, "request_key")
+        answer = partial(_answer_all, self._send, self._receipts_dir)
+        return spread.sortWithinPartitions(order).mapInArrow(
+            lambda batches: _as_batches(answer(batches)), REPLY_SCHEMA
+        )
+
+    def receipts(self, spark: SparkSession, delivery: str) -> DataFrame | None:
+        """The replies that a delivery has logged, or None if it never began to send."""
+        folder = _delivery_folder(self._receipts_dir, delivery)
+        tasks = files.children(spark, folder)
+        if not tasks:
+            return None
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+                yield from _as_batches(_logged(*FileSystem.from_uri(f"{folder}/{tasks[number]}")))
+
+        return spark.range(len(tasks), numPartitions=len(tasks)).mapInArrow(read, REPLY_SCHEMA)
+
+
+class _Request(dict):
+    """Joins the chunks of a paged request only if the whole ``document`` is asked for."""
+
+    def __missing__(self, key: str) -> str:
+        if key != "document":
+            raise KeyError(key)
+        return self.setdefault(key, "".join(self["chunks"]))
+
+
+def _delivery_folder(receipts_dir: str, delivery: str) -> str:
+    return f"{receipts_dir}/{delivery[:2]}/{delivery}"
+
+
+def _answer_all(send: Send, receipts_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Requests and earlier logs are both in key order, so neither has to be held in memory."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    if (first := next(rows, None)) is None:
+        return
+    delivery = _delivery_folder(receipts_dir, first["delivery"])
+    storage, folder = FileSystem.from_uri(f"{delivery}/{TaskContext.get().partitionId()}")
+    storage.create_dir(folder)
+    earlier = _logged(storage, folder)
+    receipt = next(earlier, None)
+    with storage.open_output_stream(f"{folder}/{uuid.uuid4().hex}") as log:
+        for key, pages in groupby(chain([first], rows), itemgetter("request_key")):
+            is_answered = False
+            while receipt and receipt[0] <= key:
+                yield receipt
+                is_answered, receipt = receipt[0] == key, next(earlier, None)
+            for reply in () if is_answered else _attempt(send, pages):
+                log.write(f"{json.dumps(reply)}\n".encode())
+                log.flush()
+                yield reply
+
+
+def _attempt(send: Send, pages: Iterator[dict]) -> Iterator[list]:
+    """The reply to one request, as one row of ``REPLY_COLUMNS`` per page."""
+    request = _Request(next(pages))
+    identity, status_code = [request["request_key"], request["attempt"]], None
+    request["chunks"] = chain([request["document"]], map(itemgetter("document"), pages))
+    if request.pop("page", None):
+        del request["document"]
+    try:
+        status_code, body = send(request)
+        bodies = iter([body] if body is None or isinstance(body, str) else body)
+        for page in chain([next(bodies, None)], bodies):
+            yield [*identity, status_code, page]
+    except Exception as error:
+        yield [*identity, status_code, repr(error)]
+
+
+def _logged(storage: FileSystem, folder: str) -> Iterator[list]:
+    """The receipts in all of a task's logs, in key order. A line that a crash cut off is skipped."""
+
+    def read(path: str) -> Iterator[list]:
+        with storage.open_input_stream(path) as log:
+            rest = b""
+            while block := log.read(1 << 20):
+                *lines, rest = (rest + block).split(b"\n")
+                for line in lines:
+                    with suppress(ValueError):
+                        yield json.loads(line)
+
+    logs = storage.get_file_info(FileSelector(folder))
+    return heapq.merge(*(read(log.path) for log in logs), key=itemgetter(0))
+
+
+def _as_batches(replies: Iterator[list]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema(zip(REPLY_COLUMNS, (pa.string(), pa.int32(), pa.int32(), pa.string())))
+    while rows := list(islice(replies, _REPLIES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)

@@ -49,9 +49,6 @@ SCHEMAS = {
     ),
 }
 
-# A table below this size is scanned by so few tasks that parsing its JSON would idle most cores.
-SMALL_TABLE_BYTES = 24 * 1024 * 1024
-
 
 class Portal(NamedTuple):
     """The six tables of the lab portal."""
@@ -85,12 +82,12 @@ class Tables:
     @cached_property
     def polls(self) -> DataFrame:
         """Form submissions, one row per daily poll that returned them."""
-        return self._read_for_parsing("form_submissions")
+        return self.read("form_submissions")
 
     @cached_property
     def responses(self) -> DataFrame:
         """The storefront's raw replies."""
-        return self._read_for_parsing("store_responses")
+        return self.read("store_responses")
 
     @cached_property
     def portal(self) -> Portal:
@@ -116,19 +113,6 @@ class Tables:
     def registrations(self) -> DataFrame:
         return self.read("market_registrations")
 
-    def _read_for_parsing(self, name: str) -> DataFrame:
-        """Deal the rows of a small table out to all cores, by position so that no key is hot.
-
-        A large table is left as it is, so that its JSON is parsed and dropped before any shuffle.
-        """
-        rows = self.read(name)
-        in_folder = name not in self._sources
-        if in_folder and files.is_smaller_than(self.spark, self.path(name), SMALL_TABLE_BYTES):
-            return rows.repartition(
-                self.spark.sparkContext.defaultParallelism, "_metadata.row_index"
-            )
-        return rows
-
 
 def read_feed(
     spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None

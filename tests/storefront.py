@@ -27,7 +27,7 @@ class Storefront:
         folder = self.folder
 
         def send(request: dict) -> tuple[int, str]:
-            key, sent = request["request_key"], json.loads(request["document"])
+            key, sent = request["request_key"], json.loads("".join(request["chunks"]))
             number = zlib.crc32(key.encode())
             entry = {"key": key, "operation": request["operation"], **sent}
             (folder / f"{time.time_ns()}-{number}").write_text(json.dumps(entry))
@@ -41,11 +41,14 @@ class Storefront:
                 return 201, json.dumps(
                     {"order": {"id": number, "name": f"#{key}", "created_at": "today"}}
                 )
-            for place, variant in enumerate(sent["product"].get("variants", [])):
-                variant.update(id=number * 100 + place, product_id=number, title=variant["option1"])
-            return 200, json.dumps(sent)
-
-        return senders.per_request(send, f"{folder}_receipts", connections=2)
+            variants = sent["product"].get("variants", [])
+            for place, variant in enumerate(variants):
+                variant.update(id=number * 1000 + place, product_id=number, title=variant["option1"])
+                variant["Stock-Level"] = place
+            pages = (variants[start : start + 250] for start in range(0, len(variants), 250))
+            return 200, (json.dumps({"product": sent["product"] | {"variants": p}}) for p in pages)
+
+        return senders.LiveSender(send, f"{folder}_receipts", connections=2)
 
     def received(self) -> list[dict]:
         """Every request so far, in order of arrival."""

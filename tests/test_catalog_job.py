@@ -1,15 +1,19 @@
+import json
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 
 from reconflow.jobs.catalog_outbox import CatalogOutbox
 from reconflow.jobs.catalog_sync import sync_catalog
 from reconflow.jobs.daily import run_day
+from reconflow.jobs.warehouse_catalog import create_missing_products
 from reconflow.plans import documents, prices
+from reconflow.settings import Settings
+from reconflow.sinks import dry_run, warehouse
 from reconflow.sinks.stored import read_table
 from tests.inputs import at, listing_page, poll, price, table, variant
-from tests.support import Stopped, assert_rows, stop_at
+from tests.support import Stopped, assert_rows, bag, stop_at
 
 PRICES = [
     price("A1", "North", "60", product) for product in ("standard", "panel_basic", "panel_plus")
@@ -20,17 +24,20 @@ LISTED = [
     (3, "panel_plus", "b2b"),
     (4, "panel_plus", "b2b"),
 ]
+RAISED = price("A1", "North", "75", when="07-01 09:00:00")
+TWICE_LISTED = [(1, "standard", "b2b"), (77, "standard", "b2b")]
+DRAFTS = Settings.from_json('{"product_options": {"status": "draft", "taxable": false}}')
 
 
 @pytest.fixture
 def sync(run_on):
-    def run(sender, price_history=PRICES, listed=LISTED):
+    def run(sender, price_history=PRICES, listed=LISTED, day="06-30"):
         inputs = {
             "price_history": price_history,
             "variant_history": [variant(1, "A1|North")],
             "store_responses": [listing_page(1, *listed)],
         }
-        return sync_catalog(run_on(at=at("06-30 16:00"), **inputs), sender)
+        return sync_catalog(run_on(at=at(f"{day} 16:00"), **inputs), sender)
 
     return run
 
@@ -113,7 +120,80 @@ def test_a_day_stopped_between_its_jobs_does_not_publish_again(run_on, storefron
     assert [request["operation"] for request in storefront.received()] == ["create", "order"]
 
 
-def test_a_document_over_the_size_limit_is_refused_rather_than_cut(spark):
-    variants = documents.variant_records(prices.latest(table(spark, "price_history", PRICES[:1])))
-    with pytest.raises(PySparkException, match="standard has over 99 bytes"):
-        documents.variant_lists(variants, max_bytes=99).collect()
+def test_an_unreadable_create_reply_keeps_the_old_listing_and_is_reported(
+    spark, tmp_path, sync, storefront
+):
+    for sender in (storefront.sender(cut_off=["create"]), storefront.sender()):
+        assert_rows(sync(sender, PRICES[:1]), [])
+        unconfirmed = read_table(spark, f"{tmp_path}/prd/catalog/unconfirmed_creates")
+        assert_rows(unconfirmed.select("product_short_name", "status_code"), [("standard", 201)])
+    assert operations(storefront) == [("create", "standard")]
+
+
+def test_a_failed_create_is_retired_once_its_product_is_blocked_or_repriced(sync, storefront):
+    sync(storefront.sender(refuse=["create"]), PRICES[:1])
+    repriced = [PRICES[0], RAISED]
+    assert_rows(sync(storefront.sender(), repriced, TWICE_LISTED, "07-01"), [])
+    assert operations(storefront) == [("create", "standard")]
+
+    published = sync(storefront.sender(), repriced, TWICE_LISTED[1:], "07-02")
+    assert_rows(published.select("price", "update_ts"), [(Decimal(75), at("07-02 16:00"))])
+    assert [request["product"].get("id") for request in storefront.received()[1:]] == [None, 77]
+
+
+def test_a_restart_after_a_price_change_does_not_hide_the_new_price(sync, storefront):
+    with stop_at("attempts"), pytest.raises(Stopped):
+        sync(storefront.sender(), PRICES[:1])
+
+    def published(listed, day):
+        variants = sync(storefront.sender(), [*PRICES[:2], RAISED], listed, day)
+        return variants.select("product_short_name", "price", "update_ts")
+
+    assert_rows(
+        published(TWICE_LISTED, "07-01"),
+        [("standard", 60, at("06-30 16:00")), ("panel_basic", 60, at("07-01 16:00"))],
+    )
+    assert_rows(published(TWICE_LISTED[1:], "07-02"), [("standard", 75, at("07-02 16:00"))])
+    assert [r["product"]["id"] for r in storefront.received() if r["operation"] == "delete"] == [1, 77]
+
+
+def test_a_large_product_is_stored_in_pages_and_sent_as_one_document(
+    spark, tmp_path, sync, storefront
+):
+    accounts = [f"A{number:03}" for number in range(600)]
+    many = [price(account, 'The "Ünï"', "60") for account in reversed(accounts)]
+    assert sync(storefront.sender(), [*many, PRICES[1]], listed=[]).count() == 601
+    sent = {r["product"]["product_type"]: r["product"]["variants"] for r in storefront.received()}
+    assert [entry["title"] for entry in sent["standard"]] == accounts and len(storefront.keys()) == 2
+    outbox = f"{tmp_path}/prd/catalog/outbox"
+    assert spark.read.parquet(f"{outbox}/pages").count() == 4
+    assert spark.read.parquet(f"{outbox}/requests").where("length(document) > 300").isEmpty()
+
+
+def test_the_stand_in_numbers_variants_in_order_across_pages(spark, sync):
+    many = [price(f"A{n:03}", "North", "60", p["product_short_name"]) for n in range(500) for p in PRICES]
+    stand_in = dry_run.accepting_catalog(table(spark, "variant_history", [variant(1, "A1|North")]))
+    rows = sync(stand_in, many).orderBy("product_id", "id").collect()
+    assert [row.account_id for row in rows] == [f"A{n:03}" for n in range(500)] * 2
+    assert len({row.id for row in rows}) == 1000
+
+
+def test_a_draft_untaxed_product_reads_back_from_its_document(spark):
+    latest = prices.latest(table(spark, "price_history", PRICES[:1]))
+    sent = json.loads(documents.product_documents(latest, DRAFTS).first().document)["product"]
+    assert (sent["status"], sent["published"], sent["variants"][0]["taxable"]) == ("draft", False, False)
+
+
+def test_missing_products_are_logged_in_full_to_named_tables(spark, tmp_path, run_on, storefront):
+    run = replace(run_on(store_responses=[listing_page(1, *LISTED[1:])]), settings=DRAFTS)
+    warehouse.write_named(table(spark, "price_history", PRICES), "price_list", str(tmp_path))
+    old = table(spark, "variant_history", [variant(1, "A9|Old")] * 2)
+    new = [("A1|North", Decimal(89), False, "0")]
+    for mode, expected in (("append", new + [("A9|Old", None, None, None)] * 2), ("overwrite", new)):
+        warehouse.write_named(old, f"{mode}_log", str(tmp_path))
+        arguments = run, storefront.sender(), "price_list", f"{mode}_log", mode
+        history = create_missing_products(*arguments)
+        assert_rows(history.select("title", "compare_at_price", "taxable", "stock_level"), expected)
+        assert bag(history) == bag(create_missing_products(*arguments))
+        assert all(name.isupper() for name in spark.table(f"{mode}_log").columns)
+    assert [request["product"]["status"] for request in storefront.received()] == ["draft"]

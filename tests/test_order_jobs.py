@@ -5,12 +5,16 @@ from functools import partial
 import pytest
 
 from reconflow.jobs import form_orders, marketplace_orders
-from reconflow.jobs.ordering import order_outbox, order_report, place_orders
+from reconflow.jobs.ordering import deliver_queued, order_outbox, order_report, place_orders
+from reconflow.jobs.settlement import settle_doubts
 from reconflow.plans import accounting
+from reconflow.plans.marketplace import ChannelVariant
 from reconflow.sinks.outbox import REQUEST_SCHEMA
 from reconflow.sinks.stored import read_table
 from reconflow.sources import sheets
-from tests.inputs import at, poll, portal_tables, registration, variant
+from reconflow.sources.tables import read_feed
+from reconflow.streaming.marketplace_orders import follow_registrations
+from tests.inputs import at, poll, portal_tables, registration, response, table, variant
 from tests.support import Stopped, assert_rows, stop_at
 
 CATALOG = [variant(1, "A1|North Imaging"), variant(2, "A2|Marketplace Direct")]
@@ -46,6 +50,63 @@ def test_replies_that_were_lost_before_being_stored_are_not_asked_for_again(
     assert_rows(outbox.outcomes().drop("body"), [("a", 1, True, 201), ("b", 1, True, 201)])
 
 
+def test_a_repeated_task_sends_only_what_its_logs_lack(spark, tmp_path, storefront):
+    def attempt(keys):
+        rows = [(f"{key:02}", "prd", "order", "{}", 1, "same delivery") for key in keys]
+        requests = spark.createDataFrame(rows, f"{REQUEST_SCHEMA}, attempt int, delivery string")
+        return sorted(reply.request_key for reply in storefront.sender()(requests).collect())
+
+    attempt(range(0, 60, 2))
+    logs = [path for path in (tmp_path / "storefront_receipts").rglob("*") if path.is_file()]
+    assert len(logs) == 2
+    logs[0].write_text(logs[0].read_text() + '["59", 1, 20')
+    assert attempt(range(60)) == storefront.keys() == [f"{key:02}" for key in range(60)]
+
+
+def test_requests_in_doubt_are_listed_and_not_sent_again(spark, tmp_path, storefront):
+    requests = spark.createDataFrame([(key, "prd", "order", "{}") for key in "ab"], REQUEST_SCHEMA)
+    order_outbox(spark, str(tmp_path)).enqueue(requests)
+    for _ in range(2):
+        deliver_queued(spark, str(tmp_path), storefront.sender(cut_off="a"))
+    assert storefront.keys() == ["a", "b"]
+    assert_rows(read_table(spark, f"{tmp_path}/in_doubt"), [("a", 1, 201, '{"order": {"id": 1')])
+
+
+def test_a_settled_request_stays_settled_and_is_never_ordered(spark, run_on, storefront):
+    names = ("kit", "email", "desk1", "desk2", "late")
+    inputs = {
+        "form_submissions": [poll(n, n[:4] + "@mail.example", f"K-{n}") for n in names],
+        "store_responses": [response(i, f"form:{n}", "06-21", body="{") for i, n in enumerate(names)],
+        "variant_history": CATALOG,
+    }
+    orders = [
+        {"kit": " k-kit", "name": "#K", "ordered_at": at("06-21")},
+        {"email": "kit@mail.example", "name": "#other"},
+        {"email": "EMAI@mail.example", "name": "#E", "ordered_at": at("06-28")},
+        {"email": "desk@mail.example", "name": "#D"},
+        {"kit": "K-late", "name": "#late", "ordered_at": at("06-28 00:00:01")},
+    ]
+    shown = ("request_key", "state", "evidence", "candidates", "store_order_name")
+    expected = [
+        ("form:kit", "settled", "kit", 1, "#K"),
+        ("form:email", "settled", "email", 1, "#E"),
+        *((f"form:desk{n}", "ambiguous", "email", 1, None) for n in (1, 2)),
+    ]
+    first = settle_doubts(run_on(**inputs, **portal_tables(*orders)))
+    assert_rows(first.requests.select(*shown), [*expected, ("form:late", "not_found", None, 0, None)])
+
+    orders += [{"kit": "K-late", "name": "#L"}, {"kit": "K-kit", "name": "#again"}]
+    later = run_on(**inputs, **portal_tables(*orders))
+    second, folder = settle_doubts(later), later.folder("doubts")
+    assert_rows(second.requests.select(*shown), [*expected, ("form:late", "settled", "kit", 1, "#L")])
+    assert "3 are settled, 2 ambiguous and 0 not found" in second.summary.first().notice
+    assert spark.read.csv(f"{folder}/report", header=True).count() == 3
+    assert_rows(read_table(spark, f"{folder}/review").select("body"), [("{",)] * 2)
+
+    form_orders.sync_form_orders(run_on(**inputs), storefront.sender())
+    assert storefront.keys() == ["form:desk1", "form:desk2"]
+
+
 def test_a_job_does_not_resend_after_an_unreadable_success(spark, tmp_path, storefront):
     outbox = order_outbox(spark, str(tmp_path))
     requests = spark.createDataFrame([(key, "prd", "order", "{}") for key in "ab"], REQUEST_SCHEMA)
@@ -173,6 +234,29 @@ def test_marketplace_batches_resume_after_a_stop(spark, run_on, storefront):
     )
 
 
+def test_resuming_loses_no_buyer_and_a_rerun_claims_no_orders(spark, tmp_path, run_on, storefront):
+    def order(status_of_six, sender, **options):
+        sheet = [registration(2, "5"), registration(3, "6", status_of_six), registration(4, "7")]
+        run = run_on(market_registrations=sheet, variant_history=CATALOG)
+        result = marketplace_orders.order_marketplace_batch(run, sender, **options)
+        return tuple(result.summary.select("attempted", "created", "failed").first())
+
+    assert order("PENDING", storefront.sender(time_out=["5"]), start=5, batch_size=2) == (1, 0, 1)
+    table(spark, "market_registrations", [registration(9, "1")]).write.parquet(f"{tmp_path}/feed")
+    late = read_feed(spark, "market_registrations", f"{tmp_path}/feed")
+    outbox = follow_registrations(late, ChannelVariant(2, 900), run_on())
+
+    assert order("REGISTERED", storefront.sender(), resume=True, batch_size=1) == (4, 4, 0)
+    assert order("REGISTERED", storefront.sender()) == (0, 0, 0)
+    assert storefront.keys() == [f"market:{number}" for number in (1, 5, 5, 6, 7)]
+    assert_rows(
+        outbox.requests().select("user_number", "run_number"), [(1, None), (5, 1), (6, 2), (7, 2)]
+    )
+    report = order_report(spark, f"{tmp_path}/prd/marketplace", accounting.MARKET_REPORT).read()
+    named = [(f"#market:{number}", "lea") for number in (1, 5, 6, 7)]
+    assert_rows(report.select("order_name", "first_name"), [("", "lea"), *named])
+
+
 def test_buyers_of_an_export_wait_for_a_variant(spark, tmp_path, run_on, storefront):
     export = tmp_path / "sheet.csv"
     export.write_text("User Number,Status,First Name,Last Name,Email\n7,REGISTERED,,,\n")

@@ -8,7 +8,6 @@ from decimal import Decimal
 from itertools import combinations, product
 
 from reconflow.functions.weighted import weighted_score
-from reconflow.plans import identity
 from reconflow.queries import accounts, catalog_steps, forms, orders, products, reconciliation, sql
 from tests import brute_force
 from tests.brute_force import edit_score, fold
@@ -76,8 +75,7 @@ def test_patient_identity_clusters(spark, data_dir):
     assert_rows(reconciliation.patient_identity_clusters(spark, data_dir), expected)
 
 
-def test_account_alias_clusters(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(identity, "BUSIEST_NAMES", 4)
+def test_account_alias_clusters(spark, data_dir):
     uses = Counter(fold(row["account_name"]) for row in select(data_dir, "FROM clean_submissions"))
     names = {
         *uses,
@@ -99,7 +97,7 @@ def test_weighted_match_scores(spark, data_dir):
     assert_rows(accounts.weighted_match_scores(spark, data_dir), expected)
 
 
-def test_weighted_join_finds_nearly_every_best_key(spark, data_dir):
+def test_weighted_joins_find_every_best_key(spark, data_dir):
     typed = Counter(
         row["typed_key"] for row in select(data_dir, "FROM composite_key") if row["typed_key"]
     )
@@ -116,9 +114,16 @@ def test_weighted_join_finds_nearly_every_best_key(spark, data_dir):
     found = records(accounts.fuzzy_join_weighted(spark, data_dir))
     assert sorted((row["typed_key"], row["submissions"]) for row in found) == sorted(typed.items())
     assert all(row["score"] == scores.get((row["typed_key"], row["matched_key"])) for row in found)
-    assert (
-        sum(row["score"] == best.get(row["typed_key"], 0) for row in found) >= 0.95 * len(best) > 0
-    )
+    assert best and all(row["score"] == best.get(row["typed_key"]) for row in found)
+
+    variants = {row["matched_key"]: row["variant_id"] for row in select(data_dir, "FROM catalog_keys")}
+    chosen = {a: min(b for b in offered if scores.get((a, b)) == best[a]) for a in best}
+    expected = [
+        (submission, key, chosen.get(key), best.get(key), variants.get(chosen.get(key)))
+        for submission, key in bag(select(data_dir, "SELECT submission_id, typed_key FROM composite_key"))
+    ]
+    matched = accounts.weighted_variant_match(spark, data_dir)
+    assert_rows(matched.select(matched.columns[:5]), expected)
 
 
 def test_patient_estimates_are_close(spark, data_dir):
@@ -161,13 +166,15 @@ def test_product_documents_read_back_to_their_variants(spark, data_dir):
     variants = defaultdict(list)
     for row in select(data_dir, "FROM variant_records"):
         variants[row.pop("product_short_name")].append(row)
-    lists = {row[0]: row[3] for row in bag(catalog_steps.collect_variants(spark, data_dir))}
+    lists = defaultdict(list)
+    for page in records(catalog_steps.collect_variants(spark, data_dir).orderBy("page")):
+        lists[page["product_short_name"]] += page["variants"]
     found = bag(products.product_documents(spark, data_dir))
     assert sorted(row[0] for row in found) == sorted(variants)
     for name, count, total, document in found:
         expected = sorted(variants[name], key=lambda variant: variant["title"])
         assert (count, total) == (len(expected), sum(variant["price"] for variant in expected))
-        assert json.loads(lists[name], parse_float=Decimal) == expected
+        assert lists[name] == expected
         sent = json.loads(document, parse_float=Decimal)["product"]
         assert sent.pop("title") and sent.pop("vendor")
         assert sent == {
