@@ -3,7 +3,8 @@
 One weight vector gives each text a score, and ordered thresholds cut the score into grades:
 ``P(grade > k) = sigmoid(score - threshold[k])`` (McCullagh, 1980). Grade 0 is clean. The features are
 a text's words and their stems, valued by the square root of their share of the text. Weights are
-never negative, so no choice of harmless words can cancel abuse.
+never negative, so no choice of harmless words can cancel abuse. Nor can their number hide it: a long
+text scores at least as high as its worst passage.
 """
 
 from collections.abc import Iterator
@@ -15,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions.columns import ColumnOrName, column
-from reconflow.llm.arrays import HashIndex, from_lists, mix, owners, run_starts, to_lists
+from reconflow.llm.arrays import HashIndex, bounds_of, from_lists, mix, owners, run_starts, to_lists
 from reconflow.llm.frames import bounded_sample, ids_and_texts, stored
 from reconflow.llm.words import Words, letters_and_digits, small_batches, split_words, text_slices
 
 STEM_LENGTH = 4
+PASSAGE_WORDS = 400
 # Every text counts as this many words longer, so that one word of a very short text is not decisive.
 _PRIOR_WORDS = 50
 # A feature is fitted only if its G statistic against clean texts reaches this (p is about 0.005).
@@ -43,11 +45,8 @@ class OrdinalModel:
         def toxicity_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = HashIndex(features)
             for texts in batches:
-                scores = np.zeros(len(texts))
                 for part in text_slices(texts):
-                    row, feature, value = _feature_values(texts[part], index)
-                    np.add.at(scores, part.start + row, weights[feature] * value)
-                yield pa.array(scores)
+                    yield pa.array(_scores(texts[part], index, weights))
 
         return toxicity_score(column(text))
 
@@ -128,25 +127,49 @@ def drop_toxic(documents: DataFrame, model: OrdinalModel) -> DataFrame:
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of each word, and of the stem of each longer word."""
-    longer = words.length > STEM_LENGTH
+    """The number and the hash of each word, and of the stem of each longer word."""
+    longer = np.flatnonzero(words.length > STEM_LENGTH)
     stems = mix(words.hashes(STEM_LENGTH)[longer])
-    return np.concatenate([words.row, words.row[longer]]), np.concatenate([words.hashes(), stems])
+    return np.append(np.arange(len(words.row)), longer), np.append(words.hashes(), stems)
 
 
-def _feature_values(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature and value of each entry of the texts' sparse matrix, in that order."""
-    words = split_words(texts, letters_and_digits)
-    rows, hashes = _features(words)
+def _known_features(words: Words, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the feature of each occurrence of an indexed feature."""
+    word, hashes = _features(words)
     at, feature = index.find(hashes)
-    entries, counts = np.unique(rows[at] << 32 | feature, return_counts=True)
+    return word[at], feature
+
+
+def _matrix(
+    row: np.ndarray, feature: np.ndarray, row_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, feature and value of each entry of the sparse matrix of these occurrences."""
+    entries, counts = np.unique(row << 32 | feature, return_counts=True)
     row, feature = np.divmod(entries, 1 << 32)
-    return row, feature, np.sqrt(counts / (words.per_text[row] + _PRIOR_WORDS))
+    return row, feature, np.sqrt(counts / (row_words[row] + _PRIOR_WORDS))
+
+
+def _scores(texts: pa.Array, index: HashIndex, weights: np.ndarray) -> np.ndarray:
+    """The highest score of each text as a whole and of the equal passages that it is cut into."""
+    words = split_words(texts, letters_and_digits)
+    word, feature = _known_features(words, index)
+
+    def score(unit: np.ndarray, unit_words: np.ndarray) -> np.ndarray:
+        row, known, value = _matrix(unit, feature, unit_words)
+        return np.bincount(row, weights[known] * value, len(unit_words)).astype(float)
+
+    text, passages = words.row[word], words.per_text // PASSAGE_WORDS + 1
+    place, first = word - bounds_of(words.per_text)[text], bounds_of(passages)[:-1]
+    passage = first[text] + place * passages[text] // words.per_text[text]
+    by_passage = score(passage, np.repeat(words.per_text / passages, passages))
+    return np.maximum(score(text, words.per_text), np.maximum.reduceat(by_passage, first))
 
 
 def _vectorise(batches: Iterator[pa.RecordBatch], index: HashIndex) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        row, feature, value = _feature_values(batch["text"], index)
+        words = split_words(batch["text"], letters_and_digits)
+        word, feature = _known_features(words, index)
+        row, feature, value = _matrix(words.row[word], feature, words.per_text)
         lengths = np.bincount(row, minlength=batch.num_rows)
         yield pa.record_batch(
             {
@@ -161,9 +184,10 @@ def _vectorise(batches: Iterator[pa.RecordBatch], index: HashIndex) -> Iterator[
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many flagged and clean texts of a batch each feature occurs."""
     for batch in small_batches(batches, 1 << 21):
-        rows, hashes = _features(split_words(batch["text"], letters_and_digits))
+        words = split_words(batch["text"], letters_and_digits)
+        word, hashes = _features(words)
         distinct, feature = np.unique(hashes, return_inverse=True)
-        entries = np.sort(rows << 32 | feature)
+        entries = np.sort(words.row[word] << 32 | feature)
         row, feature = np.divmod(entries[run_starts(entries)], 1 << 32)
         flagged = batch["grade"].to_numpy()[row] > 0
         yield pa.record_batch(

@@ -56,7 +56,7 @@ def test_the_fit_recovers_the_parameters_of_a_true_ordinal_model():
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     long = prose(5, 100_000)
     clean = [*ODD_TEXTS, *ODD_TEXTS, long]
-    texts = [*clean, long + " VEXX, qwop!" * 2000]
+    texts = [*clean, long + " VEXX, qwop!" * 8]
     rows = with_clashes(documents(spark, texts, [None] * len(texts)), "toxic", "toxicity_score")
     assert_rows(toxicity.drop_toxic(rows, model), [(None, text, *["clash"] * 3) for text in clean])
     graded = toxicity.grade_toxicity(rows, model).groupBy("toxic", "severity").count()
