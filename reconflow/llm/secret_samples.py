@@ -21,6 +21,8 @@ response result row schema script search security server service session set set
 src state static storage stream string system table task template test text thread time timeout
 type update url user util validation value version view web window with worker wrapper writer xml zone
 """.split()
+# Characters that are repeated to draw a line or to fill a placeholder.
+_FILLERS = "-_+/xX0"
 
 
 def corpus_samples(
@@ -29,8 +31,8 @@ def corpus_samples(
     """Tokens with the label ``is_random``, made from at most ``max_documents`` documents.
 
     Each document gives ``tokens_per_style`` tokens in each style. Ordinary ones are its own words,
-    and identifiers, paths and numbers built from them and from ``CODE_WORDS``. Random ones are a
-    digest of the document, written in the alphabets that keys use. Texts without words give none.
+    identifiers and paths built from them and from ``CODE_WORDS``, numbers and ruled lines. Random
+    ones are a digest of the document, written in the alphabets that keys use. Texts without words give none.
     """
     sample = bounded_sample(ids_and_texts(documents), F.col("doc_id"), max_documents)
     words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/])[A-Za-z][a-z]{2,}(?![\w+/])"), 0)
@@ -62,7 +64,7 @@ def _ordinary_tokens(words: Column, seed: Column) -> list[Column]:
         sources = enumerate((code_words, words, code_words), start=3 * style)
         return [F.lower(F.get(pool, number(salt, F.size(pool)).cast("int"))) for salt, pool in sources]
 
-    camel = parts(1)
+    camel, filler = parts(1), number(2, len(_FILLERS)).cast("int") + 1
     return [
         *(F.get(words, number(-salt, F.size(words)).cast("int")) for salt in range(1, 5)),
         F.concat(camel[0], *map(F.initcap, camel[1:])),
@@ -72,6 +74,7 @@ def _ordinary_tokens(words: Column, seed: Column) -> list[Column]:
         F.concat_ws("-", *parts(5), number(1, 3000).cast("string")),
         F.concat_ws("/", F.lit(""), *parts(6)),
         F.concat_ws("-", *(number(salt, 10**5).cast("string") for salt in range(3))),
+        F.concat(F.lit("+-"), F.repeat(F.substring(F.lit(_FILLERS), filler, 1), 8), F.lit("-+")),
     ]
 
 
