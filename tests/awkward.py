@@ -370,9 +370,8 @@ def _responses(dice: Dice) -> list[dict]:
         usual = dice.choice([f"form:{dice.randrange(700)}"] * 3 + [f"market:{dice.randrange(40)}"])
         return dice.mostly(usual, None, "form", "market:07")
 
-    kinds = [("create_order", order)] * 1100 + [("create_product", product)] * 20 + [
-        ("list_products", products)
-    ] * 24
+    kinds = [("create_order", order)] * 1100 + [("create_product", product)] * 20
+    kinds += [("list_products", products)] * 24
     rows = [
         {
             "response_id": number,
