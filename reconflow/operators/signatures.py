@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconflow.functions.columns import is_true
 from reconflow.operators.skew import skew_join
 from reconflow.session import materialize, together, work_partitions
 
