@@ -1,10 +1,11 @@
-"""Binary codes of unit vectors that estimate inner products without bias (Gao and Long, SIGMOD 2024).
+"""Binary codes that estimate inner products without bias (Gao and Long, SIGMOD 2024).
 
 A vector is padded, rotated at random and reduced to its signs. Its *correction factor* is its inner
-product with the unit vector of those signs. The signs, rotated back and divided by the factor, are the
-vector plus an error that has mean zero and is orthogonal to it, with a variance that follows from the
-factor. Each vector is coded under two independent rotations. The first code of one vector and the
-second of another have independent errors, so their product is unbiased although both are quantised.
+product with the unit vector of those signs. The signs, rotated back and divided by the factor, are
+the vector plus an error that has mean zero and is orthogonal to it, with a variance that follows
+from the factor. Each vector is coded under two independent rotations. The first code of one vector
+and the second of another have independent errors, so their product is unbiased although both are
+quantised.
 """
 
 import math
@@ -15,7 +16,7 @@ _MIN_BITS = 256
 
 
 class BinaryCodes:
-    """Codes vectors of one dimension as records of ``record``: two rows of signs and two factors."""
+    """Codes unit vectors of one dimension as a ``record``: two rows of signs and two factors."""
 
     def __init__(self, dimension: int, seed: int):
         self.dimension = dimension
@@ -37,7 +38,7 @@ class BinaryCodes:
         return np.unpackbits(codes["signs"], axis=2).reshape(len(codes), 2 * self.bits)
 
     def decode(self, codes: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
-        """An unbiased estimate of each vector, and the variance of its error in any one direction."""
+        """An unbiased estimate of each vector, and the variance of its error per direction."""
         factors = codes["factors"][:, side]
         signs = np.unpackbits(codes["signs"][:, side], axis=1) * np.float32(2) - 1
         estimates = signs @ self._rotations[side] / (factors[:, None] * math.sqrt(self.bits))
@@ -48,8 +49,8 @@ class BinaryCodes:
     ) -> np.ndarray:
         """For each left and right code, whether the upper confidence bound reaches ``cosine``.
 
-        The bound lies ``deviations`` standard errors above the estimate, where the error is that of a
-        pair exactly at ``cosine``. Closer pairs have a higher mean and a smaller error.
+        The bound lies ``deviations`` standard errors above the estimate, where the error is that of
+        a pair exactly at ``cosine``. Closer pairs have a higher mean and a smaller error.
         """
         (x, x_variance), (y, y_variance) = self.decode(left, 0), self.decode(right, 1)
 
@@ -57,7 +58,8 @@ class BinaryCodes:
             return deviations * np.sqrt((a + b) * (1 - cosine**2) + self.dimension * a * b)
 
         estimates = x @ y.T
-        possible = estimates >= cosine - margin(x_variance.max(initial=0), y_variance.max(initial=0))
+        widest = margin(x_variance.max(initial=0), y_variance.max(initial=0))
+        possible = estimates >= cosine - widest
         i, j = np.divmod(np.flatnonzero(possible), len(right))
         possible[i, j] = estimates[i, j] >= cosine - margin(x_variance[i], y_variance[j])
         return possible

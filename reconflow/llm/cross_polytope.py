@@ -1,8 +1,9 @@
 """Cross-polytope hashes of unit vectors (Andoni et al., NeurIPS 2015).
 
 Three rounds of random signs and a fast Hadamard transform stand in for a random rotation. The hash
-of a vector is the signed axis nearest to its rotated image. A table joins several such hashes into a
-bucket number, the last one on fewer axes if need be, so that it can have any power of two of buckets.
+of a vector is the signed axis nearest to its rotated image. A table joins several such hashes into
+a bucket number, the last one on fewer axes if need be, so that it can have any power of two of
+buckets.
 """
 
 import numpy as np
@@ -62,7 +63,7 @@ class CrossPolytopeTables:
         return bucket
 
     def _nearness(self, units: np.ndarray, table: int):
-        """For each hash of a table, its bits and the vectors' inner products with its signed axes."""
+        """Per hash of a table, its bits and the vectors' inner products with its signed axes."""
         padded = np.zeros((self._signs.shape[3], len(units)), np.float32)
         padded[: self.dimension] = units.T
         for bits, rounds in zip(self._hash_bits, self._signs[table]):

@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, by prefix filters under several global orders.
 
 Two sets can reach a similarity of ``t`` only if, under *any* order of all shingles, their first
-``n - ceil(t * n) + 1`` shingles overlap. One order, rarest first, finds the candidates. Random orders
-then filter them, and only pairs that pass every order are verified (Rong et al., TKDE 2013).
+``n - ceil(t * n) + 1`` shingles overlap. One order, rarest first, finds the candidates. Random
+orders then filter them, and only pairs that pass every order are verified (Rong et al., TKDE 2013).
 
 1. Blocks of distinct texts ask how many texts of the whole corpus hold each of their shingles. A
    shingle that only one holds is never part of an intersection, so only their number is kept. Most
@@ -73,8 +73,8 @@ def jaccard_components(
 
     Words end at ASCII white space, and A to Z are lower-cased. A document's set holds its distinct
     runs of ``shingle_words`` words, or all its words as one run if it has fewer. Documents link if
-    their sets' Jaccard similarity is at least ``threshold``, and ``component_id`` is the smallest id
-    that links reach. ``orders`` counts the global orders. ``block_bytes`` of text and about
+    their sets' Jaccard similarity is at least ``threshold``, and ``component_id`` is the smallest
+    id that links reach. ``orders`` counts the global orders. ``block_bytes`` of text and about
     ``task_shingles`` shingles per part bound a task's memory; none of the three changes the result.
 
     A null or blank text has an empty set and links with nothing. So does a row without an id, whose
@@ -260,7 +260,8 @@ def _candidate_groups(sets: DataFrame, representatives: DataFrame, ratio: Fracti
 
     The holders of a shingle go to the group of the one with the highest priority. Near copies share
     many shingles with the same such member, and so meet in a few groups and not once per shingle.
-    A holder's ``reach`` is the largest set it could link with if this were their first common shingle.
+    A holder's ``reach`` is the largest set it could link with if this were their first common
+    shingle.
     """
     over, under = ratio.numerator, ratio.denominator
     size, n_shared = F.col("n_shingles"), F.col("n_shared")
@@ -299,7 +300,8 @@ def _link_sets(
 
     def link(placed: DataFrame, tile: list[str]) -> DataFrame:
         listed = sets.where(F.col("digest").isNotNull()).drop("digest")
-        loaded = placed.select("group", *tile, "text_key", "label", "probes").join(listed, "text_key")
+        wanted = placed.select("group", *tile, "text_key", "label", "probes")
+        loaded = wanted.join(listed, "text_key")
         forest = loaded.groupBy("group", *tile).applyInArrow(
             lambda rows: _link_tile(rows, ratio, orders), "doc_id long, linked_id long"
         )

@@ -3,8 +3,8 @@
 Each template's word trigrams are winnowed to fingerprints (Schleimer et al., SIGMOD 2003), which go
 into an inverted index. Every trigram of a document is looked up there, so any passage of six words
 that it shares with a template is certain to hit. Hits that agree on where the template would start
-make a candidate. A local alignment, confined to a band around those hits, then tells how much of the
-template is present and where. The index is as small as the templates, so nothing is shuffled.
+make a candidate. A local alignment, confined to a band around those hits, then tells how much of
+the template is present and where. The index is as small as the templates, so nothing is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +31,7 @@ MIN_FUZZY_WORDS = 12
 MAX_TEMPLATE_CHARACTERS = 20_000_000
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
-# A candidate must hit this share of the fingerprints that an exact copy of the coverage asked would.
+# The share of its fingerprints that the covered part of a template must keep despite any edits.
 _MIN_HIT_SHARE = 0.2
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -57,20 +57,21 @@ def scan_licenses(
     """Add ``license_matches``, the templates found in each whole ``text``, in order of position.
 
     A match has its ``license``, the ``matched_words`` and their share of the template as
-    ``coverage``, which is at least ``min_coverage``. ``spans`` are the stretches that match word for
-    word, and ``start`` and ``end`` enclose them; offsets count code points, with the end exclusive.
-    Case, punctuation and spacing are ignored. Up to ``band`` words may be added or left out at one
-    place. Of matches that mostly overlap the best stays, and of equal ones the earlier template's.
+    ``coverage``, which is at least ``min_coverage``. ``spans`` are the stretches that match word
+    for word, and ``start`` and ``end`` enclose them; offsets count code points, with the end
+    exclusive. Case, punctuation and spacing are ignored. Up to ``band`` words may be added or left
+    out at one place. Of matches that mostly overlap the best stays, and of equal ones the earlier
+    template's.
 
     A null or empty text has no matches. Every row stays, also a repeated one, and a column named
     ``license_matches`` is replaced.
     """
-    index = TemplateIndex(common_templates() if templates is None else templates, min_coverage, band)
-    shared_index = broadcast_model(documents.sparkSession, index)
+    templates = common_templates() if templates is None else templates
+    index = broadcast_model(documents.sparkSession, TemplateIndex(templates, min_coverage, band))
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def license_matches(texts: pa.Array) -> pa.Array:
-        found = (shared_index.value.scan(texts[part]) for part in text_slices(texts))
+        found = (index.value.scan(texts[part]) for part in text_slices(texts))
         return pa.array([matches for part in found for matches in part], _FINDINGS)
 
     return documents.withColumn("license_matches", license_matches("text"))
@@ -90,7 +91,8 @@ def align(template: np.ndarray, words: np.ndarray, low: int, high: int) -> tuple
     """
     width = high - low + 1
     facing = np.arange(len(template))[:, None] + np.arange(low, high + 1)
-    equal = (words.take(facing, mode="clip") == template[:, None]) & (facing >= 0) & (facing < len(words))
+    is_word = (facing >= 0) & (facing < len(words))
+    equal = is_word & (words.take(facing, mode="clip") == template[:, None])
     gain = np.where(equal, _MATCH, _MISMATCH)
     gaps = _GAP * np.arange(width)
     table = np.zeros((len(template) + 1, width + 1), np.int64)
@@ -134,7 +136,8 @@ class TemplateIndex:
         self.min_coverage = np.where(fuzzy, min_coverage, 1.0)
         self.band = np.minimum(band, words.per_text // 3) * fuzzy
 
-        grams = np.split(words.ngrams(GRAM_WORDS)[1], np.cumsum(words.per_text - GRAM_WORDS + 1)[:-1])
+        grams_per_template = words.per_text - GRAM_WORDS + 1
+        grams = np.split(words.ngrams(GRAM_WORDS)[1], np.cumsum(grams_per_template)[:-1])
         chosen = [winnow(hashes) for hashes in grams]
         counts = np.array([len(offsets) for offsets in chosen])
         self.min_hits = counts * np.where(fuzzy, min_coverage * _MIN_HIT_SHARE, 1.0)

@@ -1,9 +1,9 @@
 """SentencePiece BPE encoding with seeded merge-dropout, and its exact inverse.
 
 A text starts as single characters, and an agenda holds every pair of neighbours that forms a piece,
-the best score first and then the leftmost. The top pair is taken off. Unless dropout skips it, it is
-merged, and the new piece's two pairs join the agenda (Provilkov et al., ACL 2020). A pair is skipped
-by a hash of the seed, the row's key, its position and its piece. So each seed gives another
+the best score first and then the leftmost. The top pair is taken off. Unless dropout skips it, it
+is merged, and the new piece's two pairs join the agenda (Provilkov et al., ACL 2020). A pair is
+skipped by a hash of the seed, the row's key, its position and its piece. So each seed gives another
 segmentation, and a retried task or another partitioning gives the same one.
 
 No merge crosses two characters that are neighbours in no piece. The text falls apart there into
@@ -39,8 +39,8 @@ from reconflow.llm.words import code_points, strings, text_slices
 # The character that stands for a space in a model's pieces.
 SPACE_MARK = "▁"
 
-# An agenda entry is a piece's rank followed by these many bits of position. Segments whose positions
-# do not fit are rare, and go through a heap one by one.
+# An agenda entry is a piece's rank followed by these many bits of position. Segments whose
+# positions do not fit are rare, and go through a heap one by one.
 _POSITION_BITS = 6
 _NO_ENTRY = np.int32(1 << 30)
 _SLOT_BITS = 20
@@ -54,14 +54,14 @@ def encode_pieces(
     seed: int = 0,
     key: ColumnOrName = "doc_id",
 ) -> DataFrame:
-    """Add the piece ``ids`` of each whole ``text``, skipping each merge with probability ``dropout``.
+    """Add the piece ``ids`` of each whole ``text``, skipping the share ``dropout`` of merges.
 
     At 0 these are the ids of the SentencePiece library, except that a literal U+2581 is written as
     bytes; the library reads it as a space, which cannot be undone. The model must be a BPE model
     with byte fallback that does not normalise, since no other decodes losslessly.
 
-    A null text gives null and an empty one no ids. Rows with the same text and key, also a null key,
-    get the same ids. Every row stays, and a column named ``ids`` is replaced.
+    A null text gives null and an empty one no ids. Rows with the same text and key, also a null
+    key, get the same ids. Every row stays, and a column named ``ids`` is replaced.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
@@ -70,7 +70,9 @@ def encode_pieces(
     @F.arrow_udf("array<int>")
     def piece_ids(texts: pa.Array, keys: pa.Array) -> pa.Array:
         keys = keys.to_numpy().view(np.uint64)
-        parts = [model.value.encode(texts[at], keys[at], dropout) for at in text_slices(texts, 1 << 20)]
+        parts = [
+            model.value.encode(texts[at], keys[at], dropout) for at in text_slices(texts, 1 << 20)
+        ]
         return pa.concat_arrays(parts)
 
     return documents.withColumn("ids", piece_ids("text", F.xxhash64(F.lit(seed), key)))
@@ -95,12 +97,12 @@ def decode_pieces(encoded: DataFrame, model_path: str, into: str = "text") -> Da
 
 
 class PieceModel:
-    """A model's pieces and merges as arrays. The id ``size``, one past the last, means "no piece"."""
+    """A model's pieces and merges as arrays. The unused id ``size`` means "no piece"."""
 
     def __init__(self, path: str):
         library = SentencePieceProcessor(model_file=path)
         self.size = library.vocab_size()
-        self.byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        self.byte_ids = np.int32([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         special = library.is_byte, library.is_control, library.is_unknown, library.is_unused
         pieces = {
             library.id_to_piece(id_).replace(SPACE_MARK, " "): id_
@@ -120,9 +122,8 @@ class PieceModel:
         # Characters that are neighbours within some piece map to "no piece" unless they form one.
         pairs = {(p[at - 1], p[at]): self.size for p in pieces for at in range(1, len(p))}
         pairs |= {(p[:at], p[at:]): id_ for p, id_ in pieces.items() for at in range(1, len(p))}
-        self.pairs = np.array(
-            [(pieces[a], pieces[b], id_) for (a, b), id_ in pairs.items() if a in pieces and b in pieces]
-        )
+        usable = [(a, b) for a, b in pairs if a in pieces and b in pieces]
+        self.pairs = np.array([(pieces[a], pieces[b], pairs[a, b]) for a, b in usable])
         probe = self.encode(pa.array([_PROBE_TEXT]), np.zeros(1, np.uint64), 0)
         if probe[0].as_py() != library.encode(_PROBE_TEXT):
             raise ValueError(f"{path} is no BPE model with byte fallback and without normalisation")
@@ -167,8 +168,8 @@ class PieceModel:
     ) -> None:
         """Run the agendas of equally long segments in step, marking swallowed symbols with -1.
 
-        Each segment is a column of a grid, between two rows of "no piece". A cell's entry is that of
-        the pair that starts there, so a column's minimum is the top of its agenda.
+        Each segment is a column of a grid, between two rows of "no piece". A cell's entry is that
+        of the pair that starts there, so a column's minimum is the top of its agenda.
         """
         count = len(starts)
         places = starts + np.arange(width)[:, None]
@@ -192,8 +193,8 @@ class PieceModel:
             following, preceding, piece = after[right], before[left], results[left]
             cells[left], cells[right], agenda[right] = piece, -1, _NO_ENTRY
             after[left], before[following] = following, left
-            for at, pair in (preceding, (cells[preceding], piece)), (left, (piece, cells[following])):
-                results[at] = formed = self._merged(*pair, missing=self.size)
+            for at, beside in (preceding, left), (left, following):
+                results[at] = formed = self._merged(cells[at], cells[beside], missing=self.size)
                 agenda[at] = self.entry[formed] | positions[at]
         symbols[places] = cells[count:-count].reshape(width, count)
 
@@ -211,7 +212,8 @@ class PieceModel:
         while agenda:
             _, left, *pair, piece = heapq.heappop(agenda)
             right = after[left]
-            if [cells[left], cells[right]] == pair and dice.allow([start + left], np.array([piece]))[0]:
+            is_current = [cells[left], cells[right]] == pair
+            if is_current and dice.allow([start + left], np.array([piece]))[0]:
                 cells[left], cells[right] = piece, -1
                 after[left], before[after[right]] = after[right], left
                 offer(before[left], left)
@@ -219,7 +221,7 @@ class PieceModel:
         symbols[start : start + width] = cells[:-1]
 
     def _merged(self, left: np.ndarray, right: np.ndarray, missing: int) -> np.ndarray:
-        """What each pair of ids maps to: from its slot of a hash table, or a search if that is shared."""
+        """What each pair of ids maps to: from its hash slot, or by search if that is shared."""
         keys, values, slots = self._pair_table
         wanted = self._pair_keys(left, right)
         at = slots[self._slots(wanted)].astype(np.intp)
@@ -261,4 +263,5 @@ class _Dice:
         self._cutoff = int(dropout * 2**53)
 
     def allow(self, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        return mix(self._keyed_positions[places] + (pieces.astype(np.uint64) << 32)) >> 11 >= self._cutoff
+        merges = self._keyed_positions[places] + (pieces.astype(np.uint64) << 32)
+        return mix(merges) >> 11 >= self._cutoff

@@ -5,8 +5,8 @@ Neighbouring bucket numbers form a cell, which is the unit that Spark shuffles:
 vectors and the queries that probe it, and ranks the probed candidates by their exact cosine. The
 tables get more buckets as the data grows, and a crowded cell is cut into tiles.
 
-How many probes a recall takes depends on the data. So a bounded sample of the queries is answered by
-brute force first, and the number is set to what finds the wanted share of their true neighbours.
+How many probes a recall takes depends on the data. So a bounded sample of the queries is answered
+by brute force first, and the number is set to what finds the wanted share of their true neighbours.
 """
 
 import math
@@ -51,11 +51,12 @@ def nearest_neighbours(
     sample_queries: int = 256,
     seed: int = 0,
 ) -> DataFrame:
-    """For each query, the ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. A query never finds a row of its own id. ``score``
-    is the exact cosine in double precision, and ties go to the smaller id. A query whose probes find
-    fewer than ``k`` rows probes more widely until they do, or until it has seen every row.
+    Both tables have ``vec_id`` and ``embedding``. A query never finds a row of its own id.
+    ``score`` is the exact cosine in double precision, and ties go to the smaller id. A query whose
+    probes find fewer than ``k`` rows probes more widely until they do, or until it has seen every
+    row.
 
     ``recall`` is aimed at on ``sample_queries`` queries. A bucket holds ``bucket_rows`` vectors on
     average, and a task at most about ``tile_rows`` vectors and as many queries.
@@ -78,7 +79,8 @@ def nearest_neighbours(
 
     answers = []
     while True:
-        found = stored(_search(index, waiting, hashes, probes, cell_bits, k, tile_rows), "neighbours")
+        found = _search(index, waiting, hashes, probes, cell_bits, k, tile_rows)
+        found = stored(found, "neighbours")
         complete = found.where(F.col("rank") == k).select("query_id")
         short = waiting.join(complete.toDF("vec_id"), "vec_id", "left_anti")
         if probes >= 1 << bits or short.isEmpty():
@@ -111,7 +113,7 @@ def _build_index(vectors: DataFrame, hashes: CrossPolytopeTables, k: int) -> Dat
 def _probes_needed(
     index: DataFrame, sample: pa.Table, hashes: CrossPolytopeTables, k: int, recall: float
 ) -> int:
-    """The probes per table that find the share ``recall`` of the sampled queries' true neighbours."""
+    """The probes per table that find the share ``recall`` of the sample's true neighbours."""
     ids, first = np.unique(sample["vec_id"].to_numpy(), return_index=True)
     if not len(ids):
         return 1
@@ -154,7 +156,8 @@ def _search(
 
     def visit_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, _ENTRIES_AT_ONCE // 8 // probes)
-        for batch in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
+        small = (whole[at : at + step] for whole in batches for at in range(0, len(whole), step))
+        for batch in small:
             units = unit_rows(as_matrix(batch["embedding"], hashes.dimension))
             for table in range(hashes.tables):
                 buckets = np.sort(hashes.probes(units, table, probes), axis=1)
@@ -172,7 +175,9 @@ def _search(
     both = visitors.withColumn("is_query", F.lit(True)).union(members.select("*", F.lit(False)))
     both = both.withColumn("cell", F.shiftright(F.col("buckets")[0], cell_bits))
     cell = ["table", "cell"]
-    tiled = tiles.two_sided_tiles(both, cell, F.col("is_query"), F.col("vec_id"), F.lit(1), tile_rows)
+    tiled = tiles.two_sided_tiles(
+        both, cell, F.col("is_query"), F.col("vec_id"), F.lit(1), tile_rows
+    )
     scored = tiled.groupBy(*cell, *tiles.TILE).applyInArrow(
         lambda tile: _search_tile(tile, hashes.dimension, k), _SCORED
     )
@@ -213,12 +218,14 @@ def _rerank(
     A running top ``k`` of matrix products keeps all but a few pairs from being listed.
     """
     ids, vectors = members["vec_id"].to_numpy(), as_matrix(members["embedding"], queries.shape[1])
+    # Further vectors of one id must not crowd out other ids.
     k += len(ids) - len(np.unique(ids))
     query_units, units = unit_rows(queries), unit_rows(vectors)
     leaders = np.full((len(queries), k), -2.0)
     listed = [np.zeros((2, 0), np.intp)]
     for visitors, candidates in meetings:
-        for rows in np.array_split(visitors, 1 + len(visitors) * len(candidates) // _ENTRIES_AT_ONCE):
+        portions = 1 + len(visitors) * len(candidates) // _ENTRIES_AT_ONCE
+        for rows in np.array_split(visitors, portions):
             rough = query_units[rows] @ units[candidates].T
             rough[query_ids[rows, None] == ids[candidates]] = -np.inf
             leaders[rows] = np.partition(np.hstack([leaders[rows], rough]), -k, axis=1)[:, -k:]

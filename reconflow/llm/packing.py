@@ -45,16 +45,17 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, with its place in a window of at most ``capacity`` tokens.
 
-    A document is its ids and then ``end_id``; ``doc_tokens`` counts both. A piece holds the ``length``
-    ids from ``start`` on, as little-endian unsigned 32-bit integers in ``ids``. It lies at ``offset``
-    in the window ``sequence_id``. Window ids are unique but not consecutive.
+    A document is its ids and then ``end_id``; ``doc_tokens`` counts both. A piece holds the
+    ``length`` ids from ``start`` on, as little-endian unsigned 32-bit integers in ``ids``. It lies
+    at ``offset`` in the window ``sequence_id``. Window ids are unique but not consecutive.
 
     If even the best fill leaves more than the share ``max_padding`` of a window empty, one more
     piece is cut to close the gap; 1 forbids such cuts. A pool holds about ``pool_bytes`` of text,
     and only its last window can be emptier.
 
-    A null text is empty, and so one token long. Repeated rows and rows without an id are all packed.
-    Equal lengths are taken in order of id. Other columns are ignored; an empty table gives no rows.
+    A null text is empty, and so one token long. Repeated rows and rows without an id are all
+    packed. Equal lengths are taken in order of id. Other columns are ignored; an empty table gives
+    no rows.
     """
     if capacity < 1 or not 0 <= max_padding <= 1:
         raise ValueError("capacity must be positive, and max_padding between 0 and 1")
@@ -73,7 +74,7 @@ def pack_documents(
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """One row per window of ``pack_documents``: its padded ``ids``, and its pieces' ids and lengths."""
+    """One row per packed window: its padded ``ids``, and its pieces' documents and lengths."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     windows = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
@@ -146,7 +147,7 @@ class _Stock:
 def _cut_documents(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    """Encode and cut each text. ``repeat`` numbers the rows of one id, to spread them over pools."""
+    """Encode and cut each text. ``repeat`` numbers an id's rows, to spread them over pools."""
     seen = Counter()
     for batch in small_batches(batches, _ENCODING_BYTES):
         repeat = np.empty(batch.num_rows, np.int64)

@@ -54,7 +54,12 @@ def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is toxic, and how severely."""
     documents = ids_and_texts(read_table(spark, folder, "documents"))
     return toxicity.grade_toxicity(documents, toxicity_model(spark, folder)).select(
-        "doc_id", "toxic", "toxic_probability", "expected_severity", "severity", "grade_probabilities"
+        "doc_id",
+        "toxic",
+        "toxic_probability",
+        "expected_severity",
+        "severity",
+        "grade_probabilities",
     )
 
 
@@ -79,7 +84,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the patterns' spans, and all spans as text."""
+    """Each document's secrets: counts and a digest of the patterns' spans, and all spans."""
     documents = ids_and_texts(read_table(spark, folder, "documents"))
     detector = secret_scan.fit_detector(corpus_samples(documents))
 
@@ -112,17 +117,19 @@ def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document quotes or names, with each match's coverage and spans."""
     scanned = licenses.scan_licenses(ids_and_texts(read_table(spark, folder, "documents")))
+    names = F.sort_array(F.array_distinct("license_matches.license"))
     return scanned.select(
         "doc_id",
-        F.array_join(F.sort_array(F.array_distinct("license_matches.license")), ",").alias("licenses"),
+        F.array_join(names, ",").alias("licenses"),
         F.array_max("license_matches.coverage").alias("best_coverage"),
         "license_matches",
     )
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's piece ids under a merge-dropout of 0.1, and whether they decode to its text."""
-    documents, model = ids_and_texts(read_table(spark, folder, "documents")), tokenizer_file(PIECE_MODEL)
+    """Each document's piece ids under a merge-dropout of 0.1, and whether they decode to it."""
+    documents = ids_and_texts(read_table(spark, folder, "documents"))
+    model = tokenizer_file(PIECE_MODEL)
     encoded = merge_dropout.encode_pieces(documents, model, dropout=0.1)
     return merge_dropout.decode_pieces(encoded, model, into="decoded").select(
         "doc_id",
@@ -135,7 +142,8 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest rows found for every fiftieth embedding."""
     embeddings = read_table(spark, folder, "embeddings")
-    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
+    return neighbours.nearest_neighbours(embeddings, queries, k=5)
 
 
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ number object option output package page parser path policy process product prod
 property provider public python query queue reader record release repository request resource
 response result row schema script search security server service session set settings size source
 src state static storage stream string system table task template test text thread time timeout
-type update url user util validation value version view web window with worker wrapper writer xml zone
+type update url user util validation value version view web window with worker wrapper writer xml
+zone
 """.split()
 # Characters that are repeated to draw a line or to fill a placeholder.
 _FILLERS = "-_+/xX0"
@@ -32,7 +33,8 @@ def corpus_samples(
 
     Each document gives ``tokens_per_style`` tokens in each style. Ordinary ones are its own words,
     identifiers and paths built from them and from ``CODE_WORDS``, numbers and ruled lines. Random
-    ones are a digest of the document, written in the alphabets that keys use. Texts without words give none.
+    ones are a digest of the document, written in the alphabets that keys use. Texts without words
+    give none.
     """
     sample = bounded_sample(ids_and_texts(documents), F.col("doc_id"), max_documents)
     words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/])[A-Za-z][a-z]{2,}(?![\w+/])"), 0)
@@ -62,7 +64,9 @@ def _ordinary_tokens(words: Column, seed: Column) -> list[Column]:
 
     def parts(style: int) -> list[Column]:
         sources = enumerate((code_words, words, code_words), start=3 * style)
-        return [F.lower(F.get(pool, number(salt, F.size(pool)).cast("int"))) for salt, pool in sources]
+        return [
+            F.lower(F.get(pool, number(salt, F.size(pool)).cast("int"))) for salt, pool in sources
+        ]
 
     camel, filler = parts(1), number(2, len(_FILLERS)).cast("int") + 1
     return [

@@ -1,8 +1,9 @@
 """Finding and redacting secrets, with built-in Spark functions only.
 
 Three patterns find the secrets of a known shape. Any other long token is judged by two character
-Markov chains, one trained on random strings and one on ordinary words and identifiers: it is a secret
-if the first explains it much better than the second. The scan is a single pass without a shuffle.
+Markov chains, one trained on random strings and one on ordinary words and identifiers: it is a
+secret if the first explains it much better than the second. The scan is a single pass without a
+shuffle.
 """
 
 import json
@@ -43,7 +44,8 @@ _BACKOFF = 0.3
 class MarkovDetector:
     """``ln P(next | previous, random) - ln P(next | previous, ordinary)`` for each pair of states.
 
-    A token is a secret if its ratios sum to ``min_evidence`` and average ``min_evidence_per_character``.
+    A token is a secret if its ratios sum to ``min_evidence`` and average
+    ``min_evidence_per_character``.
     """
 
     log_ratios: tuple[float, ...]
@@ -117,7 +119,9 @@ def scan_secrets(documents: DataFrame, detector: MarkovDetector) -> DataFrame:
     return documents.withColumn("secrets", secret_spans("text", detector))
 
 
-def redact_secrets(documents: DataFrame, detector: MarkovDetector, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, detector: MarkovDetector, mask: str = "[SECRET]"
+) -> DataFrame:
     """Replace each secret in ``text`` by ``mask``; spans that overlap get one mask together.
 
     Every row and column stays, and a null text stays null.
@@ -166,7 +170,7 @@ def _chain(counts: Counter) -> list[float]:
 
 
 def _spans(text: Column, kind: str, pattern: str, secret: Callable[[Column], Column]) -> Column:
-    """The spans of one kind. ``secret`` says how many of a match's last characters are one, or null.
+    """The spans of one kind. ``secret`` gives the length of a match's secret ending, or null.
 
     Spark returns matches without their offsets, so these are summed from the lengths of the matches
     and of the gaps between them, and only in texts that hold a secret.
@@ -196,7 +200,7 @@ def _spans(text: Column, kind: str, pattern: str, secret: Callable[[Column], Col
 
 
 def _with_covered(spans: Column) -> Column:
-    """Sorted spans, each with the offset up to which the ones before it have ``covered`` the text."""
+    """Sorted spans, each with the offset up to which earlier ones have ``covered`` the text."""
     return with_value(
         _prefix_scan(spans["end"], F.greatest),
         lambda reached: F.transform(
@@ -214,9 +218,8 @@ def _prefix_scan(numbers: Column, combine: Callable[[Column, Column], Column]) -
 
     def widen(totals: Column, level: Column) -> Column:
         stride = F.pow(2, level).cast("int")
-        return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - stride), F.lit(0)))
-        )
+        prior = F.transform(totals, lambda _, at: F.coalesce(F.get(totals, at - stride), F.lit(0)))
+        return F.zip_with(totals, prior, combine)
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, widen)

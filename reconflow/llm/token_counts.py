@@ -75,7 +75,9 @@ def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) ->
     ).where(F.col("file_tokens") > 0)
     last, stride = F.col("file_tokens") - 1, block_tokens * STRETCH_BLOCKS
     stretches = F.sequence(F.lit(0).cast("long"), last, F.lit(stride))
-    firsts = F.sequence("stretch", F.least(last, F.col("stretch") + stride - 1), F.lit(block_tokens))
+    firsts = F.sequence(
+        "stretch", F.least(last, F.col("stretch") + stride - 1), F.lit(block_tokens)
+    )
     return (
         files.withColumn("stretch", F.explode(stretches))
         .withColumn("first", F.explode(firsts))
@@ -109,10 +111,11 @@ def _find_ends(
 
 
 def _prefix_scan(blocks: DataFrame) -> DataFrame:
-    """For each block, how many documents of its file end before it, and where the last of them does."""
+    """Per block, how many documents of its file end before it, and where the last one does."""
 
     def before(group: list[str], order: str) -> list:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*group).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return [
             F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)),
             F.coalesce(F.max("last_end").over(earlier), F.lit(-1)),

@@ -30,10 +30,10 @@ def tokenizer_file(name: str) -> str:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The file is read where the encoder is made, so executors need no copy. If the tokenizer marks word
-    ends and drops white space, a text's ids are those of its words. Up to ``memory_bytes`` of words
-    are then never computed again; broadcast the encoder, and that memory lasts from task to task.
-    With ``plain_specials``, the strings of special tokens are ordinary text.
+    The file is read where the encoder is made, so executors need no copy. If the tokenizer marks
+    word ends and drops white space, a text's ids are those of its words. Up to ``memory_bytes`` of
+    words are then never computed again; broadcast the encoder, and that memory lasts from task to
+    task. With ``plain_specials``, the strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str, plain_specials: bool = False, memory_bytes: int = 48 << 20):

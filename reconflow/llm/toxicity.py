@@ -1,10 +1,10 @@
 """Severity of toxic language, by cumulative-link ordinal regression on sparse text features.
 
 One weight vector gives each text a score, and ordered thresholds cut the score into grades:
-``P(grade > k) = sigmoid(score - threshold[k])`` (McCullagh, 1980). Grade 0 is clean. The features are
-a text's words and their stems, valued by the square root of their share of the text. Weights are
-never negative, so no choice of harmless words can cancel abuse. Nor can their number hide it: a long
-text scores at least as high as its worst passage.
+``P(grade > k) = sigmoid(score - threshold[k])`` (McCullagh, 1980). Grade 0 is clean. The features
+are a text's words and their stems, valued by the square root of their share of the text. Weights
+are never negative, so no choice of harmless words can cancel abuse. Nor can their number hide it: a
+long text scores at least as high as its worst passage.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from reconflow.llm.words import Words, letters_and_digits, small_batches, split_
 
 STEM_LENGTH = 4
 PASSAGE_WORDS = 400
-# Every text counts as this many words longer, so that one word of a very short text is not decisive.
+# Every text counts as this many words longer, so that no single word decides a very short one.
 _PRIOR_WORDS = 50
 # A feature is fitted only if its G statistic against clean texts reaches this (p is about 0.005).
 _MIN_ASSOCIATION = 8.0
@@ -74,7 +74,8 @@ def fit_toxicity(
     higher one, the model calls every text clean.
     """
     grades = labels.select(F.col("doc_id").cast("long"), F.col(grade).cast("int").alias("grade"))
-    grades = grades.dropna().where("grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    per_document = grades.dropna().where(F.col("grade") >= 0).groupBy("doc_id")
+    grades = per_document.agg(F.max("grade").alias("grade"))
     chosen = F.broadcast(bounded_sample(grades, F.col("doc_id"), max_examples))
     labelled = ids_and_texts(documents).join(chosen, "doc_id").groupBy("doc_id", "grade")
     examples = stored(labelled.agg(F.max("text").alias("text")), "toxicity-examples")
@@ -89,7 +90,8 @@ def fit_toxicity(
     )
     matrix = vectors.toArrow().sort_by("doc_id")
     feature, lengths = from_lists(matrix["features"])
-    entries = owners(lengths), feature.astype(np.intp), from_lists(matrix["values"])[0].astype(float)
+    values, _ = from_lists(matrix["values"])
+    entries = owners(lengths), feature.astype(np.intp), values.astype(float)
     target = matrix["grade"].to_numpy()
     weights, thresholds, scores = _maximise_likelihood(*entries, target, len(features), penalty)
     if intensity_bands > 1:
@@ -225,8 +227,8 @@ def _maximise_likelihood(
     """The weights, the thresholds and the examples' scores at the penalised maximum.
 
     The parameters are the weights, the first threshold and the gaps between thresholds, so a lower
-    bound on each keeps the thresholds in order. Each parameter has a step of its own that grows while
-    its gradient keeps its sign (Rprop), which suits features of very different frequency.
+    bound on each keeps the thresholds in order. Each parameter has a step of its own that grows
+    while its gradient keeps its sign (Rprop), which suits features of very different frequency.
     """
     n_thresholds = int(grades.max())
     lowest = np.concatenate([np.zeros(n_features), [-np.inf], np.full(n_thresholds - 1, 1e-3)])
@@ -237,7 +239,8 @@ def _maximise_likelihood(
         scores = np.bincount(row, weights[feature] * value, len(grades))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         lower, upper = edges[grades], edges[grades + 1]
-        # The likelihood is sigmoid(upper - score) * sigmoid(score - lower) * (1 - exp(lower - upper)).
+        # An example's likelihood is the product of sigmoid(upper - score), sigmoid(score - lower)
+        # and 1 - exp(lower - upper).
         too_high, too_low = _sigmoid(scores - upper), _sigmoid(lower - scores)
         too_narrow = np.exp(lower - upper) / -np.expm1(lower - upper)
         by_weight = np.bincount(feature, (too_high - too_low)[row] * value, n_features) + penalty

@@ -26,7 +26,7 @@ def is_usable(dimension: int | None = None) -> Column:
 
 
 def common_shape(vectors: DataFrame) -> tuple[int, int]:
-    """The most common length of the usable vectors (the shortest, if tied), and how many have it."""
+    """The usable vectors' most common length (the shortest, if tied), and how many have it."""
     lengths = vectors.where(is_usable()).groupBy(F.size("embedding").alias("dimension")).count()
     return tuple(lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0))
 

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SYLLABLES = "ba be bi bo ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro ta te ti to".split()
+SYLLABLES = (
+    "ba be bi bo ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro ta te ti to".split()
+)
 ODD_TEXTS = [None, "", " \t\n", "x", "Ünï 🙂 中文 z\x00", "J̌ ΟΔΟΣ <|endoftext|> ~ it's ~~"]
 
 

@@ -29,7 +29,9 @@ def test_every_template_finds_itself_and_no_relative():
 def test_an_edited_license_has_partial_coverage_and_a_span_per_intact_stretch():
     words = MIT.split()
     stretches = [" ".join(part) for part in (words[:30], words[30:60], words[70:100], words[101:])]
-    text = " ".join([stretches[0], prose(3, 15), stretches[1], "…", stretches[2], "x", stretches[3]])
+    text = " ".join(
+        [stretches[0], prose(3, 15), stretches[1], "…", stretches[2], "x", stretches[3]]
+    )
     (match,) = scan(text)
     assert match["license"] == "MIT" and 0.9 < match["coverage"] < 0.95
     found = [text[span["start"] : span["end"]] for span in match["spans"]]
@@ -70,7 +72,9 @@ def test_odd_rows_long_texts_and_ties(spark):
     texts = [*ODD_TEXTS, *[f"{long} Share and enjoy"] * 2]
     rows = with_clashes(documents(spark, texts, [None] * len(texts)), "license_matches")
     twins = [Template(name, "share and enjoy") for name in ("first", "second")]
-    found = licenses.scan_licenses(rows, twins).select("license_matches.license", "license_matches.start")
+    found = licenses.scan_licenses(rows, twins).select(
+        "license_matches.license", "license_matches.start"
+    )
     assert_rows(found, [([], [])] * len(ODD_TEXTS) + [(["first"], [len(long) + 1])] * 2)
     assert_rows(licenses.scan_licenses(documents(spark, [])), [])
 

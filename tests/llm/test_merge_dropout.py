@@ -14,7 +14,9 @@ from tests.support import assert_rows, bag, plan_text, sample_dir
 PATH = tokenizer_file(queries.PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=PATH)
 MODEL = merge_dropout.PieceModel(PATH)
-FRAGMENTS = ["the", "in", "tion", "e", " ", " " * 40, "a" * 40, "=" * 30, "\n", "é", "中", "🧪", "<s>"]
+FRAGMENTS = [
+    "the", "in", "tion", "e", " ", " " * 40, "a" * 40, "=" * 30, "\n", "é", "中", "🧪", "<s>"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join)
 
 
@@ -40,16 +42,27 @@ def by_one_agenda(text: str, dropout: float, key: int) -> list[int]:
         else:
             symbols[at : at + 2] = [(start, LIBRARY.id_to_piece(piece))]
     known = [(LIBRARY.piece_to_id(symbol), symbol) for _, symbol in symbols]
-    return [id_ for piece, raw in known for id_ in ([piece] if piece else (3 + b for b in raw.encode()))]
+    return [
+        id_ for piece, raw in known for id_ in ([piece] if piece else (3 + b for b in raw.encode()))
+    ]
 
 
 def test_without_dropout_the_ids_are_those_of_the_library():
-    texts = [*ODD_TEXTS[1:], " " * 999, "ab" * 5000, *table_of(sample_dir("sf0.001"), "documents")["text"]]
+    texts = [
+        *ODD_TEXTS[1:],
+        " " * 999,
+        "ab" * 5000,
+        *table_of(sample_dir("sf0.001"), "documents")["text"],
+    ]
     assert encode(texts, 0) == LIBRARY.encode(texts)
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(TEXTS, min_size=1, max_size=3), st.sampled_from([0, 0.1, 0.5, 1]), st.integers(0, 2**62))
+@given(
+    st.lists(TEXTS, min_size=1, max_size=3),
+    st.sampled_from([0, 0.1, 0.5, 1]),
+    st.integers(0, 2**62),
+)
 def test_the_agendas_in_step_equal_one_plain_agenda(texts, dropout, key):
     assert encode(texts, dropout, key) == [by_one_agenda(text, dropout, key) for text in texts]
 
@@ -58,7 +71,9 @@ def test_the_agendas_in_step_equal_one_plain_agenda(texts, dropout, key):
 @given(st.text() | st.text("▁ a"), st.floats(0, 1))
 def test_any_text_decodes_to_itself(text, dropout):
     (ids,) = encode([text], dropout)
-    assert MODEL.decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py() == text == LIBRARY.decode(ids)
+    assert MODEL.decode(
+        pa.array([ids], pa.list_(pa.int32()))
+    )[0].as_py() == text == LIBRARY.decode(ids)
 
 
 def test_more_dropout_gives_more_pieces():

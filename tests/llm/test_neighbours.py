@@ -14,7 +14,9 @@ def recall_of(found, vectors, query_ids, k: int = 5) -> float:
     exact = all_cosines(vectors)
     np.fill_diagonal(exact, -np.inf)
     rows, hits = records(found.orderBy("query_id", "rank")), 0
-    assert [(r["query_id"], r["rank"]) for r in rows] == [(q, n + 1) for q in query_ids for n in range(k)]
+    assert [(r["query_id"], r["rank"]) for r in rows] == [
+        (q, n + 1) for q in query_ids for n in range(k)
+    ]
     for at, query in enumerate(query_ids):
         ids, scores = zip(*((row["vec_id"], row["score"]) for row in rows[at * k :][:k]))
         assert scores == pytest.approx(exact[query, list(ids)], abs=1e-14)

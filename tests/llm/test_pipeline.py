@@ -32,7 +32,9 @@ def folder(spark, tmp_path_factory) -> str:
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder):
     masked = CLEAN | {300: 'Here password = "[SECRET]" stands.'}
-    expected = [[*(CLEAN | COPIES | LEAK).items(), (3, CLEAN[3])], (CLEAN | LEAK).items(), masked.items()]
+    expected = [
+        [*(CLEAN | COPIES | LEAK).items(), (3, CLEAN[3])], (CLEAN | LEAK).items(), masked.items()
+    ]
     docs = original = read_table(spark, folder, "documents")
     for (name, stage), rows in zip(corpus_pipeline.STAGES, expected):
         docs = stored(stage(spark, docs, folder), name)
@@ -41,7 +43,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
         assert_rows(docs.select("doc_id", "text", "n_chars"), measured)
 
     packed = {}
-    for piece in sorted(records(corpus_pipeline.pack(spark, docs, folder)), key=lambda p: p["start"]):
+    for piece in sorted(
+        records(corpus_pipeline.pack(spark, docs, folder)), key=lambda p: p["start"]
+    ):
         packed.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4"))
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_VOCABULARY))
     assert packed == {id_: [*tokenizer.encode(text or "").ids, 2] for id_, text in masked.items()}

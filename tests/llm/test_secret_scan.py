@@ -22,7 +22,9 @@ com/wiki/Markov_chain BufferedOutputStream""".split()
 
 @pytest.fixture(scope="module")
 def detector(spark):
-    return secret_scan.fit_detector(corpus_samples(read_table(spark, sample_dir("sf0.001"), "documents")))
+    return secret_scan.fit_detector(
+        corpus_samples(read_table(spark, sample_dir("sf0.001"), "documents"))
+    )
 
 
 def by_patterns(text: str | None) -> list[str]:
@@ -40,7 +42,11 @@ def by_patterns(text: str | None) -> list[str]:
 
 def test_the_query_equals_plain_regular_expressions_without_python(spark, tmp_path):
     dice = Random(0)
-    parts = "token API_KEY ſecret PassWd = = : ' \" AKIA 0123456789ab 0123456789AB abcde 🙂 \n".split(" ")
+    parts = (
+        "token API_KEY ſecret PassWd = = : ' \" AKIA 0123456789ab 0123456789AB abcde 🙂 \n".split(
+            " "
+        )
+    )
     texts = ["".join(dice.choices([*parts, " "], k=60)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=token = abcdefg", f"🙂 {'0a' * 12} " * 20_000]
     texts += table_of(sample_dir("sf0.001"), "documents")["text"]
@@ -73,7 +79,9 @@ def test_held_out_random_keys_are_found_and_identifiers_are_not(spark, sample, d
 
 def test_the_chains_are_learnt_from_the_given_labels(spark):
     samples = [("xq" * 200, True), ("ab" * 200, False), (None, True), ("ab", None), ("", False)]
-    learnt = secret_scan.fit_detector(spark.createDataFrame(samples, "token string, is_random boolean"))
+    learnt = secret_scan.fit_detector(
+        spark.createDataFrame(samples, "token string, is_random boolean")
+    )
     scanned = secret_scan.scan_secrets(documents(spark, [f"{'ab' * 9} {'xq' * 9}"]), learnt)
     assert_rows(scanned.select("secrets"), [([("random", 19, 37)],)])
 
@@ -84,7 +92,9 @@ def test_overlapping_secrets_get_one_mask_and_all_else_stays(spark, detector):
         (f'🙂 token = "{"0f" * 20}" and {RANDOM_KEY}.', '🙂 token = "*" and *.'),
         (f"secret:{'a1' * 12}.{'b2' * 12}.x AKIA{'B' * 16}", "secret:* *"),
     ]
-    rows = with_clashes(documents(spark, [text for text, _ in cases], [None] * len(cases)), "secrets")
+    rows = with_clashes(
+        documents(spark, [text for text, _ in cases], [None] * len(cases)), "secrets"
+    )
     redacted = secret_scan.redact_secrets(rows, detector, "*")
     assert_rows(redacted, [(None, text, "clash", "clash") for _, text in cases])
     assert secret_scan.scan_secrets(redacted, detector).where("size(secrets) > 0").isEmpty()

@@ -73,11 +73,15 @@ def test_a_model_without_evidence_calls_everything_clean(spark, grades):
 
 
 def test_held_out_documents_of_the_sample(spark):
-    docs, labels = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels")
+    )
     held_out = F.col("doc_id") % 5 == 0
     model = toxicity.fit_toxicity(docs, labels.where(~held_out), "toxic", intensity_bands=2)
     tested = docs.join(labels.where(held_out).withColumnRenamed("toxic", "label"), "doc_id")
-    flagged = toxicity.grade_toxicity(tested, model).groupBy("label").agg(F.avg(F.expr("int(toxic)")))
+    flagged = toxicity.grade_toxicity(tested, model).groupBy("label").agg(
+        F.avg(F.expr("int(toxic)"))
+    )
     share = dict(flagged.collect())
     assert share[1] > 0.9 and share[0] < 0.005
 
