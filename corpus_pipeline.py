@@ -1,8 +1,8 @@
 """From raw documents to packed training windows, in four stages.
 
-Toxic documents go, one document of each group of near duplicates stays, secrets are masked, and what
-is left is tokenised and packed. Each stage's result is written to the shared folder before the next
-one reads it, so a lost executor never repeats an earlier stage.
+Toxic documents go, one document of each group of near duplicates stays, secrets are masked, and
+what is left is tokenised and packed. Each stage's result is written to the shared folder before the
+next one reads it, so a lost executor never repeats an earlier stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
