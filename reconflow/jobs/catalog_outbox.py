@@ -54,8 +54,8 @@ class CatalogOutbox:
         """For each product that was ever queued, whether its newest create was accepted."""
         creates = self._requests("create").where(F.col("env") == store)
         tried = creates.join(self._outbox.outcomes(), "request_key", "left")
-        newest = tried.groupBy("product_short_name").agg(F.max_by(is_true(F.col("accepted")), "commit"))
-        return dict(newest.collect())
+        accepted = F.max_by(is_true(F.col("accepted")), "commit")
+        return dict(tried.groupBy("product_short_name").agg(accepted).collect())
 
     def enqueue(
         self,
@@ -74,9 +74,13 @@ class CatalogOutbox:
         hashes = F.bit_xor(F.xxhash64(terms, *prices.PRICE_COLUMNS))
         (checksum,) = latest_prices.select(F.hex(hashes)).first()
         same_prices = F.col("checksum") == F.lit(checksum)
-        key = F.concat_ws(":", F.lit("product"), *catalog.STORE_PRODUCT, "checksum", "old_product_id")
-        changes = plan.where(among("action", ["create", "replace"]))
-        changes = stamp(changes, checksum=checksum, run_at=moment(run_at)).withColumn("change_key", key)
+        identity = F.lit("product"), *catalog.STORE_PRODUCT, F.lit(checksum), "old_product_id"
+        changes = stamp(
+            plan.where(among("action", ["create", "replace"])),
+            checksum=checksum,
+            run_at=moment(run_at),
+            change_key=F.concat_ws(":", *identity),
+        )
         done = self._accepted_creates().where(same_prices)
         due = changes.join(done, catalog.STORE_PRODUCT, "left_anti").collect()
         keys = [change.change_key for change in due]
@@ -104,9 +108,9 @@ class CatalogOutbox:
     def log_variants(self, history: str, write: Callable[[DataFrame], Logged]) -> Logged:
         """Pass ``write`` the created variants that the named history has not been given yet.
 
-        Their ``update_ts`` is the time of the run that read their prices. A create whose reply lacks
-        some of its variants gives none, and its replies are listed in ``unconfirmed_creates``. After
-        a stop, ``write`` may get the same variants again.
+        Their ``update_ts`` is the time of the run that read their prices. A create whose reply
+        lacks some of its variants gives none, and its replies are listed in
+        ``unconfirmed_creates``. After a stop, ``write`` may get the same variants again.
         """
         logged = self._logged.read().where(F.col("history") == history)
         raw = self._accepted_creates().join(logged, "change_key", "left_anti")
@@ -119,7 +123,8 @@ class CatalogOutbox:
             lambda: replace_table(raw.where(~is_confirmed), self._quarantine),
         )
         if keys:
-            self._logged.append(stamp(self._requests("create").where(is_confirmed), history=history))
+            confirmed = self._requests("create").where(is_confirmed)
+            self._logged.append(stamp(confirmed, history=history))
         return written
 
     def send_deletes(self, sender: Sender) -> None:
@@ -145,7 +150,8 @@ class CatalogOutbox:
 
     def _accepted_creates(self) -> DataFrame:
         creates = self._requests("create").select(
-            "request_key", "change_key", *catalog.STORE_PRODUCT, "variant_count", "checksum", "run_at"
+            *("request_key", "change_key", *catalog.STORE_PRODUCT),
+            *("variant_count", "checksum", "run_at"),
         )
         return self._outbox.attempts().where("accepted").join(creates, "request_key")
 

@@ -23,8 +23,8 @@ def sync_catalog(run: Run, sender: Sender) -> DataFrame:
 
     Returns the variants added to the stored history, each with its ``account_id``. Writes
     ``rejected_prices``, ``duplicate_listings``, ``unconfirmed_creates`` and ``outbox`` in the run's
-    ``catalog`` folder. A product that an earlier run left unfinished or behind its prices is planned
-    again, at today's prices, even if the other products make the catalog look fresh.
+    ``catalog`` folder. A product that an earlier run left unfinished or behind its prices is
+    planned again, at today's prices, even if the other products make the catalog look fresh.
     """
     folder, tables = run.folder("catalog"), run.tables
     settings = replace(run.settings, stores=(run.store,))

@@ -65,13 +65,13 @@ def order_marketplace_batch(
 ) -> MarketResult:
     """Order the registered buyers among ``batch_size`` sheet rows from the number ``start`` on.
 
-    With ``resume``, the batch starts at the last number that the last finished run took. That number
-    is read again, outside the batch size, as its status may have changed. Whatever is still unsent or
-    failed in the outbox goes out too, under its original ``run_number``.
+    With ``resume``, the batch starts at the last number that the last finished run took. That
+    number is read again, outside the batch size, as its status may have changed. Whatever is still
+    unsent or failed in the outbox goes out too, under its original ``run_number``.
 
-    Writes ``rejected``, ``outbox``, ``report``, ``notice`` and ``cursor`` in the run's ``marketplace``
-    folder. The cursor moves last, so a stopped run is simply done again, which repeats neither a
-    created order nor a report row.
+    Writes ``rejected``, ``outbox``, ``report``, ``notice`` and ``cursor`` in the run's
+    ``marketplace`` folder. The cursor moves last, so a stopped run is simply done again, which
+    repeats neither a created order nor a report row.
     """
     folder, sheet = run.folder("marketplace"), run.tables.registrations
     outbox, cursor = marketplace_outbox(run), _Cursor(run, start, resume)

@@ -33,8 +33,8 @@ def place_orders(
 ) -> DataFrame:
     """Queue the requests, send those without a success yet, and return every stored outcome.
 
-    ``with_backlog`` also sends what earlier runs and streams have left in the outbox. A request whose
-    success reply was unreadable counts as failed, until ``settlements`` names its order.
+    ``with_backlog`` also sends what earlier runs and streams have left in the outbox. A request
+    whose success reply was unreadable counts as failed, until ``settlements`` names its order.
     """
     backlog = outbox.requests().join(requests, "request_key", "left_anti")
     outbox.enqueue(requests)
@@ -46,7 +46,9 @@ def place_orders(
     outcomes = replies.read_orders(outbox.outcomes(with_delivery=True))
     if settlements is None:
         return outcomes
-    settled = settlements.selectExpr("request_key", "true AS created", "store_order_name AS order_name")
+    settled = settlements.selectExpr(
+        "request_key", "true AS created", "store_order_name AS order_name"
+    )
     others = outcomes.join(settlements, "request_key", "left_anti")
     return others.unionByName(settled, allowMissingColumns=True)
 

@@ -53,4 +53,5 @@ def settle_doubts(run: Run) -> SettlementResult:
     sentence = "Of the requests in doubt, %d are settled, %d ambiguous and %d not found."
     advice = f" The settled orders are in {report.path}. {PORTAL_FOLLOW_UP}"
     notice = F.concat(F.format_string(sentence, *doubts.STATES), F.lit(advice))
-    return SettlementResult(requests, replace_table(stamp(counts, notice=notice), f"{folder}/notice"))
+    summary = replace_table(stamp(counts, notice=notice), f"{folder}/notice")
+    return SettlementResult(requests, summary)

@@ -64,7 +64,9 @@ def create_missing_products(
 
 def _widened(variants: DataFrame) -> DataFrame:
     """History rows with one further column per member, named in letters, digits and underscores."""
-    spelt = F.transform(F.map_keys("members"), lambda key: F.regexp_replace(F.lower(key), r"\W|^$", "_"))
+    spelt = F.transform(
+        F.map_keys("members"), lambda key: F.regexp_replace(F.lower(key), r"\W|^$", "_")
+    )
     named = variants.withColumns({"names": spelt, "update_ts": time_text("update_ts")})
     names = {row[0] for row in named.select(F.explode("names")).distinct().take(MAX_MEMBERS + 1)}
     if len(names) > MAX_MEMBERS:

@@ -60,7 +60,9 @@ def pair_off(
         calendars.select(by, F.inline(blocks("days")))
         .withColumn("first_step", F.explode(F.sequence(F.lit(1), "size", F.lit(PAIRS_PER_RANGE))))
         .repartition(work_partitions(left.sparkSession), by, "left_day", "right_day", first)
-        .withColumn("step", F.explode(F.sequence(first, F.least("size", first + PAIRS_PER_RANGE - 1))))
+        .withColumn(
+            "step", F.explode(F.sequence(first, F.least("size", first + PAIRS_PER_RANGE - 1)))
+        )
         .select(
             by,
             "left_day",

@@ -104,7 +104,7 @@ def with_counts(probes: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def across_groups(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Change the signatures so that none joins its largest group of postings with that group's probes.
+    """Change the signatures so that each one's largest group never meets itself.
 
     That group gets its own version of the signature, which only probes of other groups look up. The
     pairs within smaller groups still meet, but they never outnumber the pairs between groups. Rows

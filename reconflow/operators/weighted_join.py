@@ -68,13 +68,17 @@ def best_weighted_pairs(
     return near.unionByName(scored(wider.union(contained)))
 
 
-def _edited_or_containing(probes: DataFrame, targets: DataFrame, exact_on: Sequence[str]) -> DataFrame:
+def _edited_or_containing(
+    probes: DataFrame, targets: DataFrame, exact_on: Sequence[str]
+) -> DataFrame:
     """Candidates whose target may reach the probe's ``bar`` by holding most of the probe."""
     bar, length = F.col("bar"), F.col("probe_length")
     by_edits = _rounded_down(2 * length * (1 - _ratio(bar)) / _ratio(bar))
     spoilt = F.greatest(by_edits, _spoilt_as_part(bar, length))
     lookups = _chunks(probes, words("probe"), spoilt)
-    lookups = lookups.withColumn("spoilt", F.when(bar > _SHARED_WORD_SCORE, spoilt).otherwise(length))
+    lookups = lookups.withColumn(
+        "spoilt", F.when(bar > _SHARED_WORD_SCORE, spoilt).otherwise(length)
+    )
     return _look_up(lookups, "probe", _pieces(targets, "target"), "target", exact_on)
 
 
@@ -95,7 +99,9 @@ def _look_up(
 
     def signed(pieces: DataFrame, of: str) -> DataFrame:
         carried = [name for name in ("bar", "spoilt") if name in pieces.columns]
-        return pieces.select(F.xxhash64(*exact_on, "piece").alias("signature"), *marks(of), *carried)
+        return pieces.select(
+            F.xxhash64(*exact_on, "piece").alias("signature"), *marks(of), *carried
+        )
 
     postings = signed(postings, other)
     counts = count_postings(postings)
@@ -142,7 +148,9 @@ def _cut(text_words: Column, width: int, step: int) -> Column:
 
     def of_word(word: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(word), F.lit(step))
-        return F.transform(starts, lambda start: F.rpad(F.substring(word, start, width), width, " "))
+        return F.transform(
+            starts, lambda start: F.rpad(F.substring(word, start, width), width, " ")
+        )
 
     return F.array_distinct(F.flatten(F.transform(text_words, of_word)))
 

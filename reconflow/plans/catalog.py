@@ -175,7 +175,8 @@ def product_replies(responses: DataFrame) -> DataFrame:
 
 def variants_in(replies: DataFrame) -> DataFrame:
     """One row per variant in product replies, with its ``place`` in the reply."""
-    return _typed_variants(replies, json_text.object_array("product.variants", _VARIANT_FIELDS)).drop("it")
+    variants = json_text.object_array("product.variants", _VARIANT_FIELDS)
+    return _typed_variants(replies, variants).drop("it")
 
 
 def whole_variants_in(replies: DataFrame) -> DataFrame:

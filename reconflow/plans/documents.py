@@ -106,7 +106,7 @@ def variant_pages(variants: DataFrame, page_size: int = VARIANTS_PER_PAGE) -> Da
 
 
 def product_heading(settings: Settings = DEFAULTS) -> Column:
-    """A product's document without its variants, from the columns of :func:`with_product_details`."""
+    """A product's document without its variants, after :func:`with_product_details`."""
     product, options = F.col("product_short_name"), settings.product_options
     heading = record(
         title=F.col("title"),

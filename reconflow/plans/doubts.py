@@ -39,12 +39,15 @@ def settle(replies: DataFrame, clean: DataFrame, buyers: DataFrame, portal: Port
         lambda: materialize(_unexplained_orders(replies, portal)),
     )
     by_kit, kit_claims = _candidates(requests, portal_orders.with_kits(orders, portal), "kit_code")
-    emails = portal.users.select(F.col("id").alias("customer_id"), normalize_email("email").alias("email"))
+    emails = portal.users.select(
+        F.col("id").alias("customer_id"), normalize_email("email").alias("email")
+    )
     without_kit = requests.join(by_kit, "request_key", "left_anti")
     by_email, email_claims = _candidates(without_kit, orders.join(emails, "customer_id"), "email")
 
     claims = kit_claims.union(email_claims).groupBy("order_id").agg(F.sum("claims").alias("claims"))
-    undisputed = claims.where("claims = 1").join(orders, "order_id").select("order_id", "store_order_name")
+    names = orders.select("order_id", "store_order_name")
+    undisputed = names.join(claims.where("claims = 1"), "order_id", "left_semi")
     found = union_all(stamp(by_kit, evidence="kit"), stamp(by_email, evidence="email"))
     found = skew_join(found, undisputed, "order_id", "left")
     is_settled = (F.col("candidates") == 1) & F.isnotnull("store_order_name")
@@ -61,8 +64,10 @@ def settle(replies: DataFrame, clean: DataFrame, buyers: DataFrame, portal: Port
 
 
 def _doubted(replies: DataFrame, clean: DataFrame, buyers: DataFrame) -> DataFrame:
-    successes = replies.where(has_success_code() & F.isnotnull("request_key")).groupBy("request_key")
-    doubted = successes.agg(F.min("received_at").alias("doubted_at"), F.bool_or("created").alias("created"))
+    successes = replies.where(has_success_code() & F.isnotnull("request_key"))
+    doubted = successes.groupBy("request_key").agg(
+        F.min("received_at").alias("doubted_at"), F.bool_or("created").alias("created")
+    )
     contacts = union_all(
         clean.select(submissions.request_key(), "email", "kit_code"),
         buyers.select("request_key", normalize_email("email").alias("email")),
@@ -90,9 +95,10 @@ def _candidates(requests: DataFrame, orders: DataFrame, key: str) -> tuple[DataF
     """
     asking = requests.dropna(subset=key).select(key, "request_key", F.col("doubted_at").alias("at"))
     offered = orders.dropna(subset=key).select(key, "order_id", F.col("ordered_at").alias("at"))
+    offered = skew_join(offered, asking.select(key).distinct(), key, "left_semi")
     events = union_all(
         stamp(asking, kind=_OPENS),
-        stamp(skew_join(offered, asking.select(key).distinct(), key, "left_semi").distinct(), kind=_ORDER),
+        stamp(offered.distinct(), kind=_ORDER),
         stamp(asking, kind=_CLOSES, at=F.col("at") + F.lit(ARRIVES_WITHIN)),
     )
     order, kind = ["at", "kind", "request_key", "order_id"], F.col("kind")

@@ -110,12 +110,15 @@ def _with_usual_names(names: DataFrame, tolerance: Tolerance) -> DataFrame:
     """
     name, length = F.col("folded_name"), F.length("folded_name")
     steps = F.greatest(quotient(length, _GAP_STEP) - F.col("skipped"), F.lit(0)).cast("int")
-    ends = F.left(name, F.col("head") * _GAP_STEP), F.right(name, (steps - F.col("head")) * _GAP_STEP)
+    head = F.col("head")
+    ends = F.left(name, head * _GAP_STEP), F.right(name, (steps - head) * _GAP_STEP)
     repeated = names.where("submissions > 1")
     gapped = (
         repeated.withColumn("skipped", F.explode(F.lit([1, 2])))
         .withColumn("head", F.explode(F.sequence(F.lit(0), steps)))
-        .select(F.xxhash64(name).alias("name"), "submissions", F.xxhash64("head", *ends).alias("ends"))
+        .select(
+            F.xxhash64(name).alias("name"), "submissions", F.xxhash64("head", *ends).alias("ends")
+        )
     )
     most = gapped.groupBy("ends").agg(F.max("submissions").alias("most"))
     outdone = skew_join(gapped, most, "ends").where("submissions < most").select("name")

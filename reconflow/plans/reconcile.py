@@ -53,11 +53,13 @@ def index_orders(portal: Portal, run_at: datetime, settings: Settings = DEFAULTS
 
 
 def index_keys(portal: Portal, run_at: datetime, settings: Settings = DEFAULTS) -> OrderIndex:
-    """Just the kit codes and emails of :func:`index_orders`, which is all that :func:`pending` reads."""
+    """Just the kit codes and emails of :func:`index_orders`: all that :func:`pending` reads."""
     orders = portal_orders.recent_orders(portal, run_at, settings).dropna(subset="order_number")
     email = F.when(F.isnotnull("store_order_name"), F.col("email")).alias("email")
     keys = materialize(portal_orders.with_details(orders, portal).select("kit_code", email))
-    return OrderIndex(by_kit=keys.select("kit_code").dropna(), by_email=keys.select("email").dropna())
+    return OrderIndex(
+        by_kit=keys.select("kit_code").dropna(), by_email=keys.select("email").dropna()
+    )
 
 
 def kit_evidence(submissions: DataFrame, orders: OrderIndex) -> DataFrame:

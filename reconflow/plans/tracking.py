@@ -22,14 +22,17 @@ def order_stages(requests: DataFrame, outcomes: DataFrame, portal: Portal) -> Da
 
     The portal is first reduced to one row per storefront name, so no request is multiplied.
     """
-    orders = portal_orders.all_orders(portal).join(portal_orders.store_names(portal).dropna(), "order_id")
+    names = portal_orders.store_names(portal).dropna()
+    orders = portal_orders.all_orders(portal).join(names, "order_id")
     is_live = ~is_true(F.col("cancelled"))
     arrivals = orders.groupBy(F.col("store_order_name").alias("order_name")).agg(
         F.min("ordered_at").alias("arrived_at"), F.bool_or(is_live).alias("is_live")
     )
     live = orders.where(is_live).select("order_id", F.col("store_order_name").alias("order_name"))
     fulfilled = portal_orders.with_kits(live.distinct(), portal).groupBy("order_name")
-    in_portal = arrivals.join(fulfilled.agg(F.count_distinct("kit_code").alias("kits")), "order_name", "left")
+    in_portal = arrivals.join(
+        fulfilled.agg(F.count_distinct("kit_code").alias("kits")), "order_name", "left"
+    )
     stage = (
         F.when(F.col("attempts") == 0, "no_reply")
         .when(F.isnull("confirmed_at"), "unconfirmed")
@@ -54,16 +57,14 @@ def changes_after_order(
     """
     has_answers = F.size(json_text.parse("answers", "map<string,string>")) > 0
     on_order_form = polls.where(among("form_id", settings.form_ids))
-    typed = submissions.read_answers(
-        on_order_form.withColumn("has_answers", is_true(has_answers)), replace(settings, live_statuses=())
-    )
+    marked = on_order_form.withColumn("has_answers", is_true(has_answers))
+    copies = submissions.read_answers(marked, replace(settings, live_statuses=()))
+    confirmed = outcomes.dropna(subset="confirmed_at")
+    orders = confirmed.select("request_key", "confirmed_at", "order_name")
     copy = F.struct("has_answers", "status", *submissions.ORDER_COLUMNS)
     fetched = F.col("fetched_at")
     compared = (
-        submissions.join_by_request(
-            submissions.normalize(typed),
-            outcomes.select("request_key", "confirmed_at", "order_name").dropna(subset="confirmed_at"),
-        )
+        submissions.join_by_request(submissions.normalize(copies), orders)
         .groupBy("submission_id", "order_name")
         .agg(
             F.max_by(copy, F.when(fetched <= F.col("confirmed_at"), fetched)).alias("ordered"),
@@ -71,7 +72,9 @@ def changes_after_order(
         )
     )
     readable = F.col("ordered.has_answers") & F.col("current.has_answers")
-    was_live, is_live = (among(f"{side}.status", settings.live_statuses) for side in ("ordered", "current"))
+    was_live, is_live = (
+        among(f"{side}.status", settings.live_statuses) for side in ("ordered", "current")
+    )
     counts = dict.fromkeys(submissions.ORDER_COLUMNS, readable) | {"status": was_live & ~is_live}
     fields = (
         json_text.record(

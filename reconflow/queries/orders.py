@@ -87,7 +87,9 @@ def order_outbox_delivery(spark: SparkSession, data_dir: str, deliveries: int =
     for _ in range(deliveries):
         outcomes = deliver_queued(spark, folder, sender)
     last_status = F.col("status_code").alias("last_status_code")
-    return outcomes.select("request_key", "attempts", "created", "in_doubt", "order_name", last_status)
+    return outcomes.select(
+        "request_key", "attempts", "created", "in_doubt", "order_name", last_status
+    )
 
 
 def in_doubt_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,11 @@ def accepting_catalog(history: DataFrame) -> Sender:
 
     def returned(sent: Column, place: Column) -> Column:
         earlier = (F.col("page") - 1) * VARIANTS_PER_PAGE + place
-        numbered = sent.withField("id", F.col("first_id") + earlier * F.col("turns"))
-        return numbered.withField("product_id", F.col("product_id")).withField("title", sent.option1)
+        return (
+            sent.withField("id", F.col("first_id") + earlier * F.col("turns"))
+            .withField("product_id", F.col("product_id"))
+            .withField("title", sent.option1)
+        )
 
     def sender(requests: DataFrame) -> DataFrame:
         if "page" not in requests.columns:
@@ -79,7 +82,8 @@ def accepting_catalog(history: DataFrame) -> Sender:
             variants=F.transform(F.from_json("variants", _SENT_VARIANTS), returned),
         )
         pages = requests.join(F.broadcast(turns), "request_key")
-        return stamp(pages, status_code=201, body=render(record(product=product))).select(*REPLY_COLUMNS)
+        body = render(record(product=product))
+        return stamp(pages, status_code=201, body=body).select(*REPLY_COLUMNS)
 
     return sender
 

@@ -62,7 +62,7 @@ class Outbox:
         return max(self._attempts.commits(), default=-1)
 
     def recover(self, sender: Sender) -> None:
-        """Store the replies that an interrupted delivery got, whether or not they are still wanted."""
+        """Store the replies that an interrupted delivery got, still wanted or not."""
         if isinstance(sender, KeepsReceipts):
             kept = sender.receipts(self._attempts.spark, self._next_delivery())
             if kept is not None:
@@ -96,7 +96,7 @@ class Outbox:
         self._attempts.append(sender(expand(due)).withColumn("accepted", self._accepted))
 
     def outcomes(self, with_delivery: bool = False) -> DataFrame:
-        """Per request sent: its number of ``attempts``, the last reply, and optionally its ``delivery``."""
+        """Per request sent: its ``attempts``, the last reply and, if asked, its ``delivery``."""
         delivery = [F.col("commit").alias("delivery")] if with_delivery else []
         last = F.max_by(F.struct("accepted", "status_code", "body", *delivery), "attempt")
         per_request = self._attempts.read(with_commit=True).groupBy("request_key")

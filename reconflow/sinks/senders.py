@@ -27,9 +27,9 @@ _REPLIES_PER_BATCH = 256
 class LiveSender:
     """Calls ``send(request) -> (status_code, body)`` for each request, from ``connections`` tasks.
 
-    A request is a dict of the outbox's columns. Its ``chunks`` yield the ``document`` piece by piece,
-    so a product of any size can be streamed, and the body may likewise be an iterable of reply pages.
-    An exception counts as a failed attempt, and stops no other request.
+    A request is a dict of the outbox's columns. Its ``chunks`` yield the ``document`` piece by
+    piece, so a product of any size can be streamed, and the body may likewise be an iterable of
+    reply pages. An exception counts as a failed attempt, and stops no other request.
 
     Each reply is at once appended to a log in ``receipts_dir``, an absolute path or URI that all
     executors share. There is one log per task, in a folder per delivery. If a task or the whole run
@@ -119,7 +119,7 @@ def _attempt(send: Send, pages: Iterator[dict]) -> Iterator[list]:
 
 
 def _logged(storage: FileSystem, folder: str) -> Iterator[list]:
-    """The receipts in all of a task's logs, in key order. A line that a crash cut off is skipped."""
+    """The receipts in a task's logs, in key order. A line that a crash cut off is skipped."""
 
     def read(path: str) -> Iterator[list]:
         with storage.open_input_stream(path) as log:

@@ -163,7 +163,9 @@ class KeyedTable:
         values = wanted.select(self._lookup_by).dropna()
         buckets = self._bucketed(values).select(_BUCKET).distinct().toArrow()[_BUCKET].to_pylist()
         listed = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false")
-        return skew_join(self._current(before, listed), values.distinct(), self._lookup_by, "left_semi")
+        return skew_join(
+            self._current(before, listed), values.distinct(), self._lookup_by, "left_semi"
+        )
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         if not self._lookup_by:

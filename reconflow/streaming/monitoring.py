@@ -120,7 +120,9 @@ def follow_failures(responses: DataFrame, folder: str, store: str, failures: int
     requests that it mentions, and recomputes their alerts.
     """
     spark, key = responses.sparkSession, "request_key"
-    attempts = KeyedTable(spark, f"{folder}/attempts", _ATTEMPT, [key, "response_id"], lookup_by=key)
+    attempts = KeyedTable(
+        spark, f"{folder}/attempts", _ATTEMPT, [key, "response_id"], lookup_by=key
+    )
     alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT, [key], lookup_by=key)
 
     def on_batch(batch: DataFrame, number: int) -> None:

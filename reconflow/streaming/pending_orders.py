@@ -25,9 +25,9 @@ _QUEUE = f"request_key string, {_ENTRY}"
 class PendingQueue:
     """The pending submissions for one state of the portal and one run time, stored in ``folder``.
 
-    Beside the ``queue``, ``seen`` holds the newest copy of every submission, ``by_email`` the usable
-    ones again, and ``rejected`` lists the unusable ones. A batch looks up only the submissions and
-    the emails that it mentions.
+    Beside the ``queue``, ``seen`` holds the newest copy of every submission, ``by_email`` the
+    usable ones again, and ``rejected`` lists the unusable ones. A batch looks up only the
+    submissions and the emails that it mentions.
     """
 
     def __init__(

@@ -43,7 +43,9 @@ class Storefront:
                 )
             variants = sent["product"].get("variants", [])
             for place, variant in enumerate(variants):
-                variant.update(id=number * 1000 + place, product_id=number, title=variant["option1"])
+                variant.update(
+                    id=number * 1000 + place, product_id=number, title=variant["option1"]
+                )
                 variant["Stock-Level"] = place
             pages = (variants[start : start + 250] for start in range(0, len(variants), 250))
             return 200, (json.dumps({"product": sent["product"] | {"variants": p}}) for p in pages)

@@ -75,7 +75,9 @@ def rows_scanned(rows: DataFrame) -> int:
         rows.collect()
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(at) for at in range(leaves.size()))
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    return sum(
+        s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName()
+    )
 
 
 def sample_dir(scale: str) -> str:

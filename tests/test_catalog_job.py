@@ -154,7 +154,9 @@ def test_a_restart_after_a_price_change_does_not_hide_the_new_price(sync, storef
         [("standard", 60, at("06-30 16:00")), ("panel_basic", 60, at("07-01 16:00"))],
     )
     assert_rows(published(TWICE_LISTED[1:], "07-02"), [("standard", 75, at("07-02 16:00"))])
-    assert [r["product"]["id"] for r in storefront.received() if r["operation"] == "delete"] == [1, 77]
+    assert [
+        r["product"]["id"] for r in storefront.received() if r["operation"] == "delete"
+    ] == [1, 77]
 
 
 def test_a_large_product_is_stored_in_pages_and_sent_as_one_document(
@@ -164,14 +166,20 @@ def test_a_large_product_is_stored_in_pages_and_sent_as_one_document(
     many = [price(account, 'The "Ünï"', "60") for account in reversed(accounts)]
     assert sync(storefront.sender(), [*many, PRICES[1]], listed=[]).count() == 601
     sent = {r["product"]["product_type"]: r["product"]["variants"] for r in storefront.received()}
-    assert [entry["title"] for entry in sent["standard"]] == accounts and len(storefront.keys()) == 2
+    assert (
+        [entry["title"] for entry in sent["standard"]] == accounts and len(storefront.keys()) == 2
+    )
     outbox = f"{tmp_path}/prd/catalog/outbox"
     assert spark.read.parquet(f"{outbox}/pages").count() == 4
     assert spark.read.parquet(f"{outbox}/requests").where("length(document) > 300").isEmpty()
 
 
 def test_the_stand_in_numbers_variants_in_order_across_pages(spark, sync):
-    many = [price(f"A{n:03}", "North", "60", p["product_short_name"]) for n in range(500) for p in PRICES]
+    many = [
+        price(f"A{n:03}", "North", "60", p["product_short_name"])
+        for n in range(500)
+        for p in PRICES
+    ]
     stand_in = dry_run.accepting_catalog(table(spark, "variant_history", [variant(1, "A1|North")]))
     rows = sync(stand_in, many).orderBy("product_id", "id").collect()
     assert [row.account_id for row in rows] == [f"A{n:03}" for n in range(500)] * 2
@@ -181,7 +189,9 @@ def test_the_stand_in_numbers_variants_in_order_across_pages(spark, sync):
 def test_a_draft_untaxed_product_reads_back_from_its_document(spark):
     latest = prices.latest(table(spark, "price_history", PRICES[:1]))
     sent = json.loads(documents.product_documents(latest, DRAFTS).first().document)["product"]
-    assert (sent["status"], sent["published"], sent["variants"][0]["taxable"]) == ("draft", False, False)
+    assert (sent["status"], sent["published"], sent["variants"][0]["taxable"]) == (
+        "draft", False, False
+    )
 
 
 def test_missing_products_are_logged_in_full_to_named_tables(spark, tmp_path, run_on, storefront):
@@ -189,7 +199,9 @@ def test_missing_products_are_logged_in_full_to_named_tables(spark, tmp_path, ru
     warehouse.write_named(table(spark, "price_history", PRICES), "price_list", str(tmp_path))
     old = table(spark, "variant_history", [variant(1, "A9|Old")] * 2)
     new = [("A1|North", Decimal(89), False, "0")]
-    for mode, expected in (("append", new + [("A9|Old", None, None, None)] * 2), ("overwrite", new)):
+    for mode, expected in (
+        ("append", new + [("A9|Old", None, None, None)] * 2), ("overwrite", new)
+    ):
         warehouse.write_named(old, f"{mode}_log", str(tmp_path))
         arguments = run, storefront.sender(), "price_list", f"{mode}_log", mode
         history = create_missing_products(*arguments)

@@ -164,7 +164,9 @@ def test_the_portal_is_read_from_its_database(spark, embedded_database):
         columns = SCHEMAS[name].replace("string", "VARCHAR(40)").replace("_ntz", "")
         execute(f"CREATE TABLE {name} ({columns})")
         for row in rows:
-            given = {k: v if isinstance(v, int) else f"'{v}'" for k, v in row.items() if v is not None}
+            given = {
+                k: v if isinstance(v, int) else f"'{v}'" for k, v in row.items() if v is not None
+            }
             values = ", ".join(map(str, given.values()))
             execute(f"INSERT INTO {name} ({', '.join(given)}) VALUES ({values})")
     tables = Tables(spark, "unused", database.read_portal(spark, connection, RUN_AT)).portal

@@ -76,7 +76,9 @@ def test_a_settled_request_stays_settled_and_is_never_ordered(spark, run_on, sto
     names = ("kit", "email", "desk1", "desk2", "late")
     inputs = {
         "form_submissions": [poll(n, n[:4] + "@mail.example", f"K-{n}") for n in names],
-        "store_responses": [response(i, f"form:{n}", "06-21", body="{") for i, n in enumerate(names)],
+        "store_responses": [
+            response(i, f"form:{n}", "06-21", body="{") for i, n in enumerate(names)
+        ],
         "variant_history": CATALOG,
     }
     orders = [
@@ -93,12 +95,16 @@ def test_a_settled_request_stays_settled_and_is_never_ordered(spark, run_on, sto
         *((f"form:desk{n}", "ambiguous", "email", 1, None) for n in (1, 2)),
     ]
     first = settle_doubts(run_on(**inputs, **portal_tables(*orders)))
-    assert_rows(first.requests.select(*shown), [*expected, ("form:late", "not_found", None, 0, None)])
+    assert_rows(
+        first.requests.select(*shown), [*expected, ("form:late", "not_found", None, 0, None)]
+    )
 
     orders += [{"kit": "K-late", "name": "#L"}, {"kit": "K-kit", "name": "#again"}]
     later = run_on(**inputs, **portal_tables(*orders))
     second, folder = settle_doubts(later), later.folder("doubts")
-    assert_rows(second.requests.select(*shown), [*expected, ("form:late", "settled", "kit", 1, "#L")])
+    assert_rows(
+        second.requests.select(*shown), [*expected, ("form:late", "settled", "kit", 1, "#L")]
+    )
     assert "3 are settled, 2 ambiguous and 0 not found" in second.summary.first().notice
     assert spark.read.csv(f"{folder}/report", header=True).count() == 3
     assert_rows(read_table(spark, f"{folder}/review").select("body"), [("{",)] * 2)

@@ -116,11 +116,15 @@ def test_weighted_joins_find_every_best_key(spark, data_dir):
     assert all(row["score"] == scores.get((row["typed_key"], row["matched_key"])) for row in found)
     assert best and all(row["score"] == best.get(row["typed_key"]) for row in found)
 
-    variants = {row["matched_key"]: row["variant_id"] for row in select(data_dir, "FROM catalog_keys")}
+    variants = {
+        row["matched_key"]: row["variant_id"] for row in select(data_dir, "FROM catalog_keys")
+    }
     chosen = {a: min(b for b in offered if scores.get((a, b)) == best[a]) for a in best}
     expected = [
         (submission, key, chosen.get(key), best.get(key), variants.get(chosen.get(key)))
-        for submission, key in bag(select(data_dir, "SELECT submission_id, typed_key FROM composite_key"))
+        for submission, key in bag(
+            select(data_dir, "SELECT submission_id, typed_key FROM composite_key")
+        )
     ]
     matched = accounts.weighted_variant_match(spark, data_dir)
     assert_rows(matched.select(matched.columns[:5]), expected)

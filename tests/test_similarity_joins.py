@@ -151,7 +151,9 @@ def test_fuzzy_join_finds_the_best_of_all_keys(spark):
 
 
 def made_up_words(dice: Random, count: int, shortest: int) -> list[str]:
-    return ["".join(dice.choices("aeioubdklmnrst", k=dice.randint(shortest, 9))) for _ in range(count)]
+    return [
+        "".join(dice.choices("aeioubdklmnrst", k=dice.randint(shortest, 9))) for _ in range(count)
+    ]
 
 
 def retyped(name: str, dice: Random, words: list[str]) -> str:

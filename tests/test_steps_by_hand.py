@@ -61,10 +61,23 @@ TABLES = {
     ],
     "store_responses": [
         response(1, "market:7", "06-23"),
-        response(2, "form:b", "06-23", body=order_body(2, line_items=[{"variant_title": "A1|North Imaging"}])),
+        response(
+            2,
+            "form:b",
+            "06-23",
+            body=order_body(2, line_items=[{"variant_title": "A1|North Imaging"}]),
+        ),
         response(3, "form:b", "06-25"),
-        listing_page(4, (5, "standard", "x, b2b"), (6, "standard", ["b2b"]), (7, "panel_plus", "non-b2b")),
-        response(5, None, "06-01", kind="create_product", body=json.dumps({"product": {"variants": [{"id": 8, "price": "1.5"}]}})),
+        listing_page(
+            4, (5, "standard", "x, b2b"), (6, "standard", ["b2b"]), (7, "panel_plus", "non-b2b")
+        ),
+        response(
+            5,
+            None,
+            "06-01",
+            kind="create_product",
+            body=json.dumps({"product": {"variants": [{"id": 8, "price": "1.5"}]}}),
+        ),
     ],
 }
 # Each query, some of its columns, and their rows.
@@ -78,7 +91,9 @@ CASES = {
     form_steps.normalize_email: ("match_email", [(A,), (A,), (B,), (None,)]),
     form_steps.drop_test_submissions: ("first_name kit_code", [("MARY ANN", "K1"), ("ÉVA", "K2")]),
     form_steps.filter_lookback: ("id", [("a",), ("b",), ("1",), ("2",)]),
-    form_steps.join_order_details: ("order_id kit_code", [(1, "K1"), (2, None), (3, None), (4, "K2")]),
+    form_steps.join_order_details: (
+        "order_id kit_code", [(1, "K1"), (2, None), (3, None), (4, "K2")]
+    ),
     form_steps.match_by_kit: ("email order_id", [(A, 1)]),
     form_steps.match_by_email: ("email order_id", [(A, 1), (A, 2)]),
     form_steps.merge_match_evidence: ("*", [(A, 0, 1, 1)]),
@@ -87,13 +102,19 @@ CASES = {
     form_steps.rank_closest_match: ("order_name days_apart", [("#2", 3)]),
     form_steps.fuzzy_join: ("typed_key variant_id score", [("NORTH IMAGING|standard", 1, 100)]),
     form_steps.score_pairs: ("booked_name sorted_score", [("NORTH IMAGING", 100)]),
-    form_steps.standardize_name: ("first_name last_name", [("Mary ann", "O'neil"), ("Éva", "Van dyk")]),
-    form_steps.enrich_inventory: ("submission_id sample_number", [("a", "02"), ("a", "03"), ("b", None)]),
+    form_steps.standardize_name: (
+        "first_name last_name", [("Mary ann", "O'neil"), ("Éva", "Van dyk")]
+    ),
+    form_steps.enrich_inventory: (
+        "submission_id sample_number", [("a", "02"), ("a", "03"), ("b", None)]
+    ),
     catalog_steps.parse_timestamp: ("read_as", [(at("06-25 09:00"),), (None,)]),
     catalog_steps.validate_product_domain: ("account_id", [("A2",)]),
     catalog_steps.filter_tagged_products: ("product_id", [(5,), (6,)]),
     catalog_steps.find_duplicate_products: ("*", [("prd", "standard", 2)]),
-    catalog_steps.variant_records: ("option1 compare_at_price price", [("A1|North Imaging", 89, 60)]),
+    catalog_steps.variant_records: (
+        "option1 compare_at_price price", [("A1|North Imaging", 89, 60)]
+    ),
     catalog_steps.sink_catalog_outbox: ("env operation", [("dev", "create"), ("beta", "create")]),
     catalog_steps.flatten_variants: ("id price", [(8, 1.5)]),
     catalog_steps.split_variant_title: (
@@ -140,4 +161,6 @@ def test_the_limit_on_recent_details_may_cut_through_an_order(spark, tmp_path):
     rows["portal_order_sources"].append({"order_id": 1, "order_number": "#a"})
     details = portal.order_details(Tables(spark, write_tables(tmp_path, **rows)).portal, RUN_AT)
     newest = portal.newest_details(details, limit=2)
-    assert_rows(newest.select("position", "order_id", "store_order_name"), [(1, 2, "#n"), (2, 1, "#a")])
+    assert_rows(
+        newest.select("position", "order_id", "store_order_name"), [(1, 2, "#n"), (2, 1, "#a")]
+    )
