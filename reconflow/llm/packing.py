@@ -61,7 +61,7 @@ def pack_documents(
         raise ValueError("capacity must be positive, and max_padding between 0 and 1")
     texts = ids_and_texts(documents)
     encoder = broadcast_model(texts.sparkSession, TextEncoder(tokenizer_path))
-    pieces = texts.mapInArrow(
+    pieces = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
         lambda batches: _cut_documents(batches, encoder.value, end_id, capacity),
         "doc_id long, repeat long, start long, doc_tokens long, ids binary",
     )
