@@ -67,7 +67,8 @@ def order_marketplace_batch(
 
     With ``resume``, the batch starts at the last number that the last finished run took. That
     number is read again, outside the batch size, as its status may have changed. Whatever is still
-    unsent or failed in the outbox goes out too, under its original ``run_number``.
+    unsent or failed in the outbox goes out too, under its original ``run_number``, unless the sheet
+    no longer has that buyer as registered.
 
     Writes ``rejected``, ``outbox``, ``report``, ``notice`` and ``cursor`` in the run's
     ``marketplace`` folder. The cursor moves last, so a stopped run is simply done again, which
@@ -87,12 +88,13 @@ def order_marketplace_batch(
         earlier = outbox.requests().where(F.col("run_number") < cursor.run_number)
         due = due.join(earlier, "request_key", "left_anti")
     due = materialize(stamp(due, run_number=cursor.run_number, **variant.columns()))
-    backlog = outbox.requests().join(due, "request_key", "left_anti").drop("document")
+    backlog = outbox.requests().join(due, "request_key", "left_anti")
 
     requests = marketplace.requests(due, run.store, run.settings)
-    outcomes = place_orders(outbox, requests, sender, run.settlements.read(), with_backlog=True)
+    still_wanted = backlog.join(marketplace.withdrawn(rows), "user_number", "left_anti")
+    outcomes = place_orders(outbox, requests, sender, run.settlements.read(), still_wanted)
     was_sent = is_unannounced(run.spark, folder)
-    known = union_all(stamp(due, in_batch=True), backlog)
+    known = union_all(stamp(due, in_batch=True), backlog.drop("document"))
     answered = accounting.attach_outcomes(known, outcomes, also=["delivery"])
     due = materialize(answered.where(F.col("in_batch") | was_sent))
     ordered = due.where(F.isnotnull("variant_id") | was_sent)

@@ -29,16 +29,15 @@ def place_orders(
     requests: DataFrame,
     sender: Sender,
     settlements: DataFrame | None = None,
-    with_backlog: bool = False,
+    backlog: DataFrame | None = None,
 ) -> DataFrame:
     """Queue the requests, send those without a success yet, and return every stored outcome.
 
-    ``with_backlog`` also sends what earlier runs and streams have left in the outbox. A request
-    whose success reply was unreadable counts as failed, until ``settlements`` names its order.
+    ``backlog`` holds requests that were queued before and are to be sent too. A request whose
+    success reply was unreadable counts as failed, until ``settlements`` names its order.
     """
-    backlog = outbox.requests().join(requests, "request_key", "left_anti")
     outbox.enqueue(requests)
-    if with_backlog:
+    if backlog is not None:
         requests = requests.unionByName(backlog, allowMissingColumns=True)
     if settlements is not None:
         requests = requests.join(settlements, "request_key", "left_anti")

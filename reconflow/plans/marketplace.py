@@ -56,6 +56,12 @@ def registered(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("status") == REGISTERED)
 
 
+def withdrawn(rows: DataFrame) -> DataFrame:
+    """The numbers that are on the sheet, but in no registered row."""
+    states = rows.groupBy("user_number").agg(F.count_if(F.col("status") == REGISTERED).alias("n"))
+    return states.where(F.col("n") == 0).select("user_number")
+
+
 def buyers(rows: DataFrame) -> DataFrame:
     """Each number's first registered row, with the key under which its order is requested."""
     first = top_per_group(registered(rows), ["user_number"], ["sheet_row"])

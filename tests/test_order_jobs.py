@@ -263,6 +263,13 @@ def test_resuming_loses_no_buyer_and_a_rerun_claims_no_orders(spark, tmp_path, r
     assert_rows(report.select("order_name", "first_name"), [("", "lea"), *named])
 
 
+def test_a_failed_request_is_not_retried_once_its_buyer_has_cancelled(run_on, storefront):
+    for status in ("REGISTERED", "CANCELLED"):
+        run = run_on(market_registrations=[registration(2, "5", status)], variant_history=CATALOG)
+        marketplace_orders.order_marketplace_batch(run, storefront.sender(refuse="5"), resume=True)
+    assert storefront.keys() == ["market:5"]
+
+
 def test_buyers_of_an_export_wait_for_a_variant(spark, tmp_path, run_on, storefront):
     export = tmp_path / "sheet.csv"
     export.write_text("User Number,Status,First Name,Last Name,Email\n7,REGISTERED,,,\n")
