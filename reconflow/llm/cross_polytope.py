@@ -1,6 +1,6 @@
 """Cross-polytope hashes of unit vectors (Andoni et al., NeurIPS 2015).
 
-Three rounds of random signs and a fast Hadamard transform stand in for a random rotation. The hash
+Three passes of random signs and a fast Hadamard transform stand in for a random rotation. The hash
 of a vector is the signed axis nearest to its rotated image. A table joins several such hashes into
 a bucket number, the last one on fewer axes if need be, so that it can have any power of two of
 buckets.
@@ -8,8 +8,8 @@ buckets.
 
 import numpy as np
 
-_ROUNDS = 3
-# Hadamard rounds mix too little in very few dimensions, so short vectors are padded with zeros.
+_PASSES = 3
+# Hadamard passes mix too little in very few dimensions, so short vectors are padded with zeros.
 _MIN_AXES = 32
 
 
@@ -33,7 +33,7 @@ class CrossPolytopeTables:
         axes = max(_MIN_AXES, 1 << (dimension - 1).bit_length())
         whole, rest = divmod(bits, axes.bit_length())
         self._hash_bits = [axes.bit_length()] * whole + [rest] * bool(rest)
-        shape = tables, len(self._hash_bits), _ROUNDS, axes, 1
+        shape = tables, len(self._hash_bits), _PASSES, axes, 1
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     def buckets(self, units: np.ndarray, table: int) -> np.ndarray:
@@ -66,9 +66,9 @@ class CrossPolytopeTables:
         """Per hash of a table, its bits and the vectors' inner products with its signed axes."""
         padded = np.zeros((self._signs.shape[3], len(units)), np.float32)
         padded[: self.dimension] = units.T
-        for bits, rounds in zip(self._hash_bits, self._signs[table]):
+        for bits, passes in zip(self._hash_bits, self._signs[table]):
             rotated = padded
-            for signs in rounds:
+            for signs in passes:
                 rotated = hadamard(rotated * signs)
             leading = rotated[: 1 << bits - 1].T
             yield bits, np.hstack([leading, -leading])
