@@ -148,6 +148,7 @@ _OPTIONS = {
     "sheet-export": {"help": "CSV export to read instead of the registrations table"},
     "inventory-export": {"help": "CSV export to read instead of the inventory table"},
     "pages": {"help": "folder of JSON response pages to load instead of the submissions table"},
+    "merged": {"help": "output folder of load-pages, to read its current submissions instead"},
     "first-run": {"type": date.fromisoformat},
     "last-run": {"type": date.fromisoformat},
     "page-per-file": {"action": "store_true", "help": "each file is one page, not one per line"},
@@ -160,7 +161,7 @@ _OPTIONS = {
 }
 _JOB = "input output store"
 _SENDING = "settings sender connections"
-_FORM_SOURCES = "pages page-per-file database"
+_FORM_SOURCES = "pages page-per-file merged database"
 # Each command's function, its required options and its other options.
 _COMMANDS = {
     "daily": (run_daily, _JOB, f"run-at {_SENDING} {_FORM_SOURCES} inventory-export"),
@@ -216,6 +217,9 @@ def _raw_sources(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     if given.get("pages"):
         polls = intake.load_pages(spark, args.pages, args.output, args.page_per_file)
         sources["form_submissions"] = polls
+    if given.get("merged"):
+        current = intake.current_submissions(spark, args.merged).read()
+        sources["form_submissions"] = current.withColumnRenamed("last_fetched_at", "fetched_at")
     if given.get("inventory_export"):
         sources["kit_inventory"] = sheets.read_inventory(spark, args.inventory_export)
     if given.get("sheet_export"):

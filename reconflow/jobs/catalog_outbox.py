@@ -34,8 +34,8 @@ class CatalogOutbox:
     """The stored requests and replies of all catalog changes made from one folder.
 
     A create holds only its product's heading. The variants lie beside it in ``pages``, once for all
-    stores, so no row grows with the number of accounts. The few rows that this class brings to the
-    driver are one per store and product.
+    stores, so no row grows with the number of accounts. All that this class collects is one row per
+    store and product.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -5,11 +5,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from reconflow import cli
+from reconflow.jobs import intake
+from reconflow.session import ship_with_tasks
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sinks.stored import read_table
 from reconflow.sources.tables import SCHEMAS
 from reconflow.streaming import feeds
-from tests.inputs import arrow_table, poll, price, registration, response, variant, write_tables
+from tests.inputs import (
+    arrow_table,
+    at,
+    poll,
+    price,
+    registration,
+    response,
+    table,
+    variant,
+    write_tables,
+)
+
+ship_with_tasks(__name__)
 
 
 @pytest.fixture
@@ -64,6 +78,24 @@ def test_the_form_job_reads_pages_and_a_sheet_export(spark, command, tmp_path):
     assert spark.read.csv(report, header=True).select("sample_number").collect() == [("007",)]
 
 
+def test_a_review_reads_the_merged_submissions(spark, command, tmp_path):
+    polls = [poll("8"), poll("9"), poll("9", fetched_at=at("06-22"))]
+    intake.merge_polls(table(spark, "form_submissions", polls), f"{tmp_path}/loaded")
+    merged = ("--merged", f"{tmp_path}/loaded")
+    assert command("review", "--store", "prd", *merged) == "2 submissions assessed."
+
+
+def refuse(request: dict) -> tuple[int, str]:
+    return 422, request["document"]
+
+
+def test_a_live_run_uses_the_connections_given(command, tmp_path):
+    live = ("--sender", f"{__name__}:refuse", "--connections", "1")
+    assert "0 were created and 2 failed" in command("marketplace", "--store", "prd", *live)
+    (log,) = (tmp_path / "out" / "prd" / "receipts").glob("*/*/0/*")
+    assert len(log.read_text().splitlines()) == 2
+
+
 @pytest.mark.parametrize("stream", feeds.STREAMS)
 def test_a_stream_follows_tables_that_are_folders(spark, tmp_path, stream):
     tables = {

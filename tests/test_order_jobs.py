@@ -1,3 +1,5 @@
+"""The order jobs across failures. The cut-off replies and logs are made up for the tests."""
+
 from dataclasses import replace
 from datetime import date
 from functools import partial
