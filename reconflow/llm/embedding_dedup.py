@@ -1,12 +1,16 @@
 """Near-duplicate embeddings, found from binary codes and confirmed exactly.
 
 1. Equal vectors are reduced to one with a count, and each is coded (see ``binary_codes``).
-2. Only the codes are shuffled: into cells, by a few of their signs, once for each of several tables.
-   The tables are as many as it takes for a pair at the threshold to share a cell almost surely.
+2. Only the codes are shuffled: into cells, by a few of their signs, once per table. There are as
+   many tables as it takes for a pair at the threshold to share a cell almost surely.
 3. In each cell, the estimates' confidence bounds rule out nearly all pairs. Only the vectors with a
    pair left are fetched, and only those pairs are recomputed.
 4. A task returns a count of links per vector and a spanning forest, never the pairs. A pair counts
    only in the first table that brings it together, which its two codes tell.
+
+A huge group of near copies would still cost the square of its size. Such *crowds* show in a sample.
+Vectors within half the threshold's angle of a crowd's centre all link, by the triangle inequality,
+so they are counted together, and their codes are compared with those of all other vectors only.
 """
 
 import math
@@ -16,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reconflow.llm.arrays import from_binary, to_binary, to_lists
 from reconflow.llm.binary_codes import BinaryCodes
-from reconflow.llm.frames import broadcast_model, stored
+from reconflow.llm.frames import bounded_sample, broadcast_model, stored
 from reconflow.llm.tiles import TILE, self_tiles
 from reconflow.llm.vectors import (
     as_matrix,
@@ -34,6 +39,7 @@ from reconflow.operators.components import label_components, smallest_connected
 from reconflow.operators.skew import skew_join
 
 _MIN_CELL_BITS = 3
+_MIN_CROWD_IN_SAMPLE = 4
 
 
 def near_duplicate_vectors(
@@ -42,20 +48,22 @@ def near_duplicate_vectors(
     miss_rate: float = 1e-5,
     deviations: float = 5.0,
     tile_rows: int = 2048,
+    sample_rows: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
-    Two rows link if their cosine, in double precision, is at least ``threshold``. ``n_links`` counts
-    the other rows linked directly, ``component_id`` is the smallest id that links reach, and the row
-    of that id is kept. No pair below the threshold is linked. One exactly at it shares no cell with
-    probability ``miss_rate``, and is ruled out only by an error of ``deviations`` standard errors;
-    closer pairs are far safer. A task compares about ``tile_rows`` codes with as many.
-
-    A row links with nothing if its vector is null, zero, holds a null or non-finite component or has
-    another length than most. The same holds for a null id, which is kept and has a null component.
-    Repeated rows are copies of each other, and rows of one id share a component. Other columns are
-    ignored; an empty table gives no rows.
+    Two rows link if their cosine, in double precision, is at least ``threshold``. ``n_links``
+    counts the other rows linked directly, ``component_id`` is the smallest id that links reach, and
+    the row of that id is kept. No pair below the threshold is linked. One exactly at it shares no
+    cell with probability ``miss_rate``, and is ruled out only by an error of ``deviations``
+    standard errors; closer pairs are far safer. A task compares about ``tile_rows`` codes with as
+    many. Crowds are looked for among ``sample_rows`` vectors, which affects only the cost.
+
+    A row links with nothing if its vector is null, zero, holds a null or non-finite component or
+    has another length than most. The same holds for a null id, which is kept and has a null
+    component. Repeated rows are copies of each other, and rows of one id share a component. Other
+    columns are ignored; an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold must lie in (0, 1], and miss_rate between 0 and 1")
@@ -64,19 +72,25 @@ def near_duplicate_vectors(
     cell_bits = max(_MIN_CELL_BITS, math.ceil(math.log2(max(count, 1) * 1.25 / tile_rows)))
     search = _CodeSearch(BinaryCodes(dimension, seed), threshold, deviations)
     search.choose_tables(cell_bits, miss_rate, seed)
+    usable = rows.where(is_usable(dimension))
+    sample = bounded_sample(usable, F.col("vec_id"), sample_rows).toArrow()["embedding"]
+    search.find_crowds(unit_rows(as_matrix(sample, dimension)), tile_rows / 4 / max(count, 1))
     shared = broadcast_model(rows.sparkSession, search)
 
-    distinct = rows.where(is_usable(dimension)).groupBy("embedding")
-    distinct = distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    schema = distinct.selectExpr("*", "binary(null) code", "cast(null as array<long>) cells").schema
-    coded = distinct.mapInArrow(lambda batches: shared.value.add_codes(batches), schema)
+    distinct = usable.groupBy("embedding").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    )
+    added = StructType.fromDDL("code binary, crowd int, cells array<long>")
+    coded = distinct.mapInArrow(
+        lambda batches: shared.value.add_codes(batches), StructType([*distinct.schema, *added])
+    )
     coded = stored(coded.select("*", fingerprint()), "binary-codes")
 
-    postings = coded.select("fingerprint", "code", F.posexplode("cells").alias("table", "cell"))
-    tile = ["table", "cell", *TILE]
-    tiled = self_tiles(postings, tile[:2], F.col("fingerprint"), tile_rows)
+    cells = F.posexplode("cells").alias("table", "cell")
+    postings, tile = coded.select("fingerprint", "code", "crowd", cells), ["table", "cell", *TILE]
+    tiled = self_tiles(postings, tile[:2], F.col("fingerprint"), tile_rows, F.col("crowd"))
     suspects = tiled.groupBy(*tile).applyInArrow(
-        lambda codes: shared.value.suspects(codes), tiled.drop("code").schema
+        lambda codes: shared.value.suspects(codes), tiled.drop("code", "crowd").schema
     )
     fetched = suspects.join(coded.drop("cells"), "fingerprint").groupBy(*tile)
     confirmed = fetched.applyInArrow(
@@ -85,10 +99,11 @@ def near_duplicate_vectors(
     )
     confirmed = stored(confirmed, "vector-links")
 
-    own_copies = coded.select("fingerprint", (F.col("copies") - 1).alias("n_links"), "vec_id")
-    totals = own_copies.union(confirmed.drop("linked_id")).groupBy("fingerprint")
+    totals = _certain_links(coded).union(confirmed.drop("linked_id")).groupBy("fingerprint")
     totals = totals.agg(F.sum("n_links").alias("n_links"), F.min("vec_id").alias("linked_id"))
-    members = rows.select("vec_id", F.when(is_usable(dimension), fingerprint()).alias("fingerprint"))
+    members = rows.select(
+        "vec_id", F.when(is_usable(dimension), fingerprint()).alias("fingerprint")
+    )
     members = skew_join(members, totals.where(F.col("n_links") > 0), "fingerprint", "left")
     members = stored(members.drop("fingerprint").fillna(0, "n_links"), "linked-vectors")
     edges = members.select("vec_id", "linked_id").union(confirmed.select("vec_id", "linked_id"))
@@ -96,8 +111,20 @@ def near_duplicate_vectors(
     return labelled.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _certain_links(coded: DataFrame) -> DataFrame:
+    """Each vector's links to its own copies and crowd, and the smallest id among them."""
+    crowds = coded.where(F.col("crowd") > 0).groupBy("crowd")
+    crowds = crowds.agg(F.sum("copies").alias("size"), F.min("vec_id").alias("first_id"))
+    # There are fewer crowds than sampled rows.
+    return coded.join(F.broadcast(crowds), "crowd", "left").select(
+        "fingerprint",
+        (F.coalesce("size", "copies") - 1).alias("n_links"),
+        F.coalesce("first_id", "vec_id").alias("vec_id"),
+    )
+
+
 class _CodeSearch:
-    """The steps that run in tasks, on one batch or tile each."""
+    """The tables and crowds of a search, and its steps on one batch or tile each."""
 
     def __init__(self, codes: BinaryCodes, threshold: float, deviations: float):
         self.codes, self.threshold, self.deviations = codes, threshold, deviations
@@ -113,27 +140,46 @@ class _CodeSearch:
         tables = 1
         while chance @ missed_once**tables > miss_rate:
             tables += 1
-        self.table_signs = np.random.default_rng([seed, 1]).integers(signs, size=(tables, cell_bits))
+        dice = np.random.default_rng([seed, 1])
+        self.table_signs = dice.integers(signs, size=(tables, cell_bits))
+
+    def find_crowds(self, sample: np.ndarray, min_share: float) -> None:
+        """Keep the centres of the linked groups that make up ``min_share`` of the sample."""
+        linked, centres = sample @ sample.T >= self.threshold, []
+        smallest = max(_MIN_CROWD_IN_SAMPLE, min_share * len(sample))
+        while (sizes := linked.sum(axis=1)).max(initial=0) >= smallest:
+            members = np.flatnonzero(linked[sizes.argmax()])
+            centres.append(sample[members].mean(axis=0))
+            linked[members] = linked[:, members] = False
+        self.centres = unit_rows(np.reshape(centres, (-1, self.codes.dimension)))
 
     def add_codes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each vector's code, the first crowd that it is in (from 1; else 0), and its cells."""
+        at_half_angle = math.sqrt((1 + self.threshold) / 2) + 1e-9
         for batch in batches:
-            codes = self.codes.encode(unit_rows(as_matrix(batch["embedding"], self.codes.dimension)))
+            units = unit_rows(as_matrix(batch["embedding"], self.codes.dimension))
+            codes = self.codes.encode(units)
+            is_inside = np.pad(units @ self.centres.T >= at_half_angle, ((0, 0), (1, 0)))
             cells = self._cells(codes, len(self.table_signs))
-            coded = batch.append_column("code", to_binary(codes, np.ones(len(codes), int)))
-            yield coded.append_column("cells", to_lists(cells.T.ravel(), [len(cells)] * len(codes)))
+            yield (
+                batch.append_column("code", to_binary(codes, np.ones(len(codes), int)))
+                .append_column("crowd", pa.array(is_inside.argmax(axis=1), pa.int32()))
+                .append_column("cells", to_lists(cells.T.ravel(), [len(cells)] * len(codes)))
+            )
 
     def suspects(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that are in a pair which the codes cannot rule out."""
         involved = np.bincount(np.concatenate(self._undecided(tile)))
-        return tile.take(np.flatnonzero(involved)).drop_columns("code")
+        return tile.take(np.flatnonzero(involved)).drop_columns(["code", "crowd"])
 
     def confirm(self, tile: pa.Table) -> pa.Table:
-        """Recompute the undecided pairs; per linked vector, its links and one id it is connected to."""
+        """Recompute the undecided pairs; give each vector its links and one connected id."""
         i, j = self._undecided(tile)
         matrix = as_matrix(tile["embedding"], self.codes.dimension)
         linked = cosines(matrix, matrix, i, j) >= self.threshold
         ends = np.stack([i[linked], j[linked]])
-        n_links = np.bincount(ends.ravel(), tile["copies"].to_numpy()[ends[::-1].ravel()], len(matrix))
+        partners = tile["copies"].to_numpy()[ends[::-1]]
+        n_links = np.bincount(ends.ravel(), partners.ravel(), len(matrix))
         return pa.table(
             {
                 "fingerprint": tile["fingerprint"],
@@ -149,13 +195,15 @@ class _CodeSearch:
         return (drawn @ (1 << np.arange(drawn.shape[2]))).T
 
     def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The tile's pairs that may reach the threshold and shared no cell in an earlier table."""
+        """The tile's pairs that may reach the threshold, and share no crowd or earlier cell."""
         codes, part = from_binary(tile["code"], self.codes.record)[0], tile["part"].to_numpy()
         table, row, column = (tile[name][0].as_py() for name in ("table", *TILE))
         left, right = np.flatnonzero(part == row), np.flatnonzero(part == column)
         possible = self.codes.may_reach(codes[left], codes[right], self.threshold, self.deviations)
         i, j = np.divmod(np.flatnonzero(possible), len(right))
-        once = (i < j) | (row != column)
+        crowd = tile["crowd"].to_numpy()
+        is_open = (crowd[left[i]] == 0) | (crowd[left[i]] != crowd[right[j]])
+        once = is_open & ((i < j) | (row != column))
         i, j = left[i[once]], right[j[once]]
         for cells in self._cells(codes, table) if len(i) else ():
             apart = cells[i] != cells[j]

@@ -1,7 +1,7 @@
 """Cutting groups of any size into tiles that one task can hold.
 
-A group within the limit is one tile. A larger one is dealt into parts by a hash, and each tile holds
-two parts. No row is dropped, and any two rows that must meet do so in exactly one tile.
+A group within the limit is one tile. A larger one is dealt into parts by a hash, and each tile
+holds two parts. No row is dropped, and any two rows that must meet do so in exactly one tile.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reconflow.functions.columns import ColumnOrName, column
 from reconflow.llm.frames import stored
 
 TILE = ["tile_row", "tile_column"]
@@ -27,16 +28,31 @@ def with_parts(rows: DataFrame, large_groups: DataFrame, keys: Sequence[str]) ->
     return rows.join(large_groups, list(keys), "left").fillna(1, counts)
 
 
-def self_tiles(rows: DataFrame, keys: Sequence[str], identity: Column, limit: int) -> DataFrame:
+def self_tiles(
+    rows: DataFrame, keys: Sequence[str], identity: Column, limit: int, crowd: Column
+) -> DataFrame:
     """Tiles for comparing each group with itself; adds ``part`` and the columns of ``TILE``.
 
-    A tile on the diagonal stands for the pairs within its part, any other for those between its two.
+    A tile on the diagonal stands for the pairs within its part, any other for those between its
+    two. Rows with the same ``crowd`` above 0, of which there are few values, need not meet. A large
+    group gives each crowd parts of its own, and these are paired only with the other parts.
     """
-    parted = with_parts(rows, oversized(rows, keys, limit, parts=F.lit(1)), keys)
-    paired = parted.select(
+    crowd = crowd.cast("long")
+    counts = rows.groupBy(*keys, crowd.alias("kind")).count().groupBy(*keys)
+    needed = F.collect_list(F.struct("kind", F.ceil(F.col("count") / limit)))
+    sizes = counts.agg(F.sum("count").alias("rows"), F.map_from_entries(needed).alias("parts"))
+    large_groups = stored(sizes.where(F.col("rows") > limit).drop("rows"), "oversized-groups")
+
+    def numbered(kind: Column, count: Column) -> Column:
+        return F.sequence(F.shiftleft(kind, 32), F.shiftleft(kind, 32) + count - 1)
+
+    own = F.shiftleft(crowd, 32) + part_of(identity, F.col("parts")[crowd])
+    partners = F.map_filter("parts", lambda kind, _: (kind == 0) | (kind != crowd))
+    others = F.flatten(F.map_values(F.transform_values(partners, numbered)))
+    paired = rows.join(large_groups, list(keys), "left").select(
         "*",
-        part_of(identity, "parts").alias("part"),
-        F.explode(all_parts("parts")).alias("other"),
+        F.zeroifnull(own).alias("part"),
+        F.explode(F.coalesce(others, F.lit([0]))).alias("other"),
     )
     corners = F.least("part", "other"), F.greatest("part", "other")
     return paired.withColumns(dict(zip(TILE, corners))).drop("parts", "other")
@@ -45,7 +61,7 @@ def self_tiles(rows: DataFrame, keys: Sequence[str], identity: Column, limit: in
 def two_sided_tiles(
     rows: DataFrame, keys: Sequence[str], left: Column, identity: Column, weight: Column, limit: int
 ) -> DataFrame:
-    """Tiles in which the ``left`` rows of each group meet its others; adds the columns of ``TILE``."""
+    """Tiles in which the ``left`` rows of each group meet its others; adds ``TILE``."""
     large_groups = oversized(
         rows,
         keys,
@@ -62,8 +78,8 @@ def two_sided_tiles(
     return copied.withColumns(dict(zip(TILE, corners))).drop("left_parts", "right_parts", "other")
 
 
-def part_of(identity: Column, parts: str) -> Column:
-    return F.pmod(F.xxhash64(identity, F.lit("part")), F.col(parts)).cast("int")
+def part_of(identity: Column, parts: ColumnOrName) -> Column:
+    return F.pmod(F.xxhash64(identity, F.lit("part")), column(parts)).cast("int")
 
 
 def all_parts(parts: str) -> Column:

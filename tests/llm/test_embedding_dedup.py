@@ -17,7 +17,9 @@ def by_all_pairs(vectors, threshold: float) -> list[tuple]:
 
 
 def pairs_at(cosine: float, count: int) -> tuple[np.ndarray, np.ndarray]:
-    left, other = (unit_rows(part) for part in np.random.default_rng(0).standard_normal((2, count, 64)))
+    left, other = (
+        unit_rows(part) for part in np.random.default_rng(0).standard_normal((2, count, 64))
+    )
     across = unit_rows(other - left * (left * other).sum(axis=1, keepdims=True))
     return left, cosine * left + np.sqrt(1 - cosine**2) * across
 
@@ -51,6 +53,18 @@ def test_links_equal_those_of_all_pairs(spark, dimension, tile_rows):
     assert_rows(found, by_all_pairs(vectors, 0.9))
 
 
+def test_crowds_and_their_fringes_link_exactly(spark):
+    dice = np.random.default_rng(0)
+    vectors = dice.standard_normal((1200, 64))
+    centres = np.repeat([vectors[0], vectors[0] + 0.4 * vectors[1]], 400, axis=0)
+    vectors[:800] = centres + dice.uniform(0, 0.27, (800, 1)) * vectors[:800]
+    vectors[800:830] = vectors[5]
+    found = near_duplicate_vectors(
+        embeddings(spark, vectors), 0.9, 1e-7, tile_rows=200, sample_rows=99
+    )
+    assert_rows(found, by_all_pairs(vectors, 0.9))
+
+
 def test_the_query_on_odd_rows(spark, tmp_path):
     bad = unusable_vectors(2) * 2
     vectors = [[1.0, 0.0], [1.0, 0.0], [1.0, -0.0], [1e300, 1e299], [0.0, 1.0], [0.0, 1.0], *bad]

@@ -20,7 +20,9 @@ TEXTS = st.lists(st.none() | st.text("aAbÉé🙂\0 \n ", max_size=12), min_siz
 def test_runs_of_words_share_a_hash_exactly_if_they_are_equal(texts, size):
     words = split_words(pa.array(texts, pa.string()), blank_separated)
     found = [list(re.finditer(r"[^ \n]+", text or "")) for text in texts]
-    assert list(zip(words.start, words.start + words.length)) == [m.span() for t in found for m in t]
+    assert list(zip(words.start, words.start + words.length)) == [
+        m.span() for t in found for m in t
+    ]
     runs = [
         tuple(match[0].encode().lower() for match in text[at : at + size])
         for text in found
@@ -51,7 +53,7 @@ def test_stored_rows_are_read_from_the_shared_folder(spark):
 
 def test_every_pair_of_a_hot_group_meets_in_one_bounded_tile(spark):
     rows = spark.range(90).withColumn("key", F.least(F.col("id") % 6, F.lit(1)))
-    own = tiles.self_tiles(rows, ["key"], F.col("id"), limit=20).collect()
+    own = tiles.self_tiles(rows, ["key"], F.col("id"), 20, crowd=F.lit(0)).collect()
     meetings = [
         (a.id, b.id)
         for a in own
@@ -67,3 +69,9 @@ def test_every_pair_of_a_hot_group_meets_in_one_bounded_tile(spark):
     sizes = bag(sides.groupBy("key", *tiles.TILE).agg(F.count_if(left), F.count_if(~left)))
     assert sum(a * b for *_, a, b in sizes) == 8 * 7 + 37 * 38
     assert max(a + b for *_, a, b in sizes) < 35
+
+
+def test_a_crowd_is_not_tiled_against_itself(spark):
+    rows = spark.range(5000).withColumn("key", F.lit(0))
+    tiled = tiles.self_tiles(rows, ["key"], F.col("id"), 50, crowd=(F.col("id") >= 10).cast("int"))
+    assert tiled.count() == 4990 + 10 * (100 + 1)
