@@ -19,7 +19,7 @@ from reconflow.functions.columns import ColumnOrName, column
 from reconflow.llm.frames import quoted, stored, unused_name
 
 LEVELS = ("region", "rack", "shard")
-# The slots are numbered within this many ranges, which bounds the table of offsets to broadcast.
+# The slots of all shards together are numbered within about this many hash ranges.
 SLOT_RANGES = 1 << 17
 
 
@@ -61,9 +61,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``region``, ``rack`` and ``shard``, and its ``slot`` there, gapless from 0.
 
-    Only the key and the tree decide the shard. Slots follow a hash of the whole row, so a shard reads
-    in shuffled order. No task holds a whole shard: rows are numbered within hash ranges, and each
-    range's offset comes from counts.
+    Only the key and the tree decide the shard. Slots follow a hash of the whole row, so a shard
+    reads in shuffled order. No task holds a whole shard: rows are numbered within hash ranges, and
+    each range's offset comes from counts.
 
     Rows with equal or null keys share a shard, and repeated rows get slots of their own. Columns of
     the four names are replaced and all others kept. An empty table gives no rows.
@@ -81,7 +81,7 @@ def assign_shards(
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(part)) - F.col("count")
     offsets = placed.groupBy("shard", part).count().select("shard", part, earlier.alias(shift))
     within = F.row_number().over(Window.partitionBy("shard", part).orderBy(draw)) - 1
-    return placed.join(F.broadcast(offsets), ["shard", part]).select(
+    return placed.join(offsets, ["shard", part]).select(
         *kept, *LEVELS, (F.col(shift) + within).alias("slot")
     )
 
