@@ -217,9 +217,11 @@ def _prefix_scan(numbers: Column, combine: Callable[[Column, Column], Column]) -
     """Running totals of non-negative integers, in a logarithmic number of passes over the array."""
 
     def widen(totals: Column, level: Column) -> Column:
-        stride = F.pow(2, level).cast("int")
-        prior = F.transform(totals, lambda _, at: F.coalesce(F.get(totals, at - stride), F.lit(0)))
-        return F.zip_with(totals, prior, combine)
+        def extend(total: Column, at: Column) -> Column:
+            earlier = F.get(totals, at - F.pow(2, level).cast("int"))
+            return combine(total, F.coalesce(earlier, F.lit(0)))
+
+        return F.transform(totals, extend)
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, widen)

@@ -64,6 +64,8 @@ def test_the_query_measures_texts_and_grows_into_the_new_shard(spark, tmp_path):
     rows = records(queries.document_shards(spark, str(tmp_path)))
     for row in rows:
         raw = (texts[row["doc_id"]] or "").encode()
-        assert (row["size"], row["text_crc32"], row["law"]) == (len(raw) + 16, zlib.crc32(raw), "key")
+        assert (row["size"], row["text_crc32"], row["law"]) == (
+            len(raw) + 16, zlib.crc32(raw), "key"
+        )
     assert len(rows) == len(texts) and {row["shard"] for row in rows} == set(range(40))
     assert {row["grown_shard"] for row in rows if row["grown_shard"] != row["shard"]} == {40}
