@@ -45,7 +45,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 5,
     recall: float = 0.97,
-    tables: int = 10,
+    tables: int = 4,
     bucket_rows: int = 32,
     tile_rows: int = 1 << 14,
     sample_queries: int = 256,
