@@ -5,23 +5,32 @@ hash ``u`` of the row's key and the child's name, and the highest draw wins, so
 proportion to its weight (Weil et al., SC 2006; Schindelhauer and Schomaker, SPAA 2005). A child's
 draw depends on no sibling. When the tree changes, the level at which a row takes another turn is
 therefore one where it enters a subtree that gained weight, or leaves one that lost some.
+
+The tree enters the plan as one constant, so thousands of shards make no larger an expression than
+ten, and a row draws only for the children of the three nodes on its way.
 """
 
+import json
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconflow.functions.columns import ColumnOrName, column
+from reconflow.functions.columns import ColumnOrName, column, with_value
 from reconflow.llm.frames import quoted, stored, unused_name
 
 LEVELS = ("region", "rack", "shard")
 # The slots of all shards together are numbered within about this many hash ranges.
 SLOT_RANGES = 1 << 17
 
+_NODE = (
+    "struct<path string, weight double, first int, last int, "
+    "place struct<region string, rack string, shard int>>"
+)
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -52,8 +61,9 @@ def placement(key: ColumnOrName, tree: Sequence[Shard], seed: int = 0) -> Column
         raise ValueError("shard numbers must be unique")
     if not all(0 <= leaf.weight < math.inf for leaf in tree) or not any(s.weight for s in tree):
         raise ValueError("weights must be finite and not negative, and one must be positive")
-    key_hash = F.xxhash64(F.lit(seed), column(key))
-    return _descend(key_hash, [leaf for leaf in tree if leaf.weight], 0)
+    listed = json.dumps(_nodes([leaf for leaf in tree if leaf.weight]), default=int)
+    nodes = F.from_json(F.lit(listed), f"array<{_NODE}>")
+    return with_value(F.xxhash64(F.lit(seed), column(key)), lambda hashed: _descend(hashed, nodes))
 
 
 def assign_shards(
@@ -86,30 +96,36 @@ def assign_shards(
     )
 
 
-def _descend(key_hash: Column, leaves: list[Shard], depth: int) -> Column:
-    """Choose among the children of one node, and go on below the winner only."""
-    if depth == len(LEVELS):
-        return F.struct(*(F.lit(getattr(leaves[0], level)).alias(level) for level in LEVELS))
-    children = defaultdict(list)
-    for leaf in leaves:
-        children["/".join(str(getattr(leaf, level)) for level in LEVELS[: depth + 1])].append(leaf)
-    paths = sorted(children)
-    below = [_descend(key_hash, children[path], depth + 1) for path in paths]
-    draws = [_draw(key_hash, path, sum(leaf.weight for leaf in children[path])) for path in paths]
-    return _highest(draws, below)
-
-
-def _draw(key_hash: Column, path: str, weight: float) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, F.lit(path)), 11) + 1) / 2.0**53
-    return F.log(uniform) / weight
-
-
-def _highest(draws: list[Column], outcomes: list[Column]) -> Column:
-    """The outcome of the highest draw, found by halving; the earlier one wins a tie."""
-    if len(draws) == 1:
-        return outcomes[0]
-    half = len(draws) // 2
-    in_first_half = F.array_max(F.array(*draws[:half])) >= F.array_max(F.array(*draws[half:]))
-    return F.when(in_first_half, _highest(draws[:half], outcomes[:half])).otherwise(
-        _highest(draws[half:], outcomes[half:])
-    )
+def _nodes(leaves: list[Shard]) -> list[dict]:
+    """The tree level by level from its root. A node's children lie from ``first`` to ``last``."""
+    nodes, waiting = [], deque([("", 0, leaves)])
+    while waiting:
+        path, depth, below = waiting.popleft()
+        node = {"path": path, "weight": sum(float(leaf.weight) for leaf in below)}
+        nodes.append(node)
+        if depth == len(LEVELS):
+            node["place"] = {level: getattr(below[0], level) for level in LEVELS}
+            continue
+        children = defaultdict(list)
+        for leaf in below:
+            names = (str(getattr(leaf, level)) for level in LEVELS[: depth + 1])
+            children["/".join(names)].append(leaf)
+        node["first"] = len(nodes) + len(waiting)
+        node["last"] = node["first"] + len(children) - 1
+        waiting.extend((child, depth + 1, children[child]) for child in sorted(children))
+    return nodes
+
+
+def _descend(key_hash: Column, nodes: Column) -> Column:
+    """From the root on, follow the child with the highest draw; the earlier one wins a tie."""
+
+    def bid(child: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(key_hash, nodes[child]["path"]), 11)
+        draw = F.log((bits + 1) / 2.0**53) / nodes[child]["weight"]
+        return F.struct((-draw).alias("cost"), child.alias("child"))
+
+    def step(parent: Column, _level: Column) -> Column:
+        children = F.sequence(nodes[parent]["first"], nodes[parent]["last"])
+        return F.array_min(F.transform(children, bid))["child"]
+
+    return nodes[F.aggregate(F.lit(list(LEVELS)), F.lit(0), step)]["place"]

@@ -24,6 +24,14 @@ def test_shards_get_rows_in_proportion_to_their_weights(spark):
         assert counts[leaf.shard,] == pytest.approx(4000 * leaf.weight, rel=0.06)
 
 
+def test_a_tree_of_thousands_of_shards_is_filled_evenly(spark):
+    tree = uniform_tree(4096, shards_per_rack=16, racks_per_region=16)
+    places = spark.range(200_000).select(placement("id", tree).alias("place"))
+    counts = {tuple(place): count for place, count in places.groupBy("place").count().collect()}
+    assert set(counts) == {(leaf.region, leaf.rack, leaf.shard) for leaf in tree}
+    assert 15 < min(counts.values()) and max(counts.values()) < 90
+
+
 def test_a_new_region_takes_rows_only_into_itself(spark):
     moved = moves(spark, TREE, [*reversed(TREE), Shard("new", "rack", 12)])
     assert {new for _, new in moved} == {("new", "rack", 12)}
