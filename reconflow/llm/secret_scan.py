@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.functions.columns import ColumnOrName, column, with_value
+from reconflow.functions.columns import ColumnOrName, column, quotient, with_value
 
 ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -38,6 +38,8 @@ _STATES = len(_CLASS_OF_STATE)
 # The share of each probability that comes from the classes alone, so that a transition which the
 # samples lack is merely unusual.
 _BACKOFF = 0.3
+# A text is redacted from chunks of this many code points.
+_CHUNK = 512
 
 
 @dataclass(frozen=True)
@@ -124,22 +126,39 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each secret in ``text`` by ``mask``; spans that overlap get one mask together.
 
-    Every row and column stays, and a null text stays null.
+    Every row and column stays, and a null text stays null. In a text with a secret, bytes that are
+    not UTF-8 become U+FFFD.
     """
     text = F.col("text")
+    cut_up = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
 
     def redacted(spans: Column) -> Column:
-        def lead_in(span: Column) -> Column:
-            gap = text.substr(span["covered"] + 1, span["start"] - span["covered"])
-            return F.when(span["start"] >= span["covered"], F.concat(gap, F.lit(mask)))
-
-        head = F.array_join(F.transform(_with_covered(spans), lead_in), "")
-        tail = F.substr(text, F.array_max(spans["end"]) + 1)
-        return F.when(F.size(spans) > 0, F.concat(head, tail)).otherwise(text)
+        masked = with_value(cut_up, lambda chunks: _masked(chunks, spans, mask))
+        return F.when(F.size(spans) > 0, masked).otherwise(text)
 
     return documents.withColumn("text", with_value(secret_spans(text, detector), redacted))
 
 
+def _masked(chunks: Column, spans: Column, mask: str) -> Column:
+    """What lies between the sorted spans of a text, joined by ``mask``.
+
+    Spark finds an offset by walking a string from its start. Each gap is therefore taken from the
+    chunks that hold it, or a long list of keys would cost the square of its length.
+    """
+
+    def between(start: Column, end: Column) -> Column:
+        holders = F.sequence(quotient(start, _CHUNK), quotient(end, _CHUNK))
+        held = F.array_join(F.transform(holders, lambda at: F.get(chunks, at.cast("int"))), "")
+        return held.substr(start % _CHUNK + 1, end - start)
+
+    def lead_in(span: Column) -> Column:
+        gap = between(span["covered"], span["start"])
+        return F.when(span["start"] >= span["covered"], F.concat(gap, F.lit(mask)))
+
+    head = F.array_join(F.transform(_with_covered(spans), lead_in), "")
+    return F.concat(head, between(F.array_max(spans["end"]), F.size(chunks) * _CHUNK))
+
+
 def _transitions(token: Column) -> Column:
     """``previous state * _STATES + state`` for each character."""
     characters = F.filter(F.split(token, ""), lambda character: character != "")

@@ -100,6 +100,19 @@ def test_overlapping_secrets_get_one_mask_and_all_else_stays(spark, detector):
     assert secret_scan.scan_secrets(redacted, detector).where("size(secrets) > 0").isEmpty()
 
 
+def test_a_long_text_keeps_every_gap_between_its_secrets(spark, detector):
+    gaps = [("é🙂\n" * length)[:length] for length in (*range(1, 1100), *[3] * 10_000)]
+    rows = documents(spark, [("0a" * 12).join(gaps)])
+    assert_rows(secret_scan.redact_secrets(rows, detector, "*"), [(0, "*".join(gaps))])
+
+
+def test_damaged_bytes_before_a_secret_do_not_shift_its_mask(spark, detector):
+    # The text is deliberately corrupted: three characters are cut off after their first byte.
+    damaged = spark.createDataFrame([(b"\xf0 \xf0 \xe2 token=abcdefghij end",)], "raw binary")
+    redacted = secret_scan.redact_secrets(damaged.selectExpr("string(raw) AS text"), detector, "*")
+    assert_rows(redacted, [("\ufffd \ufffd \ufffd token=* end",)])
+
+
 def test_without_samples_only_the_patterns_find_secrets(spark):
     empty = documents(spark, [])
     untrained = secret_scan.fit_detector(corpus_samples(empty))
