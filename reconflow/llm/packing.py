@@ -1,7 +1,7 @@
 """Packing tokenised documents into training windows, by minimum bin slack.
 
 A document is cut into full windows and one remainder. The pieces are dealt by a hash into pools of
-bounded size, and each pool is packed by one task. A window starts with the pool's longest piece. A
+bounded size, and each pool is packed on its own. A window starts with the pool's longest piece. A
 subset-sum over the lengths that remain, kept as one bitset, finds the total that comes closest to
 the room left, and backtracking tells how many pieces of each length make it up (Gupta and Ho, 1999;
 Fleszar and Hindi, 2002). The ids are computed once and shuffled once.
@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +21,12 @@ from reconflow.llm.arrays import bounds_of, from_binary, owners, ranges, to_bina
 from reconflow.llm.frames import blocks_needed, broadcast_model, ids_and_texts, row_bytes
 from reconflow.llm.tokenizing import TextEncoder
 from reconflow.llm.words import small_batches
+from reconflow.session import work_partitions
 
 # Texts are encoded this many bytes at a time; in a larger batch, more of the words are repeats.
 _ENCODING_BYTES = 4 << 20
+# A task packs up to this many pools in turn, so that small pools need no millions of partitions.
+_POOLS_PER_TASK = 8
 
 
 class Cut(NamedTuple):
@@ -66,8 +68,11 @@ def pack_documents(
         "doc_id long, repeat long, start long, doc_tokens long, ids binary",
     )
     pools = blocks_needed(texts, row_bytes(), pool_bytes)
-    return pieces.repartition(pools, "doc_id", "repeat", "start").mapInArrow(
-        lambda pool: _pack_pool(list(pool), capacity, int(max_padding * capacity)),
+    tasks = min(pools, max(work_partitions(texts.sparkSession), -(-pools // _POOLS_PER_TASK)))
+    dealt = pieces.withColumn("pool", F.pmod(F.hash("doc_id", "repeat", "start"), F.lit(pools)))
+    by_pool = dealt.repartitionById(tasks, "pool").groupBy("pool")
+    return by_pool.applyInArrow(
+        lambda pool: _pack_pool(pool, capacity, int(max_padding * capacity)),
         "doc_id long, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, ids binary",
     )
@@ -167,14 +172,8 @@ def _cut_documents(
         )
 
 
-def _pack_pool(
-    batches: list[pa.RecordBatch], capacity: int, max_slack: int
-) -> Iterator[pa.RecordBatch]:
-    if not batches:
-        return
-    order = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
-    pool = pa.concat_batches(batches).sort_by(order)
-    batches.clear()
+def _pack_pool(pool: pa.Table, capacity: int, max_slack: int) -> pa.Table:
+    pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
     ids, lengths = from_binary(pool["ids"], "<u4")
     windows = list(fill_windows(lengths.tolist(), capacity, max_slack))
     piece, skipped, length = np.array([cut for window in windows for cut in window]).T
@@ -182,13 +181,13 @@ def _pack_pool(
     window, placed = owners(per_window), bounds_of(length)[:-1]
     first = bounds_of(lengths)[piece] + skipped
     packed = np.concatenate([ids[at : at + n] for at, n in zip(first, length)])
-    yield pa.record_batch(
+    return pa.table(
         {
             "doc_id": pool["doc_id"].take(piece),
             "start": pool["start"].to_numpy()[piece] + skipped,
             "length": length,
             "doc_tokens": pool["doc_tokens"].take(piece),
-            "sequence_id": TaskContext.get().partitionId() << 32 | window,
+            "sequence_id": pool["pool"][0].as_py() << 32 | window,
             "offset": placed - placed[bounds_of(per_window)[window]],
             "ids": to_binary(packed, length),
         }

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from reconflow.llm import packing, queries
 from reconflow.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, with_clashes
-from tests.support import assert_rows, bag, records
+from tests.support import assert_rows, bag, plan_text, records
 
 VOCABULARY = tokenizer_file(queries.WORD_VOCABULARY)
 
@@ -99,6 +99,14 @@ def test_the_packing_ignores_partitioning_and_may_be_empty(spark):
     assert first == second and not none
 
 
+def test_many_pools_share_a_task_and_the_ids_are_shuffled_once(spark):
+    rows = documents(spark, [prose(n, 20) for n in range(600)])
+    packed = packing.pack_documents(rows, VOCABULARY, 2, capacity=64, pool_bytes=2000)
+    pools = {piece["sequence_id"] >> 32 for piece in records(packed)}
+    assert len(pools) > 6 * packed.rdd.getNumPartitions()
+    assert plan_text(packed.select("ids")).count("Exchange") == 1
+
+
 def test_the_query_packs_the_sample_into_the_fewest_windows(spark, sample):
     expected = library_ids(table_of(sample, "documents")["text"])
     pieces = records(queries.packed_pieces(spark, sample))
