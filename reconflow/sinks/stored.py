@@ -159,28 +159,33 @@ class KeyedTable:
         """Those rows of :meth:`read` whose ``lookup_by`` is in ``wanted``, which is read twice.
 
         The wanted buckets, a bounded list, are pushed down so that Parquet skips other row groups.
+        Rows stored before the table had a ``lookup_by`` have no bucket, and are always read.
         """
         values = wanted.select(self._lookup_by).dropna()
         buckets = self._bucketed(values).select(_BUCKET).distinct().toArrow()[_BUCKET].to_pylist()
         listed = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false")
-        return skew_join(
-            self._current(before, listed), values.distinct(), self._lookup_by, "left_semi"
-        )
+        nearby = self._current(before, listed, F.isnull(_BUCKET))
+        return skew_join(nearby, values.distinct(), self._lookup_by, "left_semi")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         if not self._lookup_by:
             return rows
         return rows.withColumn(_BUCKET, F.pmod(F.hash(self._lookup_by), F.lit(_BUCKETS)))
 
-    def _current(self, before: int | None, where: Column) -> DataFrame:
+    def _current(self, before: int | None, *cases: Column) -> DataFrame:
+        """The current rows of disjoint cases. Each has its own scan, as an OR would not prune."""
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return union_all(*map(rows.where, cases))
+
         snapshot, later = self._parts(before)
-        changes = self._changes.read(later, with_commit=True).where(where)
+        changes = matching(self._changes.read(later, with_commit=True))
         if len(later) > 1:
             changes = top_per_group(changes, self.keys, [F.desc(_COMMIT)])
         rows = changes.where(~F.col("withdrawn")).select(self.columns)
         if not snapshot:
             return rows
-        earlier = self._snapshots.read(snapshot).where(where).select(self.columns)
+        earlier = matching(self._snapshots.read(snapshot)).select(self.columns)
         return rows.unionByName(earlier.join(changes, self.keys, "left_anti"))
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:

@@ -26,7 +26,8 @@ def follow_prices(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -
 
     ``accepted`` logs the usable rows, ``current`` holds the newest per account and product, and
     ``rejected`` the rows without a key or with an unknown product. None of them depends on what
-    has been published, so they stay valid from one publish to the next.
+    has been published, so they stay valid from one publish to the next. A batch reads only the
+    stored prices of the accounts that it names.
     """
     spark = feed.sparkSession
     accepted, current = _tables(spark, folder)
@@ -36,7 +37,7 @@ def follow_prices(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -
         unusable = among("reason", ["no_key", "unknown_product"])
         arrived = prices.keyed_prices(batch.where(~unusable))
         keys = arrived.select(current.keys).distinct()
-        known = current.read(before=number).join(keys, current.keys, "left_semi")
+        known = current.lookup(arrived, before=number).join(keys, current.keys, "left_semi")
         together(
             lambda: rejected.append(batch.where(unusable), number),
             lambda: accepted.append(arrived, number),
@@ -74,5 +75,5 @@ def unpublished_prices(
 def _tables(spark: SparkSession, folder: str) -> tuple[Log, KeyedTable]:
     return (
         Log(spark, f"{folder}/accepted", _PRICE),
-        KeyedTable(spark, f"{folder}/current", _PRICE, prices.PRICE_KEY),
+        KeyedTable(spark, f"{folder}/current", _PRICE, prices.PRICE_KEY, lookup_by="account_id"),
     )

@@ -79,6 +79,13 @@ def test_a_lookup_of_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_pat
     assert_rows(found, [("7", 2), *((str(key), 1) for key in range(9, 22))])
 
 
+def test_a_lookup_finds_rows_that_were_stored_without_buckets(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], PAIRS)
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).upsert(rows)
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], lookup_by="key")
+    assert_rows(stored.lookup(rows.where("key = 'a'")), [("a", 1)])
+
+
 def test_history_is_stored_in_upper_case_and_read_in_lower_case(spark, tmp_path):
     rows = table(spark, "variant_history", [variant(1, "A1|North")])
     VariantHistory(spark, str(tmp_path)).append(rows)
