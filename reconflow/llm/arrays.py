@@ -1,6 +1,8 @@
 """NumPy and Arrow helpers for ragged arrays, held as flat values and one length per row."""
 
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +83,30 @@ def flat(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def read_ahead(
+    parts: Iterable[Sequence[pa.Array]], in_memory: int = 1 << 26
+) -> Iterator[list[pa.Array]]:
+    """The same parts, all of which are read before the first is handed on.
+
+    A Python worker that writes a large result while Spark is still sending it input fills their
+    connection both ways, which can stall the task. What exceeds ``in_memory`` bytes, compressed,
+    waits in a temporary file.
+    """
+    batches = (pa.record_batch(list(part), list(map(str, range(len(part))))) for part in parts)
+    if (first := next(batches, None)) is None:
+        return
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    schema, batches = first.schema, chain(iter([first]), batches)
+    del first
+    with tempfile.SpooledTemporaryFile(in_memory) as held:
+        with pa.ipc.new_stream(held, schema, options=options) as writer:
+            for batch in batches:
+                writer.write_batch(batch)
+        held.seek(0)
+        for batch in pa.ipc.open_stream(held):
+            yield batch.columns
+
+
 class HashIndex:
     """Finds hashes among a fixed set of distinct ones, most misses at the cost of one bit test."""
 

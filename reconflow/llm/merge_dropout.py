@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reconflow.functions.columns import ColumnOrName
+from reconflow.functions.columns import ColumnOrName, with_value
 from reconflow.llm.arrays import (
     GOLDEN_GAMMA,
     bounds_of,
@@ -29,6 +29,7 @@ from reconflow.llm.arrays import (
     from_lists,
     mix,
     ranges,
+    read_ahead,
     slices,
     to_binary,
     to_lists,
@@ -68,14 +69,14 @@ def encode_pieces(
     model = broadcast_model(documents.sparkSession, PieceModel(model_path))
 
     @F.arrow_udf("array<int>")
-    def piece_ids(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        keys = keys.to_numpy().view(np.uint64)
-        parts = [
-            model.value.encode(texts[at], keys[at], dropout) for at in text_slices(texts, 1 << 20)
-        ]
-        return pa.concat_arrays(parts)
+    def piece_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cut = ((rows[at], keys[at]) for rows, keys in batches for at in text_slices(rows, 1 << 20))
+        for texts, keys in read_ahead(cut):
+            yield model.value.encode(texts, keys.to_numpy().view(np.uint64), dropout)
 
-    return documents.withColumn("ids", piece_ids("text", F.xxhash64(F.lit(seed), key)))
+    # Spark would fuse a bare call with a decoder that follows it, and then encode twice.
+    ids = with_value(piece_ids("text", F.xxhash64(F.lit(seed), key)), lambda same: same)
+    return documents.withColumn("ids", ids)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, into: str = "text") -> DataFrame:
@@ -86,12 +87,15 @@ def decode_pieces(encoded: DataFrame, model_path: str, into: str = "text") -> Da
     """
     model = broadcast_model(encoded.sparkSession, PieceModel(model_path))
 
-    # Were this the same kind of function as the encoder, Spark would fuse the two and encode twice.
-    @F.arrow_udf("string")
-    def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def cut(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         for ids in batches:
             for at in slices(ids.value_lengths().fill_null(0).to_numpy() + 1, 1 << 18):
-                yield model.value.decode(ids[at])
+                yield [ids[at]]
+
+    @F.arrow_udf("string")
+    def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for (ids,) in read_ahead(cut(batches)):
+            yield model.value.decode(ids)
 
     return encoded.withColumn(into, piece_text("ids"))
 

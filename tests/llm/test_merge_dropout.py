@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from reconflow.llm import merge_dropout, queries
-from reconflow.llm.arrays import mix
+from reconflow.llm.arrays import mix, read_ahead
 from reconflow.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, with_clashes
 from tests.support import assert_rows, bag, plan_text, sample_dir
@@ -112,3 +112,13 @@ def test_the_query_encodes_once_and_losslessly(spark, sample):
     pieces = queries.sampled_pieces(spark, sample)
     assert plan_text(pieces).count("piece_ids(") == 1
     assert_rows(pieces.groupBy("lossless").count(), [(True, 1000)])
+
+
+@pytest.mark.parametrize("in_memory", [1, 1 << 20])
+def test_a_worker_takes_all_its_input_before_it_answers(in_memory):
+    texts, ids = pa.array(["a", None, "é"]), pa.array([[1], None, [2, 3]])
+    parts = [[texts[:1], ids[:1]], [texts[1:], ids[1:]]]
+    unread = iter(parts)
+    held = read_ahead(unread, in_memory)
+    assert next(held) == parts[0] and next(unread, None) is None
+    assert list(held) == parts[1:] and not list(read_ahead([]))
