@@ -83,19 +83,19 @@ def fit_detector(samples: DataFrame) -> MarkovDetector:
     return MarkovDetector(tuple(round(math.log(random / plain), 3) for random, plain in pairs))
 
 
-def secret_spans(text: ColumnOrName, detector: MarkovDetector) -> Column:
+def secret_spans(text: ColumnOrName, detector: MarkovDetector, with_names: bool = False) -> Column:
     """The secrets in a whole text, as an array of ``kind``, ``start`` and ``end``.
 
     Offsets count code points from 0, and ``end`` is exclusive. Spans are sorted by start and then
     as in ``KINDS``. Those of one kind never overlap; those of different kinds may. An ``assign``
-    span is the assigned value. A ``random`` span is left out if another one covers it. A null or
-    empty text has no spans.
+    span is the assigned value or, ``with_names``, the whole match from the name on. A ``random``
+    span is left out if another one covers it. A null or empty text has no spans.
     """
     text = F.coalesce(column(text), F.lit(""))
 
     def assigned(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-        return F.when(length >= MIN_ASSIGNED_LENGTH, length)
+        return F.when(length >= MIN_ASSIGNED_LENGTH, F.length(match) if with_names else length)
 
     def random(match: Column) -> Column:
         return F.when(detector.is_random(match), F.length(match))
@@ -113,12 +113,14 @@ def secret_spans(text: ColumnOrName, detector: MarkovDetector) -> Column:
     return F.transform(new, lambda span: span.dropFields("covered"))
 
 
-def scan_secrets(documents: DataFrame, detector: MarkovDetector) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, detector: MarkovDetector, with_names: bool = False
+) -> DataFrame:
     """Add the ``secret_spans`` of ``text`` as ``secrets``, replacing a column of that name.
 
     Every row stays, also a repeated one or one with nulls.
     """
-    return documents.withColumn("secrets", secret_spans("text", detector))
+    return documents.withColumn("secrets", secret_spans("text", detector, with_names))
 
 
 def redact_secrets(

@@ -32,7 +32,7 @@ def by_patterns(text: str | None) -> list[str]:
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     kinds += [("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -119,3 +119,11 @@ def test_without_samples_only_the_patterns_find_secrets(spark):
     assert_rows(secret_scan.scan_secrets(empty, untrained), [])
     scanned = secret_scan.scan_secrets(documents(spark, [f"{RANDOM_KEY} token=abcdef"]), untrained)
     assert_rows(scanned.select("secrets"), [([("assign", 31, 37)],)])
+
+
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    texts = [f'🙂 token = "{"0f" * 12}" secret=short']
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).select("spans", "base_sha256")
+    spans = "assign:2:35,hex:11:35"
+    assert_rows(found, [(spans, hashlib.sha256(spans.encode()).hexdigest())])
