@@ -18,6 +18,8 @@ from reconflow.functions.text import grams
 from reconflow.operators.reshape import compute_once, conform
 from reconflow.operators.signatures import (
     across_groups,
+    after_join,
+    by_id,
     count_postings,
     fewest_missing,
     marks,
@@ -100,35 +102,48 @@ def pairs_within(
     exact_on: Sequence[str] = (),
     where: Column | None = None,
     grouped: bool = False,
+    most_edits: Column | None = None,
 ) -> DataFrame:
-    """The pairs of :func:`edit_join`, for sides already registered with their ``bigrams``."""
+    """The pairs of :func:`edit_join`, for sides already registered with their ``bigrams``.
 
-    def signed(pieces: DataFrame, side: str) -> DataFrame:
+    ``most_edits`` is computed from a probe's row, and leaves out its partners that need more.
+    """
+
+    def signed(pieces: DataFrame, side: str, *carried: str) -> DataFrame:
         signature = F.xxhash64(*exact_on, "piece").alias("signature")
-        group = [f"{side}_group"] if grouped else []
-        return pieces.select(signature, f"{side}_start", f"{side}_edits", *marks(side), *group)
+        carried = [*carried, f"{side}_group"] if grouped else carried
+        return pieces.select(signature, f"{side}_start", f"{side}_edits", *marks(side), *carried)
 
+    reach = tolerance.reach(F.col("probe_length")) if most_edits is None else most_edits
+    chunks = _chunks(by_id(probes, "probe").withColumn("probe_reach", reach.cast("int")), tolerance)
     postings = signed(_substrings(targets, tolerance), "target")
     counts = count_postings(postings)
-    chunks = rank_by_rarity(signed(_chunks(probes, tolerance), "probe"), counts, "probe")
-    rarest = chunks.where(F.col("rarity") <= tolerance.reach(F.col("probe_length")))
+    chunks = rank_by_rarity(signed(chunks, "probe", "probe_reach"), counts, "probe")
+    rarest = chunks.where("rarity <= probe_reach")
     if grouped:
         rarest, postings = across_groups(rarest, postings)
         rarest = with_counts(rarest, postings)
         apart = ~is_true(F.col("probe_group") == F.col("target_group"))
         where = apart if where is None else where & apart
 
-    edits = F.greatest("probe_edits", "target_edits")
+    edits = F.least(F.greatest("probe_edits", "target_edits"), "probe_reach")
+    if_short = F.call_function("levenshtein", F.col("probe_short"), F.col("target_short"), edits)
     shift = F.col("target_start") - F.col("probe_start")
     growth = F.col("target_length") - F.col("probe_length")
+    # The join reads every column of its condition for every pair, so it gets only the cheap tests.
+    met = sharded_join(rarest, postings).where(
+        (fewest_missing("probe", "target", "letters") <= edits - F.greatest(growth, F.lit(0)))
+        & (F.abs(shift) + F.abs(growth - shift) <= edits)
+    )
     # An edit breaks at most two bigrams of a text, and an insertion only one.
-    plausible = sharded_join(rarest, postings).where(
-        (F.abs(shift) + F.abs(growth - shift) <= edits)
-        & (F.col("rarity") <= edits)
+    is_close = (
+        (F.col("rarity") <= edits)
         & (fewest_missing("probe", "target") <= 2 * edits - F.greatest(growth, F.lit(0)))
         & (fewest_missing("target", "probe") <= 2 * edits + F.least(growth, F.lit(0)))
         & (F.lit(True) if where is None else where)
+        & (F.coalesce(if_short, F.lit(0)) >= 0)
     )
+    plausible = after_join(met, is_close)
     pairs = with_texts(plausible, probes, targets, exact_on)
     measured = compute_once(pairs, distance=tolerance.distance(F.col("probe"), F.col("target")))
     return measured.where(F.col("distance") >= 0)

@@ -2,8 +2,11 @@
 
 A similarity join becomes an equi-join once each text is cut into signatures such that similar texts
 must share one. Rows here carry a ``signature`` column: *postings* on the side that is searched,
-*probes* on the side that searches. They stand for their text by its id and fingerprint only, so
-that a very long text costs in proportion to its length and not to its square.
+*probes* on the side that searches. They carry their text's id and fingerprints, and the text itself
+only if it is short, so that a very long one costs in proportion to its length, not to its square.
+
+The pairs that share a signature grow with the square of the texts. They are therefore judged in the
+task that finds them, and only those that hold are shuffled.
 """
 
 from __future__ import annotations
@@ -13,14 +16,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconflow.operators.skew import skew_join
+from reconflow.functions.text import words
+from reconflow.operators.sieve import sieve
 from reconflow.session import materialize, together, work_partitions
 
+# The least sizes of a shard. They grow once the work would give each core more than so many cells.
 PROBES_PER_SHARD = 2000
 POSTINGS_PER_SHARD = 2000
-# Bounds the broadcast of shard counts. A signature beyond it is a tiny share of the work.
+_CELLS_PER_CORE = 16
+# Bounds the broadcasts of counts. A signature beyond it is a tiny share of the work.
 MOST_SHARDED_SIGNATURES = 100_000
 _FINGERPRINT_WORDS = 4
+_LONGEST_CARRIED = 160
+# A likely partner shares a word's start or end of such a width with at most so many other targets.
+_END_WIDTHS = (5, 8)
+_MOST_SHARING_AN_END = 400
 
 
 def spread(texts: DataFrame, *columns: str) -> DataFrame:
@@ -29,6 +39,11 @@ def spread(texts: DataFrame, *columns: str) -> DataFrame:
     return texts.repartition(work_partitions(texts.sparkSession), F.xxhash64(*columns))
 
 
+def by_id(texts: DataFrame, side: str) -> DataFrame:
+    """Partition texts so that :func:`rank_by_rarity` need not shuffle their signatures."""
+    return texts.repartition(work_partitions(texts.sparkSession), f"{side}_id")
+
+
 def register(
     probes: DataFrame, targets: DataFrame, tokenize: Callable[[Column], Column]
 ) -> list[DataFrame]:
@@ -37,26 +52,36 @@ def register(
     def registered(rows: DataFrame, side: str) -> DataFrame:
         tokens = tokenize(F.col(side))
         places = F.transform(tokens, lambda token: F.pmod(F.hash(token), 64 * _FINGERPRINT_WORDS))
+        characters = F.array_remove(F.split(side, ""), "")
+        tallies = F.transform(characters, lambda it: F.ascii(it) % (8 * _FINGERPRINT_WORDS) * 8)
+        steps = {"_places": "1L << bit", "_tallies": "1L << bit | (held << 1 & 255L << bit)"}
         bits = (
-            f"aggregate(_places, 0L, (held, bit) -> if(bit >> 6 = {word}, held | 1L << bit, held))"
+            f"aggregate({source}, 0L, (held, bit) -> if(bit >> 6 = {word}, held | {step}, held))"
+            for source, step in steps.items()
             for word in range(_FINGERPRINT_WORDS)
         )
+        numbers = F.length(side), F.size("_places"), *map(F.expr, bits)
         values = [
             F.monotonically_increasing_id(),
-            F.length(side),
-            F.size("_places"),
-            *map(F.expr, bits),
+            F.when(F.length(side) <= _LONGEST_CARRIED, F.col(side)),
+            # Numbers that cannot be null spare the joins a check on every pair.
+            *(F.coalesce(number, F.lit(0)) for number in numbers),
         ]
-        texts = spread(rows.where(F.isnotnull(side)), side).withColumn("_places", places)
-        return materialize(texts.withColumns(dict(zip(marks(side), values))).drop("_places"))
+        texts = spread(rows.where(F.isnotnull(side)), side)
+        texts = texts.withColumns({"_places": places, "_tallies": tallies})
+        return materialize(texts.withColumns(dict(zip(marks(side), values))).drop(*steps))
 
     return together(lambda: registered(probes, "probe"), lambda: registered(targets, "target"))
 
 
 def marks(side: str) -> list[str]:
-    """A text's id, length and token count, and a fingerprint in which each token sets one bit."""
-    bits = (f"bits_{word}" for word in range(_FINGERPRINT_WORDS))
-    return [f"{side}_{mark}" for mark in ("id", "length", "size", *bits)]
+    """A text's id, the text if it is ``short``, its length and token count, and two fingerprints.
+
+    In the ``bits``, each token sets one bit. In the ``letters``, each character sets the next free
+    bit of its own byte, so they count the characters whatever their order.
+    """
+    prints = (f"{kind}_{i}" for kind in ("bits", "letters") for i in range(_FINGERPRINT_WORDS))
+    return [f"{side}_{mark}" for mark in ("id", "short", "length", "size", *prints)]
 
 
 def with_texts(
@@ -68,39 +93,68 @@ def with_texts(
     return pairs.join(probes, "probe_id").join(targets, ["target_id", *exact_on])
 
 
-def fewest_missing(side: str, other: str) -> Column:
+def fewest_missing(side: str, other: str, kind: str = "bits") -> Column:
     """From their fingerprints, a lower bound on the tokens that ``side`` has and ``other`` lacks.
 
-    This is the bitmap filter of Sandes, Teodoro and Melo (Information Systems, 2020).
+    This is the bitmap filter of Sandes, Teodoro and Melo (Information Systems, 2020). The kind
+    'letters' bounds the characters instead, repeats included.
     """
-    counts = (f"bit_count({side}_bits_{i} & ~{other}_bits_{i})" for i in range(_FINGERPRINT_WORDS))
+    counts = (
+        f"bit_count({side}_{kind}_{i} & ~{other}_{kind}_{i})" for i in range(_FINGERPRINT_WORDS)
+    )
     return F.expr(" + ".join(counts))
 
 
+def likely_pairs(probes: DataFrame, targets: DataFrame, exact_on: Sequence[str]) -> DataFrame:
+    """A cheap guess at each probe's best partner, among the targets that share a rare word end.
+
+    A shorter end will do if all other words are equal. A probe meets a bounded number of targets,
+    and may get a poor partner or none. The guess only tells an exact search what it has to equal.
+    """
+    short_ends = (F.left, 3), (F.right, 5)
+
+    def ends_of(texts: DataFrame, side: str) -> DataFrame:
+        ends = (cut("_word", F.lit(width)) for cut in (F.left, F.right) for width in _END_WIDTHS)
+        each = texts.withColumn("_word", F.explode(words(side)))
+        others = F.replace(F.col(side), F.col("_word"))
+        keys = [*zip(ends), *((others, cut("_word", F.lit(width))) for cut, width in short_ends)]
+        signatures = F.array_distinct(F.array(*(F.xxhash64(*exact_on, *key) for key in keys)))
+        return each.select(F.explode(signatures).alias("signature"), *marks(side))
+
+    postings = ends_of(targets, "target")
+    common = count_postings(postings).where(F.col("postings") > _MOST_SHARING_AN_END)
+    lookups, postings = (
+        rows.join(F.broadcast(common), "signature", "left_anti").repartition(
+            work_partitions(rows.sparkSession), "signature"
+        )
+        for rows in (ends_of(probes, "probe"), postings)
+    )
+    missing = fewest_missing("probe", "target"), fewest_missing("target", "probe")
+    # A text that lacks little of the other is a good guess even if it has further words.
+    closest = F.min_by("target_id", sum(missing) + 3 * F.least(*missing)).alias("target_id")
+    guesses = lookups.join(postings.hint("merge"), "signature").groupBy("probe_id").agg(closest)
+    return guesses.join(probes, "probe_id").join(targets, ["target_id", *exact_on])
+
+
 def count_postings(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("signature").agg(F.count("*").alias("postings"))
+    """The commonest signatures, few enough to broadcast, with their number of ``postings``."""
+    counts = postings.groupBy("signature").agg(F.count("*").alias("postings"))
+    return materialize(_commonest(counts, F.col("postings")))
 
 
-def rank_by_rarity(rows: DataFrame, counts: DataFrame, side: str) -> DataFrame:
+def rank_by_rarity(rows: DataFrame, counts: DataFrame, side: str, *within: str) -> DataFrame:
     """Number each text's signatures from 0, rarest first, in the column ``rarity``.
 
-    Each also gets its number of ``postings``. Those without any take the first numbers and are then
-    dropped, as they find nothing.
+    Each also gets its number of ``postings``, 0 if it is too rare to be among the ``counts``. The
+    numbering starts again for each value of the columns ``within``.
     """
-    rarest_first = Window.partitionBy(f"{side}_id").orderBy(
-        F.asc_nulls_first("postings"), "signature"
-    )
-    return (
-        skew_join(rows, counts.hint("shuffle_hash"), "signature", "left")
-        .withColumn("rarity", F.row_number().over(rarest_first) - 1)
-        .where(F.isnotnull("postings"))
-    )
+    rarest_first = Window.partitionBy(f"{side}_id", *within).orderBy("postings", "signature")
+    return _counted(rows, counts).withColumn("rarity", F.row_number().over(rarest_first) - 1)
 
 
 def with_counts(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """The probes that find any postings, with their number."""
-    counts = count_postings(postings).hint("shuffle_hash")
-    return skew_join(probes.drop("postings"), counts, "signature")
+    """The probes with the number of ``postings`` that they find, 0 for the rarest."""
+    return _counted(probes.drop("postings"), count_postings(postings))
 
 
 def across_groups(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,16 +162,14 @@ def across_groups(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, Da
 
     That group gets its own version of the signature, which only probes of other groups look up. The
     pairs within smaller groups still meet, but they never outnumber the pairs between groups. Rows
-    with a null group meet everything.
+    with a null group meet everything. Only the signatures with the largest groups are changed.
     """
     sizes = postings.dropna(subset="target_group").groupBy("signature", "target_group").count()
     largest = sizes.groupBy("signature").agg(
-        F.max_by("target_group", F.struct("count", "target_group")).alias("largest")
-    )
-    probes, postings = (
-        skew_join(rows, largest.hint("shuffle_hash"), "signature", "left")
-        for rows in (probes, postings)
+        F.max_by("target_group", "count").alias("largest"), F.max("count").alias("members")
     )
+    largest = F.broadcast(materialize(_commonest(largest, F.col("members")).drop("members")))
+    probes, postings = (rows.join(largest, "signature", "left") for rows in (probes, postings))
     plain, versioned = F.col("signature"), F.xxhash64("signature")
     is_outsider = F.isnotnull("largest") & ~F.equal_null("probe_group", "largest")
     looked_up = F.when(is_outsider, F.array(plain, versioned)).otherwise(F.array(plain))
@@ -134,27 +186,32 @@ def sharded_join(
     probe_id: str = "probe_id",
     posting_id: str = "target_id",
 ) -> DataFrame:
-    """Join on ``signature``, cutting each common signature into a grid of bounded cells.
+    """Join on ``signature``, cutting each common signature into a grid of cells.
 
     The cost of this join lies in the pairs it checks, not the bytes it reads, so adaptive
     execution would neither split its hot keys nor keep its partitions apart. Here a row goes to one
     shard of its own side, chosen by its id, and to every shard of the other side. Each probe comes
-    with the number of its signature's ``postings``.
+    with the number of its signature's ``postings``, and ``probes`` is read twice.
+
+    Cells grow with the whole work. With cells of a fixed size, the copies of the rows would grow
+    with the square of the texts. Postings that no probe looks up are dropped before the shuffle.
     """
-    probes = materialize(probes)
-    cell = ["signature", "probe_shard", "posting_shard"]
-    cells = F.col("probe_shard") * F.col("posting_shard")
-    grids = F.broadcast(
-        probes.groupBy("signature")
-        .agg(
-            F.ceil(F.count("*") / PROBES_PER_SHARD).alias("probe_shard"),
-            F.ceil(F.max("postings") / POSTINGS_PER_SHARD).alias("posting_shard"),
+    wanted = materialize(
+        probes.groupBy("signature").agg(
+            F.count("*").alias("probes"), F.greatest(F.max("postings"), F.lit(1)).alias("postings")
         )
-        .where(cells > 1)
-        .orderBy(cells.desc(), "signature")
-        .limit(MOST_SHARDED_SIGNATURES)
-        .select(cell)
     )
+    postings = sieve(postings, wanted, "signature")
+    cell = ["signature", "probe_shard", "posting_shard"]
+    pairs = F.col("probes") * F.col("postings")
+    cells = _CELLS_PER_CORE * probes.sparkSession.sparkContext.defaultParallelism
+    edge = F.sqrt(F.sum(pairs).over(Window.partitionBy()) / cells)
+    grids = _commonest(wanted, pairs).select(
+        "signature",
+        F.ceil(F.col("probes") / F.greatest(edge, F.lit(PROBES_PER_SHARD))),
+        F.ceil(F.col("postings") / F.greatest(edge, F.lit(POSTINGS_PER_SHARD))),
+    )
+    grids = F.broadcast(grids.toDF(*cell).where("probe_shard * posting_shard > 1"))
 
     def place(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
@@ -169,3 +226,17 @@ def sharded_join(
     postings = place(postings, posting_id, "posting_shard", "probe_shard")
     # Spark's size estimates ignore explode, and could otherwise pick a broadcast of the postings.
     return probes.join(postings.hint("merge"), cell).drop("probe_shard", "posting_shard")
+
+
+def after_join(pairs: DataFrame, condition: Column) -> DataFrame:
+    """Filter pairs in the task that joined them, but not as part of the join's condition."""
+    # Spark moves no filter that mentions the partition. Its id is never negative.
+    return pairs.where(condition | (F.spark_partition_id() < 0))
+
+
+def _commonest(signatures: DataFrame, weight: Column) -> DataFrame:
+    return signatures.orderBy(weight.desc(), "signature").limit(MOST_SHARDED_SIGNATURES)
+
+
+def _counted(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(counts), "signature", "left").fillna(0, "postings")
