@@ -3,8 +3,9 @@
 from random import Random
 from unittest.mock import patch
 
-from reconflow.operators import edit_join, signatures
+from reconflow.operators import edit_join, signatures, weighted_join
 from reconflow.operators.edit_join import Tolerance
+from reconflow.operators.fuzzy import fuzzy_join
 from tests.brute_force import edit_score
 from tests.support import bag
 
@@ -31,3 +32,10 @@ def test_pairs_that_are_too_far_apart_never_leave_the_join(spark):
     with watching(edit_join) as watch:
         edit_join.edit_join(*sides, Tolerance.of_score(85))
     assert shuffled_pairs(watch) == sum(edit_score(a, b) >= 85 for a in MISTYPED for b in CROWD)
+
+
+def test_the_weighted_search_scores_little_besides_the_best_key(spark):
+    sides = names(spark, "a", MISTYPED), names(spark, "b", CROWD)
+    with watching(weighted_join) as watch:
+        fuzzy_join(*sides, "a", "b", scorer="weighted")
+    assert shuffled_pairs(watch) == len(MISTYPED)
