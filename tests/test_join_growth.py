@@ -3,10 +3,11 @@
 from random import Random
 from unittest.mock import patch
 
+from reconflow.functions import weighted
 from reconflow.operators import edit_join, signatures, weighted_join
 from reconflow.operators.edit_join import Tolerance
 from reconflow.operators.fuzzy import fuzzy_join
-from tests.brute_force import edit_score
+from tests.brute_force import edit_score, weighted_score
 from tests.support import bag
 
 TAIL = " maternal fetal wellness and imaging center"
@@ -39,3 +40,9 @@ def test_the_weighted_search_scores_little_besides_the_best_key(spark):
     with watching(weighted_join) as watch:
         fuzzy_join(*sides, "a", "b", scorer="weighted")
     assert shuffled_pairs(watch) == len(MISTYPED)
+
+
+def test_the_weighted_score_aligns_only_the_stretch_that_differs():
+    with patch.object(weighted, "_common_length", wraps=weighted._common_length) as align:
+        assert weighted._score(MISTYPED[0], CROWD[0]) == weighted_score(MISTYPED[0], CROWD[0])
+    align.assert_called_once_with("x", "e", 1)
