@@ -46,3 +46,9 @@ def test_the_weighted_score_aligns_only_the_stretch_that_differs():
     with patch.object(weighted, "_common_length", wraps=weighted._common_length) as align:
         assert weighted._score(MISTYPED[0], CROWD[0]) == weighted_score(MISTYPED[0], CROWD[0])
     align.assert_called_once_with("x", "e", 1)
+
+
+def test_the_best_match_leaves_the_worse_ones_unshuffled(spark):
+    with watching(edit_join) as watch:
+        fuzzy_join(names(spark, "a", MISTYPED), names(spark, "b", CROWD), "a", "b", 85)
+    assert shuffled_pairs(watch) == len(MISTYPED)
