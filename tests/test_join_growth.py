@@ -1,5 +1,6 @@
 """Among made-up names that share most words, the joins shuffle only the pairs that matter."""
 
+import re
 from random import Random
 from unittest.mock import patch
 
@@ -8,7 +9,7 @@ from reconflow.operators import edit_join, signatures, weighted_join
 from reconflow.operators.edit_join import Tolerance
 from reconflow.operators.fuzzy import fuzzy_join
 from tests.brute_force import edit_score, weighted_score
-from tests.support import bag
+from tests.support import bag, plan_text
 
 TAIL = " maternal fetal wellness and imaging center"
 CROWD = sorted({"".join(Random(n).choices("aeoubdkrsv", k=10)) + TAIL for n in range(120)})
@@ -52,3 +53,10 @@ def test_the_best_match_leaves_the_worse_ones_unshuffled(spark):
     with watching(edit_join) as watch:
         fuzzy_join(names(spark, "a", MISTYPED), names(spark, "b", CROWD), "a", "b", 85)
     assert shuffled_pairs(watch) == len(MISTYPED)
+
+
+def test_each_side_of_the_search_is_shuffled_by_signature_once(spark):
+    with watching(edit_join) as watch:
+        fuzzy_join(names(spark, "a", MISTYPED), names(spark, "b", CROWD), "a", "b")
+    plan = plan_text(watch.call_args.args[0])
+    assert "row_number" in plan and len(re.findall(r"hashpartitioning\(signature", plan)) == 2
