@@ -11,8 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reconflow.operators.reshape import compute_once
+from reconflow.functions.columns import quotient
+from reconflow.operators.ranking import top_per_group
+from reconflow.operators.reshape import compute_once, stamp
 from reconflow.operators.signatures import (
+    by_id,
     count_postings,
     fewest_missing,
     marks,
@@ -21,45 +24,77 @@ from reconflow.operators.signatures import (
     sharded_join,
     with_texts,
 )
+from reconflow.session import materialize
+
+# How many partners are guessed and measured for each of the best that is wanted.
+_GUESSES = 4
 
 
 def jaccard_join(
-    probes: DataFrame, targets: DataFrame, tokenize: Callable[[Column], Column], min_percent: int
+    probes: DataFrame,
+    targets: DataFrame,
+    tokenize: Callable[[Column], Column],
+    min_percent: int,
+    best: int | None = None,
+    per: str = "target",
 ) -> DataFrame:
     """Every pair whose Jaccard ``similarity`` is at least ``min_percent`` in a hundred, once.
 
     ``tokenize`` turns a text into an array without repeats. With both sets sorted rarest token
     first, a pair's first shared token must come early enough in each to leave room for the overlap
     it needs (Xiao et al., WWW 2008). Only those early tokens are joined.
+
+    If only each probe's ``best`` few values of the targets' column ``per`` are wanted, most pairs
+    that are less similar than those are left out. Ties always stay. A first pass measures the few
+    partners with the closest fingerprints, and the search then asks for as much as they reach.
     """
     if not 1 <= min_percent <= 100:
         raise ValueError(f"min_percent must be from 1 to 100, not {min_percent}")
     kept = [*probes.columns, *targets.columns]
     probes, targets = register(probes, targets, tokenize)
     sizes, shared = F.col("probe_size") + F.col("target_size"), F.col("shared")
+    bar = F.col("probe_bar")
+    most_shared = F.least(
+        F.col("probe_size") - fewest_missing("probe", "target"),
+        F.col("target_size") - fewest_missing("target", "probe"),
+    )
 
     def tokens_of(texts: DataFrame, side: str) -> DataFrame:
-        return texts.select(*marks(side), F.explode(tokenize(F.col(side))).alias("signature"))
+        carried = [*marks(side), bar] if side == "probe" else marks(side)
+        return texts.select(*carried, F.explode(tokenize(F.col(side))).alias("signature"))
 
-    def early_tokens(texts: DataFrame, side: str) -> DataFrame:
-        ranked = rank_by_rarity(tokens_of(texts, side), counts, side)
+    def early_tokens(texts: DataFrame, side: str, percent: Column | int) -> DataFrame:
+        tokens = tokens_of(by_id(texts, side), side)
         room = F.col(f"{side}_size") - F.col("rarity")
-        enough = 100 * room >= min_percent * F.col(f"{side}_size")
-        return ranked.where(enough).withColumn(f"{side}_room", room).drop("rarity")
+        enough = 100 * room >= percent * F.col(f"{side}_size")
+        early = rank_by_rarity(tokens, counts, side).where(enough)
+        return early.withColumn(f"{side}_room", room).drop("rarity")
 
     def suffices(overlap: Column) -> Column:
-        return (100 + min_percent) * overlap >= min_percent * sizes
+        return (100 + bar) * overlap >= bar * sizes
+
+    def plausible(searching: DataFrame) -> DataFrame:
+        return sharded_join(early_tokens(searching, "probe", bar), postings).where(
+            suffices(F.least("probe_room", "target_room")) & suffices(most_shared)
+        )
+
+    def measured(candidates: DataFrame, searching: DataFrame) -> DataFrame:
+        overlap = F.size(F.array_intersect(tokenize(F.col("probe")), tokenize(F.col("target"))))
+        pairs = with_texts(candidates, searching, targets)
+        return compute_once(pairs, shared=overlap).where(suffices(shared))
 
     counts = count_postings(tokens_of(targets, "target"))
-    lookups, postings = early_tokens(probes, "probe"), early_tokens(targets, "target")
-    plausible = sharded_join(lookups, postings).where(
-        suffices(F.least("probe_room", "target_room"))
-        & suffices(F.col("probe_size") - fewest_missing("probe", "target"))
-        & suffices(F.col("target_size") - fewest_missing("target", "probe"))
-    )
-    overlap = F.size(F.array_intersect(tokenize(F.col("probe")), tokenize(F.col("target"))))
-    return (
-        compute_once(with_texts(plausible, probes, targets), shared=overlap)
-        .where(suffices(shared))
-        .select(*kept, (shared / (sizes - shared)).alias("similarity"))
-    )
+    postings = early_tokens(targets, "target", min_percent)
+    searching = stamp(probes, probe_bar=min_percent)
+    if best:
+        lane = F.pmod(F.hash("target_id"), F.lit(_GUESSES * best))
+        closest = F.max_by("target_id", most_shared / sizes).alias("target_id")
+        guesses = measured(plausible(searching).groupBy("probe_id", lane).agg(closest), searching)
+        percent = F.max(quotient(100 * shared, sizes - shared)).cast("int").alias("probe_bar")
+        reached = guesses.groupBy("probe_id", per).agg(percent)
+        ranked = top_per_group(reached, ["probe_id"], [bar.desc()], best, position="_position")
+        bars = ranked.where(F.col("_position") == best).select("probe_id", bar)
+        searching = probes.join(bars, "probe_id", "left").fillna(min_percent, "probe_bar")
+        searching = materialize(searching)
+    pairs = measured(plausible(searching), searching)
+    return pairs.select(*kept, (shared / (sizes - shared)).alias("similarity"))

@@ -199,7 +199,8 @@ def similar_accounts(
     accounts = materialize(top_per_group(accounts, ["target"], ["account_id"], count))
 
     def search(wanted: DataFrame, percent: int) -> DataFrame:
-        pairs = jaccard_join(wanted, accounts, partial(grams, width=3), percent)
+        trigrams = partial(grams, width=3)
+        pairs = jaccard_join(wanted, accounts, trigrams, percent, best=count, per="account_id")
         best = pairs.groupBy("probe", "account_id").agg(F.max("similarity").alias("similarity"))
         order = [F.desc("similarity"), "account_id"]
         return top_per_group(best, ["probe"], order, count, position="position")
@@ -224,7 +225,7 @@ def confusable_accounts(latest_prices: DataFrame, threshold: int = 90) -> DataFr
     shared = names.where("accounts > 1").select(
         "folded_name", F.col("folded_name").alias("signature")
     )
-    links = union_all(alike, stamp(shared, score=100)).join(accounts, "folded_name")
+    links = materialize(union_all(alike, stamp(shared, score=100)).join(accounts, "folded_name"))
     others = accounts.toDF("other_id", "signature")
     ids = ("account_id", "other_id")
     return (

@@ -5,9 +5,10 @@ from random import Random
 from unittest.mock import patch
 
 from reconflow.functions import weighted
-from reconflow.operators import edit_join, signatures, weighted_join
+from reconflow.operators import edit_join, set_join, signatures, weighted_join
 from reconflow.operators.edit_join import Tolerance
 from reconflow.operators.fuzzy import fuzzy_join
+from reconflow.plans import matching
 from tests.brute_force import edit_score, weighted_score
 from tests.support import bag, plan_text
 
@@ -60,3 +61,10 @@ def test_each_side_of_the_search_is_shuffled_by_signature_once(spark):
         fuzzy_join(names(spark, "a", MISTYPED), names(spark, "b", CROWD), "a", "b")
     plan = plan_text(watch.call_args.args[0])
     assert "row_number" in plan and len(re.findall(r"hashpartitioning\(signature", plan)) == 2
+
+
+def test_suggestions_do_not_measure_every_similar_account(spark):
+    priced = names(spark, "account_name", CROWD).selectExpr("*", "account_name AS account_id")
+    with watching(set_join) as watch:
+        matching.similar_accounts(names(spark, "probe", CROWD), priced, 3, 62)
+    assert shuffled_pairs(watch) < len(CROWD) ** 2 / 2
