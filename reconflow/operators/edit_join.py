@@ -29,6 +29,8 @@ from reconflow.operators.signatures import (
     with_counts,
     with_texts,
 )
+from reconflow.operators.skew import skew_join
+from reconflow.session import materialize
 
 
 @dataclass(frozen=True)
@@ -157,6 +159,11 @@ def edit_self_join(
     Pairs that have the same non-null value in the column ``group`` are left out.
     """
     longer_first = F.col("probe_length") >= F.col("target_length")
+    if group:
+        # Every substring carries its group, so a number stands in for a value of any size.
+        groups = texts.select(group).dropna().distinct()
+        numbers = materialize(groups.withColumn("_group", F.monotonically_increasing_id()))
+        texts, group = skew_join(texts, numbers, group, "left"), "_group"
     probes, targets = (
         conform(texts, {side: text, f"{side}_group": group} if group else {side: text})
         for side in ("probe", "target")

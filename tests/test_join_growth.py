@@ -68,3 +68,11 @@ def test_suggestions_do_not_measure_every_similar_account(spark):
     with watching(set_join) as watch:
         matching.similar_accounts(names(spark, "probe", CROWD), priced, 3, 62)
     assert shuffled_pairs(watch) < len(CROWD) ** 2 / 2
+
+
+def test_only_links_between_families_leave_the_self_join(spark):
+    texts = names(spark, "name", CROWD[::2]).selectExpr("name", "left(name, 1) AS family")
+    with watching(edit_join) as watch:
+        edit_join.edit_self_join(texts, "name", Tolerance.of_score(88), group="family")
+    links = sum(a[0] != b[0] and edit_score(a, b) >= 88 for a in CROWD[::2] for b in CROWD[::2])
+    assert shuffled_pairs(watch) == links > 0
