@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reconflow.functions import json_text
-from reconflow.functions.columns import ColumnOrName, is_true
+from reconflow.functions.columns import ColumnOrName, is_true, with_value
 from reconflow.functions.text import normalize_email, normalize_key
 from reconflow.functions.times import read_time
 from reconflow.operators.ranking import page, top_per_group
 from reconflow.operators.reshape import among, compute_once, conform, pivot_entries
 from reconflow.operators.timeline import bursts
-from reconflow.session import materialize
+from reconflow.session import materialize, work_partitions
 from reconflow.settings import DEFAULTS, Settings
 
 # The columns taken from the order forms, and the question names that feed them.
@@ -231,18 +231,23 @@ def question_profile(polls: DataFrame) -> DataFrame:
             is_object=F.try_variant_get(answer, "$", "map<string,variant>").isNotNull(),
         )
 
+    def fullest_of_each(ordered: Column) -> Column:
+        """A text may repeat a question. In their order, its most answered entry comes last."""
+
+        def is_last(entry: Column, at: Column) -> Column:
+            after = F.get(ordered, at + 1)
+            same_id = entry.question_id == after.question_id
+            return ~is_true(same_id & (entry.question_name == after.question_name))
+
+        return F.filter(ordered, is_last)
+
     entries = F.map_entries(json_text.object_map("answers", "name string, answer variant"))
-    described = polls.withColumns(
-        {"questions": F.transform(entries, describe), "seen": read_time("created_at")}
-    )
-    question = ["form_id", "question_id", "question_name"]
-    per_submission = (
-        newest_copies(described)
-        .select("id", "form_id", "seen", F.inline("questions"))
-        .groupBy("id", "seen", *question)
-        .agg(F.bool_or("answered").alias("answered"), F.bool_or("is_object").alias("is_object"))
-    )
-    return per_submission.groupBy(*question).agg(
+    questions = with_value(F.sort_array(F.transform(entries, describe)), fullest_of_each)
+    # Answers compress so well that partitions cut by their stored size would be too large to sort.
+    spread = polls.repartition(work_partitions(polls.sparkSession), "id")
+    asked = newest_copies(spread).withColumn("seen", read_time("created_at"))
+    per_submission = asked.select("form_id", "seen", F.inline(questions))
+    return per_submission.groupBy("form_id", "question_id", "question_name").agg(
         F.count("*").alias("submissions"),
         F.count_if("answered").alias("answered"),
         F.count_if("is_object").alias("object_answers"),

@@ -70,3 +70,14 @@ def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark):
 def test_a_splittable_join_matches_integers_of_different_widths(spark):
     narrow = spark.range(5).select(F.col("id").cast("int"))
     assert skew_join(spark.range(5), narrow, "id").count() == 5
+
+
+def test_repeated_questions_are_merged_without_a_table_of_all_submissions(spark):
+    answers = '{"1":{"name":"a"},"1":{"name":"a","answer":{}},"2":{"name":"a"},"1":{"name":"a"}}'
+    polls = spark.createDataFrame(
+        [("7", "f", None, answers, 1)] * 2,
+        "id string, form_id string, created_at string, answers string, fetched_at int",
+    )
+    profile = submissions.question_profile(polls).drop("first_seen", "last_seen")
+    assert "keys=[id" not in plan_text(profile)
+    assert sorted(profile.collect()) == [("f", "1", "a", 1, 1, 1), ("f", "2", "a", 1, 0, 0)]
