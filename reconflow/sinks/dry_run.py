@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reconflow.functions.json_text import record, render
 from reconflow.operators.ranking import top_per_group
 from reconflow.operators.reshape import stamp
+from reconflow.operators.sieve import sieve
 from reconflow.operators.timeline import along_time
 from reconflow.plans import replies
 from reconflow.plans.documents import VARIANTS_PER_PAGE
@@ -90,4 +91,5 @@ def accepting_catalog(history: DataFrame) -> Sender:
 
 def _logged_replies(responses: DataFrame, store: str, requests: DataFrame) -> DataFrame:
     logged = replies.order_responses(responses, store).drop("env", "kind")
-    return logged.join(requests.select("request_key"), "request_key", "left_semi")
+    keys = requests.select("request_key")
+    return sieve(logged, keys, "request_key").join(keys, "request_key", "left_semi")

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reconflow.operators.sieve import sieve
 from reconflow.operators.skew import skew_join
 from reconflow.plans import submissions
 from reconflow.queries import forms, orders, products, reconciliation
 from reconflow.session import materialize, shared_folder
+from reconflow.sinks import dry_run
 from reconflow.sources.tables import Tables
 from tests.support import configured, plan_text
 
@@ -81,3 +83,12 @@ def test_repeated_questions_are_merged_without_a_table_of_all_submissions(spark)
     profile = submissions.question_profile(polls).drop("first_seen", "last_seen")
     assert "keys=[id" not in plan_text(profile)
     assert sorted(profile.collect()) == [("f", "1", "a", 1, 1, 1), ("f", "2", "a", 1, 0, 0)]
+
+
+def test_only_the_replies_to_due_requests_are_shuffled(spark, sample):
+    log = Tables(spark, sample).responses
+    due = materialize(log.select("request_key").dropna().distinct().limit(50))
+    needed = log.join(due, "request_key").count()
+    assert needed <= sieve(log, due, "request_key").count() <= needed + 5
+    sent = dry_run.recorded_attempts(log, "prd")(due.withColumn("attempt", F.lit(1)))
+    assert "bit_or" in plan_text(sent)
