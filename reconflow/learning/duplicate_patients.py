@@ -13,7 +13,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconflow.functions.json_text import record
@@ -22,7 +22,7 @@ from reconflow.functions.times import day_of, read_time
 from reconflow.operators.components import label_components
 from reconflow.operators.reshape import stamp, union_all
 from reconflow.operators.skew import skew_join
-from reconflow.session import materialize
+from reconflow.session import materialize, work_partitions
 
 # A mailbox mostly repeats the name; its digits, if any, set a person apart from namesakes.
 FIELDS = ("first_name", "last_name", "birth_date", "mailbox_mark")
@@ -98,11 +98,20 @@ def cluster(records: DataFrame, min_probability: float = 0.8) -> DataFrame:
 def agreement_counts(profiles: DataFrame) -> Counter:
     """The exact number of pairs for each set of fields compared and set of fields that agree."""
     shapes = F.collect_list(F.struct("shape", F.col("count").cast("decimal(18,0)").alias("n")))
-    groups = _groups(profiles, _FIELD_SETS).groupBy("on", "values", "shape").count()
+
+    def summaries(members: DataFrame, *group: str) -> DataFrame:
+        return members.groupBy(*group, "shape").count().groupBy(*group).agg(shapes.alias("shapes"))
+
+    broad = [on for on in _FIELD_SETS if on.bit_count() < 2]
+    narrow = [on for on in _FIELD_SETS if on not in broad]
+    groups = union_all(
+        summaries(_groups(profiles, broad), "on", "values"),
+        summaries(_gathered_groups(profiles, narrow), "block", "on", "values"),
+    )
     a, b = F.col("a"), F.col("b")
     ordered_pairs = a.n * F.when(a.shape == b.shape, b.n - 1).otherwise(b.n)
     at_least = (
-        _shape_pairs(groups.groupBy("on", "values").agg(shapes.alias("shapes")))
+        _shape_pairs(groups)
         .groupBy(a.shape.bitwiseAND(b.shape), "on")
         .agg(F.sum(ordered_pairs))
     )
@@ -145,34 +154,48 @@ def _links(profiles: DataFrame, model: MatchModel, min_probability: float) -> Da
         and on.bit_count() > 1
         and model.probability(np.array(compared), np.array(on)) >= min_probability
     ]
-    members = _groups(profiles, sorted({on for _, on in convincing}))
-    group, a, b = ["on", "values"], F.col("a"), F.col("b")
-    shared = (
-        members.groupBy(*group, "shape")
-        .agg(F.min("node").alias("first"), F.count("*").alias("n"))
-        .groupBy(group)
-        .agg(F.collect_list(F.struct("shape", "first")).alias("shapes"), F.sum("n").alias("n"))
+    members = _gathered_groups(profiles, sorted({on for _, on in convincing}))
+    group, other = ["block", "on", "values"], F.col("other")
+    whole_group, same_shape = Window.partitionBy(*group), Window.partitionBy(*group, "shape")
+    pattern = F.col("shape").bitwiseAND(other.shape) * len(_FIELD_SETS) + F.col("on")
+    return (
+        members.withColumn("n", F.count("*").over(whole_group))
         .where("n > 1")
-    )
-    pattern = a.shape.bitwiseAND(b.shape) * len(_FIELD_SETS) + F.col("on")
-    partners = (
-        _shape_pairs(shared)
+        .withColumn("first", F.min("node").over(same_shape))
+        .withColumn("shapes", F.collect_set(F.struct("shape", "first")).over(whole_group))
+        .withColumn("other", F.explode("shapes"))
         .where(pattern.isin([compared * len(_FIELD_SETS) + on for compared, on in convincing]))
-        .select(*group, a.shape.alias("shape"), b.first.alias("partner"))
+        .select("node", other.first.alias("partner"))
     )
-    return members.join(partners, [*group, "shape"]).select("node", "partner")
 
 
-def _groups(profiles: DataFrame, field_sets: range | list[int]) -> DataFrame:
+def _groups(profiles: DataFrame, field_sets: Column | list[int]) -> DataFrame:
     """Each profile once per listed set of fields that it has, with its ``values`` on them."""
     on, shape = F.col("on"), F.col("profile.shape")
+    chosen = (
+        F.when(on.bitwiseAND(1 << index) > 0, F.col("profile.fields")[index])
+        for index in range(len(FIELDS))
+    )
+    each = profiles.withColumn("on", F.explode(F.lit(field_sets).cast("array<int>")))
+    present = each.where(on.bitwiseAND(shape) == on)
+    return stamp(present, values=F.concat_ws("\n", *chosen), shape=shape)
+
 
-    def chosen(_: Column, index: Column) -> Column:
-        return F.getbit(on, index) == 1
+def _gathered_groups(profiles: DataFrame, field_sets: list[int]) -> DataFrame:
+    """The :func:`_groups` on two or more fields, partitioned by a ``block`` that splits no group.
 
-    each = profiles.withColumn("on", F.explode(F.lit(list(field_sets)).cast("array<int>")))
-    values = F.array_join(F.filter("profile.fields", chosen), "\n").alias("values")
-    return each.where(on.bitwiseAND(shape) == on).select("node", "on", values, shape.alias("shape"))
+    Profiles that agree on a set agree on its last two fields. So a profile is shuffled once per
+    such pair, and only then repeated for every set that ends in the pair.
+    """
+    ending_in = [[] for _ in _FIELD_SETS]
+    for on in field_sets:
+        fields = [1 << index for index in range(len(FIELDS)) if on >> index & 1]
+        ending_in[sum(fields[-2:])].append(on)
+    blocks = _groups(profiles, [pair for pair in _FIELD_SETS if ending_in[pair]]).select(
+        "node", "profile", F.col("on").alias("pair"), F.hash("on", "values").alias("block")
+    )
+    gathered = blocks.repartition(work_partitions(profiles.sparkSession), "block")
+    return _groups(gathered, F.lit(ending_in)[F.col("pair")])
 
 
 def _shape_pairs(groups: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from reconflow.learning import account_matcher, demand, duplicate_patients, logistic
 from reconflow.queries import learned
 from tests.inputs import at
-from tests.support import bag, records, select
+from tests.support import bag, plan_text, records, select
 
 USER_LABELS = """
 SELECT submission_id, c.email, min(customer_id) AS user_id,
@@ -192,3 +192,14 @@ def test_persons_agree_with_the_orders_that_the_model_never_saw(spark, sample):
     for row in select(sample, "FROM clean_submissions WHERE dob != ''"):
         birth_dates[person["form", row["submission_id"]]].add(row["dob"])
     assert mean(len(dates) == 1 for dates in birth_dates.values()) >= 0.99
+
+
+def test_profiles_are_linked_with_a_single_shuffle(spark):
+    people = [("1", (15, list("abcd"))), ("2", (7, [*"abc", None])), ("3", (15, list("wxyz")))]
+    profiles = spark.createDataFrame(
+        people, "node string, profile struct<shape int, fields array<string>>"
+    )
+    model = duplicate_patients.fit(Counter({(15, 15): 100, (15, 0): 10_000}))
+    links = duplicate_patients._links(profiles, model, 0.8)
+    assert plan_text(links).count("Exchange") == 1
+    assert {link for link in bag(links) if link[0] != link[1]} == {("1", "2"), ("2", "1")}
