@@ -14,6 +14,11 @@ def edit_score(first: ColumnOrName, second: ColumnOrName, distance: Column | Non
     An empty or null text scores 0. Pass ``distance`` if it is already known.
     """
     distance = F.levenshtein(first, second) if distance is None else distance
-    longer = F.greatest(F.length(first), F.length(second)).cast("bigint")
+    return distance_score(distance, F.greatest(F.length(first), F.length(second)))
+
+
+def distance_score(distance: Column, longer_length: Column) -> Column:
+    """The :func:`edit_score` of two texts that are not at hand."""
+    longer = longer_length.cast("bigint")
     score = quotient(201 * longer - 200 * distance.cast("bigint"), 2 * F.greatest(longer, F.lit(1)))
     return F.coalesce(score.cast("int"), F.lit(0))

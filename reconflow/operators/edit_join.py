@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from reconflow.functions.columns import is_true, quotient
 from reconflow.functions.json_text import record
+from reconflow.functions.similarity import distance_score
 from reconflow.functions.text import grams
 from reconflow.operators.reshape import compute_once, conform
 from reconflow.operators.signatures import (
     across_groups,
     after_join,
+    best_per_probe,
     by_id,
     count_postings,
     fewest_missing,
@@ -105,10 +107,13 @@ def pairs_within(
     where: Column | None = None,
     grouped: bool = False,
     most_edits: Column | None = None,
+    only_best: bool = False,
 ) -> DataFrame:
     """The pairs of :func:`edit_join`, for sides already registered with their ``bigrams``.
 
     ``most_edits`` is computed from a probe's row, and leaves out its partners that need more.
+    ``only_best`` keeps each probe's partner with the highest ``edit_score``, then the lowest id,
+    and besides it only the pairs that are too long to be measured where they meet.
     """
 
     def signed(pieces: DataFrame, side: str, *carried: str) -> DataFrame:
@@ -143,9 +148,13 @@ def pairs_within(
         & (fewest_missing("probe", "target") <= 2 * edits - F.greatest(growth, F.lit(0)))
         & (fewest_missing("target", "probe") <= 2 * edits + F.least(growth, F.lit(0)))
         & (F.lit(True) if where is None else where)
-        & (F.coalesce(if_short, F.lit(0)) >= 0)
     )
-    plausible = after_join(met, is_close)
+    plausible = compute_once(after_join(met, is_close), distance=if_short)
+    distance = F.col("distance")
+    plausible = plausible.where(F.coalesce(distance, F.lit(0)) >= 0)
+    if only_best:
+        score = distance_score(distance, F.greatest("probe_length", "target_length"))
+        plausible = best_per_probe(plausible, F.when(F.isnotnull(distance), score))
     pairs = with_texts(plausible, probes, targets, exact_on)
     measured = compute_once(pairs, distance=tolerance.distance(F.col("probe"), F.col("target")))
     return measured.where(F.col("distance") >= 0)

@@ -66,7 +66,7 @@ def fuzzy_join(
     typed = keyed.select(*exact_on, F.col("_probe").alias("probe")).distinct()
     twins = targets.withColumnRenamed("target", "probe")
     probes = typed.join(twins, [*exact_on, "probe"], "left")
-    probes, targets = register(probes, targets, method.tokenize)
+    probes, targets = register(probes, targets, method.tokenize, target_order="_choice")
 
     settled = F.isnotnull("_choice") & (F.length("probe") < _SHORTEST_INEXACT_100)
     unsettled = probes.where(~settled & (F.col("probe") != "")).drop("_choice")
@@ -103,7 +103,8 @@ def _search_by_edits(
 ) -> DataFrame:
     per_200 = 201 - 2 * F.col("bar")
     reach = quotient(F.col("probe_length") * per_200, 200 - per_200)
-    pairs = pairs_within(probes, targets, Tolerance.of_score(threshold), exact_on, most_edits=reach)
+    tolerance = Tolerance.of_score(threshold)
+    pairs = pairs_within(probes, targets, tolerance, exact_on, most_edits=reach, only_best=True)
     return pairs.withColumn("score", edit_score("probe", "target", F.col("distance")))
 
 

@@ -28,6 +28,8 @@ _CELLS_PER_CORE = 16
 MOST_SHARDED_SIGNATURES = 100_000
 _FINGERPRINT_WORDS = 4
 _LONGEST_CARRIED = 160
+# An id has 33 bits for its row, which leaves room for eight million partitions.
+_ID_BITS = 56
 # A likely partner shares a word's start or end of such a width with at most so many other targets.
 _END_WIDTHS = (5, 8)
 _MOST_SHARING_AN_END = 400
@@ -45,11 +47,17 @@ def by_id(texts: DataFrame, side: str) -> DataFrame:
 
 
 def register(
-    probes: DataFrame, targets: DataFrame, tokenize: Callable[[Column], Column]
+    probes: DataFrame,
+    targets: DataFrame,
+    tokenize: Callable[[Column], Column],
+    target_order: str | None = None,
 ) -> list[DataFrame]:
-    """Store both sides with the :func:`marks` of their texts. Null texts are left out."""
+    """Store both sides with the :func:`marks` of their texts. Null texts are left out.
+
+    The targets' ids rise with their column ``target_order``, so an id can break ties in its place.
+    """
 
-    def registered(rows: DataFrame, side: str) -> DataFrame:
+    def registered(rows: DataFrame, side: str, order: str | None = None) -> DataFrame:
         tokens = tokenize(F.col(side))
         places = F.transform(tokens, lambda token: F.pmod(F.hash(token), 64 * _FINGERPRINT_WORDS))
         characters = F.array_remove(F.split(side, ""), "")
@@ -67,11 +75,14 @@ def register(
             # Numbers that cannot be null spare the joins a check on every pair.
             *(F.coalesce(number, F.lit(0)) for number in numbers),
         ]
-        texts = spread(rows.where(F.isnotnull(side)), side)
+        texts = rows.where(F.isnotnull(side))
+        texts = _spread_in_order(texts, order) if order else spread(texts, side)
         texts = texts.withColumns({"_places": places, "_tallies": tallies})
         return materialize(texts.withColumns(dict(zip(marks(side), values))).drop(*steps))
 
-    return together(lambda: registered(probes, "probe"), lambda: registered(targets, "target"))
+    return together(
+        lambda: registered(probes, "probe"), lambda: registered(targets, "target", target_order)
+    )
 
 
 def marks(side: str) -> list[str]:
@@ -93,6 +104,20 @@ def with_texts(
     return pairs.join(probes, "probe_id").join(targets, ["target_id", *exact_on])
 
 
+def best_per_probe(pairs: DataFrame, score: Column) -> DataFrame:
+    """The ids of each probe's pair with the highest ``score`` up to 100, then the lowest target id.
+
+    Pairs whose score is null all stay. The others are reduced in the task that holds them, so it
+    shuffles one for each of its probes, however many targets they resemble.
+    """
+    # One number keeps this a hash aggregate. For a struct, Spark would sort and spill every pair.
+    rank = F.shiftleft((100 - score).cast("bigint"), _ID_BITS) + F.col("target_id")
+    unscored = F.when(F.isnull(score), F.col("target_id")).alias("unscored")
+    best = pairs.groupBy("probe_id", unscored).agg(F.min(rank).alias("rank"))
+    target_id = F.coalesce("unscored", F.col("rank") % (1 << _ID_BITS))
+    return best.select("probe_id", target_id.alias("target_id"))
+
+
 def fewest_missing(side: str, other: str, kind: str = "bits") -> Column:
     """From their fingerprints, a lower bound on the tokens that ``side`` has and ``other`` lacks.
 
@@ -234,6 +259,11 @@ def after_join(pairs: DataFrame, condition: Column) -> DataFrame:
     return pairs.where(condition | (F.spark_partition_id() < 0))
 
 
+def _spread_in_order(texts: DataFrame, order: str) -> DataFrame:
+    ranges = texts.repartitionByRange(work_partitions(texts.sparkSession), order)
+    return ranges.sortWithinPartitions(order)
+
+
 def _commonest(signatures: DataFrame, weight: Column) -> DataFrame:
     return signatures.orderBy(weight.desc(), "signature").limit(MOST_SHARDED_SIGNATURES)
 

@@ -10,11 +10,12 @@ from reconflow.operators.edit_join import Tolerance
 from reconflow.operators.fuzzy import fuzzy_join
 from reconflow.plans import matching
 from tests.brute_force import edit_score, weighted_score
-from tests.support import bag, plan_text
+from tests.support import assert_rows, bag, plan_text
 
 TAIL = " maternal fetal wellness and imaging center"
 CROWD = sorted({"".join(Random(n).choices("aeoubdkrsv", k=10)) + TAIL for n in range(120)})
 MISTYPED = [name.replace("fetal", "fxtal") for name in CROWD[::6]]
+UNKNOWN = "z" * 10 + TAIL
 
 
 def names(spark, column: str, texts: list[str]):
@@ -56,6 +57,15 @@ def test_the_best_match_leaves_the_worse_ones_unshuffled(spark):
     assert shuffled_pairs(watch) == len(MISTYPED)
 
 
+def test_a_name_that_resembles_all_keys_alike_shuffles_only_the_smallest(spark):
+    offered = [*CROWD[:70], CROWD[70].upper(), *CROWD[71:]]
+    with watching(edit_join) as watch:
+        joined = fuzzy_join(names(spark, "a", [UNKNOWN]), names(spark, "b", offered), "a", "b", 80)
+    assert_rows(joined, [(UNKNOWN, offered[70], edit_score(UNKNOWN, CROWD[70]))])
+    assert shuffled_pairs(watch) == 1
+    assert re.search(r"HashAggregate.*partial_min\(", plan_text(watch.call_args.args[0]))
+
+
 def test_each_side_of_the_search_is_shuffled_by_signature_once(spark):
     with watching(edit_join) as watch:
         fuzzy_join(names(spark, "a", MISTYPED), names(spark, "b", CROWD), "a", "b")

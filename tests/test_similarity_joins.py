@@ -150,6 +150,15 @@ def test_fuzzy_join_finds_the_best_of_all_keys(spark):
     assert_rows(joined, [(a, b, -score) for a, (score, b) in best.items() if -score >= 85])
 
 
+def test_fuzzy_join_weighs_keys_too_long_to_carry_against_shorter_ones(spark, monkeypatch):
+    monkeypatch.setattr(signatures, "_LONGEST_CARRIED", 20)
+    typed = ["a" * 20, "b" * 20, "c" * 20, "d" * 21]
+    best = ["a" * 20 + "x", "b" * 19 + "x", "c" * 19 + "a", "d" * 20]
+    others = ["a" * 19 + "x", "b" * 20 + "xx", "c" * 20 + "x", "d" * 19]
+    joined = fuzzy_join(texts_as(spark, "a", typed), texts_as(spark, "b", others + best), "a", "b")
+    assert_rows(joined, [(a, b, 95) for a, b in zip(typed, best)])
+
+
 def made_up_words(dice: Random, count: int, shortest: int) -> list[str]:
     return [
         "".join(dice.choices("aeioubdklmnrst", k=dice.randint(shortest, 9))) for _ in range(count)
