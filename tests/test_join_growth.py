@@ -8,6 +8,7 @@ from reconflow.functions import weighted
 from reconflow.operators import edit_join, set_join, signatures, weighted_join
 from reconflow.operators.edit_join import Tolerance
 from reconflow.operators.fuzzy import fuzzy_join
+from reconflow.operators.reshape import stamp
 from reconflow.plans import matching
 from tests.brute_force import edit_score, weighted_score
 from tests.support import assert_rows, bag, plan_text
@@ -86,3 +87,17 @@ def test_only_links_between_families_leave_the_self_join(spark):
         edit_join.edit_self_join(texts, "name", Tolerance.of_score(88), group="family")
     links = sum(a[0] != b[0] and edit_score(a, b) >= 88 for a in CROWD[::2] for b in CROWD[::2])
     assert shuffled_pairs(watch) == links > 0
+
+
+def test_unknown_accounts_shuffle_one_variant_each(spark):
+    typed, offered = [letter * 5 + TAIL for letter in "xyz"], [name[5:] for name in CROWD]
+    submissions, accounts = (
+        stamp(names(spark, "account_name", texts), product_short_name="standard")
+        for texts in (typed, offered)
+    )
+    variants = stamp(accounts, update_ts=1, variant_id=1, product_id=1, account_id="A", price=1)
+    with watching(edit_join) as watch:
+        matched = matching.match_variants(submissions, variants)
+    expected = [(name, f"{min(offered)}|standard", 91) for name in typed]
+    assert_rows(matched.select("account_name", "matched_key", "score"), expected)
+    assert shuffled_pairs(watch) == len(typed)
