@@ -16,18 +16,21 @@ from reconflow.functions.columns import is_true, quotient
 from reconflow.functions.json_text import record
 from reconflow.functions.similarity import distance_score
 from reconflow.functions.text import grams
-from reconflow.operators.reshape import compute_once, conform
+from reconflow.operators.reshape import compute_once, conform, stamp
 from reconflow.operators.signatures import (
     across_groups,
     after_join,
+    all_carried,
     best_per_probe,
     by_id,
     count_postings,
     fewest_missing,
+    is_carried,
     marks,
     rank_by_rarity,
     register,
     sharded_join,
+    target_lot,
     with_counts,
     with_texts,
 )
@@ -113,7 +116,7 @@ def pairs_within(
 
     ``most_edits`` is computed from a probe's row, and leaves out its partners that need more.
     ``only_best`` keeps each probe's partner with the highest ``edit_score``, then the lowest id,
-    and besides it only the pairs that are too long to be measured where they meet.
+    and besides it a bounded number of pairs that are too long to be measured where they meet.
     """
 
     def signed(pieces: DataFrame, side: str, *carried: str) -> DataFrame:
@@ -121,8 +124,18 @@ def pairs_within(
         carried = [*carried, f"{side}_group"] if grouped else carried
         return pieces.select(signature, f"{side}_start", f"{side}_edits", *marks(side), *carried)
 
+    def whole(texts: DataFrame, side: str, lot: Column, *carried: str) -> DataFrame:
+        one_piece = {
+            "piece": lot,
+            f"{side}_start": F.lit(1),
+            f"{side}_edits": tolerance.edits(F.col(f"{side}_length")),
+            f"{side}_short": F.col(side),
+        }
+        return signed(texts.withColumns(one_piece), side, *carried)
+
     reach = tolerance.reach(F.col("probe_length")) if most_edits is None else most_edits
-    chunks = _chunks(by_id(probes, "probe").withColumn("probe_reach", reach.cast("int")), tolerance)
+    reaching = probes.withColumn("probe_reach", reach.cast("int"))
+    chunks = _chunks(by_id(reaching, "probe"), tolerance)
     postings = signed(_substrings(targets, tolerance), "target")
     counts = count_postings(postings)
     chunks = rank_by_rarity(signed(chunks, "probe", "probe_reach"), counts, "probe")
@@ -133,28 +146,19 @@ def pairs_within(
         apart = ~is_true(F.col("probe_group") == F.col("target_group"))
         where = apart if where is None else where & apart
 
-    edits = F.least(F.greatest("probe_edits", "target_edits"), "probe_reach")
-    if_short = F.call_function("levenshtein", F.col("probe_short"), F.col("target_short"), edits)
-    shift = F.col("target_start") - F.col("probe_start")
-    growth = F.col("target_length") - F.col("probe_length")
-    # The join reads every column of its condition for every pair, so it gets only the cheap tests.
-    met = sharded_join(rarest, postings).where(
-        (fewest_missing("probe", "target", "letters") <= edits - F.greatest(growth, F.lit(0)))
-        & (F.abs(shift) + F.abs(growth - shift) <= edits)
-    )
-    # An edit breaks at most two bigrams of a text, and an insertion only one.
-    is_close = (
-        (F.col("rarity") <= edits)
-        & (fewest_missing("probe", "target") <= 2 * edits - F.greatest(growth, F.lit(0)))
-        & (fewest_missing("target", "probe") <= 2 * edits + F.least(growth, F.lit(0)))
-        & (F.lit(True) if where is None else where)
-    )
-    plausible = compute_once(after_join(met, is_close), distance=if_short)
-    distance = F.col("distance")
-    plausible = plausible.where(F.coalesce(distance, F.lit(0)) >= 0)
+    plausible = _plausible_pairs(rarest, postings, where)
     if only_best:
-        score = distance_score(distance, F.greatest("probe_length", "target_length"))
-        plausible = best_per_probe(plausible, F.when(F.isnotnull(distance), score))
+        plausible = _nearest(plausible)
+    if only_best and not all_carried(probes, targets):
+        # A probe with several unmeasured partners in a lot takes its text to that lot, once.
+        found = materialize(plausible)
+        undecided = found.where(F.isnull("target_id")).join(reaching, "probe_id")
+        visits = whole(undecided, "probe", F.col("lot"), "probe_reach")
+        length = F.col("target_length")
+        long_enough = targets.where(~is_carried(length + tolerance.reach(length)))
+        lots = whole(long_enough, "target", target_lot())
+        within_lots = _plausible_pairs(with_counts(stamp(visits, rarity=0), lots), lots, where)
+        plausible = found.dropna(subset="target_id").union(_nearest(within_lots))
     pairs = with_texts(plausible, probes, targets, exact_on)
     measured = compute_once(pairs, distance=tolerance.distance(F.col("probe"), F.col("target")))
     return measured.where(F.col("distance") >= 0)
@@ -221,6 +225,34 @@ def slip_join(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return pairs.select(*probes.columns, *targets.columns, "slip").distinct()
 
 
+def _plausible_pairs(rarest: DataFrame, postings: DataFrame, where: Column | None) -> DataFrame:
+    """The pairs that share a signature and may be close, with a ``distance`` if both carry text."""
+    edits = F.least(F.greatest("probe_edits", "target_edits"), "probe_reach")
+    if_short = F.call_function("levenshtein", F.col("probe_short"), F.col("target_short"), edits)
+    shift = F.col("target_start") - F.col("probe_start")
+    growth = F.col("target_length") - F.col("probe_length")
+    # The join reads every column of its condition for every pair, so it gets only the cheap tests.
+    met = sharded_join(rarest, postings).where(
+        (fewest_missing("probe", "target", "letters") <= edits - F.greatest(growth, F.lit(0)))
+        & (F.abs(shift) + F.abs(growth - shift) <= edits)
+    )
+    # An edit breaks at most two bigrams of a text, and an insertion only one.
+    is_close = (
+        (F.col("rarity") <= edits)
+        & (fewest_missing("probe", "target") <= 2 * edits - F.greatest(growth, F.lit(0)))
+        & (fewest_missing("target", "probe") <= 2 * edits + F.least(growth, F.lit(0)))
+        & (F.lit(True) if where is None else where)
+    )
+    plausible = compute_once(after_join(met, is_close), distance=if_short)
+    return plausible.where(F.coalesce("distance", F.lit(0)) >= 0)
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    distance = F.col("distance")
+    score = distance_score(distance, F.greatest("probe_length", "target_length"))
+    return best_per_probe(pairs, F.when(F.isnotnull(distance), score))
+
+
 def _chunks(probes: DataFrame, tolerance: Tolerance) -> DataFrame:
     """One row per probe and disjoint chunk. A probe too short to cut has one empty chunk."""
     length, width = F.col("probe_length"), F.col("width")

@@ -28,6 +28,8 @@ _CELLS_PER_CORE = 16
 MOST_SHARDED_SIGNATURES = 100_000
 _FINGERPRINT_WORDS = 4
 _LONGEST_CARRIED = 160
+# Bounds the rows that a task shuffles for one probe's pairs with a text longer than that.
+_LOTS = 16
 # An id has 33 bits for its row, which leaves room for eight million partitions.
 _ID_BITS = 56
 # A likely partner shares a word's start or end of such a width with at most so many other targets.
@@ -71,7 +73,7 @@ def register(
         numbers = F.length(side), F.size("_places"), *map(F.expr, bits)
         values = [
             F.monotonically_increasing_id(),
-            F.when(F.length(side) <= _LONGEST_CARRIED, F.col(side)),
+            F.when(is_carried(F.length(side)), F.col(side)),
             # Numbers that cannot be null spare the joins a check on every pair.
             *(F.coalesce(number, F.lit(0)) for number in numbers),
         ]
@@ -95,6 +97,22 @@ def marks(side: str) -> list[str]:
     return [f"{side}_{mark}" for mark in ("id", "short", "length", "size", *prints)]
 
 
+def is_carried(length: Column) -> Column:
+    """True if a text of this length is among its own :func:`marks`."""
+    return length <= _LONGEST_CARRIED
+
+
+def all_carried(probes: DataFrame, targets: DataFrame) -> bool:
+    """True if every pair of these registered texts can be measured where its signatures meet."""
+    lengths = probes.select("probe_length").union(targets.select("target_length")).toDF("length")
+    return lengths.where(~is_carried(F.col("length"))).count() == 0
+
+
+def target_lot() -> Column:
+    """Deals the targets evenly into a fixed number of lots."""
+    return F.pmod(F.xxhash64("target_id"), F.lit(_LOTS))
+
+
 def with_texts(
     candidates: DataFrame, probes: DataFrame, targets: DataFrame, exact_on: Sequence[str] = ()
 ) -> DataFrame:
@@ -107,15 +125,18 @@ def with_texts(
 def best_per_probe(pairs: DataFrame, score: Column) -> DataFrame:
     """The ids of each probe's pair with the highest ``score`` up to 100, then the lowest target id.
 
-    Pairs whose score is null all stay. The others are reduced in the task that holds them, so it
-    shuffles one for each of its probes, however many targets they resemble.
+    Pairs whose score is null leave one row for each ``lot`` that their targets lie in, with a null
+    ``target_id`` if it holds several of them. Pairs are reduced in the task that holds them, so it
+    shuffles a bounded number of rows for each of its probes, however many targets they resemble.
     """
     # One number keeps this a hash aggregate. For a struct, Spark would sort and spill every pair.
-    rank = F.shiftleft((100 - score).cast("bigint"), _ID_BITS) + F.col("target_id")
-    unscored = F.when(F.isnull(score), F.col("target_id")).alias("unscored")
-    best = pairs.groupBy("probe_id", unscored).agg(F.min(rank).alias("rank"))
-    target_id = F.coalesce("unscored", F.col("rank") % (1 << _ID_BITS))
-    return best.select("probe_id", target_id.alias("target_id"))
+    shortfall = F.coalesce(100 - score, F.lit(0)).cast("bigint")
+    rank = F.shiftleft(shortfall, _ID_BITS) + F.col("target_id")
+    lot = F.when(F.isnull(score), target_lot()).alias("lot")
+    best = pairs.groupBy("probe_id", lot).agg(F.min(rank).alias("rank"), F.max(rank).alias("last"))
+    is_decided = F.isnull("lot") | (F.col("rank") == F.col("last"))
+    target_id = F.when(is_decided, F.col("rank") % (1 << _ID_BITS))
+    return best.select("probe_id", "lot", target_id.alias("target_id"))
 
 
 def fewest_missing(side: str, other: str, kind: str = "bits") -> Column:

@@ -101,3 +101,12 @@ def test_unknown_accounts_shuffle_one_variant_each(spark):
     expected = [(name, f"{min(offered)}|standard", 91) for name in typed]
     assert_rows(matched.select("account_name", "matched_key", "score"), expected)
     assert shuffled_pairs(watch) == len(typed)
+
+
+def test_long_names_shuffle_a_bounded_number_of_pairs_however_many_resemble_them(spark):
+    typed = [letter * 10 + TAIL * 4 for letter in "xyz"]
+    offered = [name + TAIL * 3 for name in CROWD]
+    with watching(edit_join) as watch:
+        joined = fuzzy_join(names(spark, "a", typed), names(spark, "b", offered), "a", "b")
+    assert_rows(joined, [(name, offered[0], edit_score(name, offered[0])) for name in typed])
+    assert shuffled_pairs(watch) <= 16 * len(typed)

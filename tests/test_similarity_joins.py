@@ -159,6 +159,25 @@ def test_fuzzy_join_weighs_keys_too_long_to_carry_against_shorter_ones(spark, mo
     assert_rows(joined, [(a, b, 95) for a, b in zip(typed, best)])
 
 
+def test_fuzzy_join_finds_the_best_among_crowds_of_long_keys(spark, monkeypatch):
+    monkeypatch.setattr(signatures, "_LONGEST_CARRIED", 20)
+    dice = Random(8)
+
+    def crowd(count: int) -> list[tuple[str, int]]:
+        heads = ("".join(dice.choices("abcd", k=dice.randint(2, 8))) for _ in range(count))
+        return sorted({(f"{head} imaging center", dice.randrange(2)) for head in heads})
+
+    typed, offered = crowd(60), crowd(200)
+    best = {
+        (a, tier): min((-edit_score(a, b), b) for b, its_tier in offered if its_tier == tier)
+        for a, tier in typed
+    }
+    left = spark.createDataFrame(typed, "a string, tier int")
+    right = spark.createDataFrame(offered, "b string, tier int")
+    joined = fuzzy_join(left, right, "a", "b", 80, exact_on=["tier"])
+    assert_rows(joined, [(*a, b, -score) for a, (score, b) in best.items() if -score >= 80])
+
+
 def made_up_words(dice: Random, count: int, shortest: int) -> list[str]:
     return [
         "".join(dice.choices("aeioubdklmnrst", k=dice.randint(shortest, 9))) for _ in range(count)
