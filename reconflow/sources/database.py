@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from reconflow.functions.times import midnight_before
+from reconflow.session import together
 from reconflow.settings import DEFAULTS, Settings
 from reconflow.sources.tables import SCHEMAS, Portal
 
@@ -109,5 +111,8 @@ def read_portal(
 ) -> dict[str, DataFrame]:
     """The six portal tables by name, with the orders cut to a run's lookback."""
     names = [f"portal_{part}" for part in Portal._fields if part != "orders"]
-    whole = {n: read_by_key(spark, connection, connection.table(n), SCHEMAS[n]) for n in names}
+    # Without an index, finding a table's key bounds is a full scan on a single connection.
+    read = partial(read_by_key, spark, connection)
+    tables = together(*(partial(read, connection.table(n), SCHEMAS[n]) for n in names))
+    whole = dict(zip(names, tables))
     return {"portal_orders": read_recent_orders(spark, connection, run_at, settings), **whole}

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from threading import Barrier
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -176,6 +177,20 @@ def test_the_portal_is_read_from_its_database(spark, embedded_database):
     )
 
 
+def test_the_key_bounds_of_the_portal_tables_are_sought_side_by_side(spark, monkeypatch):
+    names = [name for name in SCHEMAS if name.startswith("portal_")]
+    all_begun = Barrier(len(names) - 1, timeout=10)
+
+    def wait_for_the_others(spark, connection, table, schema):
+        all_begun.wait()
+        return table
+
+    monkeypatch.setattr(database, "read_by_key", wait_for_the_others)
+    monkeypatch.setattr(database, "read_recent_orders", lambda *_: "portal_orders")
+    tables = database.read_portal(spark, database.Connection("unused"), RUN_AT)
+    assert tables == {name: name for name in names}
+
+
 def test_unreadable_successes_are_quarantined(spark, tmp_path):
     cut = response(2, "form:2", "06-01", body=order_body(2)[:-1])
     log = [
